@@ -106,9 +106,8 @@ def label_archive(archive: DataFrame, task: TextTask, model_folder: str) -> Data
     """
     held_out = (F.col("post_no") % HOLD_OUT_EVERY == 0).alias("held_out")
     posts = materialize(with_cleaned_text(archive).select("post_no", held_out, task.label, "cleaned_text"))
-    model = fit_text_model(posts.where(~F.col("held_out")), task)
-    model.write().overwrite().save(f"{model_folder}/model")
-    answers = store(classify(posts, model, task).drop("cleaned_text"), f"{model_folder}/answers")
+    fit_text_model(posts.where(~F.col("held_out")), task).write().overwrite().save(f"{model_folder}/model")
+    answers = store(saved_classifier(model_folder, task)(posts).drop("cleaned_text"), f"{model_folder}/answers")
 
     judged = answers.where(F.col("held_out") & F.col(task.label).isNotNull())
     confusion = store(judged.groupBy(task.label, task.name).agg(F.count("*").alias("posts")), f"{model_folder}/confusion")
