@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,24 @@ from pacelake.streaming import queries as streaming
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module itself defines, in its order."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def ready_made_queries() -> dict[str, Query]:
     """Every public function of the ``queries`` modules that returns a table."""
     return {
         name: function
         for module in (history, timing, features, models, posts, weather, streaming)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
+        for name, function in public_functions(module).items()
+        if inspect.signature(function).return_annotation is DataFrame
     }
+
+
+def purpose(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "pacelake_sealed"
 
 
 def json_object(text: Column, schema: str) -> Column:
@@ -15,11 +16,11 @@ def json_object(text: Column, schema: str) -> Column:
     value. So the text is parsed inside an envelope whose last member is only reached if the text
     is complete and has nothing behind it. That takes a single pass.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"body array<struct<{schema}>>, closed boolean", _STANDARD_JSON)
+    envelope = F.concat(F.lit('{"body":['), text, F.lit(f'],"{_SEAL}":true}}'))
+    parsed = F.from_json(envelope, f"body array<struct<{schema}>>, {_SEAL} boolean", _STANDARD_JSON)
 
     def sole_object(read: Column) -> Column:
-        return F.when(read["closed"] & (F.size(read["body"]) == 1), F.get(read["body"], 0))
+        return F.when(read[_SEAL] & (F.size(read["body"]) == 1), F.get(read["body"], 0))
 
     return F.get(F.transform(F.array(parsed), sole_object), 0)
 

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET")
 # About one lap in twenty ends in the pits. This is the answer when there is no season to learn from.
 _USUAL_CHANCE = 0.05
+_FOREST = {"numTrees": 12, "maxDepth": 7, "minInstancesPerNode": 20, "featureSubsetStrategy": "0.6", "seed": 42}
 
 
 def pit_cases(laps: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -55,10 +56,7 @@ def forecast_pit_stops(laps: DataFrame, sessions: DataFrame, season: int) -> Dat
         log.warning("No race lap before %d to learn from; every lap gets the same chance", season)
         scored = current.withColumn("probability", F.lit(_USUAL_CHANCE))
     else:
-        forest = RandomForestRegressor(
-            predictionCol="probability", numTrees=12, maxDepth=7, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=42
-        )
-        scored = forest.fit(earlier).transform(current)
+        scored = RandomForestRegressor(predictionCol="probability", **_FOREST).fit(earlier).transform(current)
 
     scored = materialize(scored.select(*LAP_KEY, "pits_next", "probability", "label"))
     ranking = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)

@@ -15,9 +15,11 @@ from pacelake.models.scoring import rescore_season
 from pacelake.models.search import tune_lap_time_model
 from pacelake.models.sequence import predict_next_laps
 from pacelake.models.track_conditions import forecast_conditions
-from pacelake.plans.features.queries import historical_finish_averages
+from pacelake.operators.parallel import side_by_side
+from pacelake.plans.features.averages import refresh_averages
 from pacelake.plans.timing.queries import DEFAULT_SEASON
 from pacelake.plans.weather.payloads import to_readings
+from pacelake.sinks.serving import ServingTable
 from pacelake.sources.tables import Tables
 from pacelake.workspace import new_run_folder
 
@@ -29,14 +31,21 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["training_laps"]
 
 
-def saved_lap_time_model(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> str:
-    """Train the lap time model, and return the folder that it is saved in."""
-    folder = new_run_folder(spark, "lap_time_model")
-    lap_time.fit_lap_time_model(_training(spark, data_dir), settings).save(folder)
-    return folder
+def prepare_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> tuple[str, ServingTable]:
+    """Save what scoring reads. Returns the folder of the lap time model, and the table of finish averages."""
+    training, run = _training(spark, data_dir), new_run_folder(spark, "scoring")
+    model_folder, averages = f"{run}/model", ServingTable.in_folder(f"{run}/averages")
+    side_by_side(
+        spark,
+        lambda: lap_time.fit_lap_time_model(training, settings).save(model_folder),
+        lambda: refresh_averages(training, averages),
+    )
+    return model_folder, averages
 
 
-def lap_time_model_training(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def lap_time_model_training(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
     """Train the boosted-tree lap time model, save it with its reports, and predict the test rows."""
     return lap_time.train_and_report(_training(spark, data_dir), new_run_folder(spark, "lap_time_model"), settings)
 
@@ -51,8 +60,12 @@ def lap_sequence_model_training(
 def lap_model_comparison(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
     """The test errors of the single-lap and the five-lap model side by side."""
     training = _training(spark, data_dir)
-    single_lap = lap_time.fit_lap_time_model(training, settings).predict_test_rows(training)
-    return evaluation.compare_models({"boosted_trees": single_lap, "sequence": predict_next_laps(training, settings)})
+    single_lap, five_laps = side_by_side(
+        spark,
+        lambda: lap_time.fit_lap_time_model(training, settings).predict_test_rows(training),
+        lambda: predict_next_laps(training, settings),
+    )
+    return evaluation.compare_models({"boosted_trees": single_lap, "sequence": five_laps})
 
 
 def lap_model_greedy_search(spark: SparkSession, data_dir: str, start: BoostingSettings = SEARCH_START) -> DataFrame:
@@ -67,7 +80,9 @@ def lap_model_learning_curve(
     return lap_time.learning_curve(_training(spark, data_dir), new_run_folder(spark, "lap_time_model"), settings)
 
 
-def lap_model_top_features(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def lap_model_top_features(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
     """The 15 features, ranked by how much the trained lap time model relies on them."""
     return lap_time.fit_lap_time_model(_training(spark, data_dir), settings).feature_ranking()
 
@@ -76,7 +91,7 @@ def lap_model_batch_rescore(
     spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON, settings: BoostingSettings = QUICK_SETTINGS
 ) -> DataFrame:
     """Save and reload the lap time model, and score a whole season's race laps with it."""
-    model_folder, averages = saved_lap_time_model(spark, data_dir, settings), historical_finish_averages(spark, data_dir)
+    model_folder, averages = prepare_scoring(spark, data_dir, settings)
     return rescore_season(Tables(spark, data_dir), season, model_folder, averages, new_run_folder(spark, "predictions"))
 
 
@@ -87,12 +102,13 @@ def baseline_lap_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a language detector from the labelled posts, and tag the whole archive with it."""
-    return text.label_archive(Tables(spark, data_dir)["fan_posts"], text.LANGUAGE, new_run_folder(spark, "language_model"))
+    archive = Tables(spark, data_dir).for_parsing("fan_posts")
+    return text.label_archive(archive, text.LANGUAGE, new_run_folder(spark, "language_model"))
 
 
 def post_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a sentiment classifier from the labelled posts, and label the whole archive with it."""
-    archive = Tables(spark, data_dir)["fan_posts"]
+    archive = Tables(spark, data_dir).for_parsing("fan_posts")
     return text.label_archive(archive, text.SENTIMENT, new_run_folder(spark, "sentiment_model"))
 
 
@@ -110,4 +126,4 @@ def pit_stop_forecast(spark: SparkSession, data_dir: str, season: int = DEFAULT_
 def track_condition_forecast(spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """A circuit's temperature and chance of a wet track, learned from past forecasts and observations."""
     tables = Tables(spark, data_dir)
-    return forecast_conditions(to_readings(tables["weather_payloads"], tables["circuits"]), season)
+    return forecast_conditions(to_readings(tables.for_parsing("weather_payloads"), tables["circuits"]), season)

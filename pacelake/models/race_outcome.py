@@ -73,7 +73,8 @@ def forecast_finishes(tables: Mapping[str, DataFrame], season: int) -> DataFrame
         log.warning("No race before %d to learn from; the order after the opening laps stands", season)
         scored = current.withColumn("prediction", F.col("position_share"))
     else:
-        scored = LinearRegression(labelCol="finish_share", regParam=1e-3, solver="normal").fit(earlier).transform(current)
+        model = LinearRegression(labelCol="finish_share", regParam=1e-3, solver="normal").fit(earlier)
+        scored = model.transform(current)
 
     field = Window.partitionBy("session_key")
     ordered = materialize(

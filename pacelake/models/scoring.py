@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 
 from pacelake.models.lap_time import LapTimeModel
 from pacelake.operators.dedup import last_wins
-from pacelake.plans.features.averages import with_averages
+from pacelake.plans.features.averages import read_averages, with_averages
 from pacelake.plans.timing.feed import lap_events
 from pacelake.schemas import column_names
+from pacelake.sinks.serving import ServingTable
 from pacelake.workspace import store
 
 PREDICTIONS = """id string, race string, race_date string, circuit string, driver string, constructor string,
     lap_number int, lap_time_ms int, predicted_lap_time_ms double"""
 
 
-def score_laps(events: DataFrame, model: LapTimeModel, averages: DataFrame | None) -> DataFrame:
+def score_laps(events: DataFrame, model: LapTimeModel, averages: ServingTable | None) -> DataFrame:
     """Add finish averages and the predicted time to lap events. Their names stay names."""
-    return model.predict(with_averages(events, averages))
+    return model.predict(with_averages(events, read_averages(events.sparkSession, averages)))
 
 
 def rescore_season(
-    tables: Mapping[str, DataFrame], season: int, model_folder: str, averages: DataFrame | None, predictions_folder: str
+    tables: Mapping[str, DataFrame], season: int, model_folder: str, averages: ServingTable | None, output_folder: str
 ) -> DataFrame:
     """Predict every race lap of a season anew, and return the predictions.
 
@@ -29,4 +30,4 @@ def rescore_season(
     """
     events = last_wins(lap_events(tables, season).drop("emitted_at"), ["id"], ["lap_row_id"])
     scored = score_laps(events, LapTimeModel.load(events.sparkSession, model_folder), averages)
-    return store(scored.select(*column_names(PREDICTIONS)), f"{predictions_folder}/season={season}")
+    return store(scored.select(*column_names(PREDICTIONS)), f"{output_folder}/season={season}")

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.operators.columns import with_computed
+from pacelake.operators.parallel import side_by_side
 from pacelake.plans.posts.archive import with_cleaned_text
 from pacelake.plans.posts.language import UNKNOWN_LANGUAGE
 from pacelake.plans.posts.sentiment import NO_TEXT, SENTIMENTS, is_too_short, scored_text
@@ -19,7 +20,9 @@ from pacelake.workspace import cached, materialize, store
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-TERM_BUCKETS = 1 << 16
+# A model knows the most frequent terms, which bounds its size at a few megabytes per label.
+VOCABULARY_SIZE = 1 << 18
+SMOOTHING = 0.1
 
 # Japanese and Chinese have no spaces, so each of their characters counts as a word.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
@@ -32,7 +35,7 @@ class TextTask:
 
     It learns ``<name>_label`` where ``is_label`` holds and answers in the column ``name``. Posts
     for which ``is_blank`` holds get ``blank_answer``. With nothing to learn from, all others get
-    ``default_answer``. ``learner`` is given the number of examples.
+    ``default_answer``.
     """
 
     name: str
@@ -41,7 +44,6 @@ class TextTask:
     is_blank: Callable[[], Column]
     blank_answer: str
     default_answer: str
-    learner: Callable[[int], Estimator]
 
     @property
     def label(self) -> str:
@@ -55,10 +57,8 @@ LANGUAGE = TextTask(
     is_blank=lambda: ~F.col("cleaned_text").rlike(r"\p{L}"),
     blank_answer=UNKNOWN_LANGUAGE,
     default_answer=UNKNOWN_LANGUAGE,
-    learner=lambda examples: NaiveBayes(smoothing=0.1),
 )
 
-# Few of a post's words carry its mood. A penalty that is mostly L1 leaves the others without weight.
 SENTIMENT = TextTask(
     name="sentiment",
     text=scored_text,
@@ -66,24 +66,24 @@ SENTIMENT = TextTask(
     is_blank=is_too_short,
     blank_answer=NO_TEXT,
     default_answer="neutral",
-    learner=lambda examples: LogisticRegression(
-        family="multinomial", regParam=0.7 / examples, elasticNetParam=0.85, standardization=False, maxIter=30
-    ),
 )
 
 
 def fit_text_model(posts: DataFrame, task: TextTask) -> PipelineModel:
-    """Learn from the cleaned posts that have a usable label. Terms are hashed, so no vocabulary is kept."""
+    """Learn from the cleaned posts that have a usable label. Naive Bayes only counts, so nothing iterates."""
     usable = posts.where(task.is_label(F.col(task.label)) & ~task.is_blank())
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
-    with cached(hashing.transform(_with_terms(usable, task)).select(task.label, "features")) as examples:
-        count = examples.count()
-        if count == 0:
-            return PipelineModel([SQLTransformer(statement=f"SELECT *, '{task.default_answer}' AS answer FROM __THIS__")])
-        indexer = StringIndexer(inputCol=task.label, outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-        classifier = task.learner(count).fit(indexer.transform(examples))
+    stages = [
+        StringIndexer(inputCol=task.label, outputCol="label", stringOrderType="alphabetAsc"),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        NaiveBayes(smoothing=SMOOTHING),
+    ]
+    with cached(_with_terms(usable, task).select(task.label, "terms")) as examples:
+        if examples.where(F.size("terms") > 0).isEmpty():
+            always_the_default = f"SELECT *, '{task.default_answer}' AS answer FROM __THIS__"
+            return PipelineModel([SQLTransformer(statement=always_the_default)])
+        indexer, vocabulary, classifier = Pipeline(stages=stages).fit(examples).stages
     naming = IndexToString(inputCol="prediction", outputCol="answer", labels=indexer.labels)
-    return PipelineModel([hashing, classifier.setRawPredictionCol("").setProbabilityCol(""), naming])
+    return PipelineModel([vocabulary, classifier.setRawPredictionCol("").setProbabilityCol(""), naming])
 
 
 def classify(posts: DataFrame, model: PipelineModel, task: TextTask) -> DataFrame:
@@ -106,13 +106,21 @@ def label_archive(archive: DataFrame, task: TextTask, model_folder: str) -> Data
     """
     held_out = (F.col("post_no") % HOLD_OUT_EVERY == 0).alias("held_out")
     posts = materialize(with_cleaned_text(archive).select("post_no", held_out, task.label, "cleaned_text"))
-    fit_text_model(posts.where(~F.col("held_out")), task).write().overwrite().save(f"{model_folder}/model")
-    answers = store(saved_classifier(model_folder, task)(posts).drop("cleaned_text"), f"{model_folder}/answers")
+    model = fit_text_model(posts.where(~F.col("held_out")), task)
+    _, answers = side_by_side(
+        archive.sparkSession,
+        lambda: model.write().overwrite().save(f"{model_folder}/model"),
+        lambda: _store_and_judge(classify(posts, model, task).drop("cleaned_text"), task, model_folder),
+    )
+    return answers
+
 
+def _store_and_judge(answers: DataFrame, task: TextTask, folder: str) -> DataFrame:
+    answers = store(answers, f"{folder}/answers")
     judged = answers.where(F.col("held_out") & F.col(task.label).isNotNull())
-    confusion = store(judged.groupBy(task.label, task.name).agg(F.count("*").alias("posts")), f"{model_folder}/confusion")
+    confusion = store(judged.groupBy(task.label, task.name).agg(F.count("*").alias("posts")), f"{folder}/confusion")
     accuracy = F.sum(F.when(F.col(task.label) == F.col(task.name), F.col("posts")).otherwise(0)) / F.sum("posts")
-    store(confusion.groupBy(task.label).agg(accuracy.alias("accuracy")), f"{model_folder}/accuracy")
+    store(confusion.groupBy(task.label).agg(accuracy.alias("accuracy")), f"{folder}/accuracy")
     log.info("Held-out accuracy of the %s model: %s", task.name, confusion.agg(accuracy).first()[0])
     return answers
 

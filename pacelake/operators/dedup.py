@@ -1,13 +1,16 @@
 """One whole row per key.
 
 These are aggregations, not windows: every task reduces its own rows first, so a key with a billion
-copies sends one row per task through the shuffle.
+copies sends one row per task through the shuffle. The ``order`` columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def last_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,9 +23,10 @@ def first_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _pick(rows, keys, order, F.min_by)
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
+    others = {field.name: field.dataType for field in rows.schema if field.name not in keys}
+    if len(order) == 1 and all(isinstance(kind, _FIXED_WIDTH) for kind in others.values()):
+        # Plain numbers are aggregated in a hash table. A struct or a text makes Spark sort instead.
+        return rows.groupBy(*keys).agg(*[choose(name, *order).alias(name) for name in others]).select(*rows.columns)
     picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
-    return picked.select(*keys, "_picked.*").select(*rows.columns)
+    return picked.select(*[name if name in keys else f"_picked.{name}" for name in rows.columns])

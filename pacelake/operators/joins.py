@@ -14,13 +14,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Nothing is hinted: Spark broadcasts the table while its size is under the session's threshold.
     Beyond it, adaptive execution splits a hot key over many tasks, but only if the join shares its
-    shuffle with no aggregation before or after it. Joining on the keys' hash as well as on the
-    keys gives the join a shuffle of its own.
+    shuffle with no aggregation before or after it. One more join key, which every match agrees in
+    anyway, gives the join a shuffle of its own.
     """
     theirs = [f"_their_{key}" for key in keys]
     matches = [F.col(ours) == F.col(their) for ours, their in zip(keys, theirs)]
-    renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
-    return rows.join(renamed, [*matches, F.hash(*keys) == F.hash(*theirs)], how).drop(*theirs)
+    own_shuffle = F.isnull(keys[0]) == F.isnull(theirs[0])
+    return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), [*matches, own_shuffle], how).drop(*theirs)
 
 
 def lookup_as_of(

@@ -70,6 +70,7 @@ def _scan(
 ) -> DataFrame:
     # Range borders come from a sample, so the blocks are fixed on storage before they are read twice.
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    block_count = max(1, blocks.rdd.getNumPartitions())
     blocks = blocks.withColumn("_group", F.struct(*keys) if keys else F.col(_BLOCK) >= 0)
 
     earlier_blocks = _rows_before(["_group"], [_BLOCK])
@@ -82,7 +83,8 @@ def _scan(
     )
 
     earlier_rows = _rows_before([_BLOCK, *keys], order)
-    return blocks.join(F.broadcast(carries), ["_group", _BLOCK], "left").select(
+    one_block_per_task = blocks.repartitionById(block_count, _BLOCK)
+    return one_block_per_task.join(F.broadcast(carries), ["_group", _BLOCK], "left").select(
         *rows.columns,
         *[
             combine(running(value).over(earlier_rows), F.col("_carried")[name]).alias(name)

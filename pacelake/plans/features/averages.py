@@ -1,6 +1,6 @@
 """Mean finishing positions of drivers and constructors, which live scoring looks up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.operators.dedup import last_wins
@@ -40,7 +40,12 @@ def finish_averages(training: DataFrame) -> DataFrame:
 def refresh_averages(training: DataFrame, target: ServingTable) -> DataFrame:
     """Replace the stored averages, and return the stored table."""
     target.replace(finish_averages(training), FINISH_AVERAGES)
-    return target.read(training.sparkSession, FINISH_AVERAGES)
+    return read_averages(training.sparkSession, target)
+
+
+def read_averages(spark: SparkSession, table: ServingTable | None) -> DataFrame | None:
+    """The stored averages as they are now; None stands for scoring with constants."""
+    return None if table is None else table.read(spark, FINISH_AVERAGES)
 
 
 def pair_averages(averages: DataFrame) -> DataFrame:

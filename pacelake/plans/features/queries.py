@@ -27,7 +27,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Names in the test rows and the live stream that training never saw."""
     tables = Tables(spark, data_dir)
-    return codes.find_unseen(tables["training_laps"], parse_lap_messages(tables["lap_messages"]), strict)
+    return codes.find_unseen(tables["training_laps"], parse_lap_messages(tables.for_parsing("lap_messages")), strict)
 
 
 def historical_finish_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def lap_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often live features are missing or outside the range that the model saw in training."""
     tables = Tables(spark, data_dir)
-    return drift.feature_drift(tables["training_laps"], parse_lap_messages(tables["lap_messages"]))
+    return drift.feature_drift(tables["training_laps"], parse_lap_messages(tables.for_parsing("lap_messages")))

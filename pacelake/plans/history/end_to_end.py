@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake import storage
+from pacelake.operators.parallel import across_cores
 from pacelake.plans.history.export import export_sessions
 from pacelake.plans.history.lake import SessionLake
 from pacelake.plans.history.lap_stats import LAP_STATS, read_summary, summarise_lake
@@ -30,20 +31,28 @@ def run_history(
     progress_file = f"{root}/progress.json"
     progress = json.loads(storage.read_text(spark, progress_file) or "{}")
     if progress.get("backfill") != repr(backfill) or "loaded" in progress["rows"]:
-        progress = {"backfill": repr(backfill), "run": uuid.uuid4().hex, "rows": {}}
+        progress = {"backfill": repr(backfill), "rows": {}}
 
-    messages = FileLog(f"{root}/messages/{progress['run']}")
     lake = SessionLake(spark, f"{root}/lake")
     stats_folder = f"{root}/stats"
 
+    def publish() -> int:
+        # A log only grows, so every attempt starts its own and no message is there twice.
+        progress["log"] = f"messages/{uuid.uuid4().hex}"
+        return export_sessions(tables, backfill, FileLog(f"{root}/{progress['log']}")).sent
+
+    def land() -> int:
+        messages = FileLog(f"{root}/{progress['log']}").read(spark, KEYED_MESSAGES)
+        return lake.land(across_cores(messages, "msg_offset"))
+
     def load() -> int:
         stats = read_summary(spark, stats_folder)
         target.replace(stats, LAP_STATS)
         return stats.count()
 
     stages = {
-        "published": lambda: export_sessions(tables, backfill, messages).sent,
-        "landed": lambda: lake.land(messages.read(spark, KEYED_MESSAGES)),
+        "published": publish,
+        "landed": land,
         "summarised": lambda: summarise_lake(spark, lake.files_folder, stats_folder).count(),
         "loaded": load,
     }

@@ -3,11 +3,12 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake import storage
 from pacelake.functions.csv_text import csv_lines
+from pacelake.operators.parallel import side_by_side
 from pacelake.operators.quality import split_rejects
 from pacelake.plans.history.session_files import (
     KEY_PARTS,
@@ -45,23 +46,17 @@ def in_session_folders(files: DataFrame) -> DataFrame:
     return with_key_parts(files).withColumns({name: folder_name(F.col(name)) for name in KEY_PARTS})
 
 
-def one_task_per_file(files: DataFrame) -> DataFrame:
-    """Spread session files over all cores. Writing them costs per file, which size-based coalescing misses."""
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, "msg_key")
-
-
-def replacing_sessions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a writer replace the sessions that it has rows for and leave all others alone."""
-    return writer.partitionBy(*KEY_PARTS).option("partitionOverwriteMode", "dynamic").mode("overwrite")
+def replace_sessions(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:
+    """Replace the sessions that there are rows for, and leave all others alone."""
+    # Replacing swaps the folders one by one. A first load has nothing to swap and commits whole seasons.
+    mode = "overwrite" if storage.exists(rows.sparkSession, folder) else "append"
+    rows.write.save(folder, file_format, mode, list(KEY_PARTS), partitionOverwriteMode="dynamic", **options)
 
 
 def write_session_files(files: DataFrame, folder: str) -> int:
-    """Store each key's ``content`` as the one text file of its session, and return the number of files."""
-    once = one_task_per_file(files).dropDuplicates(["msg_key"])
-    laid_out = in_session_folders(once).select(*KEY_PARTS, "content")
-    return counted(laid_out, lambda rows: replacing_sessions(rows.write).text(folder, lineSep=_FILE_END))
+    """Store one version of each file as the one text file of its session, and return their number."""
+    laid_out = in_session_folders(files).select(*KEY_PARTS, "content")
+    return counted(laid_out, lambda rows: replace_sessions(rows, folder, "text", lineSep=_FILE_END))
 
 
 def read_session_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +67,14 @@ def read_session_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_lap_table(files: DataFrame, folder: str) -> None:
-    """Unpack one version of each file into the typed lap table, replacing those sessions' rows.
-
-    A file without laps leaves one row of nulls, because only a written session replaces its old rows.
-    """
-    laid_out = in_session_folders(one_task_per_file(files))
-    has_laps = F.exists(csv_lines(F.col("content")), is_lap_line)
-    rows = lap_lines(file_lines(laid_out)).unionByName(laid_out.where(~has_laps), allowMissingColumns=True)
-    replacing_sessions(rows.select("msg_key", *column_names(LAP_COLUMNS), *KEY_PARTS).write).parquet(folder)
+    """Unpack one version of each file into the typed lap table, replacing those sessions' rows."""
+    laid_out = in_session_folders(files)
+    rows = lap_lines(file_lines(laid_out))
+    if storage.exists(files.sparkSession, folder):
+        # Only a written session replaces its old rows, so a file without laps leaves one row of nulls.
+        has_laps = F.exists(csv_lines(F.col("content")), is_lap_line)
+        rows = rows.unionByName(laid_out.where(~has_laps), allowMissingColumns=True)
+    replace_sessions(rows.select("msg_key", *column_names(LAP_COLUMNS), *KEY_PARTS), folder, "parquet")
 
 
 def read_lap_table(
@@ -127,10 +122,14 @@ class SessionLake:
         return f"{self.root}/quarantine"
 
     def land(self, messages: DataFrame, batch_id: int = 0) -> int:
-        """Take in one batch of messages, and return the number of files written."""
+        """Take in one batch of messages with distinct offsets, and return the number of files written."""
         _, rejects = split_rejects(messages, rejection())
-        quarantine(rejects, batch_folder(self.quarantine_folder, batch_id))
-        return write_session_files(newest_arrivals(accepted_files(messages), self._index), self.files_folder)
+        _, written = side_by_side(
+            self.spark,
+            lambda: quarantine(rejects, batch_folder(self.quarantine_folder, batch_id)),
+            lambda: write_session_files(newest_arrivals(accepted_files(messages), self._index), self.files_folder),
+        )
+        return written
 
     def read(self) -> DataFrame:
         """One row per session: the pieces of its key, ``msg_offset`` and the exact ``content``."""

@@ -9,7 +9,8 @@ from pacelake.plans.history.lake import read_session_lines
 from pacelake.plans.history.session_files import lap_lines
 from pacelake.workspace import store
 
-LAP_STATS = "driver string, compound string, is_total boolean, laps bigint, avg_lap_time double, fastest_lap_time double"
+LAP_STATS = """driver string, compound string, is_total boolean,
+    laps bigint, avg_lap_time double, fastest_lap_time double"""
 
 
 def lap_stats(laps: DataFrame, by: Sequence[str] = ()) -> DataFrame:

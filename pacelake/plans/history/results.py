@@ -8,7 +8,7 @@ from pacelake.functions.numbers import clock_seconds
 from pacelake.functions.text import or_unknown
 from pacelake.operators.columns import with_computed
 from pacelake.operators.quality import split_rejects
-from pacelake.plans.history.lake import in_session_folders, one_task_per_file
+from pacelake.plans.history.lake import in_session_folders
 from pacelake.plans.history.session_files import KEY_PARTS, LAP_FILE_HEADER, RESULT_FILE_HEADER, file_lines, lap_lines
 from pacelake.sinks.files import csv_writer, quarantine
 from pacelake.workspace import materialize
@@ -40,7 +40,7 @@ def results_as_laps(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def convert_results(files: DataFrame, output_folder: str) -> DataFrame:
     """Write each result file as a lap file under ``laps`` and its bad lines under ``quarantine``."""
-    laps, skipped = results_as_laps(materialize(one_task_per_file(result_files(files).select("msg_key", "content"))))
+    laps, skipped = results_as_laps(materialize(result_files(files).select("msg_key", "content")))
     under_header = [F.col(name).alias(title) for name, title in zip(_LAP_FILE_COLUMNS, LAP_FILE_HEADER.split(","))]
     in_order = in_session_folders(laps).sortWithinPartitions(*KEY_PARTS, "line_no")
     csv_writer(in_order.select(*under_header, *KEY_PARTS)).partitionBy(*KEY_PARTS).save(f"{output_folder}/laps")

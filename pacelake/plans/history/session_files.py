@@ -8,6 +8,7 @@ from pacelake.functions.numbers import number_or_null
 from pacelake.functions.text import flag_or_null, or_unknown
 from pacelake.operators.columns import with_computed
 from pacelake.operators.dedup import last_wins
+from pacelake.operators.parallel import across_cores
 
 # The first lines of the two kinds of session file.
 LAP_FILE_HEADER = "Driver,LapNumber,LapTimeSeconds,TrackStatus,Position,Compound,TyreLife,FreshTyre"
@@ -44,7 +45,7 @@ def accepted_files(messages: DataFrame) -> DataFrame:
 
 def current_files(messages: DataFrame) -> DataFrame:
     """The last version of each session file."""
-    return last_wins(accepted_files(messages), ["msg_key"], ["msg_offset"])
+    return across_cores(last_wins(accepted_files(messages), ["msg_key"], ["msg_offset"]), "msg_offset", messages)
 
 
 def file_lines(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all message logs have in common: a first look at them, and what to do with broken messages."""
+"""What all message logs have in common: a first look at them, their delays, and their broken messages."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,11 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.functions.times import MICROS_PER_SECOND, time_or_null, utc_day
+from pacelake.operators.columns import with_computed
 from pacelake.sinks.files import quarantine
 from pacelake.workspace import store
 
 PREVIEW_MESSAGES = 5
 REJECTED_MESSAGES = "msg_offset bigint, msg_value string, reason string"
+# The delays that are counted, in seconds.
+DELAY_LIMITS = {"over_a_minute": 60, "over_an_hour": 3_600, "over_a_day": 86_400}
 
 
 def preview_logs(logs: Mapping[str, DataFrame], count: int = PREVIEW_MESSAGES) -> DataFrame:
@@ -27,6 +31,22 @@ def preview_logs(logs: Mapping[str, DataFrame], count: int = PREVIEW_MESSAGES) -
     return reduce(DataFrame.unionByName, [preview(topic, messages) for topic, messages in logs.items()])
 
 
+def daily_delays(parsed: DataFrame, topic: str, event_time: str) -> DataFrame:
+    """Per UTC day of sending, how long after the time text in ``event_time`` the well-formed messages came."""
+    micros = F.unix_micros("sent_at") - F.unix_micros(time_or_null(F.col(event_time)))
+    delay = F.col("delay")
+    return (
+        with_computed(parsed.where("well_formed"), "delay", micros / MICROS_PER_SECOND)
+        .groupBy(F.lit(topic).alias("topic"), utc_day("sent_at").alias("sent_day"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(delay.isNull()).alias("undated"),
+            *[F.count_if(delay > limit).alias(name) for name, limit in DELAY_LIMITS.items()],
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def malformed_messages(parsed: DataFrame) -> DataFrame:
     """The parsed messages that are no JSON object, in the layout of a quarantine."""
     return parsed.where(~F.col("well_formed")).select("msg_offset", "msg_value", F.lit("malformed").alias("reason"))

@@ -12,18 +12,26 @@ from pacelake.sources.tables import Tables
 from pacelake.workspace import new_run_folder
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).for_parsing("fan_posts")
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).for_parsing("post_messages")
+
+
 def _labelled_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Lexicon.built_in(spark).label(archive.with_cleaned_text(Tables(spark, data_dir)["fan_posts"]), "post_no")
+    return Lexicon.built_in(spark).label(archive.with_cleaned_text(_archive(spark, data_dir)), "post_no")
 
 
 def _cleaned_live_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.with_cleaned_text(live_posts(Tables(spark, data_dir)["post_messages"]))
+    return archive.with_cleaned_text(live_posts(_messages(spark, data_dir)))
 
 
 def post_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the all-text archive as typed, nested JSON messages, and show the log."""
     output = FileLog(new_run_folder(spark, "post_events"))
-    archive.publish_posts(Tables(spark, data_dir)["fan_posts"], output)
+    archive.publish_posts(_archive(spark, data_dir), output)
     return archive.published_posts(spark, output)
 
 
@@ -34,18 +42,18 @@ def post_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_messages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live posts as the 13 archive columns with parsed dates; malformed messages are quarantined."""
-    parsed = parse_post_messages(Tables(spark, data_dir)["post_messages"].drop("sent_at"))
+    parsed = parse_post_messages(_messages(spark, data_dir).drop("sent_at"))
     return as_archive_columns(keep_malformed_aside(parsed, new_run_folder(spark, "parsed_posts")).where("well_formed"))
 
 
 def post_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's text without links, mentions, emoji and symbols."""
-    return archive.with_cleaned_text(Tables(spark, data_dir)["fan_posts"]).select("post_no", "cleaned_text")
+    return archive.with_cleaned_text(_archive(spark, data_dir)).select("post_no", "cleaned_text")
 
 
 def language_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the word weights per language that language detection looks up."""
-    return language.build_profile(Tables(spark, data_dir)["fan_posts"], new_run_folder(spark, "language_profile"))
+    return language.build_profile(_archive(spark, data_dir), new_run_folder(spark, "language_profile"))
 
 
 def post_language_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +75,12 @@ def post_lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_daily_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used hashtags of each day, with the number of authors behind them."""
-    return reports.daily_top_hashtags(Tables(spark, data_dir)["fan_posts"])
+    return reports.daily_top_hashtags(_archive(spark, data_dir))
 
 
 def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different authors used each hashtag, in the archive and the live log together."""
-    tables = Tables(spark, data_dir)
-    return reports.hashtag_reach(tables["fan_posts"], live_posts(tables["post_messages"]))
+    return reports.hashtag_reach(_archive(spark, data_dir), live_posts(_messages(spark, data_dir)))
 
 
 def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:

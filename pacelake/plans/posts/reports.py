@@ -117,9 +117,11 @@ def buzz_around_starts(labelled: DataFrame, races: DataFrame, span: timedelta =
     running = {f"{name}_so_far": F.col(name) for name in ("posts", "positive", "negative")}
     timeline = with_totals_before(timeline, ["race_tag"], ["moment"], **running)
 
+    def at_edge(name: str, edge: int) -> Column:
+        return F.max(F.when(F.col("edge") == edge, F.col(f"{name}_so_far")))
+
     def between(name: str, first_edge: int, last_edge: int) -> Column:
-        first, last = (F.max(F.when(F.col("edge") == edge, F.col(f"{name}_so_far"))) for edge in (first_edge, last_edge))
-        return last - first
+        return at_edge(name, last_edge) - at_edge(name, first_edge)
 
     return (
         lookup(edges, timeline, ["race_tag", "moment"], "inner")

@@ -9,6 +9,7 @@ from pacelake.functions.text import folded, word_tokens
 from pacelake.operators.columns import with_computed
 from pacelake.operators.joins import lookup
 from pacelake.operators.services import TextService, ask_service
+from pacelake.storage import small_table
 
 SENTIMENTS = ("positive", "neutral", "negative")
 # The labels of a post too short to score, of a failed call, and of an answer that is no sentiment.
@@ -36,8 +37,8 @@ def scored_text() -> Column:
 
 
 def built_in_polarities(spark: SparkSession) -> DataFrame:
-    tokens = spark.range(1, numPartitions=1).select(F.explode(F.lit([*POSITIVE_WORDS, *NEGATIVE_WORDS])).alias("token"))
-    return tokens.withColumn("polarity", F.when(F.col("token").isin(*POSITIVE_WORDS), 1).otherwise(-1))
+    words = [(word, 1) for word in POSITIVE_WORDS] + [(word, -1) for word in NEGATIVE_WORDS]
+    return small_table(spark, words, POLARITIES)
 
 
 class Lexicon:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.text import folded
 from pacelake.operators.dedup import first_wins
 from pacelake.operators.joins import lookup
+from pacelake.plans.timing.laps import race_sessions
 from pacelake.schemas import CIRCUITS
 from pacelake.sinks.files import quarantine
 from pacelake.sources.files import read_json_array
@@ -29,6 +30,12 @@ def read_circuit_list(spark: SparkSession, path: str) -> DataFrame:
     return circuits.withColumn("list_no", F.coalesce("list_no", F.monotonically_increasing_id() + 1))
 
 
+def race_circuits(sessions: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each race that has a meeting, with that meeting's trimmed and lower-cased ``circuit``."""
+    circuits = meetings.select("meeting_key", folded("circuit_short_name").alias("circuit")).distinct()
+    return lookup(race_sessions(sessions), circuits, ["meeting_key"], "inner")
+
+
 def with_listed_circuit(meetings: DataFrame, circuits: DataFrame, names: Sequence[str] = CIRCUIT_NAMES) -> DataFrame:
     """Add ``list_no``, ``lat``, ``lon`` and ``alt`` of the first circuit that goes by ``circuit_short_name``."""
     by_name = circuits.select(F.explode(F.array(*map(folded, names))).alias("name"), "list_no", "lat", "lon", "alt")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.numbers import whole_milliseconds
 from pacelake.functions.times import iso_text, time_or_null
 from pacelake.operators.joins import lookup
+from pacelake.operators.parallel import across_cores
 from pacelake.plans.timing.circuits import locate_meetings
 from pacelake.plans.timing.lap_messages import parse_lap_messages, to_lap_messages
 from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, driver_entries, leaves_pit, race_sessions
@@ -56,7 +57,7 @@ def publish_lap_events(tables: Mapping[str, DataFrame], season: int, output: Mes
 
 def published_lap_events(spark: SparkSession, output: MessageLog) -> DataFrame:
     """The events in the feed's log, with the types of the timing tables."""
-    events = parse_lap_messages(output.read(spark, MESSAGES), car_number="bigint")
+    events = parse_lap_messages(across_cores(output.read(spark, MESSAGES), "msg_offset"), car_number="bigint")
     return (
         events.drop("msg_value", "sent_at", "well_formed")
         .withColumnRenamed("msg_offset", "lap_row_id")

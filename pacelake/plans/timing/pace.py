@@ -62,7 +62,8 @@ def pace_ratings(
     """
     timed = current_laps(laps, "lap_time_ms").where(F.col("lap_time_ms") > 0)
     entries = materialize(timed.groupBy(*RUN_KEY).agg(F.min("lap_time_ms").alias("best")))
-    ratings = materialize(entries.groupBy("driver_number").agg(F.count("*").alias("sessions"), F.lit(1.0).alias("rating")))
+    sessions = F.count("*").alias("sessions")
+    ratings = materialize(entries.groupBy("driver_number").agg(sessions, F.lit(1.0).alias("rating")))
     few_drivers = ratings.count() <= max_broadcast
     by_session = entries.repartition("session_key")
 
@@ -75,5 +76,5 @@ def pace_ratings(
         else:
             paces = lookup(entries, materialize(ratings), ["driver_number"]).groupBy("session_key").agg(pace)
             paced = lookup(entries, paces, ["session_key"])
-        ratings = paced.groupBy("driver_number").agg(F.count("*").alias("sessions"), rating)
+        ratings = paced.groupBy("driver_number").agg(sessions, rating)
     return ratings

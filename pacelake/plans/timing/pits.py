@@ -1,11 +1,12 @@
-"""Pit stops, and how fast each team's crew is."""
+"""Pit stops: how fast each team's crew is, what a stop costs, and whether the records of them agree."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.operators.joins import lookup
 from pacelake.operators.summaries import lower_median
-from pacelake.plans.timing.laps import LAP_KEY, driver_entries, race_sessions
+from pacelake.plans.timing.circuits import race_circuits
+from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, driver_entries, leaves_pit, race_laps, race_sessions
 
 
 def timed_stops(pit_stops: DataFrame) -> DataFrame:
@@ -26,3 +27,42 @@ def pit_league(pit_stops: DataFrame, sessions: DataFrame, drivers: DataFrame) ->
         F.col("median").alias("median_seconds"),
         F.rank().over(Window.partitionBy("season").orderBy("median")).alias("season_rank"),
     )
+
+
+def stop_costs(laps: DataFrame, sessions: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Per circuit, how much longer a lap with a stop takes than the same car's other laps of that race.
+
+    Only laps on a clear track count, and no opening lap, so that the stop is all that differs.
+    """
+    lap_time = F.col("lap_time_ms")
+    runs = (
+        race_laps(laps.withColumn("pits", leaves_pit()), sessions, "lap_time_ms", "pits", "track_status")
+        .where((F.col("lap_number") > 1) & (F.col("track_status") == "1") & (lap_time > 0))
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.count_if("pits").alias("stops"),
+            (F.avg(F.when(F.col("pits"), lap_time)) - F.avg(F.when(~F.col("pits"), lap_time))).alias("loss"),
+        )
+    )
+    return (
+        lookup(runs.dropna(), race_circuits(sessions, meetings), ["session_key"], "inner")
+        .groupBy("circuit")
+        .agg(
+            F.sum("stops").alias("stops"),
+            (F.sum(F.col("loss") * F.col("stops")) / F.sum("stops")).alias("avg_loss_ms"),
+        )
+    )
+
+
+def unmatched_stops(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The race stops on which the timing rows and the pit lane records disagree, with the ``problem``.
+
+    The lap event feed takes its pit flag from the one and its pit time from the other. A stop is
+    ``untimed`` without a duration, ``unflagged`` if its lap shows none, and ``no_lap`` without a lap.
+    """
+    flags = race_laps(laps.withColumn("pits", leaves_pit()), sessions, "pits")
+    stops = timed_stops(lookup(pit_stops, race_sessions(sessions), ["session_key"], "left_semi"))
+    pits, timed = F.col("pits"), F.col("pit_duration").isNotNull()
+    problem = F.when(pits.isNull(), "no_lap").when(pits & ~timed, "untimed").when(timed & ~pits, "unflagged")
+    compared = flags.join(stops, list(LAP_KEY), "full").select(*LAP_KEY, "pit_duration", problem.alias("problem"))
+    return compared.dropna(subset=["problem"])

@@ -26,7 +26,7 @@ def lap_feed_drop_audit(spark: SparkSession, data_dir: str, season: int = DEFAUL
 
 def lap_messages_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap message as 17 typed columns, with malformed ones flagged and quarantined."""
-    parsed = parse_lap_messages(Tables(spark, data_dir)["lap_messages"].drop("sent_at"))
+    parsed = parse_lap_messages(Tables(spark, data_dir).for_parsing("lap_messages").drop("sent_at"))
     return keep_malformed_aside(parsed, new_run_folder(spark, "parsed_laps"))
 
 
@@ -42,6 +42,12 @@ def race_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return races.classify_races(tables["laps"], tables["track_sessions"], tables["drivers"])
 
 
+def championship_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drivers of each season, ranked by the points that their finishes earned."""
+    tables = Tables(spark, data_dir)
+    return races.season_standings(tables["laps"], tables["track_sessions"], tables["drivers"])
+
+
 def pit_strategy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tyre strategies were run at each circuit, and how well they finished."""
     tables = Tables(spark, data_dir)
@@ -60,6 +66,18 @@ def pit_stop_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return pits.pit_league(tables["pit_stops"], tables["track_sessions"], tables["drivers"])
 
 
+def pit_stop_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many milliseconds a pit stop costs at each circuit, to weigh against tyre wear."""
+    tables = Tables(spark, data_dir)
+    return pits.stop_costs(tables["laps"], tables["track_sessions"], tables["meetings"])
+
+
+def pit_record_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The race stops that only the timing rows or only the pit lane records know of."""
+    tables = Tables(spark, data_dir)
+    return pits.unmatched_stops(tables["laps"], tables["pit_stops"], tables["track_sessions"])
+
+
 def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds lost per lap of tyre age, for every race stint."""
     tables = Tables(spark, data_dir)

@@ -1,17 +1,20 @@
-"""Race results derived from laps: finishing order, tyre strategies and form."""
+"""Race results derived from laps: finishing order, standings, tyre strategies and form."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.numbers import positive_or_null
-from pacelake.functions.text import folded
 from pacelake.functions.times import time_or_null
 from pacelake.operators.joins import lookup
 from pacelake.operators.ordered import with_totals_before
 from pacelake.plans.features.averages import DEFAULT_AVERAGES
+from pacelake.plans.timing.circuits import race_circuits
 from pacelake.plans.timing.laps import RUN_KEY, driver_entries, first_compound, race_laps, race_sessions
 from pacelake.workspace import materialize
 
+# Championship points for the first ten places.
+POINTS = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
+
 
 def _placed_lap() -> Column:
     """The lap number of a lap whose position is known."""
@@ -47,6 +50,25 @@ def classify_races(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) ->
     )
 
 
+def season_standings(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Each season's drivers ranked by points, then wins, then podiums. The window has one row per driver."""
+    results = summarise_runs(race_laps(laps, sessions, "lap_position"))
+    place = F.col("finish_position")
+    by_merit = Window.partitionBy("season").orderBy(F.desc("points"), F.desc("wins"), F.desc("podiums"))
+    totals = (
+        lookup(results, race_sessions(sessions), ["session_key"], "inner")
+        .groupBy("season", "driver_number")
+        .agg(
+            F.count("*").alias("races"),
+            F.count_if(place == 1).alias("wins"),
+            F.count_if(place <= 3).alias("podiums"),
+            F.sum(F.coalesce(F.get(F.lit(list(POINTS)), place - 1), F.lit(0))).alias("points"),
+        )
+        .withColumn("season_rank", F.rank().over(by_merit))
+    )
+    return lookup(totals, driver_entries(drivers).drop("last_name"), ["driver_number"])
+
+
 def strategy_outcomes(laps: DataFrame, sessions: DataFrame, meetings: DataFrame) -> DataFrame:
     """Per circuit and sequence of compounds, such as ``SOFT>HARD``: runs, wins and the mean finish."""
     stints = (
@@ -65,8 +87,7 @@ def strategy_outcomes(laps: DataFrame, sessions: DataFrame, meetings: DataFrame)
         F.max("last_lap").alias("last_lap"),
         F.max_by("last_position", "last_placed_lap").alias("last_position"),
     )
-    circuits = meetings.select("meeting_key", folded("circuit_short_name").alias("circuit")).distinct()
-    venues = lookup(race_sessions(sessions), circuits, ["meeting_key"], "inner")
+    venues = race_circuits(sessions, meetings)
     return (
         lookup(_with_finish_position(runs).where(F.col("strategy") != ""), venues, ["session_key"], "inner")
         .groupBy("circuit", "strategy")

@@ -13,7 +13,8 @@ from pacelake.operators.joins import lookup
 # The place name that stands for the first circuit of the list.
 DEFAULT_PLACE = "current"
 
-RECORDS = "payload_id bigint, period_no int, data_type string, list_no bigint, lat double, lon double, dt bigint, record string"
+RECORDS = """payload_id bigint, period_no int, data_type string, list_no bigint,
+    lat double, lon double, dt bigint, record string"""
 READINGS = """payload_id bigint, item_no int, list_no bigint, kind string, valid_at timestamp,
     temp_k double, humidity double, pressure double, wind_speed double, pop double, is_rain boolean"""
 
@@ -23,6 +24,8 @@ _READING = """dt: bigint, main: struct<temp: double, humidity: double, pressure:
     temp: double, humidity: double, pressure: double, wind_speed: double, pop: double, weather: array<string>"""
 # Epoch seconds of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+# Far more than the 40 periods of a forecast.
+_OFFSETS_PER_PAYLOAD = 1_000
 
 
 def places(circuits: DataFrame) -> DataFrame:
@@ -68,6 +71,15 @@ def to_records(resolved: DataFrame) -> DataFrame:
     )
 
 
+def to_weather_messages(records: DataFrame) -> DataFrame:
+    """Records as messages keyed by their circuit, in the order of payloads and periods."""
+    return records.select(
+        (F.col("payload_id") * _OFFSETS_PER_PAYLOAD + F.col("period_no")).alias("msg_offset"),
+        F.col("list_no").cast("string").alias("msg_key"),
+        F.col("record").alias("msg_value"),
+    )
+
+
 def to_readings(payloads: DataFrame, circuits: DataFrame) -> DataFrame:
     """One typed row per moment that a usable payload describes, with the payload's ``fetched_at``."""
     kind = F.col("kind")

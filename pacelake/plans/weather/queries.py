@@ -11,7 +11,7 @@ from pacelake.workspace import new_run_folder
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return to_readings(tables["weather_payloads"], tables["circuits"])
+    return to_readings(tables.for_parsing("weather_payloads"), tables["circuits"])
 
 
 def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:

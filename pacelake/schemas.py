@@ -1,5 +1,6 @@
 """Declared layouts of the raw tables. No job infers a schema."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 CIRCUITS = """list_no bigint, circuit_code string, circuit_name string, place string,
@@ -53,3 +54,8 @@ RAW_TABLES = {
 
 def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).fieldNames()
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The declared columns of ``rows``, in the declared order and types."""
+    return rows.select(*[rows[column.name].cast(column.dataType) for column in StructType.fromDDL(schema)])

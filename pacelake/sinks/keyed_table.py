@@ -1,33 +1,50 @@
-"""Upserts into a Parquet folder."""
+"""Upserts into Parquet, for clusters that have no table format with ``MERGE``."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake import storage
 from pacelake.operators.dedup import last_wins
-from pacelake.schemas import column_names
+from pacelake.schemas import conform
 from pacelake.workspace import cached
 
 BUCKETS_SETTING = "spark.pacelake.buckets"
 MIN_BUCKETS = 8
 
-_APPLYING, _IDLE = "applying", "idle"
+_FOLDERS = ("bucket", "side")
+
+
+@dataclass(frozen=True)
+class _Version:
+    """A state of a table: the buckets in ``flipped`` have their rows on side 1, all others on side 0."""
+
+    number: int
+    buckets: int
+    flipped: list[int]
+
+    def side(self) -> Column:
+        return F.col("bucket").isin(self.flipped).cast("int")
+
+    def after_rewriting(self, buckets: Sequence[int]) -> "_Version":
+        return _Version(self.number + 1, self.buckets, sorted(set(self.flipped).symmetric_difference(buckets)))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    Rows lie in ``rows/bucket=N``. The bucket is a hash of ``locality``, a SQL expression over the
-    key for what tends to change together, such as the race of a lap. A write reads and replaces
-    only the buckets that it touches. Their number is fixed by the first write, from the setting
-    ``spark.pacelake.buckets`` or else the cores of the cluster.
+    Rows are bucketed by a hash of ``locality``, a SQL expression over the key for what tends to
+    change together, such as the race of a lap. A write reads and replaces only the buckets that it
+    touches. Their number is fixed by the first write, from the setting ``spark.pacelake.buckets``
+    or else the cores of the cluster.
 
-    Of two rows with one key, the one that is greater in ``newest_by`` stays. So the order of writes
-    doesn't matter, and a repeated write changes nothing.
+    Each bucket has two folders. A write fills the spare ones and then notes that they are current,
+    so one that is cut short changes nothing. Of two rows with one key, the one that is greater in
+    ``newest_by`` stays, so writes can come in any order and can be repeated.
     """
 
     spark: SparkSession
@@ -39,22 +56,29 @@ class KeyedTable:
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The rows of some buckets, or of all."""
-        return self._stored(buckets).drop("bucket")
+        version = self._current_version()
+        if version is None:
+            return storage.small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, bucket int, side int").parquet(f"{self.path}/rows")
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.where(F.col("side") == version.side()).drop(*_FOLDERS)
 
     def upsert(self, changes: DataFrame) -> list[int] | None:
         """Insert new keys and replace older rows. Returns the touched buckets, or None for all."""
-        self._finish_replacing()
-        newest = self._bucketed(last_wins(changes.select(*column_names(self.schema)), self.keys, self.newest_by))
-        if not storage.exists(self.spark, self._rows_folder):
-            self._write(newest, "overwrite")
-            return None
+        newest = last_wins(conform(changes, self.schema), self.keys, self.newest_by)
+        version = self._current_version()
+        if version is None:
+            return self._create(newest)
         with cached(newest):
-            touched = _buckets_of(newest)
+            touched = self._buckets_of(newest, version)
             if touched:
-                merged = last_wins(self._stored(touched).unionByName(newest), self.keys, self.newest_by)
-                merged.write.mode("overwrite").parquet(self._redo_folder)
-                storage.write_text(self.spark, self._phase_file, _APPLYING)
-                self._finish_replacing()
+                version = version.after_rewriting(touched)
+                # Ranges join small buckets into one task and spread a hot one over many.
+                place = [*_FOLDERS, *self.keys]
+                both = self._placed(self.read(touched).unionByName(newest), version).repartitionByRange(*place)
+                self._write(last_wins(both, place, self.newest_by), "overwrite", partitionOverwriteMode="dynamic")
+                self._make_current(version)
         return touched
 
     def insert_new(self, rows: DataFrame) -> list[int] | None:
@@ -62,62 +86,45 @@ class KeyedTable:
 
         Null equals null in a key. Returns the touched buckets, or None for all.
         """
-        distinct = self._bucketed(rows.select(*column_names(self.schema)).distinct())
-        if not storage.exists(self.spark, self._rows_folder):
-            self._write(distinct, "append")
-            return None
+        distinct = conform(rows, self.schema).distinct()
+        version = self._current_version()
+        if version is None:
+            return self._create(distinct)
         with cached(distinct):
-            touched = _buckets_of(distinct)
+            touched = self._buckets_of(distinct, version)
             if touched:
-                stored = self._stored(touched)
-                same_key = [distinct[key].eqNullSafe(stored[key]) for key in self.keys]
-                self._write(distinct.join(stored, same_key, "left_anti"), "append")
+                stored = self.read(touched)
+                new = distinct.join(stored, [distinct[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
+                self._write(self._placed(new, version).hint("rebalance", "bucket"), "append")
         return touched
 
-    def _finish_replacing(self) -> None:
-        """Copy the merged buckets over the stored ones.
+    def _create(self, rows: DataFrame) -> None:
+        cores = self.spark.sparkContext.defaultParallelism
+        version = _Version(0, int(self.spark.conf.get(BUCKETS_SETTING, str(max(cores, MIN_BUCKETS)))), [])
+        placed = self._placed(rows, version).hint("rebalance", "bucket")
+        self._write(placed, "overwrite", partitionOverwriteMode="static")
+        self._make_current(version)
 
-        Spark swaps partitions one by one, and a stop half way can leave one missing. The merged
-        rows are therefore complete in the redo folder first, and the next write repeats the copy.
-        """
-        if storage.read_text(self.spark, self._phase_file) == _APPLYING:
-            self._write(self.spark.read.schema(self._stored_schema).parquet(self._redo_folder), "overwrite")
-            storage.write_text(self.spark, self._phase_file, _IDLE)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing joins small buckets into one task and spreads a hot bucket over many.
-        writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self._rows_folder)
-
-    def _stored(self, buckets: Sequence[int] | None) -> DataFrame:
-        rows = storage.read_if_present(self.spark, self._rows_folder, self._stored_schema)
-        return rows if buckets is None else rows.where(F.col("bucket").isin(*buckets))
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        count_file = f"{self.path}/buckets.txt"
-        count = storage.read_text(self.spark, count_file)
-        if not count:
-            cores = self.spark.sparkContext.defaultParallelism
-            count = self.spark.conf.get(BUCKETS_SETTING, str(max(cores, MIN_BUCKETS)))
-            storage.write_text(self.spark, count_file, count)
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(F.expr(self.locality)), F.lit(int(count))).cast("int"))
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, bucket int"
-
-    @property
-    def _rows_folder(self) -> str:
-        return f"{self.path}/rows"
-
-    @property
-    def _redo_folder(self) -> str:
-        return f"{self.path}/redo"
-
-    @property
-    def _phase_file(self) -> str:
-        return f"{self.path}/phase.txt"
-
-
-def _buckets_of(rows: DataFrame) -> list[int]:
-    return sorted(rows.agg(F.collect_set("bucket")).first()[0])
+    def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
+        placed.write.options(**options).parquet(f"{self.path}/rows", mode, list(_FOLDERS))
+
+    def _bucket(self, version: _Version) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self.locality)), F.lit(version.buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame, version: _Version) -> list[int]:
+        return sorted(rows.agg(F.collect_set(self._bucket(version))).first()[0])
+
+    def _placed(self, rows: DataFrame, version: _Version) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket(version)).withColumn("side", version.side())
+
+    def _current_version(self) -> _Version | None:
+        notes = [storage.read_text(self.spark, self._version_file(number)) for number in (0, 1)]
+        versions = [_Version(**json.loads(note)) for note in notes if note.endswith("}")]
+        return max(versions, key=lambda version: version.number, default=None)
+
+    def _make_current(self, version: _Version) -> None:
+        storage.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+
+    def _version_file(self, number: int) -> str:
+        """Versions take turns in two files, so a half-written one leaves its predecessor in force."""
+        return f"{self.path}/version-{number % 2}.json"

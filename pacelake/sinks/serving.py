@@ -1,11 +1,15 @@
 """Tables that reports read: a Parquet folder, a database table or any other Spark data source."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from pacelake.schemas import conform
+
+# The environment variables that hold the database login, which would be visible on a command line.
+LOGIN_VARIABLES = {"user": "PACELAKE_DB_USER", "password": "PACELAKE_DB_PASSWORD"}
 
 
 @dataclass(frozen=True)
@@ -26,20 +30,27 @@ class ServingTable:
         return cls("jdbc", options | properties)
 
     def replace(self, rows: DataFrame, schema: str) -> None:
-        self._write(_conform(rows, schema), "overwrite")
+        self._write(conform(rows, schema), "overwrite")
 
     def append(self, rows: DataFrame, schema: str) -> None:
-        self._write(_conform(rows, schema), "append")
+        self._write(conform(rows, schema), "append")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.read.format(self.source_format).options(**self.options)
         if self.source_format != "jdbc":
             reader = reader.schema(schema)
-        return _conform(reader.load(), schema)
+        return conform(reader.load(), schema)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.write.save(format=self.source_format, mode=mode, **self.options)
 
 
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select(*[F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(schema)])
+def open_table(location: str) -> ServingTable:
+    """The table at ``jdbc:...#table``, or in a folder."""
+    if not location.startswith("jdbc:"):
+        return ServingTable.in_folder(location)
+    url, _, table = location.rpartition("#")
+    if not url or not table:
+        raise ValueError("A database location needs the table's name after a #")
+    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    return ServingTable.in_database(url, table, **login)

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacelake.operators.parallel import across_cores
 from pacelake.schemas import RAW_TABLES
 from pacelake.sources.logs import FileLog
 
@@ -24,6 +25,11 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(RAW_TABLES)
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """A table of texts, dealt out to all cores even if its files are few."""
+        rows = self[name]
+        return across_cores(rows, rows.columns[0])
+
     def log(self, name: str) -> FileLog:
         """A table of messages as a log that is streamed from its start."""
         return FileLog(self._path(name))

@@ -1,7 +1,5 @@
 """The readers of the lap event log: features, predictions, deduplication, the leaderboard and the pair register."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +11,17 @@ from pacelake.operators.joins import lookup
 from pacelake.operators.quality import split_rejects
 from pacelake.plans.features.averages import pair_averages, with_averages
 from pacelake.plans.features.codes import CODED_FEATURES, with_codes
+from pacelake.plans.messages import REJECTED_MESSAGES
 from pacelake.plans.timing.lap_messages import parse_lap_messages
-from pacelake.schemas import MESSAGES, column_names
+from pacelake.schemas import MESSAGES, column_names, conform
 from pacelake.sinks.files import batch_folder, quarantine
 from pacelake.sinks.keyed_table import KeyedTable
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import MessageLog
 from pacelake.storage import read_if_present
-from pacelake.streaming.runner import progress_folder, run_batches, run_into_files, run_into_table
+from pacelake.streaming.runner import open_stream, run_batches, run_into_files, run_into_table
 from pacelake.workspace import cached
 
-log = logging.getLogger(__name__)
-
 # Two messages that agree in these are copies of one version of a lap.
 LAP_VERSIONS = "id string, lap_position int, pit_stop int, pit_count int, pit_time_ms double, lap_time_ms int"
 
@@ -47,7 +44,7 @@ def stream_features(
 
     Without ``averages``, all laps get constant finish averages.
     """
-    laps = parse_lap_messages(source.stream(spark, MESSAGES, progress_folder(root))).dropna(subset=["id"])
+    laps = parse_lap_messages(open_stream(spark, source, MESSAGES, root)).dropna(subset=["id"])
     features = with_codes(with_averages(laps, averages), codes).select("msg_offset", "id", *CODED_FEATURES)
     run_into_files(features, f"{root}/features", root, every)
     return read_if_present(spark, f"{root}/features", features.schema.toDDL())
@@ -69,13 +66,14 @@ def score_lap_stream(
     spark: SparkSession,
     source: MessageLog,
     model_folder: str,
-    averages: DataFrame | None,
+    averages: ServingTable | None,
     root: str,
     every: str | None = None,
     copy_to: ServingTable | None = None,
 ) -> DataFrame:
     """Score each lap with the saved model, keep the prediction of its latest message, and return the table.
 
+    The averages are read anew for every batch; without them, all laps get constant ones.
     ``copy_to`` is also appended every batch's predictions, at least once.
     """
     model = LapTimeModel.load(spark, model_folder)
@@ -86,7 +84,7 @@ def score_lap_stream(
         parsed = parse_lap_messages(batch).withColumn("msg_value", F.when(reason.isNotNull(), F.col("msg_value")))
         with cached(parsed):
             laps, rejects = split_rejects(parsed, reason)
-            quarantine(rejects.select("msg_offset", "msg_value", "reason"), batch_folder(f"{root}/quarantine", batch_id))
+            quarantine(conform(rejects, REJECTED_MESSAGES), batch_folder(f"{root}/quarantine", batch_id))
             scored = score_laps(last_wins(laps, ["id"], ["msg_offset"]), model, averages)
             predictions.upsert(scored)
             if copy_to is not None:
@@ -146,10 +144,10 @@ def maintain_leaderboard(spark: SparkSession, source: MessageLog, root: str, eve
         pieces = F.split("id", "_")
         arrived = parse_lap_messages(batch).where(F.size(pieces) == 4)
         arrived = arrived.withColumns({"race_key": F.substring_index("id", "_", 2), "car": F.get(pieces, 2)})
-        with cached(arrived.select(*column_names(_BOARD_LAPS))) as arrived:
+        with cached(conform(arrived, _BOARD_LAPS)) as arrived:
             touched = laps.upsert(arrived)
             affected = lookup(laps.read(touched), arrived.select(*car).distinct(), car, "left_semi")
-            board.upsert(standings(affected).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            board.upsert(standings(affected).withColumn("batch_id", F.lit(batch_id)))
 
     run_batches(spark, source, MESSAGES, update, root, every)
     return board.read().where(F.col("laps") > 0).drop("batch_id")
@@ -164,7 +162,7 @@ def register_pairs(
     """
     pair = ["driver", "constructor"]
     register = KeyedTable(spark, f"{root}/pairs", _PAIRS, keys=pair, locality="driver", newest_by=["messages"])
-    laps = parse_lap_messages(source.stream(spark, MESSAGES, progress_folder(root))).where("well_formed")
+    laps = parse_lap_messages(open_stream(spark, source, MESSAGES, root)).where("well_formed")
     totals = laps.groupBy(*pair).agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
     run_into_table(totals, register, root, every)
 

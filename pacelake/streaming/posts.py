@@ -15,12 +15,12 @@ from pacelake.plans.posts.archive import dated_posts, with_cleaned_text
 from pacelake.plans.posts.language import with_language
 from pacelake.plans.posts.post_messages import POST_DOCUMENTS, live_posts, parse_post_messages, to_documents
 from pacelake.plans.posts.sentiment import Lexicon
-from pacelake.schemas import MESSAGES, column_names
+from pacelake.schemas import MESSAGES, conform
 from pacelake.sinks.files import batch_folder, quarantine, read_batches, write_counted
 from pacelake.sinks.keyed_table import KeyedTable
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import MessageLog
-from pacelake.streaming.runner import progress_folder, run_batches, run_into_table
+from pacelake.streaming.runner import open_stream, run_batches, run_into_table
 from pacelake.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -94,14 +94,16 @@ def count_hourly_sentiment(
     """
     day = "unix_seconds(hour_start) div 86400"
     counted = KeyedTable(spark, f"{root}/counted", _COUNTED_POSTS, keys=["hour_start", "digest"], locality=day)
-    hours = KeyedTable(spark, f"{root}/hours", _HOURS, keys=["hour_start", "sentiment"], locality=day, newest_by=["posts"])
+    hours = KeyedTable(
+        spark, f"{root}/hours", _HOURS, keys=["hour_start", "sentiment"], locality=day, newest_by=["posts"]
+    )
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         posts = lexicon.label(with_cleaned_text(dated_posts(live_posts(batch))), "msg_offset")
         posts = posts.withColumns({"hour_start": utc_hour("posted_at"), "digest": F.sha2("msg_value", 256)})
-        with cached(posts.select(*column_names(_COUNTED_POSTS))) as arrived:
-            touched = counted.insert_new(arrived)
-            affected = lookup(counted.read(touched), arrived.select("hour_start").distinct(), ["hour_start"], "left_semi")
+        with cached(conform(posts, _COUNTED_POSTS)) as arrived:
+            nearby = counted.read(counted.insert_new(arrived))
+            affected = lookup(nearby, arrived.select("hour_start").distinct(), ["hour_start"], "left_semi")
             hours.upsert(
                 affected.groupBy("hour_start", "sentiment").agg(
                     F.count("*").alias("posts"),
@@ -135,6 +137,6 @@ def maintain_authors(spark: SparkSession, source: MessageLog, root: str, every:
     authors = KeyedTable(
         spark, f"{root}/authors", _AUTHORS, keys=["user_name"], locality="user_name", newest_by=["messages"]
     )
-    posts = live_posts(source.stream(spark, MESSAGES, progress_folder(root)))
+    posts = live_posts(open_stream(spark, source, MESSAGES, root))
     run_into_table(author_profiles(posts), authors, root, every)
     return authors.read()

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.models.boosting import QUICK_SETTINGS, BoostingSettings
 from pacelake.models.evaluation import live_error_report
-from pacelake.models.queries import saved_lap_time_model
+from pacelake.models.queries import prepare_scoring
+from pacelake.operators.parallel import side_by_side
 from pacelake.plans.features.queries import category_codes, historical_finish_averages
 from pacelake.plans.history.lap_stats import LAP_STATS
-from pacelake.plans.messages import preview_logs
-from pacelake.plans.posts.post_messages import flatten_documents
+from pacelake.plans.messages import daily_delays, preview_logs
+from pacelake.plans.posts.post_messages import flatten_documents, parse_post_messages
 from pacelake.plans.posts.queries import language_token_profile
 from pacelake.plans.posts.sentiment import Lexicon
+from pacelake.plans.timing.lap_messages import parse_lap_messages
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import replay_log
 from pacelake.sources.tables import Tables
@@ -26,10 +28,19 @@ def topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_logs({topic: tables[topic] for topic in ("session_messages", "lap_messages", "post_messages")})
 
 
+def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late lap and post messages arrive, per day: the time after which live figures can still change."""
+    tables = Tables(spark, data_dir)
+    of_laps = daily_delays(parse_lap_messages(tables.for_parsing("lap_messages")), "lap_messages", "emitted_at")
+    of_posts = daily_delays(parse_post_messages(tables.for_parsing("post_messages")), "post_messages", "post_date")
+    return of_laps.unionByName(of_posts)
+
+
 def raw_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the raw lap and post streams by topic and day, and take stock of the lake."""
     tables, root = Tables(spark, data_dir), new_run_folder(spark, "raw_lake")
-    raw_lake.persist_raw_messages(spark, {topic: tables.log(topic) for topic in ("lap_messages", "post_messages")}, root)
+    sources = {topic: tables.log(topic) for topic in ("lap_messages", "post_messages")}
+    raw_lake.persist_raw_messages(spark, sources, root)
     return raw_lake.daily_inventory(raw_lake.read_raw_messages(spark, root))
 
 
@@ -56,18 +67,22 @@ def lap_stats_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
 def lap_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live lap stream as the model's 15 features, with codes and finish averages looked up."""
     source = Tables(spark, data_dir).log("lap_messages")
-    codes, averages = category_codes(spark, data_dir), historical_finish_averages(spark, data_dir)
+    codes, averages = side_by_side(
+        spark, lambda: category_codes(spark, data_dir), lambda: historical_finish_averages(spark, data_dir)
+    )
     return laps.stream_features(spark, source, codes, averages, new_run_folder(spark, "lap_features"))
 
 
 def lap_prediction_stream(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
     """Train and save the lap time model, score the live stream with it, and show one prediction per lap."""
     source = Tables(spark, data_dir).log("lap_messages")
-    model_folder, averages = saved_lap_time_model(spark, data_dir, settings), historical_finish_averages(spark, data_dir)
+    model_folder, averages = prepare_scoring(spark, data_dir, settings)
     return laps.score_lap_stream(spark, source, model_folder, averages, new_run_folder(spark, "lap_predictions"))
 
 
-def prediction_error_report(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def prediction_error_report(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
     """How far the stored live predictions are from the real lap times, per circuit, per driver and overall."""
     return live_error_report(lap_prediction_stream(spark, data_dir, settings))
 

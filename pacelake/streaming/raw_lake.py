@@ -31,7 +31,11 @@ def persist_raw_messages(
 
 
 def read_raw_messages(
-    spark: SparkSession, root: str, topic: str | None = None, first_day: date | None = None, last_day: date | None = None
+    spark: SparkSession,
+    root: str,
+    topic: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """The stored messages of a topic and a range of days, both ends included. Only their folders are read."""
     messages = read_if_present(spark, f"{root}/messages", f"{MESSAGES}, topic string, sent_day date")

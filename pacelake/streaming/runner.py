@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pacelake.operators.parallel import across_cores
 from pacelake.sinks.keyed_table import KeyedTable
 from pacelake.sources.logs import MessageLog
 
@@ -15,6 +16,12 @@ def progress_folder(root: str) -> str:
     return f"{root}/progress"
 
 
+def open_stream(spark: SparkSession, source: MessageLog, schema: str, root: str) -> DataFrame:
+    """A log as a stream for the job under ``root``, dealt out to all cores for parsing."""
+    stream = source.stream(spark, schema, progress_folder(root))
+    return across_cores(stream, stream.columns[0], source.read(spark, schema))
+
+
 def run_batches(
     spark: SparkSession, source: MessageLog, schema: str, handle: BatchHandler, root: str, every: str | None = None
 ) -> None:
@@ -22,7 +29,7 @@ def run_batches(
 
     def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            handle(batch, batch_id)
+            handle(across_cores(batch, batch.columns[0]), batch_id)
 
     stream = source.stream(spark, schema, progress_folder(root))
     _run(stream.writeStream.foreachBatch(handle_unless_empty), root, every)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.plans.history.lake import SessionLake, folder_name, newest_arrivals, offset_index, one_task_per_file
+from pacelake.plans.history.lake import SessionLake, folder_name, newest_arrivals, offset_index
 from pacelake.plans.history.lap_stats import LAP_STATS, merge_lap_sums
 from pacelake.plans.history.session_files import accepted_files, current_files, file_lines, lap_lines, rejection
 from pacelake.schemas import KEYED_MESSAGES
@@ -51,7 +51,7 @@ def archive_session_files(spark: SparkSession, source: MessageLog, root: str, ev
         size = F.octet_length("msg_value").cast("bigint")
         receipts = batch.select("msg_offset", "msg_key", rejection().alias("failure"), size.alias("size_bytes"))
         received = write_counted(receipts, batch_folder(receipts_folder, batch_id))
-        files = one_task_per_file(newest_arrivals(accepted_files(batch), index))
+        files = newest_arrivals(accepted_files(batch), index)
         stored = put_objects(files.withColumn("name", object_name("msg_key")), f"{root}/objects")
         log.info("Batch %d: archived %d of %d messages", batch_id, stored, received)
 

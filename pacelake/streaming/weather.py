@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.text import folded
 from pacelake.operators.quality import split_rejects
-from pacelake.plans.weather.payloads import RECORDS, places, rejection, resolve_payloads, to_readings, to_records
+from pacelake.plans.weather.payloads import (
+    RECORDS,
+    places,
+    rejection,
+    resolve_payloads,
+    to_readings,
+    to_records,
+    to_weather_messages,
+)
 from pacelake.schemas import WEATHER_PAYLOADS
 from pacelake.sinks.files import batch_folder, quarantine, read_batches
 from pacelake.sinks.keyed_table import KeyedTable
-from pacelake.sources.logs import FileLog
+from pacelake.sources.logs import FileLog, MessageLog
 from pacelake.streaming.runner import run_batches
 from pacelake.workspace import cached
 
@@ -24,8 +32,12 @@ def feed_weather_records(
     root: str,
     circuit: str | None = None,
     every: str | None = None,
+    copy_to: MessageLog | None = None,
 ) -> DataFrame:
-    """Append the tagged records of all circuits, or of the one named, to ``records``, and return that log."""
+    """Append the tagged records of all circuits, or of the one named, to ``records``, and return that log.
+
+    ``copy_to`` is also sent every batch's records, at least once.
+    """
     wanted = F.lit(True)
     if circuit is not None:
         place = places(circuits).where(F.col("place") == folded(F.lit(circuit))).first()
@@ -34,10 +46,13 @@ def feed_weather_records(
         wanted = F.col("list_no") == place.list_no
 
     def feed(batch: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(f"{root}/records", batch_id)
         with cached(resolve_payloads(batch, circuits).where(wanted)) as resolved:
             usable, rejects = split_rejects(resolved, rejection())
             quarantine(rejects.select(*batch.columns, "reason"), batch_folder(f"{root}/quarantine", batch_id))
-            to_records(usable).write.mode("overwrite").parquet(batch_folder(f"{root}/records", batch_id))
+            to_records(usable).write.mode("overwrite").parquet(folder)
+        if copy_to is not None:
+            copy_to.publish(to_weather_messages(spark.read.schema(RECORDS).parquet(folder)))
 
     run_batches(spark, source, WEATHER_PAYLOADS, feed, root, every)
     return read_batches(spark, f"{root}/records", RECORDS).drop("batch_id")
