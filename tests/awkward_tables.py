@@ -31,7 +31,7 @@ def numbered(values: list, step: int = BIG) -> list[tuple]:
 
 
 CIRCUITS = [
-    (3, "ar-1", "Arvo Ring", " Árvo ", 10.5, 20.25, -7, 14),
+    (3, "ar-1", "Arvo Ring", " Árvo\u00a0", 10.5, 20.25, -7, 14),
     (5, "be-2", "Bel Park", "BEL", None, 30.0, None, 15),
     (8, "be-3", "Old Bel", "Bel", 1.0, 2.0, 3, None),
     (9, "", "Nameless Course", None, 4.0, 5.0, 6, 12),
@@ -87,7 +87,8 @@ def _laps() -> list[tuple]:
                 time = 90_000 + 37 * lap * place + session % 7
                 compound = ["SOFT", "ALL", "", None, "soft", 'H,"X'][(place + stint) % 6]
                 position = (place + lap + session) % 6
-                rows.append((session, car, lap, at(15 * lap - 15), time, position, out, stint, "1", compound, lap, lap < 5))
+                tyres = (compound, lap, lap < 5)
+                rows.append((session, car, lap, at(15 * lap - 15), time, position, out, stint, "1", *tyres))
     rows += [
         (10, 1, 2, None, None, None, None, None, None, None, None, None),
         (10, 2, 3, at(60), 0, -1, "", 1, "12", "WET", 3, None),
@@ -180,7 +181,10 @@ def lap_event(lap_id: object = "2024_10_1_1", **changes: object) -> str:
     return json.dumps(event | changes)
 
 
-MALFORMED = [None, "", "upstream timed out", "[]", "null", "7", '[{"id": "a"}]', '{"id": "cut', "{'id': 'a'}", '{"id": "a"} x', "{}{}"]
+MALFORMED = [
+    None, "", "upstream timed out", "[]", "null", "7",
+    '[{"id": "a"}]', '{"id": "cut', "{'id': 'a'}", '{"id": "a"} x', "{}{}", "{},{}", '{}],"closed":true}',
+]
 
 LAP_MESSAGES = numbered(
     [
@@ -237,9 +241,9 @@ _TEXTS = [
     "awful slow day for the team, great https://x.example/a?b awwww!",
     "qué carrera de Borg @Anvé_99 @ www",
     None,
-    " 　\x1c ",
+    " \u3000\x1c ",
     "ok",
-    "1️⃣ #⃣ 2@x⃣ ½ é \U0001f3c1 HTTP://LOUD",
+    "1\ufe0f\u20e3 #\u20e3 2@x\u20e3 ½ e\u0301 \U0001f3c1 HTTP://LOUD",
     'line\r\nbreak\rand\n"quotes", back\\slash\\',
     "a" * 993 + " perfectly terrible boring Borg",
     "今日のレースは最高 привет",
@@ -260,8 +264,13 @@ _DATES = [
     "2024-05-05 24:00:00",
     " 2024-05-05 23:30:00",
 ]
-_TAGS = ["ÁrvoGP, árvogp,,X", " árvogp\x1f", "ÁRVOGP,['x']", "árvogp", "", None, ",", "x", "árvogp", ",".join("abcdefghijkl")]
-_COUNTS = ["47.8", "1e3", "-3.7", " 31 ", "1,204", "nan", None, "9900000000", "9223372036854775808", "-9223372036854775808"]
+_TAGS = [
+    "ÁrvoGP, árvogp,,X", "\u00a0árvogp\x1f", "ÁRVOGP,['x']", "árvogp", "", None, ",", "x", "árvogp",
+    ",".join("abcdefghijkl"),
+]
+_COUNTS = ["47.8", "1e3", "-3.7", " 31 ", "1,204", "nan", None, "9900000000", str(2**63), str(-(2**63))]
+_FOLLOWERS = [2**31 - 1, BIG, "many", 4.5, 7]
+_AUTHORS = ["ann", "Ann", "", None]
 _FLAGS = ["True", "TRUE", " True", "1", None, "False", "true\n"]
 
 
@@ -271,9 +280,9 @@ def _cycle(values: list, place: int):
 
 FAN_POSTS = [
     (
-        place * BIG - 3, _cycle(["ann", "Ann", "", None], place), " padded ", _cycle(_TEXTS, place + 7), "2010-01-01 00:00:00",
-        _cycle(_COUNTS, place), _cycle(_COUNTS, place + 1), "", _cycle(_FLAGS, place), _cycle(_DATES, place),
-        _cycle(_TEXTS, place), _cycle(_TAGS, place), "#app", _cycle(_FLAGS, place + 1),
+        place * BIG - 3, _cycle(_AUTHORS, place), " padded ", _cycle(_TEXTS, place + 7),
+        "2010-01-01 00:00:00", _cycle(_COUNTS, place), _cycle(_COUNTS, place + 1), "", _cycle(_FLAGS, place),
+        _cycle(_DATES, place), _cycle(_TEXTS, place), _cycle(_TAGS, place), "#app", _cycle(_FLAGS, place + 1),
         _cycle(["en", "en", "es", "de", None, "es", None, "en", "en", "ja", "fr", "it"], place),
         _cycle(["positive", "negative", None, "neutral", "mixed"], place),
     )
@@ -281,7 +290,7 @@ FAN_POSTS = [
 ]
 
 
-def post_event(text: str | None = "great race", posted: str | None = _DATES[0], tags: object = ("x",), **user: object) -> str:
+def post_event(text: str | None = "great race", posted: str | None = _DATES[0], tags: object = ("x",), **user) -> str:
     profile = {
         "name": "ann", "location": "Árvo", "description": "", "created": "2010-01-01 00:00:00",
         "followers": 10, "friends": 2, "favourites": 3, "verified": True,
@@ -294,7 +303,7 @@ POST_MESSAGES = numbered(
     [
         post_event(),
         *[
-            post_event(text, posted, name=_cycle(["ann", "Ann", "", None], place), followers=_cycle([2**31 - 1, BIG, "many", 4.5, 7], place))
+            post_event(text, posted, name=_cycle(_AUTHORS, place), followers=_cycle(_FOLLOWERS, place))
             for place, (text, posted) in enumerate(zip(_TEXTS, _DATES))
         ],
         *MALFORMED,
@@ -335,16 +344,12 @@ _ANSWERS = [
     (0, "árvo", "forecast", {"list": []}),
     (0, "árvo", "forecast", {"cod": "200", "dt": 5}),
     (0, "árvo", "forecast", {"list": {"dt": 5}}),
-    (1440, "árvo", "historical", {"current": _hour(0, 292.0, "Clear"), "hourly": [_hour(0, 293.0, "Clouds"), {"dt": None}]}),
+    (1440, "árvo", "historical", {"current": _hour(0, 292.0, "Clear"), "hourly": [_hour(0, 293.0, "Clouds"), {}]}),
     (1440, "cor d'oz", "historical", {"hourly": ["x", _hour(30, None, "Rain")]}),
     (1440, "bel", "historical", {"current": _hour(29, 270.0, "Rain"), "hourly": 3}),
 ]
-WEATHER_PAYLOADS = [
-    (place * BIG, at(minutes), circuit, kind, payload)
-    for place, (minutes, circuit, kind, payload) in enumerate(
-        [(*answer[:3], json.dumps(answer[3])) for answer in _ANSWERS] + [(0, "bel", "current", text) for text in MALFORMED]
-    )
-]
+_POLLS = [(*poll, json.dumps(body)) for *poll, body in _ANSWERS] + [(0, "bel", "current", text) for text in MALFORMED]
+WEATHER_PAYLOADS = [(place * BIG, at(minutes), *answer) for place, (minutes, *answer) in enumerate(_POLLS)]
 
 AWKWARD_ROWS = {
     "circuits": CIRCUITS,

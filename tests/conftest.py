@@ -3,8 +3,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from pacelake.sources.tables import Tables
 from tests.awkward_tables import AWKWARD_ROWS, write_tables
-from tests.support import local_session
+from tests.support import data_folder, local_session
 
 
 @pytest.fixture(scope="session")
@@ -15,10 +16,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS)
+def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Folders of raw tables by name."""
+    return {
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+        "sample": data_folder("sf0.01"),
+    }
 
 
 @pytest.fixture(scope="session")
-def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def awkward(spark: SparkSession, folders: dict[str, str]) -> Tables:
+    return Tables(spark, folders["awkward"])

@@ -2,19 +2,24 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pacelake.schemas import RAW_TABLES
+from pacelake.sql_definitions import load_sql
 
 
 def data_folder(scale: str) -> str:
@@ -26,6 +31,10 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "6g",
+        # Hadoop starts a process for every local file that it creates. This makes that cheaper on Linux.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on the session's zone.
@@ -51,6 +60,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def selected_cases(request: pytest.FixtureRequest, *parameters: str) -> list[tuple]:
+    """The values of some parameters in those tests of the requesting module that are going to run."""
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    given = [test.callspec.params for test in tests]
+    return [tuple(values[name] for name in parameters) for values in given if set(parameters) <= set(values)]
+
+
+@contextmanager
+def computed_ahead(compute: Callable, cases: Iterable[tuple]) -> Iterator[Callable]:
+    """Like ``compute``, but once per case and several cases at a time, since small jobs leave most cores idle."""
+    pool = ThreadPoolExecutor(max_workers=5)
+    started = cache(partial(pool.submit, compute))
+    for case in cases:
+        started(*case)
+    try:
+        yield lambda *case: started(*case).result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(rows: Sequence[Mapping | tuple], schema: str) -> pa.Table:
     """Rows given as tuples or by column name; columns left out are null."""
     columns = StructType.fromDDL(schema)
@@ -91,6 +120,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert _equal(found, wanted), f"{found} is not {wanted}"
 
 
+def assert_matches_sql(result: pa.Table, folder: str, statement: str, open_columns: Sequence[str] = ()) -> None:
+    """The result equals that of the named statement, apart from the columns that SQL can't state."""
+    assert_same_table(result.drop_columns(list(open_columns)), run_sql(folder, load_sql(statement)))
+    assert all(result[name].null_count == 0 for name in open_columns)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and give the plan that adaptive execution ended up with."""
     result.collect()
