@@ -70,7 +70,7 @@ def _scan(
 ) -> DataFrame:
     # Range borders come from a sample, so the blocks are fixed on storage before they are read twice.
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    block_count = max(1, blocks.rdd.getNumPartitions())
+    tasks = max(blocks.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
     blocks = blocks.withColumn("_group", F.struct(*keys) if keys else F.col(_BLOCK) >= 0)
 
     earlier_blocks = _rows_before(["_group"], [_BLOCK])
@@ -83,7 +83,7 @@ def _scan(
     )
 
     earlier_rows = _rows_before([_BLOCK, *keys], order)
-    one_block_per_task = blocks.repartitionById(block_count, _BLOCK)
+    one_block_per_task = blocks.repartitionById(tasks, _BLOCK)
     return one_block_per_task.join(F.broadcast(carries), ["_group", _BLOCK], "left").select(
         *rows.columns,
         *[

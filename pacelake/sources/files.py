@@ -1,25 +1,39 @@
 """Delimited and JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pacelake.functions.text import empty_to_null
 
 # Quotes inside a field are doubled, a backslash is an ordinary character, and outer spaces count.
 CSV_DIALECT = {
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-TSV_DIALECT = {**CSV_DIALECT, "sep": "\t", "lineSep": "\n"}
+TSV_DIALECT = {**CSV_DIALECT, "sep": "\t"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV files with a header each, whose quoted fields may hold line breaks.
 
     A header that doesn't name the declared columns, or a record that doesn't fit them, fails the
-    read. Such files can't be split, so a large input should come as many files.
+    read. Records end in LF in all files or in CRLF in all. Such files can't be split, so a large
+    input should come as many files.
     """
-    return spark.read.options(**CSV_DIALECT).csv(
-        path, schema=schema, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST"
-    )
+    reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None or not header.value.endswith("\r"):
+        return reader.csv(path, schema)
+
+    # Told of CRLF, Spark would also change those inside fields. So the CR is read as part of the last field.
+    *others, last = StructType.fromDDL(schema).fields
+    with_return = f"{last.name}\r"
+    rows = reader.csv(path, StructType(others).add(with_return, "string"))
+    value = empty_to_null(F.regexp_replace(rows[with_return], r"\r\z", "")).cast(last.dataType)
+    return rows.withColumn(last.name, value).drop(with_return)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -46,19 +46,23 @@ def local_session(shared_folder: Path) -> SparkSession:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
+def session_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings for a block; None unsets one."""
+
+    def apply(values: Mapping[str, str | None]) -> None:
+        for name, value in values.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
+    before = {name: spark.conf.get(name, None) for name in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 def selected_cases(request: pytest.FixtureRequest, *parameters: str) -> list[tuple]:
     """The values of some parameters in those tests of the requesting module that are going to run."""
