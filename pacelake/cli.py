@@ -28,7 +28,7 @@ _OPTIONS = {
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of the queries in 'list'"},
     "data": {"help": "folder of the raw tables"},
     "files": {"help": "folder of the input files"},
-    "output": {"help": "folder for the results, replaced by a rerun"},
+    "output": {"help": "folder for the results"},
     "root": {"help": "folder for the job's outputs and progress"},
     "rejects": {"help": "folder for rows that break the rules"},
     "source": {"help": f"the log to read: {_LOG}"},

@@ -25,16 +25,15 @@ from pacelake.sources.logs import MessageLog
 from pacelake.sources.tables import Tables
 from pacelake.streaming import laps, posts, raw_lake, session_files, weather
 from pacelake.streaming.ledger import PostLedger
-from pacelake.workspace import store
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
-    """Run a ready-made query, and store its result as Parquet or show its first rows."""
+    """Run a ready-made query, and write its result to a new Parquet folder or show its first rows."""
     result = ready_made_queries()[name](spark, data)
     if output is None:
         result.show()
     else:
-        store(result, output)
+        result.write.parquet(output)
 
 
 def history(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.numbers import positive_or_null
 from pacelake.functions.text import empty_to_null
-from pacelake.models.vectors import tree_features
+from pacelake.models.vectors import in_training_order, tree_features
 from pacelake.operators.joins import lookup
 from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, leaves_pit, race_laps, race_sessions
 from pacelake.workspace import materialize
@@ -24,22 +24,26 @@ _FOREST = {"numTrees": 12, "maxDepth": 7, "minInstancesPerNode": 20, "featureSub
 
 def pit_cases(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every race lap that has a next one, with ``pits_next`` and ``features`` from that lap and earlier ones."""
-    columns = ("pit_out_time", "stint", "compound", "tyre_life", "track_status", "lap_time_ms")
+    coded = {
+        "pits": leaves_pit(),
+        "clear_track": F.col("track_status") == "1",
+        "compound_no": F.array_position(F.lit(list(COMPOUNDS)), F.upper(empty_to_null("compound"))),
+    }
+    current = race_laps(laps.withColumns(coded), sessions, *coded, "stint", "tyre_life", "lap_time_ms")
+
     in_order = Window.partitionBy(*RUN_KEY).orderBy("lap_number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lap, lap_time = F.col("lap_number").cast("bigint"), positive_or_null("lap_time_ms")
-    compound = F.upper(F.last(empty_to_null("compound"), ignorenulls=True).over(so_far))
     derived = {
-        "laps_since_stop": lap - F.coalesce(F.max(F.when(leaves_pit(), lap)).over(so_far), F.lit(1)),
-        "stops": F.count_if(leaves_pit()).over(so_far),
-        "compound_no": F.array_position(F.lit(list(COMPOUNDS)), compound),
-        "clear_track": F.col("track_status") == "1",
+        "laps_since_stop": lap - F.coalesce(F.max(F.when(F.col("pits"), lap)).over(so_far), F.lit(1)),
+        "stops": F.count_if("pits").over(so_far),
+        "last_compound": F.last("compound_no", ignorenulls=True).over(so_far),
         "slowdown": lap_time / F.min(lap_time).over(so_far),
     }
-    cases = race_laps(laps, sessions, *columns).withColumns(
-        {**derived, "next_lap": F.lead(lap).over(in_order), "pits_next": F.lead(leaves_pit()).over(in_order)}
+    cases = current.withColumns(
+        {**derived, "next_lap": F.lead(lap).over(in_order), "pits_next": F.lead("pits").over(in_order)}
     )
-    features = tree_features(["lap_number", "stint", "tyre_life", *derived])
+    features = tree_features(["lap_number", "stint", "tyre_life", "clear_track", *derived])
     cases = cases.where(F.col("next_lap") == lap + 1).select(*LAP_KEY, "pits_next", features.alias("features"))
     return lookup(cases, race_sessions(sessions).select("session_key", "season"), ["session_key"], "inner")
 
@@ -52,11 +56,13 @@ def forecast_pit_stops(laps: DataFrame, sessions: DataFrame, season: int) -> Dat
     cases = pit_cases(laps, sessions.where(F.col("season") <= season))
     cases = materialize(cases.withColumn("label", F.col("pits_next").cast("double")))
     earlier, current = cases.where(F.col("season") < season), cases.where(F.col("season") == season)
-    if earlier.isEmpty():
+    examples = earlier.count()
+    if examples == 0:
         log.warning("No race lap before %d to learn from; every lap gets the same chance", season)
         scored = current.withColumn("probability", F.lit(_USUAL_CHANCE))
     else:
-        scored = RandomForestRegressor(predictionCol="probability", **_FOREST).fit(earlier).transform(current)
+        forest = RandomForestRegressor(predictionCol="probability", **_FOREST)
+        scored = forest.fit(in_training_order(earlier, examples, LAP_KEY)).transform(current)
 
     scored = materialize(scored.select(*LAP_KEY, "pits_next", "probability", "label"))
     ranking = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)

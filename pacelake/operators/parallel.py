@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def across_cores(rows: DataFrame, unique_key: str, source: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores if their source is read by under half of them. A large source is left alone.
+    """Deal rows out to all cores if their source is read by only some of them. A large source is left alone.
 
     Spark sizes tasks by compressed bytes, which says little about the cost of parsing a message or
     of writing a file for it. ``source`` is the plain scan that ``rows`` come from, if they aren't one.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     read_tasks = (rows if source is None else source).rdd.getNumPartitions()
-    return rows.repartition(cores, unique_key) if 2 * read_tasks < cores else rows
+    return rows.repartition(cores, unique_key) if read_tasks < cores else rows
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:

@@ -7,6 +7,7 @@ from pacelake.functions.csv_text import csv_fields, csv_lines
 from pacelake.operators.columns import with_computed
 from pacelake.operators.joins import lookup
 from pacelake.operators.ordered import with_previous
+from pacelake.operators.parallel import across_cores
 from pacelake.plans.history.schedule import message_key
 from pacelake.plans.history.session_files import (
     LAP_FILE_HEADER,
@@ -65,12 +66,14 @@ def revision_changes(versions: DataFrame) -> DataFrame:
     """
     links = with_previous(versions.drop("content"), ["msg_key"], ["msg_offset"], "msg_offset", "previous_offset")
     previous = versions.select(F.col("msg_offset").alias("previous_offset"), F.col("content").alias("previous"))
-    pairs = links.join(previous, "previous_offset").join(versions.drop("msg_key"), "msg_offset")
+    # Versions compress so well that Spark could take them for small enough to broadcast.
+    pairs = links.join(previous.hint("shuffle_merge"), "previous_offset")
+    pairs = pairs.join(versions.drop("msg_key").hint("shuffle_merge"), "msg_offset")
 
     revision = ["msg_offset", "msg_key", "previous_offset", "is_identical"]
     sides = F.create_map(F.lit(True), "content", F.lit(False), "previous")
     copies = (
-        pairs.repartition("msg_offset")
+        across_cores(pairs, "previous_offset", versions)
         .withColumn("is_identical", F.col("content") == F.col("previous"))
         .select(*revision, F.explode(sides).alias("is_new", "text"))
         .select(*revision, "is_new", F.explode_outer(csv_lines(F.col("text"))).alias("line"))

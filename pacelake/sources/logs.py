@@ -6,7 +6,7 @@ where reading starts and how much one batch may take in.
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pacelake import storage
 from pacelake.schemas import column_names
+from pacelake.workspace import new_run_folder
 
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 1 << 16
@@ -136,12 +137,16 @@ def open_log(location: str, start: str = "earliest", intake_cap: int | None = No
     return FileLog(location, start, intake_cap)
 
 
-def replay_log(messages: DataFrame, folder: str, batches: int) -> FileLog:
-    """Lay archived messages out as a log that is taken in over at least ``batches`` batches.
+def in_batches(spark: SparkSession, log: FileLog, schema: str, batches: int) -> FileLog:
+    """The log under an intake cap that takes it in over at least ``batches`` batches.
 
-    A long reprocessing run then records progress along the way, however few files the archive has.
+    A long reprocessing run then records progress along the way. A batch is made of whole files, so
+    a log with too few of them is first copied into more.
     """
-    spark = messages.sparkSession
-    messages.write.option("maxRecordsPerFile", max(1, math.ceil(messages.count() / batches))).parquet(folder)
-    files = len(spark.read.schema(messages.schema).parquet(folder).inputFiles())
-    return FileLog(folder, intake_cap=max(1, files // batches))
+    messages = log.read(spark, schema)
+    files = len(messages.inputFiles())
+    if files < batches:
+        log = replace(log, path=new_run_folder(spark, "log"))
+        messages.write.option("maxRecordsPerFile", max(1, math.ceil(messages.count() / batches))).parquet(log.path)
+        files = len(log.read(spark, schema).inputFiles())
+    return replace(log, intake_cap=max(1, files // batches))

@@ -13,8 +13,9 @@ from pacelake.plans.posts.post_messages import flatten_documents, parse_post_mes
 from pacelake.plans.posts.queries import language_token_profile
 from pacelake.plans.posts.sentiment import Lexicon
 from pacelake.plans.timing.lap_messages import parse_lap_messages
+from pacelake.schemas import KEYED_MESSAGES, MESSAGES
 from pacelake.sinks.serving import ServingTable
-from pacelake.sources.logs import replay_log
+from pacelake.sources.logs import in_batches
 from pacelake.sources.tables import Tables
 from pacelake.storage import read_if_present
 from pacelake.streaming import laps, posts, raw_lake, session_files, weather
@@ -59,7 +60,7 @@ def session_blob_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def lap_stats_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Keep the lap statistics up to date while session files replace each other, and show the final table."""
     root = new_run_folder(spark, "live_lap_stats")
-    source = replay_log(Tables(spark, data_dir)["session_messages"], f"{root}/log", batches)
+    source = in_batches(spark, Tables(spark, data_dir).log("session_messages"), KEYED_MESSAGES, batches)
     session_files.maintain_lap_stats(spark, source, ServingTable.in_folder(f"{root}/serving"), root)
     return read_if_present(spark, f"{root}/serving", LAP_STATS)
 
@@ -127,7 +128,7 @@ def author_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_batch_ledger(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Take the post log in through a crash and a restart, and reconcile the ledger with what was stored."""
     ledger = PostLedger(spark, new_run_folder(spark, "post_ledger"))
-    ledger.rehearse_recovery(replay_log(Tables(spark, data_dir)["post_messages"], f"{ledger.root}/log", batches))
+    ledger.rehearse_recovery(in_batches(spark, Tables(spark, data_dir).log("post_messages"), MESSAGES, batches))
     return ledger.reconcile()
 
 

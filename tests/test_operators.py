@@ -150,7 +150,7 @@ def test_only_a_small_source_is_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(100, numPartitions=cores)
     assert across_cores(large, "id") is large
-    assert 2 * across_cores(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() >= cores
+    assert across_cores(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
 
 
 def test_jobs_side_by_side_keep_their_order_and_their_errors(spark):
