@@ -20,6 +20,7 @@ from pacelake.plans.timing import feed
 from pacelake.plans.timing.circuits import read_circuit_list
 from pacelake.plans.timing.laps import lap_table
 from pacelake.schemas import LAPS
+from pacelake.sinks.keyed_table import read_keyed_table
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import MessageLog
 from pacelake.sources.tables import Tables
@@ -238,6 +239,12 @@ def keep_raw(spark: SparkSession, source: MessageLog, topic: str, root: str, eve
     raw_lake.persist_raw_messages(spark, {topic: source}, root, every)
 
 
+def serve(spark: SparkSession, files: str, target: ServingTable) -> None:
+    """Replace a serving table with the current rows of an upserted output, such as a leaderboard's ROOT/board."""
+    rows = read_keyed_table(spark, files)
+    target.replace(rows, rows.schema.toDDL())
+
+
 def _lexicon(spark: SparkSession, polarities: str | None) -> sentiment.Lexicon:
     if polarities is None:
         return sentiment.Lexicon.built_in(spark)

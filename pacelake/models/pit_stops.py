@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.numbers import positive_or_null
 from pacelake.functions.text import empty_to_null
 from pacelake.models.vectors import in_training_order, tree_features
-from pacelake.operators.joins import lookup
-from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, leaves_pit, race_laps, race_sessions
+from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, leaves_pit, race_laps
 from pacelake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -44,8 +43,7 @@ def pit_cases(laps: DataFrame, sessions: DataFrame) -> DataFrame:
         {**derived, "next_lap": F.lead(lap).over(in_order), "pits_next": F.lead("pits").over(in_order)}
     )
     features = tree_features(["lap_number", "stint", "tyre_life", "clear_track", *derived])
-    cases = cases.where(F.col("next_lap") == lap + 1).select(*LAP_KEY, "pits_next", features.alias("features"))
-    return lookup(cases, race_sessions(sessions).select("session_key", "season"), ["session_key"], "inner")
+    return cases.where(F.col("next_lap") == lap + 1).select(*LAP_KEY, "season", "pits_next", features.alias("features"))
 
 
 def forecast_pit_stops(laps: DataFrame, sessions: DataFrame, season: int) -> DataFrame:

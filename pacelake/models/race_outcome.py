@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.numbers import positive_or_null
 from pacelake.operators.joins import lookup
-from pacelake.plans.timing.laps import RUN_KEY, driver_entries, race_laps, race_sessions
+from pacelake.plans.timing.laps import RUN_KEY, driver_entries, race_laps
 from pacelake.plans.timing.races import summarise_runs
 from pacelake.workspace import materialize
 
@@ -50,6 +50,7 @@ def outcome_cases(tables: Mapping[str, DataFrame], season: int) -> DataFrame:
 
     runs = runs.select(
         *RUN_KEY,
+        "season",
         "finish_position",
         share(F.col("finish_position")).alias("finish_share"),
         share_by("opening_position").alias("position_share"),
@@ -57,7 +58,6 @@ def outcome_cases(tables: Mapping[str, DataFrame], season: int) -> DataFrame:
         F.least(F.col("opening_best") / F.min("opening_best").over(field) - 1, F.lit(_WIDEST_GAP)).alias("pace_gap"),
         (F.max("opening_reach").over(field) - F.col("opening_reach")).alias("laps_down"),
     )
-    runs = lookup(runs, race_sessions(sessions).select("session_key", "season"), ["session_key"], "inner")
     teams = driver_entries(tables["drivers"]).select("driver_number", "constructor")
     cases = runs = materialize(lookup(runs, teams, ["driver_number"]))
     for subject in ("driver_number", "constructor"):

@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -17,17 +16,20 @@ log = logging.getLogger(__name__)
 _CASE = ("payload_id", "item_no", "list_no", "valid_at", "observed_temp_k", "is_wet")
 
 
+def _as_chance(number: Column) -> Column:
+    return F.least(F.greatest(number, F.lit(0.0)), F.lit(1.0))
+
+
 def _rain_chance() -> Column:
     """The forecast's chance of rain; failing that, its word on rain."""
-    chance = F.coalesce("pop", F.col("is_rain").cast("double"), F.lit(0.5))
-    return F.least(F.greatest(chance, F.lit(0.0)), F.lit(1.0))
+    return _as_chance(F.coalesce("pop", F.col("is_rain").cast("double"), F.lit(0.5)))
 
 
 def forecast_conditions(readings: DataFrame, year: int) -> DataFrame:
     """``predicted_temp_k`` and ``wet_probability`` for each verified forecast from ``year`` on.
 
-    Earlier forecasts teach a linear correction of the temperature and a calibration of the chance
-    of rain. Without any, the forecast is taken at its word.
+    Earlier forecasts teach linear corrections of the temperature and of the chance of rain, in one
+    pass each. Without any, the forecast is taken at its word.
     """
     lead_days, chance = F.col("lead_micros") / MICROS_PER_DAY, _rain_chance()
     cases = materialize(
@@ -52,8 +54,8 @@ def forecast_conditions(readings: DataFrame, year: int) -> DataFrame:
         correction, wet_probability = F.lit(0.0), F.col("rain_chance")
     else:
         warmth = LinearRegression(labelCol="temp_error", regParam=0.1, solver="normal").fit(past)
-        wetness = LogisticRegression(labelCol="wet", family="binomial", regParam=0.01, maxIter=20).fit(past)
-        correction, wet_probability = _linear_score(warmth), 1 / (1 + F.exp(-_linear_score(wetness)))
+        wetness = LinearRegression(labelCol="wet", regParam=1e-3, solver="normal").fit(past)
+        correction, wet_probability = _linear_score(warmth), _as_chance(_linear_score(wetness))
 
     forecasts = cases.where(~F.col("is_past")).select(
         *_CASE, (F.col("temp_k") + correction).alias("predicted_temp_k"), wet_probability.alias("wet_probability")
@@ -62,7 +64,7 @@ def forecast_conditions(readings: DataFrame, year: int) -> DataFrame:
     return forecasts
 
 
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+def _linear_score(model: LinearRegressionModel) -> Column:
     """A fitted model as arithmetic over ``inputs``, which stays in generated code."""
     weights = model.coefficients.toArray().tolist()
     return sum((F.col("inputs")[place] * weight for place, weight in enumerate(weights)), F.lit(model.intercept))

@@ -3,14 +3,28 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.operators.ordered import with_last_seen
+from pacelake.functions.times import whole_spans
+from pacelake.workspace import store
 
+BROADCAST_SETTING = "spark.pacelake.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 128 << 20
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table that has few rows per key. Null keys match nothing.
+_BYTES_PER_VALUE = 16
+_SLOTS_PER_AGE = 12
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of numbers and texts, and tell whether every executor can hold it."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    size = table.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(table.columns))))).first()[0] or 0
+    return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *also: Column) -> DataFrame:
+    """Join ``rows`` to a table that has few rows per key, where ``also`` holds too. Null keys match nothing.
 
     Nothing is hinted: Spark broadcasts the table while its size is under the session's threshold.
     Beyond it, adaptive execution splits a hot key over many tasks, but only if the join shares its
@@ -20,21 +34,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     theirs = [f"_their_{key}" for key in keys]
     matches = [F.col(ours) == F.col(their) for ours, their in zip(keys, theirs)]
     own_shuffle = F.isnull(keys[0]) == F.isnull(theirs[0])
-    return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), [*matches, own_shuffle], how).drop(*theirs)
+    renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
+    return rows.join(renamed, [*matches, own_shuffle, *also], how).drop(*theirs)
 
 
-def lookup_as_of(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], time: str, max_age: timedelta
-) -> DataFrame:
+def lookup_as_of(rows: DataFrame, table: DataFrame, keys: Sequence[str], time: str, max_age: timedelta) -> DataFrame:
     """Give each row the columns of the latest table row of its key, from ``max_age`` before it up to it.
 
-    Both sides have the columns ``keys`` and ``time``, and one row per key and time. Rows without a
-    match get nulls. The two sides are merged in time order, so no pair of rows is ever formed.
+    Both sides have the columns ``keys`` and ``time``; the table has one row for each. Rows without
+    a match get nulls.
+
+    Time is cut into short slots, and each table row is listed in those in which it is the latest.
+    A row then meets only the few entries of its own slot, so the rows need no sorting.
     """
-    values = [name for name in table.columns if name not in (*keys, time)]
-    known = table.dropna(subset=[*keys, time]).select(*keys, time, F.struct(time, *values).alias("_entry"))
-    merged = rows.unionByName(known, allowMissingColumns=True).withColumn("_asks", F.col("_entry").isNull())
-    answered = with_last_seen(merged, keys, [time, "_asks"], _latest=F.col("_entry")).where("_asks")
-    age = F.unix_micros(time) - F.unix_micros(F.col("_latest")[time])
-    match = F.when(age <= max_age // timedelta(microseconds=1), F.col("_latest"))
-    return answered.select(*rows.columns, *[match[name].alias(name) for name in values])
+    age = max_age // timedelta(microseconds=1)
+    moment = F.unix_micros(time)
+
+    def slot(micros: Column) -> Column:
+        return whole_spans(micros, max(1, age // _SLOTS_PER_AGE))
+
+    replaced_at = F.lead(moment).over(Window.partitionBy(*keys, "_slot").orderBy(time))
+    spans = store(
+        table.withColumn("_slot", F.explode(F.sequence(slot(moment), slot(moment + age))))
+        .withColumns({"_first": moment, "_last": F.least(moment + age, replaced_at - 1)})
+        .where(slot(F.col("_last")) >= F.col("_slot"))
+        .drop(time)
+    )
+    in_span = moment.between(F.col("_first"), F.col("_last"))
+    matched = lookup(rows.withColumn("_slot", slot(moment)), spans, [*keys, "_slot"], "left", in_span)
+    return matched.drop("_slot", "_first", "_last")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pacelake.operators.dedup import last_wins
 from pacelake.operators.joins import lookup
 from pacelake.sinks.serving import ServingTable
+from pacelake.workspace import materialize
 
 FINISH_AVERAGES = "driver_name string, constructor_name string, driver_avg double, constructor_avg double, races bigint"
 
@@ -21,10 +22,8 @@ def finish_averages(training: DataFrame) -> DataFrame:
     """
     laps = training.select("race_id", "driver", "constructor", "lap_number", "row_id", "lap_position")
     results = last_wins(laps.dropna().where(F.col("lap_position") > 0), ["race_id", "driver"], ["lap_number", "row_id"])
-    pairs = results.groupBy("driver", "constructor").agg(
-        F.count("*").alias("races"), F.sum("lap_position").alias("places")
-    )
-    averaged = pairs
+    sums = [F.count("*").alias("races"), F.sum("lap_position").alias("places")]
+    averaged = pairs = materialize(results.groupBy("driver", "constructor").agg(*sums))
     for subject in ("driver", "constructor"):
         means = pairs.groupBy(subject).agg((F.sum("places") / F.sum("races")).alias(f"{subject}_avg"))
         averaged = lookup(averaged, means, [subject])

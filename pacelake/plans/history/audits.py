@@ -1,6 +1,6 @@
 """Checks on the session files: their lines, their revisions, and what the schedule still lacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.csv_text import csv_fields, csv_lines
@@ -18,7 +18,7 @@ from pacelake.plans.history.session_files import (
     lap_seconds,
 )
 from pacelake.sinks.files import quarantine
-from pacelake.workspace import materialize
+from pacelake.workspace import materialize, store
 
 LINE_CLASSES = ("blank", "header", "short", "bad_time", "valid")
 _FAULTS = ("short", "bad_time")
@@ -64,16 +64,23 @@ def revision_changes(versions: DataFrame) -> DataFrame:
     Only offsets are put in order. Contents are fetched by offset, which is unique, so a key that is
     sent again and again is compared on all executors.
     """
-    links = with_previous(versions.drop("content"), ["msg_key"], ["msg_offset"], "msg_offset", "previous_offset")
-    previous = versions.select(F.col("msg_offset").alias("previous_offset"), F.col("content").alias("previous"))
-    # Versions compress so well that Spark could take them for small enough to broadcast.
-    pairs = links.join(previous.hint("shuffle_merge"), "previous_offset")
-    pairs = pairs.join(versions.drop("msg_key").hint("shuffle_merge"), "msg_offset")
+    offsets = materialize(versions.drop("content"))
+    links = with_previous(offsets, ["msg_key"], ["msg_offset"], "msg_offset", "previous_offset").dropna()
+    wanted = store(links.withColumn("version", F.explode(F.array("msg_offset", "previous_offset"))))
 
-    revision = ["msg_offset", "msg_key", "previous_offset", "is_identical"]
+    def content_at(offset: str) -> Column:
+        return F.max(F.when(F.col("version") == F.col(offset), F.col("content")))
+
+    pairs = (
+        lookup(versions.select(F.col("msg_offset").alias("version"), "content"), wanted, ["version"], "inner")
+        .groupBy(*links.columns)
+        .agg(content_at("msg_offset").alias("content"), content_at("previous_offset").alias("previous"))
+    )
+
+    revision = [*links.columns, "is_identical"]
     sides = F.create_map(F.lit(True), "content", F.lit(False), "previous")
     copies = (
-        across_cores(pairs, "previous_offset", versions)
+        across_cores(pairs, "msg_offset", versions)
         .withColumn("is_identical", F.col("content") == F.col("previous"))
         .select(*revision, F.explode(sides).alias("is_new", "text"))
         .select(*revision, "is_new", F.explode_outer(csv_lines(F.col("text"))).alias("line"))

@@ -12,7 +12,7 @@ from pacelake.functions.numbers import seconds_text
 from pacelake.operators.joins import lookup
 from pacelake.plans.history.schedule import Backfill, message_key, task_statuses
 from pacelake.plans.history.session_files import LAP_FILE_HEADER
-from pacelake.plans.timing.laps import current_laps, driver_entries
+from pacelake.plans.timing.laps import current_laps_in, driver_entries
 from pacelake.sources.logs import MessageLog
 from pacelake.workspace import store
 
@@ -27,13 +27,14 @@ class ExportReport:
     sent: int
 
 
-def lap_files(laps: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Per ``session_key``, the CSV text of its current laps as ``msg_value``.
+def lap_files(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """For each of the ``sessions``, the CSV text of its current laps as ``msg_value``.
 
     Replays are gone before the lines are gathered, so a group is one line per car and lap: the
     message itself and no more.
     """
-    current = current_laps(laps, "lap_time_ms", "track_status", "lap_position", "compound", "tyre_life", "fresh_tyre")
+    columns = ("lap_time_ms", "track_status", "lap_position", "compound", "tyre_life", "fresh_tyre")
+    current = current_laps_in(laps, sessions.select("session_key"), *columns)
     line = csv_line(
         csv_quoted(F.col("driver")),
         F.col("lap_number"),
@@ -57,7 +58,7 @@ def export_sessions(tables: Mapping[str, DataFrame], backfill: Backfill, output:
     tasks = store(task_statuses(tables, backfill).select("session_key", message_key().alias("msg_key"), "status"))
     is_ready = F.col("status") == "ready"
     ready = tasks.where(is_ready)
-    files = lap_files(lookup(tables["laps"], ready, ["session_key"], "left_semi"), tables["drivers"])
+    files = lap_files(tables["laps"], ready, tables["drivers"])
     output.publish(files.join(ready, "session_key").withColumnRenamed("session_key", "msg_offset"))
 
     report = ExportReport(*tasks.agg(F.count("*"), F.count_if(is_ready)).first())

@@ -64,11 +64,11 @@ def is_lap_line(line: Column) -> Column:
     return lap_seconds(csv_fields(line)).isNotNull()
 
 
-def lap_lines(lines: DataFrame) -> DataFrame:
-    """The lap lines among ``line``, as eight typed columns. Headers and broken lines fall away."""
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Each ``line`` as the eight typed columns of a lap. Only lap lines have a ``lap_time_seconds``."""
     split = with_computed(lines, "fields", csv_fields(F.col("line")))
     timed = with_computed(split, "lap_time_seconds", lap_seconds(F.col("fields")))
-    return timed.where(F.col("lap_time_seconds").isNotNull()).select(
+    return timed.select(
         *[name for name in lines.columns if name != "line"],
         csv_field("fields", 0).alias("driver"),
         number_or_null(csv_field("fields", 1)).alias("lap_number"),
@@ -81,6 +81,11 @@ def lap_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def lap_lines(lines: DataFrame) -> DataFrame:
+    """The typed lap lines. Headers and broken lines fall away."""
+    return typed_lines(lines).where(F.col("lap_time_seconds").isNotNull())
+
+
 def current_lap_lines(messages: DataFrame) -> DataFrame:
     """The typed lap lines of the current files, with the pieces of their keys."""
     return lap_lines(file_lines(with_key_parts(current_files(messages))))

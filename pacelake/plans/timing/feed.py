@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.numbers import whole_milliseconds
 from pacelake.functions.times import iso_text, time_or_null
-from pacelake.operators.joins import lookup
+from pacelake.operators.joins import fits_broadcast, lookup
 from pacelake.operators.parallel import across_cores
 from pacelake.plans.timing.circuits import locate_meetings
 from pacelake.plans.timing.lap_messages import parse_lap_messages, to_lap_messages
@@ -15,6 +15,7 @@ from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, driver_entries, leaves_
 from pacelake.plans.timing.pits import timed_stops
 from pacelake.schemas import MESSAGES
 from pacelake.sources.logs import MessageLog
+from pacelake.workspace import materialize
 
 # What an event says where the timing row is silent.
 EVENT_DEFAULTS = {"lap_position": -1, "pit_count": 1, "pit_time_ms": 0, "lap_time_ms": 0}
@@ -23,10 +24,11 @@ EVENT_DEFAULTS = {"lap_position": -1, "pit_count": 1, "pit_time_ms": 0, "lap_tim
 def lap_events(tables: Mapping[str, DataFrame], season: int) -> DataFrame:
     """One event per timing row of the season's races. Rows without a meeting or a listed driver give none."""
     races = race_sessions(tables["track_sessions"]).where(F.col("season") == season)
-    venues = lookup(races, locate_meetings(tables["meetings"], tables["circuits"]), ["meeting_key"], "inner")
+    located = locate_meetings(tables["meetings"], tables["circuits"]).drop("origin", "list_no")
+    venues = materialize(lookup(races, located, ["meeting_key"], "inner"))
     stops = timed_stops(lookup(tables["pit_stops"], races, ["session_key"], "left_semi"))
 
-    laps = lookup(tables["laps"], venues, ["session_key"], "inner")
+    laps = lookup(tables["laps"], F.broadcast(venues) if fits_broadcast(venues) else venues, ["session_key"], "inner")
     laps = lookup(laps, driver_entries(tables["drivers"]), ["driver_number"], "inner")
     events = lookup(laps, stops, LAP_KEY).select(
         "lap_row_id",

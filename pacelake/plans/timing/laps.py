@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.text import empty_to_null, or_unknown
 from pacelake.operators.dedup import first_wins, last_wins
-from pacelake.operators.joins import lookup
+from pacelake.operators.joins import fits_broadcast, lookup
 from pacelake.schemas import LAPS
 from pacelake.sinks.keyed_table import KeyedTable
 
@@ -29,10 +29,21 @@ def race_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("session_type") == "Race").drop("session_type").distinct()
 
 
+def current_laps_in(laps: DataFrame, sessions: DataFrame, *columns: str) -> DataFrame:
+    """The current laps of some sessions, given once each, together with those sessions' columns.
+
+    Sessions that can be broadcast thin the laps out before any shuffle. Otherwise repeats are dropped
+    first, so that the join meets each lap once and leaves a session's laps together for what follows.
+    """
+    if fits_broadcast(sessions):
+        carried = sessions.drop("session_key").columns
+        return current_laps(laps.join(F.broadcast(sessions), "session_key"), *columns, *carried)
+    return lookup(current_laps(laps, *columns), sessions, ["session_key"], "inner")
+
+
 def race_laps(laps: DataFrame, sessions: DataFrame, *columns: str) -> DataFrame:
-    """The current laps of races."""
-    races = sessions.where(F.col("session_type") == "Race")
-    return current_laps(lookup(laps, races, ["session_key"], "left_semi"), *columns)
+    """The current laps of races, with their ``season``."""
+    return current_laps_in(laps, race_sessions(sessions.select("session_key", "session_type", "season")), *columns)
 
 
 def driver_entries(drivers: DataFrame) -> DataFrame:
@@ -47,6 +58,11 @@ def leaves_pit() -> Column:
     return empty_to_null("pit_out_time").isNotNull()
 
 
+def is_clear_lap() -> Column:
+    """Whether the lap's time can be compared with others: timed, on a clear track and not the opening lap."""
+    return (F.col("lap_number") > 1) & (F.col("track_status") == "1") & (F.col("lap_time_ms") > 0)
+
+
 def first_compound() -> Column:
     """Aggregate: the compound on the earliest lap that names one."""
     return or_unknown(F.min_by("compound", F.when(F.col("compound") != "", F.col("lap_number"))))

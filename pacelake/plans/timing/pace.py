@@ -1,20 +1,18 @@
 """How fast cars go: tyre wear, the spread of lap times, and driver ratings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.text import or_unknown
-from pacelake.operators.joins import lookup
-from pacelake.plans.timing.laps import RUN_KEY, current_laps, first_compound, leaves_pit, race_laps
-from pacelake.workspace import materialize
+from pacelake.operators.joins import fits_broadcast, lookup
+from pacelake.plans.timing.laps import RUN_KEY, current_laps, first_compound, is_clear_lap, leaves_pit, race_laps
+from pacelake.workspace import cached, materialize
 
 SMALLEST_SLOPE = 1e-6
 QUANTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # A quantile's place is off by at most one part in this many of its group.
 QUANTILE_ACCURACY = 1_000
 RATING_ITERATIONS = 10
-# Two numbers per driver: this many ratings are a few tens of megabytes.
-MAX_BROADCAST_RATINGS = 1_000_000
 
 
 def tyre_wear(laps: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -22,10 +20,9 @@ def tyre_wear(laps: DataFrame, sessions: DataFrame) -> DataFrame:
 
     Only clean laps count: no opening lap, no lap out of the pits, and a clear track.
     """
-    current = race_laps(laps, sessions, "lap_time_ms", "pit_out_time", "stint", "track_status", "compound", "tyre_life")
-    clean = current.dropna(subset=["stint", "tyre_life"]).where(
-        (F.col("lap_number") > 1) & (F.col("track_status") == "1") & ~leaves_pit() & (F.col("lap_time_ms") > 0)
-    )
+    judged = laps.withColumn("is_clean", is_clear_lap() & ~leaves_pit())
+    current = race_laps(judged, sessions, "is_clean", "lap_time_ms", "stint", "compound", "tyre_life")
+    clean = current.where("is_clean").dropna(subset=["stint", "tyre_life"])
     slope = F.when(F.min("tyre_life") < F.max("tyre_life"), F.regr_slope("lap_time_ms", "tyre_life"))
     return clean.groupBy(*RUN_KEY, "stint").agg(
         first_compound().alias("compound"),
@@ -51,30 +48,27 @@ def lap_time_spread(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def pace_ratings(
-    laps: DataFrame, iterations: int = RATING_ITERATIONS, max_broadcast: int = MAX_BROADCAST_RATINGS
-) -> DataFrame:
+def pace_ratings(laps: DataFrame, iterations: int = RATING_ITERATIONS) -> DataFrame:
     """Factor each best lap into a session's pace times a driver's ``rating``; lower is faster.
 
     Paces and ratings are estimated from each other in turn. While the drivers are few enough to
-    broadcast, the entries are shuffled once, by session, and each iteration moves only ratings.
-    Beyond that, both sides are joined by shuffle and every iteration is checkpointed.
+    broadcast, so are those of any session: the entries are shuffled once, by session, and each
+    iteration moves only ratings. Beyond that, both steps are joins that can split a hot key.
     """
     timed = current_laps(laps, "lap_time_ms").where(F.col("lap_time_ms") > 0)
     entries = materialize(timed.groupBy(*RUN_KEY).agg(F.min("lap_time_ms").alias("best")))
     sessions = F.count("*").alias("sessions")
     ratings = materialize(entries.groupBy("driver_number").agg(sessions, F.lit(1.0).alias("rating")))
-    few_drivers = ratings.count() <= max_broadcast
-    by_session = entries.repartition("session_key")
+    few_drivers = fits_broadcast(ratings)
 
-    pace = F.avg(F.col("best") / F.col("rating")).alias("pace")
-    rating = F.avg(F.col("best") / F.col("pace")).alias("rating")
-    for _ in range(iterations):
-        if few_drivers:
-            paces = by_session.join(F.broadcast(ratings), "driver_number").groupBy("session_key").agg(pace)
-            paced = by_session.join(paces.hint("shuffle_hash"), "session_key")
-        else:
-            paces = lookup(entries, materialize(ratings), ["driver_number"]).groupBy("session_key").agg(pace)
-            paced = lookup(entries, paces, ["session_key"])
-        ratings = paced.groupBy("driver_number").agg(sessions, rating)
+    pace, rating = F.avg(F.col("best") / F.col("rating")), F.avg(F.col("best") / F.col("pace"))
+    with cached(entries.repartition("session_key").sortWithinPartitions("session_key")) as by_session:
+        for _ in range(iterations):
+            if few_drivers:
+                rated = by_session.join(F.broadcast(ratings), "driver_number")
+                paced = rated.withColumn("pace", pace.over(Window.partitionBy("session_key")))
+            else:
+                paces = lookup(entries, ratings, ["driver_number"]).groupBy("session_key").agg(pace.alias("pace"))
+                paced = lookup(entries, paces, ["session_key"])
+            ratings = materialize(paced.groupBy("driver_number").agg(sessions, rating.alias("rating")))
     return ratings

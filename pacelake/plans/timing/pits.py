@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from pacelake.operators.joins import lookup
 from pacelake.operators.summaries import lower_median
 from pacelake.plans.timing.circuits import race_circuits
-from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, driver_entries, leaves_pit, race_laps, race_sessions
+from pacelake.plans.timing.laps import (
+    LAP_KEY,
+    RUN_KEY,
+    driver_entries,
+    is_clear_lap,
+    leaves_pit,
+    race_laps,
+    race_sessions,
+)
 
 
 def timed_stops(pit_stops: DataFrame) -> DataFrame:
@@ -35,9 +43,10 @@ def stop_costs(laps: DataFrame, sessions: DataFrame, meetings: DataFrame) -> Dat
     Only laps on a clear track count, and no opening lap, so that the stop is all that differs.
     """
     lap_time = F.col("lap_time_ms")
+    judged = laps.withColumns({"pits": leaves_pit(), "clear": is_clear_lap()})
     runs = (
-        race_laps(laps.withColumn("pits", leaves_pit()), sessions, "lap_time_ms", "pits", "track_status")
-        .where((F.col("lap_number") > 1) & (F.col("track_status") == "1") & (lap_time > 0))
+        race_laps(judged, sessions, "lap_time_ms", "pits", "clear")
+        .where("clear")
         .groupBy(*RUN_KEY)
         .agg(
             F.count_if("pits").alias("stops"),
@@ -61,7 +70,7 @@ def unmatched_stops(laps: DataFrame, pit_stops: DataFrame, sessions: DataFrame)
     ``untimed`` without a duration, ``unflagged`` if its lap shows none, and ``no_lap`` without a lap.
     """
     flags = race_laps(laps.withColumn("pits", leaves_pit()), sessions, "pits")
-    stops = timed_stops(lookup(pit_stops, race_sessions(sessions), ["session_key"], "left_semi"))
+    stops = lookup(timed_stops(pit_stops), race_sessions(sessions), ["session_key"], "left_semi")
     pits, timed = F.col("pits"), F.col("pit_duration").isNotNull()
     problem = F.when(pits.isNull(), "no_lap").when(pits & ~timed, "untimed").when(timed & ~pits, "unflagged")
     compared = flags.join(stops, list(LAP_KEY), "full").select(*LAP_KEY, "pit_duration", problem.alias("problem"))

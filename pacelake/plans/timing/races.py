@@ -30,8 +30,8 @@ def _with_finish_position(runs: DataFrame) -> DataFrame:
 
 
 def summarise_runs(laps: DataFrame, *measures: Column) -> DataFrame:
-    """One row per session and car of current laps, with ``last_lap``, ``finish_position`` and further aggregates."""
-    runs = laps.groupBy(*RUN_KEY).agg(
+    """One row per race and car of race laps, with ``last_lap``, ``finish_position`` and further aggregates."""
+    runs = laps.groupBy(*RUN_KEY, "season").agg(
         F.max("lap_number").alias("last_lap"), F.max_by("lap_position", _placed_lap()).alias("last_position"), *measures
     )
     return _with_finish_position(runs)
@@ -56,8 +56,7 @@ def season_standings(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -
     place = F.col("finish_position")
     by_merit = Window.partitionBy("season").orderBy(F.desc("points"), F.desc("wins"), F.desc("podiums"))
     totals = (
-        lookup(results, race_sessions(sessions), ["session_key"], "inner")
-        .groupBy("season", "driver_number")
+        results.groupBy("season", "driver_number")
         .agg(
             F.count("*").alias("races"),
             F.count_if(place == 1).alias("wins"),

@@ -10,7 +10,7 @@ from pacelake.functions.times import MICROS_PER_DAY, utc_day, utc_hour, whole_sp
 from pacelake.operators.dedup import last_wins
 from pacelake.operators.joins import lookup, lookup_as_of
 from pacelake.plans.timing.circuits import with_listed_circuit
-from pacelake.plans.timing.laps import race_laps, race_sessions
+from pacelake.plans.timing.laps import current_laps_in, race_sessions
 from pacelake.workspace import materialize
 
 # A forecast calls rain from this chance on.
@@ -74,26 +74,21 @@ def pace_by_conditions(tables: Mapping[str, DataFrame], readings: DataFrame) ->
     meetings = tables["meetings"].select("meeting_key", "circuit_short_name").distinct()
     listed = with_listed_circuit(meetings, tables["circuits"]).dropna(subset=["list_no"])
     venues = lookup(race_sessions(tables["track_sessions"]), listed, ["meeting_key"], "inner")
-    laps = race_laps(tables["laps"], tables["track_sessions"], "started_at", "lap_time_ms")
-    starts = (
-        lookup(laps.where(F.col("lap_time_ms") > 0), venues, ["session_key"], "inner")
-        .groupBy("list_no", F.col("started_at").alias("valid_at"))
-        .agg(F.count("*").alias("laps"), F.sum("lap_time_ms").alias("total_ms"), F.min("lap_time_ms").alias("best_ms"))
-    )
+    venues = materialize(venues.select("session_key", "list_no"))
+    laps = current_laps_in(tables["laps"], venues, "started_at", "lap_time_ms").where(F.col("lap_time_ms") > 0)
 
     seen = readings.where((F.col("kind") == "current") & F.col("is_rain").isNotNull())
-    seen = seen.select("list_no", "valid_at", "payload_id", "is_rain", "temp_k")
-    weather = last_wins(seen, ["list_no", "valid_at"], ["payload_id"]).drop("payload_id")
+    seen = seen.select("list_no", F.col("valid_at").alias("started_at"), "payload_id", "is_rain", "temp_k")
+    weather = last_wins(seen, ["list_no", "started_at"], ["payload_id"]).drop("payload_id")
 
     conditions = F.when(F.col("is_rain"), "wet").when(~F.col("is_rain"), "dry").otherwise("unknown")
-    laps_with_temp = F.sum(F.when(F.col("temp_k").isNotNull(), F.col("laps")))
     return (
-        lookup_as_of(starts, weather, ["list_no"], "valid_at", MAX_READING_AGE)
+        lookup_as_of(laps, weather, ["list_no"], "started_at", MAX_READING_AGE)
         .groupBy("list_no", conditions.alias("conditions"))
         .agg(
-            F.sum("laps").alias("laps"),
-            (F.sum("total_ms") / F.sum("laps")).alias("avg_lap_ms"),
-            F.min("best_ms").alias("fastest_lap_ms"),
-            (F.sum(F.col("temp_k") * F.col("laps")) / laps_with_temp).alias("avg_temp_k"),
+            F.count("*").alias("laps"),
+            F.avg("lap_time_ms").alias("avg_lap_ms"),
+            F.min("lap_time_ms").alias("fastest_lap_ms"),
+            F.avg("temp_k").alias("avg_temp_k"),
         )
     )

@@ -21,6 +21,15 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**TSV_DIALECT).mode("overwrite").csv(folder)
 
 
+def gathered_by_folder(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that not every task writes a file into every folder.
+
+    Adaptive execution also spreads a hot folder over many tasks. Stateful streams run without it.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", *folders) if is_adaptive else rows.repartition(*folders)
+
+
 def counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on the rows and return how many it saw, without a second pass over them."""
     seen = Observation()

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pacelake import storage
 from pacelake.operators.dedup import last_wins
 from pacelake.schemas import conform
+from pacelake.sinks.files import gathered_by_folder
 from pacelake.workspace import cached
 
 BUCKETS_SETTING = "spark.pacelake.buckets"
@@ -23,14 +24,36 @@ class _Version:
     """A state of a table: the buckets in ``flipped`` have their rows on side 1, all others on side 0."""
 
     number: int
+    schema: str
     buckets: int
     flipped: list[int]
 
+    @classmethod
+    def current(cls, spark: SparkSession, path: str) -> "_Version | None":
+        notes = [storage.read_text(spark, f"{path}/version-{turn}.json") for turn in (0, 1)]
+        complete = [cls(**json.loads(note)) for note in notes if note.endswith("}")]
+        return max(complete, key=lambda version: version.number, default=None)
+
+    def make_current(self, spark: SparkSession, path: str) -> None:
+        """Versions take turns in two files, so a half-written one leaves its predecessor in force."""
+        storage.write_text(spark, f"{path}/version-{self.number % 2}.json", json.dumps(asdict(self)))
+
+    def after_rewriting(self, buckets: Sequence[int]) -> "_Version":
+        return replace(self, number=self.number + 1, flipped=sorted(set(self.flipped).symmetric_difference(buckets)))
+
     def side(self) -> Column:
         return F.col("bucket").isin(self.flipped).cast("int")
 
-    def after_rewriting(self, buckets: Sequence[int]) -> "_Version":
-        return _Version(self.number + 1, self.buckets, sorted(set(self.flipped).symmetric_difference(buckets)))
+
+def read_keyed_table(spark: SparkSession, path: str, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The current rows of the :class:`KeyedTable` at a path, or of some of its buckets."""
+    version = _Version.current(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"No keyed table has been written to {path}")
+    rows = spark.read.schema(f"{version.schema}, bucket int, side int").parquet(f"{path}/rows")
+    if buckets is not None:
+        rows = rows.where(F.col("bucket").isin(buckets))
+    return rows.where(F.col("side") == version.side()).drop(*_FOLDERS)
 
 
 @dataclass(frozen=True)
@@ -55,19 +78,16 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some buckets, or of all."""
-        version = self._current_version()
-        if version is None:
+        """The rows of some buckets, or of all. Before the first write there are none."""
+        try:
+            return read_keyed_table(self.spark, self.path, buckets)
+        except FileNotFoundError:
             return storage.small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, bucket int, side int").parquet(f"{self.path}/rows")
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        return rows.where(F.col("side") == version.side()).drop(*_FOLDERS)
 
     def upsert(self, changes: DataFrame) -> list[int] | None:
         """Insert new keys and replace older rows. Returns the touched buckets, or None for all."""
         newest = last_wins(conform(changes, self.schema), self.keys, self.newest_by)
-        version = self._current_version()
+        version = _Version.current(self.spark, self.path)
         if version is None:
             return self._create(newest)
         with cached(newest):
@@ -78,7 +98,7 @@ class KeyedTable:
                 place = [*_FOLDERS, *self.keys]
                 both = self._placed(self.read(touched).unionByName(newest), version).repartitionByRange(*place)
                 self._write(last_wins(both, place, self.newest_by), "overwrite", partitionOverwriteMode="dynamic")
-                self._make_current(version)
+                version.make_current(self.spark, self.path)
         return touched
 
     def insert_new(self, rows: DataFrame) -> list[int] | None:
@@ -87,7 +107,7 @@ class KeyedTable:
         Null equals null in a key. Returns the touched buckets, or None for all.
         """
         distinct = conform(rows, self.schema).distinct()
-        version = self._current_version()
+        version = _Version.current(self.spark, self.path)
         if version is None:
             return self._create(distinct)
         with cached(distinct):
@@ -95,15 +115,16 @@ class KeyedTable:
             if touched:
                 stored = self.read(touched)
                 new = distinct.join(stored, [distinct[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
-                self._write(self._placed(new, version).hint("rebalance", "bucket"), "append")
+                self._write(gathered_by_folder(self._placed(new, version), "bucket"), "append")
         return touched
 
     def _create(self, rows: DataFrame) -> None:
         cores = self.spark.sparkContext.defaultParallelism
-        version = _Version(0, int(self.spark.conf.get(BUCKETS_SETTING, str(max(cores, MIN_BUCKETS)))), [])
-        placed = self._placed(rows, version).hint("rebalance", "bucket")
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(max(cores, MIN_BUCKETS))))
+        version = _Version(0, self.schema, buckets, flipped=[])
+        placed = gathered_by_folder(self._placed(rows, version), "bucket")
         self._write(placed, "overwrite", partitionOverwriteMode="static")
-        self._make_current(version)
+        version.make_current(self.spark, self.path)
 
     def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
         placed.write.options(**options).parquet(f"{self.path}/rows", mode, list(_FOLDERS))
@@ -116,15 +137,3 @@ class KeyedTable:
 
     def _placed(self, rows: DataFrame, version: _Version) -> DataFrame:
         return rows.withColumn("bucket", self._bucket(version)).withColumn("side", version.side())
-
-    def _current_version(self) -> _Version | None:
-        notes = [storage.read_text(self.spark, self._version_file(number)) for number in (0, 1)]
-        versions = [_Version(**json.loads(note)) for note in notes if note.endswith("}")]
-        return max(versions, key=lambda version: version.number, default=None)
-
-    def _make_current(self, version: _Version) -> None:
-        storage.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
-
-    def _version_file(self, number: int) -> str:
-        """Versions take turns in two files, so a half-written one leaves its predecessor in force."""
-        return f"{self.path}/version-{number % 2}.json"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.times import utc_day
 from pacelake.schemas import MESSAGES
+from pacelake.sinks.files import gathered_by_folder
 from pacelake.sources.logs import MessageLog
 from pacelake.storage import read_if_present
 from pacelake.streaming.runner import progress_folder, run_into_files
@@ -25,9 +26,7 @@ def persist_raw_messages(
         for topic, source in sorted(sources.items())
     ]
     messages = reduce(DataFrame.unionByName, streams).withColumn("sent_day", utc_day("sent_at"))
-    # Ranges keep a quiet day in one file and spread a race day over many tasks.
-    messages = messages.repartitionByRange(*_FOLDERS, "msg_offset")
-    run_into_files(messages, f"{root}/messages", root, every, partition_by=_FOLDERS)
+    run_into_files(gathered_by_folder(messages, *_FOLDERS), f"{root}/messages", root, every, partition_by=_FOLDERS)
 
 
 def read_raw_messages(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacelake.plans.history.lake import SessionLake, folder_name, newest_arrivals, offset_index
 from pacelake.plans.history.lap_stats import LAP_STATS, merge_lap_sums
-from pacelake.plans.history.session_files import accepted_files, current_files, file_lines, lap_lines, rejection
+from pacelake.plans.history.session_files import accepted_files, current_files, file_lines, rejection, typed_lines
 from pacelake.schemas import KEYED_MESSAGES
 from pacelake.sinks.files import batch_folder, read_batches, write_counted
 from pacelake.sinks.keyed_table import KeyedTable
@@ -75,12 +75,12 @@ def file_sums(files: DataFrame) -> DataFrame:
     version = ["msg_key", "msg_offset"]
     seconds = F.col("lap_time_seconds")
     groups = (
-        lap_lines(file_lines(files))
+        typed_lines(file_lines(files))
         .groupBy(*version, "driver", "compound")
-        .agg(F.count("*").alias("laps"), F.sum(seconds).alias("total"), F.min(seconds).alias("fastest"))
+        .agg(F.count(seconds).alias("laps"), F.sum(seconds).alias("total"), F.min(seconds).alias("fastest"))
     )
-    sums = groups.groupBy(*version).agg(F.collect_list(F.struct(*groups.drop(*version).columns)).alias("sums"))
-    return files.select(*version).join(sums.drop("msg_offset"), "msg_key", "left")
+    with_laps = F.when(F.col("laps") > 0, F.struct(*groups.drop(*version).columns))
+    return groups.groupBy(*version).agg(F.collect_list(with_laps).alias("sums"))
 
 
 def maintain_lap_stats(

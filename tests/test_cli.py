@@ -6,7 +6,6 @@ from pacelake import cli
 from pacelake.catalog import ready_made_queries
 from pacelake.operators.services import TextService
 from pacelake.session import PREFERRED_SETTINGS, build_session
-from pacelake.streaming.laps import predictions_table
 from tests.support import assert_matches_sql, rows_of, session_settings
 
 # A made-up translator that turns every text into praise.
@@ -55,6 +54,7 @@ def test_live_scoring_of_the_feed_agrees_with_rescoring_the_season(spark, run, t
     run("refresh-averages --data DATA --target OUT/averages")
     run("publish-laps --data DATA --season 2024 --publish-to OUT/events")
     run("score-laps --source OUT/events --intake-cap 100 --model OUT/model --averages OUT/averages --root OUT/live")
+    run("serve --files OUT/live/predictions --target OUT/served")
     for season in (2023, 2024):
         run(f"rescore --data DATA --season {season} --model OUT/model --averages OUT/averages --output OUT/rescored")
 
@@ -62,7 +62,7 @@ def test_live_scoring_of_the_feed_agrees_with_rescoring_the_season(spark, run, t
     assert rows_of(rescored.select("season").distinct()) == [(2023,), (2024,)]
     # A live message has no room for that driver's 40-bit car number.
     comparable = "NOT driver <=> 'BIG'"
-    live = rows_of(predictions_table(spark, f"{tmp_path}/live").read().where(comparable).drop("msg_offset"))
+    live = rows_of(spark.read.parquet(f"{tmp_path}/served").where(comparable).drop("msg_offset"))
     assert live and live == rows_of(rescored.where(f"season = 2024 AND {comparable}").drop("season"))
 
 
