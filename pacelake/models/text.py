@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 # A model knows the most frequent terms, which bounds its size at a few megabytes per label.
 VOCABULARY_SIZE = 1 << 18
+# Terms in a smaller share of the posts are no candidates, so their number doesn't grow with the archive.
+MIN_TERM_SHARE = 1e-5
 SMOOTHING = 0.1
 
 # Japanese and Chinese have no spaces, so each of their characters counts as a word.
@@ -74,7 +76,9 @@ def fit_text_model(posts: DataFrame, task: TextTask) -> PipelineModel:
     usable = posts.where(task.is_label(F.col(task.label)) & ~task.is_blank())
     stages = [
         StringIndexer(inputCol=task.label, outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_SHARE, binary=True
+        ),
         NaiveBayes(smoothing=SMOOTHING),
     ]
     with cached(_with_terms(usable, task).select(task.label, "terms")) as examples:

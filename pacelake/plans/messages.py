@@ -23,7 +23,9 @@ def preview_logs(logs: Mapping[str, DataFrame], count: int = PREVIEW_MESSAGES) -
     def preview(topic: str, messages: DataFrame) -> DataFrame:
         key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None).cast("string")
         size = messages.agg(F.count("*")).scalar()
-        first = messages.orderBy("msg_offset").limit(count)
+        # The offsets are found first, so that Parquet can skip all values but the few that are shown.
+        last_shown = messages.select("msg_offset").orderBy("msg_offset").limit(count).agg(F.max("msg_offset"))
+        first = messages.where(F.col("msg_offset") <= last_shown.first()[0])
         return first.select(
             F.lit(topic).alias("topic"), "msg_offset", key.alias("msg_key"), "msg_value", "sent_at"
         ).withColumn("total_messages", size)

@@ -113,8 +113,10 @@ class KeyedTable:
         with cached(distinct):
             touched = self._buckets_of(distinct, version)
             if touched:
-                stored = self.read(touched)
-                new = distinct.join(stored, [distinct[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
+                # Looking the arrivals up first lets a small batch be broadcast, so stored rows stay where they are.
+                key = F.struct(*self.keys).alias("_key")
+                known = self.read(touched).select(key).join(distinct.select(key), "_key", "left_semi")
+                new = distinct.select("*", key).join(known, "_key", "left_anti").drop("_key")
                 self._write(gathered_by_folder(self._placed(new, version), "bucket"), "append")
         return touched
 
