@@ -48,6 +48,7 @@ _OPTIONS = {
     "model": {"help": "folder of the lap time model"},
     "settings": {"type": boosting_settings, "help": 'boosting settings to change, as JSON: {"max_rounds": 200}'},
     "strict": {"action": "store_true", "help": "fail if the test rows hold a name that the train rows lack"},
+    "raw_export": {"action": "store_true", "help": "the files have no post numbers"},
     "profile": {"help": "folder of the language profile"},
     "language_model": {"help": "folder of a learned language model, to use instead of a profile"},
     "polarities": {"help": "Parquet table of token and polarity, to use instead of the built-in words"},

@@ -11,13 +11,14 @@ from pacelake.models.boosting import BoostingSettings
 from pacelake.operators.services import TextService
 from pacelake.plans.features import averages as finish_averages
 from pacelake.plans.features.codes import find_unseen
+from pacelake.plans.features.training import read_training_files
 from pacelake.plans.history import export, lake, lap_stats, results, serving
 from pacelake.plans.history.end_to_end import run_history
 from pacelake.plans.history.schedule import Backfill
 from pacelake.plans.history.session_files import current_files
 from pacelake.plans.posts import archive, language, sentiment, translation
 from pacelake.plans.timing import feed
-from pacelake.plans.timing.circuits import read_circuit_list
+from pacelake.plans.timing.circuits import fill_coordinates, read_circuit_list
 from pacelake.plans.timing.laps import lap_table
 from pacelake.schemas import LAPS
 from pacelake.sinks.keyed_table import read_keyed_table
@@ -106,11 +107,21 @@ def merge_laps(spark: SparkSession, files: str, root: str) -> None:
     lap_table(spark, root).upsert(spark.read.schema(LAPS).parquet(files))
 
 
+def locate_meetings(spark: SparkSession, data: str, circuits: str, output: str) -> None:
+    """Fill in the meetings' coordinates, and list the circuits that have none."""
+    fill_coordinates(Tables(spark, data)["meetings"], circuits, output)
+
+
 def publish_laps(spark: SparkSession, data: str, season: int, publish_to: MessageLog) -> None:
     """Publish a season's race laps as JSON lap events."""
     feed.publish_lap_events(Tables(spark, data), season, publish_to)
 
 
+def ingest_training(spark: SparkSession, files: str, output: str) -> None:
+    """Make a new training table from the CSV files in FILES/train, FILES/test and FILES/labels."""
+    read_training_files(spark, f"{files}/train", f"{files}/test", f"{files}/labels").write.parquet(output)
+
+
 def refresh_averages(spark: SparkSession, data: str, target: ServingTable) -> None:
     """Rebuild the finish averages that scoring looks up."""
     finish_averages.refresh_averages(Tables(spark, data)["training_laps"], target)
@@ -161,9 +172,10 @@ def leaderboard(spark: SparkSession, source: MessageLog, root: str, every: str |
     laps.maintain_leaderboard(spark, source, root, every)
 
 
-def publish_posts(spark: SparkSession, files: str, publish_to: MessageLog) -> None:
+def publish_posts(spark: SparkSession, files: str, publish_to: MessageLog, raw_export: bool = False) -> None:
     """Publish the CSV files of the post archive as JSON messages."""
-    archive.publish_posts(archive.read_post_archive(spark, files), publish_to)
+    read = archive.read_post_export if raw_export else archive.read_post_archive
+    archive.publish_posts(read(spark, files), publish_to)
 
 
 def train_post_scorers(spark: SparkSession, data: str, output: str) -> None:

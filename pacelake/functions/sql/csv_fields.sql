@@ -1,3 +1,5 @@
 list_transform(
-    regexp_extract_all(',' || $value, ',("(?:[^"]|"")*"|[^,]*)', 1),
-    lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END)
+    regexp_extract_all(',' || $value, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
+    lambda field: CASE WHEN NOT starts_with(field, '"') THEN field
+        ELSE replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+            || regexp_replace(field, '^"(?:[^"]|"")*"?', '') END)

@@ -37,7 +37,7 @@ def outcome_cases(tables: Mapping[str, DataFrame], season: int) -> DataFrame:
         race_laps(tables["laps"], sessions, "lap_position", "lap_time_ms"),
         F.max_by("lap_position", F.when(F.col("lap_position") > 0, opening_lap)).alias("opening_position"),
         F.min(F.when(opening_lap.isNotNull(), positive_or_null("lap_time_ms"))).alias("opening_best"),
-        F.coalesce(F.max(opening_lap), F.lit(0)).alias("opening_reach"),
+        F.greatest(F.max(opening_lap), F.lit(0)).alias("opening_reach"),
     )
     field = Window.partitionBy("session_key")
 

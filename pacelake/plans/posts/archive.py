@@ -9,9 +9,9 @@ from pacelake.functions.numbers import count_or_zero
 from pacelake.functions.text import clean_text, comma_list, flag_or_null
 from pacelake.functions.times import MICROS_PER_SECOND, iso_text, time_or_null
 from pacelake.operators.columns import with_computed
-from pacelake.operators.ordered import with_previous
+from pacelake.operators.ordered import with_previous, with_row_number
 from pacelake.plans.posts.post_messages import parse_post_messages, post_message_value
-from pacelake.schemas import MESSAGES, POST_ARCHIVE
+from pacelake.schemas import MESSAGES, POST_ARCHIVE, column_names
 from pacelake.sinks.files import counted
 from pacelake.sources.files import read_csv
 from pacelake.sources.logs import MessageLog
@@ -27,6 +27,17 @@ def read_post_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, POST_ARCHIVE).fillna("")
 
 
+def read_post_export(spark: SparkSession, path: str) -> DataFrame:
+    """The archive from raw exports, which have no ``post_no`` and no ``post_`` before the other names.
+
+    Posts are numbered by file name and then by their place in the file.
+    """
+    names = column_names(POST_ARCHIVE)[1:]
+    records = read_csv(spark, path, ", ".join(f"{name.removeprefix('post_')} string" for name in names))
+    placed = records.select("*", "_metadata.file_path", F.monotonically_increasing_id()).toDF(*names, "file", "place")
+    return with_row_number(placed, [], ["file", "place"], "post_no").select("post_no", *names).fillna("")
+
+
 def with_cleaned_text(posts: DataFrame) -> DataFrame:
     """Add ``cleaned_text``, the form of ``post_text`` that every scorer reads."""
     return with_computed(posts, "cleaned_text", clean_text("post_text"))

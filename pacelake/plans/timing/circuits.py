@@ -15,6 +15,8 @@ from pacelake.sources.files import read_json_array
 from pacelake.workspace import store
 
 CIRCUIT_NAMES = ("place", "circuit_name", "circuit_code")
+# What lists that were made for maps call the same three names.
+_MAP_NAMES = {"location": "place", "name": "circuit_name", "id": "circuit_code"}
 
 # Each coordinate with its column in a meeting and in the circuit list.
 _COORDINATES = {
@@ -26,8 +28,10 @@ _COORDINATES = {
 
 def read_circuit_list(spark: SparkSession, path: str) -> DataFrame:
     """The circuits in one JSON array file. An entry without ``list_no`` gets its place in the file."""
-    circuits = read_json_array(spark, path, CIRCUITS)
-    return circuits.withColumn("list_no", F.coalesce("list_no", F.monotonically_increasing_id() + 1))
+    circuits = read_json_array(spark, path, ", ".join([CIRCUITS, *[f"{alias} string" for alias in _MAP_NAMES]]))
+    names = {name: F.coalesce(name, alias) for alias, name in _MAP_NAMES.items()}
+    numbered = circuits.withColumn("list_no", F.coalesce("list_no", F.monotonically_increasing_id() + 1))
+    return numbered.withColumns(names).drop(*_MAP_NAMES)
 
 
 def race_circuits(sessions: DataFrame, meetings: DataFrame) -> DataFrame:

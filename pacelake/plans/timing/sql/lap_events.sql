@@ -5,7 +5,7 @@ SELECT lap_row_id, concat_ws('_', season, session_key, driver_number, lap_number
     coalesce(lap_time_ms, 0) AS lap_time_ms
 FROM laps
 JOIN {{race_sessions}} USING (session_key)
-JOIN {{meeting_coordinates}} USING (meeting_key)
+JOIN {{located_meetings}} USING (meeting_key)
 JOIN {{driver_entries}} USING (driver_number)
 LEFT JOIN {{timed_stops}} USING (session_key, driver_number, lap_number)
 WHERE season = 2024

@@ -94,6 +94,7 @@ def _laps() -> list[tuple]:
         (10, 2, 3, at(60), 0, -1, "", 1, "12", "WET", 3, None),
         (10, 4, 3, at(60) + timedelta(microseconds=1), 5, 1, None, 1, "1", "HARD", 2, True),
         (20, 1, 3, at(0), -1500, 2, None, None, "1", None, 3, False),
+        (20, 89, -(2**31), None, 1, -(2**31), None, None, None, None, None, None),
         (20, 88, 1, None, 2**31 - 1, None, None, None, "4,5", None, None, None),
     ]
     return [(place * 3 + (BIG if place > 100 else 0), *row) for place, row in enumerate(rows)]
@@ -120,6 +121,7 @@ _LAP_FILE = "\r\n".join(
         "ANA,2.0, 9.1e1 ,,x,ALL,nan,FALSE,extra",
         "ana,3,+.5,1,1,,1, true",
         '"Borg, ""Jr.""",1,"88.",1,2,"S,X"',
+        '"Stray"quote,1,87,1,2,"NEVER CLOSED,1,True',
         "Driver X,1,90.5,1,1,HARD",
         ",1,0,1,1,HARD,,",
         " tab\there\\ ,1,-3,1,1, HARD ",

@@ -27,12 +27,16 @@ def data_folder(scale: str) -> str:
 
 
 def local_session(shared_folder: Path) -> SparkSession:
+    # Tests run much generated code briefly, which the quick compiler serves best.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    if sys.platform == "linux":
+        # Hadoop starts a process for every local file that it creates. This makes that cheaper.
+        jvm_options += " -Djdk.lang.Process.launchMechanism=vfork"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "6g",
-        # Hadoop starts a process for every local file that it creates. This makes that cheaper on Linux.
-        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+        "spark.driver.extraJavaOptions": jvm_options,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",

@@ -1,21 +1,67 @@
 """The commands, chained the way that a scheduler would chain them."""
 
+from functools import partial
+
 import pytest
 
 from pacelake import cli
 from pacelake.catalog import ready_made_queries
 from pacelake.operators.services import TextService
 from pacelake.session import PREFERRED_SETTINGS, build_session
-from tests.support import assert_matches_sql, rows_of, session_settings
+from tests.support import assert_matches_sql, computed_ahead, rows_of, selected_cases, session_settings
 
 # A made-up translator that turns every text into praise.
 FLATTERER = TextService(lambda: lambda text: "superb", calls_per_second=1000, connections=2)
 
+_SEASON = "--data DATA --first-season 2024 --last-season 2024 --as-of 2024-09-01"
+# The commands that no chain below covers, each with a pattern of files that it must write.
+SINGLE_COMMANDS = {
+    f"history {_SEASON} --root OUT --target OUT/served": "served/*.parquet",
+    f"export-sessions {_SEASON} --publish-to OUT": "*.parquet",
+    "archive-sessions --source DATA/session_messages.parquet --root OUT": "objects/historical/2024/*/R.csv",
+    "live-lap-stats --source DATA/session_messages.parquet --root OUT --target OUT/served": "served/*.parquet",
+    "unpack-laps --data DATA --output OUT": "season=2024/*/session=R/*.parquet",
+    "convert-results --data DATA --output OUT": "laps/season=2022/*/*/*.csv",
+    "merge-laps --files DATA/laps.parquet --root OUT": "rows/*/*/*.parquet",
+    "locate-meetings --data DATA --circuits LIST --output OUT": "coordinates/*.parquet",
+    "drop-replays --source DATA/lap_messages.parquet --root OUT": "versions/rows/*/*/*.parquet",
+    "leaderboard --source DATA/lap_messages.parquet --root OUT": "board/rows/*/*/*.parquet",
+    "keep-raw --source DATA/lap_messages.parquet --topic laps --root OUT": "messages/topic=laps/*/*.parquet",
+    "hourly-sentiment --source DATA/post_messages.parquet --root OUT": "hours/rows/*/*/*.parquet",
+    "author-profiles --source DATA/post_messages.parquet --root OUT": "authors/rows/*/*/*.parquet",
+    "post-ledger --source DATA/post_messages.parquet --root OUT": "ledger/batch_id=0/*.parquet",
+    "weather-records --source DATA/weather_payloads.parquet --circuits LIST --root OUT": "records/*/*.parquet",
+    "latest-forecasts --source DATA/weather_payloads.parquet --circuits LIST --root OUT": "forecasts/rows/*/*/*",
+}
+
+
+@pytest.fixture(scope="module")
+def run_in(spark, folders):
+    def run_line(folder, line):
+        cli.main(line.replace("DATA", folders["awkward"]).replace("OUT", str(folder)).split())
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(cli, "build_session", lambda app_name: spark)
+        yield run_line
+
 
 @pytest.fixture
-def run(spark, folders, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda app_name: spark)
-    return lambda line: cli.main(line.replace("DATA", folders["awkward"]).replace("OUT", str(tmp_path)).split())
+def run(run_in, tmp_path):
+    return partial(run_in, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def files_left_by(request, run_in, tmp_path_factory):
+    runs = tmp_path_factory.mktemp("commands")
+    (runs / "circuits.json").write_text('[{"place": "\\u00e1rvo"}]')
+
+    def run_alone(line):
+        folder = runs / line.split()[0]
+        run_in(folder, line.replace("LIST", str(runs / "circuits.json")))
+        return list(folder.glob(SINGLE_COMMANDS[line]))
+
+    with computed_ahead(run_alone, selected_cases(request, "line")) as files:
+        yield files
 
 
 def test_list_names_every_query(capsys):
@@ -36,6 +82,11 @@ def test_settings_of_the_cluster_win_over_preferences(spark):
         assert {name: session.conf.get(name) for name in PREFERRED_SETTINGS} == PREFERRED_SETTINGS | chosen
 
 
+@pytest.mark.parametrize("line", SINGLE_COMMANDS)
+def test_a_command_leaves_its_output(files_left_by, line):
+    assert files_left_by(line)
+
+
 def test_a_query_is_stored(spark, folders, run, tmp_path):
     run("query --name past_events --data DATA --output OUT/events")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/events").toArrow(), folders["awkward"], "past_events")

@@ -18,15 +18,16 @@ def test_meetings_are_located_from_a_json_array_file(awkward, folders, tmp_path)
     entries = [dict(zip(column_names(CIRCUITS), circuit)) for circuit in AWKWARD_ROWS["circuits"]]
     (tmp_path / "circuits.json").write_text(json.dumps(entries, indent=2))
     located = fill_coordinates(awkward["meetings"], f"{tmp_path}/circuits.json", str(tmp_path))
-    assert_matches_sql(located.toArrow(), folders["awkward"], "meeting_coordinates")
+    assert_matches_sql(located.toArrow(), folders["awkward"], "located_meetings")
     unlocated = located.sparkSession.read.parquet(f"{tmp_path}/unlocated")
     assert rows_of(unlocated) == [(None, 1), ("", 1), ("Nowhere", 1)]
 
 
-def test_unnumbered_circuits_get_their_place_in_the_file(spark, tmp_path):
-    (tmp_path / "circuits.json").write_text('[\n{"place": "Bel"},\n{"place": "Árvo"}\n]', encoding="utf-8")
-    circuits = read_circuit_list(spark, f"{tmp_path}/circuits.json")
-    assert rows_of(circuits.where("place > 'Bel'"), "list_no", "place") == [(2, "Árvo")]
+def test_a_list_from_a_map_is_numbered_and_renamed(spark, tmp_path):
+    entries = [{"place": "Bel"}, {"id": "ar-1", "name": "Arvo Ring", "location": "Árvo"}]
+    (tmp_path / "circuits.json").write_text(json.dumps(entries, indent=2))
+    second = read_circuit_list(spark, f"{tmp_path}/circuits.json").where("place > 'Bel'")
+    assert rows_of(second) == [(2, "ar-1", "Arvo Ring", "Árvo", None, None, None, None)]
 
 
 def test_malformed_messages_keep_their_raw_text(spark, awkward, tmp_path):

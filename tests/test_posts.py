@@ -6,7 +6,7 @@ import pytest
 
 from pacelake.operators.services import TextService
 from pacelake.plans.posts import sentiment, translation
-from pacelake.plans.posts.archive import arrival_gaps, read_post_archive, with_cleaned_text
+from pacelake.plans.posts.archive import arrival_gaps, read_post_archive, read_post_export, with_cleaned_text
 from pacelake.schemas import POST_ARCHIVE, column_names
 from tests.awkward_tables import FAN_POSTS
 from tests.support import assert_matches_sql, rows_of, table
@@ -25,6 +25,18 @@ def test_archive_files_read_back_character_for_character(spark, tmp_path, line_e
     assert rows_of(read_post_archive(spark, str(tmp_path))) == expected
 
 
+def test_raw_exports_are_numbered_in_the_order_of_their_files(spark, tmp_path):
+    header = [name.removeprefix("post_") for name in column_names(POST_ARCHIVE)[1:]]
+    for name, texts in {"b.csv": ["third", "the\nlongest"], "a.csv": ["first", "2nd"]}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            writer = csv.DictWriter(file, header)
+            writer.writeheader()
+            writer.writerows({"text": text} for text in texts)
+    posts = read_post_export(spark, str(tmp_path))
+    assert posts.columns == column_names(POST_ARCHIVE)
+    assert rows_of(posts, "post_no", "post_text") == list(enumerate(["first", "2nd", "third", "the\nlongest"], 1))
+
+
 def test_a_word_table_too_large_to_inline_scores_the_same(spark, awkward, folders):
     joined = sentiment.Lexicon(sentiment.built_in_polarities(spark), max_inline_words=3)
     labelled = joined.label(with_cleaned_text(awkward["fan_posts"]), "post_no").select("post_no", "score", "sentiment")
