@@ -59,6 +59,15 @@ def write_session_files(files: DataFrame, folder: str) -> int:
     return counted(laid_out, lambda rows: replace_sessions(rows, folder, "text", lineSep=_FILE_END))
 
 
+def write_season_files(files: DataFrame, folder: str) -> None:
+    """Store files one after another, each behind a blank line, as a few large text files per season.
+
+    No single session can be replaced there, but a scan lists and opens far fewer files.
+    """
+    text = F.concat(F.lit(_FILE_END), "content")
+    in_session_folders(files).select("season", text).write.partitionBy("season").text(folder, lineSep=_FILE_END)
+
+
 def read_session_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` of every text file under a folder, whatever its layout."""
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)

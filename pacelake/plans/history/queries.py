@@ -51,7 +51,7 @@ def historical_session_export(
 def lap_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and fastest lap per driver and compound, with totals, from the CSV files of the lake."""
     run = new_run_folder(spark, "lap_stats")
-    lake.write_session_files(current_files(_messages(spark, data_dir)), f"{run}/lake")
+    lake.write_season_files(current_files(_messages(spark, data_dir)), f"{run}/lake")
     return lap_stats.summarise_lake(spark, f"{run}/lake", f"{run}/stats")
 
 
