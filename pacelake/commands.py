@@ -247,7 +247,7 @@ def latest_forecasts(
 
 
 def keep_raw(spark: SparkSession, source: MessageLog, topic: str, root: str, every: str | None = None) -> None:
-    """Store a log's messages unchanged under ROOT/messages, by day."""
+    """Store a log's messages unchanged under ROOT/messages, by day. Each log needs a root of its own."""
     raw_lake.persist_raw_messages(spark, {topic: source}, root, every)
 
 

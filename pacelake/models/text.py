@@ -114,12 +114,12 @@ def label_archive(archive: DataFrame, task: TextTask, model_folder: str) -> Data
     _, answers = side_by_side(
         archive.sparkSession,
         lambda: model.write().overwrite().save(f"{model_folder}/model"),
-        lambda: _store_and_judge(classify(posts, model, task).drop("cleaned_text"), task, model_folder),
+        lambda: _store_with_accuracy(classify(posts, model, task).drop("cleaned_text"), task, model_folder),
     )
     return answers
 
 
-def _store_and_judge(answers: DataFrame, task: TextTask, folder: str) -> DataFrame:
+def _store_with_accuracy(answers: DataFrame, task: TextTask, folder: str) -> DataFrame:
     answers = store(answers, f"{folder}/answers")
     judged = answers.where(F.col("held_out") & F.col(task.label).isNotNull())
     confusion = store(judged.groupBy(task.label, task.name).agg(F.count("*").alias("posts")), f"{folder}/confusion")

@@ -36,23 +36,18 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return with_totals_before(rows, keys, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
 
-def with_last_seen(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
-    """Add the latest non-null state of each value among the earlier rows of the group."""
-    return _scan(
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the value that ``column`` has in the group's previous row, even if that is null."""
+    wrapped = _scan(
         rows,
         keys,
         order,
-        values,
-        of_block=lambda value: F.max_by(value, F.when(value.isNotNull(), F.struct(*order))),
-        running=lambda value: F.last(value, ignorenulls=True),
+        {name: F.struct(column)},
+        of_block=lambda value: F.max_by(value, F.struct(*order)),
+        running=F.last,
         combine=F.coalesce,
     )
-
-
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the value that ``column`` has in the group's previous row, even if that is null."""
-    seen = with_last_seen(rows, keys, order, **{name: F.struct(column)})
-    return seen.withColumn(name, F.col(name)[column])
+    return wrapped.withColumn(name, F.col(name)[column])
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -68,6 +63,11 @@ def _scan(
     running: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """Aggregate each value over the group's earlier rows.
+
+    ``of_block`` sums up a group's part of a block, ``running`` goes over earlier rows or earlier
+    blocks, and ``combine`` joins what it gives inside the block with what is carried in.
+    """
     # Range borders come from a sample, so the blocks are fixed on storage before they are read twice.
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
     tasks = max(blocks.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)

@@ -8,7 +8,8 @@ both_sides AS (
     SELECT false AS is_live, * FROM {{training_rows}} WHERE data_split = 'train'),
 numbers AS (
     SELECT is_live, unnest(range(9)) AS place,
-        unnest([latitude, longitude, altitude, car_number, lap_number, lap_position, pit_stop, pit_count, pit_time_ms]) AS x
+        unnest([latitude, longitude, altitude, car_number, lap_number, lap_position, pit_stop, pit_count,
+            pit_time_ms]) AS x
     FROM both_sides),
 ranges AS (SELECT place, min(x) AS train_min, max(x) AS train_max FROM numbers WHERE NOT is_live GROUP BY place)
 SELECT feature, train_min, train_max, count(is_live) - count(x) AS missing,

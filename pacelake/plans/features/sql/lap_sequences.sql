@@ -8,5 +8,6 @@ WITH kept AS (
     QUALIFY row_id = max(row_id) OVER (PARTITION BY t.data_split, race_id, t.driver, t.lap_number))
 SELECT * EXCLUDE (scaled), list(row_id) OVER earlier AS window_row_ids, list(scaled) OVER earlier AS features
 FROM kept
-WINDOW earlier AS (PARTITION BY data_split, race_id, driver ORDER BY lap_number ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (PARTITION BY data_split, race_id, driver ORDER BY lap_number
+    ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER earlier = 5

@@ -37,7 +37,7 @@ def run_history(
     stats_folder = f"{root}/stats"
 
     def publish() -> int:
-        # A log only grows, so every attempt starts its own and no message is there twice.
+        # A log only grows, so every attempt starts its own and landing reads no earlier one.
         progress["log"] = f"messages/{uuid.uuid4().hex}"
         return export_sessions(tables, backfill, FileLog(f"{root}/{progress['log']}")).sent
 

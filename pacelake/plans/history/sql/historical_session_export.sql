@@ -7,7 +7,8 @@ WITH lines AS (
     FROM {{exported_laps}})
 SELECT session_key, msg_key,
     'Driver,LapNumber,LapTimeSeconds,TrackStatus,Position,Compound,TyreLife,FreshTyre' || chr(13) || chr(10)
-        || string_agg(array_to_string(fields, ',') || chr(13) || chr(10), '' ORDER BY driver_number, lap_number) AS msg_value,
+        || string_agg(array_to_string(fields, ',') || chr(13) || chr(10), ''
+            ORDER BY driver_number, lap_number) AS msg_value,
     count(*) AS laps
 FROM lines
 GROUP BY session_key, msg_key

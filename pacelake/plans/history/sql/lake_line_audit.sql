@@ -1,7 +1,8 @@
 WITH classes AS (
     SELECT msg_key,
         CASE WHEN line = '' THEN 'blank'
-             WHEN line = 'Driver,LapNumber,LapTimeSeconds,TrackStatus,Position,Compound,TyreLife,FreshTyre' THEN 'header'
+             WHEN line = 'Driver,LapNumber,LapTimeSeconds,TrackStatus,Position,Compound,TyreLife,FreshTyre'
+                 THEN 'header'
              WHEN len(fields) < 6 THEN 'short'
              WHEN lap_time_seconds IS NULL THEN 'bad_time'
              ELSE 'valid' END AS class

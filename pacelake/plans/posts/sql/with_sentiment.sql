@@ -1,4 +1,5 @@
-SELECT *, CASE sign(score) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' WHEN 0 THEN 'neutral' ELSE 'no text' END AS sentiment
+SELECT *, CASE sign(score) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' WHEN 0 THEN 'neutral'
+    ELSE 'no text' END AS sentiment
 FROM (
     SELECT * EXCLUDE (words), CASE WHEN length(cleaned_text) >= 3 THEN
         len(list_filter(words, lambda w: w IN ('great', 'brilliant', 'amazing', 'superb', 'perfect', 'fantastic')))

@@ -1,5 +1,6 @@
 WITH RECURSIVE entries AS (
-    SELECT session_key, driver_number, min(lap_time_ms) AS best FROM {{lap_table_upsert}} WHERE lap_time_ms > 0 GROUP BY ALL),
+    SELECT session_key, driver_number, min(lap_time_ms) AS best
+    FROM {{lap_table_upsert}} WHERE lap_time_ms > 0 GROUP BY ALL),
 ratings AS (
     SELECT 0 AS iteration, driver_number, count(*) AS sessions, 1::DOUBLE AS rating FROM entries GROUP BY driver_number
     UNION ALL

@@ -1,4 +1,5 @@
-SELECT season, outcome, count(*) AS lap_rows, count(DISTINCT session_key) AS sessions, count(DISTINCT driver_number) AS cars
+SELECT season, outcome, count(*) AS lap_rows, count(DISTINCT session_key) AS sessions,
+    count(DISTINCT driver_number) AS cars
 FROM (
     SELECT season, session_key, driver_number,
         CASE WHEN season IS NULL THEN 'no_session'

@@ -6,6 +6,7 @@ WITH runs AS (
     FROM {{race_laps}} GROUP BY ALL)
 SELECT session_key, driver_number, driver, constructor, last_lap,
     row_number() OVER (
-        PARTITION BY session_key ORDER BY last_lap DESC, last_position NULLS LAST, driver_number)::INTEGER AS finish_position,
+        PARTITION BY session_key
+        ORDER BY last_lap DESC, last_position NULLS LAST, driver_number)::INTEGER AS finish_position,
     first_position - finish_position AS places_gained, best_lap_ms
 FROM runs LEFT JOIN {{driver_entries}} USING (driver_number)

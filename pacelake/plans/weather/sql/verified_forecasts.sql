@@ -1,4 +1,5 @@
-WITH measured AS (SELECT *, date_trunc('hour', valid_at) AS hour_start FROM {{weather_readings}} WHERE temp_k IS NOT NULL),
+WITH measured AS (
+    SELECT *, date_trunc('hour', valid_at) AS hour_start FROM {{weather_readings}} WHERE temp_k IS NOT NULL),
 observed AS (
     SELECT list_no, hour_start, avg(temp_k) AS observed_temp_k, coalesce(bool_or(is_rain), false) AS is_wet
     FROM measured WHERE kind <> 'forecast' GROUP BY ALL)

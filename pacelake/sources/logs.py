@@ -28,7 +28,7 @@ class MessageLog(Protocol):
         """All messages that the log holds now."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Append rows of ``msg_offset``, ``msg_key`` and ``msg_value``."""
+        """Append rows of ``msg_key`` and ``msg_value`` behind all earlier messages, ordered by ``msg_offset``."""
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,18 @@ class FileLog:
         return spark.read.schema(schema).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        stamped = messages.select("msg_offset", "msg_key", "msg_value", F.current_timestamp().alias("sent_at"))
+        offset = (F.col("msg_offset") + self._offset_shift(messages)).alias("msg_offset")
+        stamped = messages.select(offset, "msg_key", "msg_value", F.current_timestamp().alias("sent_at"))
         stamped.write.mode("append").parquet(self.path)
 
+    def _offset_shift(self, messages: DataFrame) -> int:
+        """How far offsets must move up to follow those in the log. The first messages keep their own."""
+        if not storage.exists(messages.sparkSession, self.path):
+            return 0
+        last = self.read(messages.sparkSession, "msg_offset bigint").agg(F.max("msg_offset")).first()[0]
+        first = messages.agg(F.min("msg_offset")).first()[0]
+        return 0 if None in (last, first) else max(0, last + 1 - first)
+
     def _as_stream_path(self, spark: SparkSession) -> str:
         """The file source takes folders and patterns, so a single file is given as a pattern."""
         if not storage.is_file(spark, self.path):

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, CASE WHEN data_type = 'forecast' THEN {{json_elements: body -> 'list'}} END AS periods FROM {{usable_payloads}}),
+    SELECT *, CASE WHEN data_type = 'forecast' THEN {{json_elements: body -> 'list'}} END AS periods
+    FROM {{usable_payloads}}),
 parts AS (
     SELECT payload_id, 0 AS period_no, data_type, list_no, lat, lon, body AS part FROM listed WHERE periods IS NULL
     UNION ALL
