@@ -7,7 +7,10 @@ import pytest
 from pacelake import cli
 from pacelake.catalog import ready_made_queries
 from pacelake.operators.services import TextService
+from pacelake.plans.features.training import LABEL, in_split
+from pacelake.schemas import POST_ARCHIVE, conform
 from pacelake.session import PREFERRED_SETTINGS, build_session
+from pacelake.sinks.files import csv_writer
 from tests.support import assert_matches_sql, computed_ahead, rows_of, selected_cases, session_settings
 
 # A made-up translator that turns every text into praise.
@@ -117,6 +120,27 @@ def test_live_scoring_of_the_feed_agrees_with_rescoring_the_season(spark, run, t
     assert live and live == rows_of(rescored.where(f"season = 2024 AND {comparable}").drop("season"))
 
 
+def test_training_files_become_one_table(spark, awkward, run, tmp_path):
+    train = in_split(awkward["training_laps"], "train").drop("data_split")
+    csv_writer(train).save(f"{tmp_path}/train")
+    csv_writer(train.drop(LABEL).limit(1)).save(f"{tmp_path}/test")
+    (tmp_path / "labels").write_text(f"line_no,{LABEL}\n1,7\n")
+    run("ingest-training --files OUT --output OUT/table")
+    ingested = spark.read.parquet(f"{tmp_path}/table")
+    assert rows_of(in_split(ingested, "test"), LABEL) == [(7,)]
+    assert rows_of(in_split(ingested, "train"), "row_id", LABEL) == rows_of(train, "row_id", LABEL)
+
+
+def test_archived_posts_reach_the_document_store(spark, awkward, folders, run, tmp_path):
+    csv_writer(conform(awkward["fan_posts"], POST_ARCHIVE)).save(f"{tmp_path}/archive")
+    run("publish-posts --files OUT/archive --publish-to OUT/log")
+    run("query --name language_token_profile --data DATA --output OUT/profile")
+    run("score-posts --source OUT/log --profile OUT/profile --root OUT/posts")
+    documents = spark.read.parquet(f"{tmp_path}/posts/documents")
+    expected = ready_made_queries()["post_lexicon_sentiment"](spark, folders["awkward"])
+    assert rows_of(documents, "msg_offset", "tweet.sentiment") == rows_of(expected, "post_no", "sentiment")
+
+
 def test_posts_are_tagged_by_a_learned_model_and_scored_in_translation(spark, run, tmp_path):
     run("train-post-scorers --data DATA --output OUT/scorers")
     run(

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pacelake.models.boosting import BoostingSettings
@@ -218,6 +219,22 @@ def test_start_position_and_intake_cap_shape_the_batches(spark, tmp_path):
     assert batches(tmp_path / "capped", start=2, intake_cap=1) == [[(2,)], [(3,)]]
 
 
+def test_a_polling_job_takes_in_new_files_and_ends_with_its_error(spark, tmp_path):
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.extend(rows_of(batch, "msg_offset"))
+        if batch_id > 0:
+            raise ConnectionError("sink is gone")
+        write_parquet(tmp_path / "next.parquet", [(2, "text", START)], MESSAGES)
+        (tmp_path / "next.parquet").rename(tmp_path / "log" / "2.parquet")
+
+    write_parquet(tmp_path / "log" / "1.parquet", [(1, "text", START)], MESSAGES)
+    with pytest.raises(StreamingQueryException, match="sink is gone"):
+        run_batches(spark, FileLog(f"{tmp_path}/log"), MESSAGES, handle, f"{tmp_path}/root", every="1 second")
+    assert seen == [(1,), (2,)]
+
+
 def test_weather_feed_for_one_circuit_is_also_published(spark, awkward, tmp_path):
     def feed(circuit):
         source = awkward.log("weather_payloads")
