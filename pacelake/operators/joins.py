@@ -23,6 +23,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table of numbers and texts, marked for broadcast if it measures small and else left to a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *also: Column) -> DataFrame:
     """Join ``rows`` to a table that has few rows per key, where ``also`` holds too. Null keys match nothing.
 
