@@ -4,15 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.llm.corpus import read_table
+from pacelake.llm.line_templates import drop_template_lines
+from pacelake.llm.mixing import BALANCED, mix_to_targets, topic_by_phrases
 from pacelake.llm.near_duplicates import near_duplicate_groups
+from pacelake.llm.neighbours import build_index, nearest_neighbours
 from pacelake.llm.packing import pack_documents
+from pacelake.llm.quality import judge_quality
 from pacelake.llm.repeats import remove_repeats
 from pacelake.llm.tokens import word_vocabulary
+from pacelake.llm.toxicity import THRESHOLD, score_toxicity
+from pacelake.llm.toxicity_training import fit_toxicity
+from pacelake.llm.urls import ALLOW, BLOCK, ListedRule, judge_urls, listed_rules, mine_rules
+
+URL_POLICY = (
+    ListedRule("org", "/", ALLOW),
+    ListedRule("example.org", "/es/", BLOCK),
+    ListedRule("example.org", "/en/1", BLOCK),
+    ListedRule("com", "/fr/", ALLOW),
+    ListedRule("com", "/de/", BLOCK),
+)
+
+
+def boilerplate_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop from every document the lines whose template ten documents or more have."""
+    return drop_template_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles agree to 85% or more, and keep the first of each group."""
-    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.85).drop("version")
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=3, threshold=0.85).drop("version")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity and mark its offending spans. A quarter is held out of the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "expected_toxic", "spans"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the five nearest of all embeddings for every fiftieth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every document by quality rules whose cutoffs are proven on the labels of its language."""
+    judged = judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return judged.drop("stratum", "n_lines")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,3 +73,17 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 4096 tokens as can be found."""
     return pack_documents(read_table(spark, sf_dir, "documents"), word_vocabulary(), capacity=4096)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page. The pages that the policy covers are the labels from which the rest is judged."""
+    pages, policy = read_table(spark, sf_dir, "pages").select("page_id", "url"), listed_rules(spark, URL_POLICY)
+    labelled = judge_urls(pages, policy).where(F.col("rule").isNotNull())
+    return judge_urls(pages, policy, mine_rules(labelled)).drop("url")
+
+
+def balanced_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw half of the corpus's words, with the shares of sources, languages and topics evened out."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("topic", topic_by_phrases())
+    drawn = mix_to_targets(docs, BALANCED, token_share=0.5)
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
