@@ -69,8 +69,8 @@ def first_compound() -> Column:
 
 
 def lap_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored table of current laps. A poll covers few sessions, so it rewrites few buckets."""
-    return KeyedTable(spark, path, LAPS, keys=LAP_KEY, locality="session_key", newest_by=["lap_row_id"])
+    """The stored table of current laps."""
+    return KeyedTable(spark, path, LAPS, keys=LAP_KEY, newest_by=["lap_row_id"])
 
 
 def in_deliveries(laps: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -1,9 +1,9 @@
 """Plain file outputs: delimited text, counted writes, and one folder per streaming batch."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.sources.files import CSV_DIALECT, TSV_DIALECT
@@ -21,13 +21,13 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**TSV_DIALECT).mode("overwrite").csv(folder)
 
 
-def gathered_by_folder(rows: DataFrame, *folders: str) -> DataFrame:
+def gathered_by_folder(rows: DataFrame, folders: Sequence[str], salt: Column) -> DataFrame:
     """Bring the rows of each output folder together, so that not every task writes a file into every folder.
 
-    Adaptive execution also spreads a hot folder over many tasks. Stateful streams run without it.
+    Adaptive execution spreads a hot folder over many tasks. Where it is off, ``salt`` does.
     """
     is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-    return rows.hint("rebalance", *folders) if is_adaptive else rows.repartition(*folders)
+    return rows.hint("rebalance", *folders) if is_adaptive else rows.repartition(*folders, salt)
 
 
 def counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:

@@ -1,8 +1,9 @@
 """Upserts into Parquet, for clusters that have no table format with ``MERGE``."""
 
-import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,132 +11,143 @@ from pyspark.sql import functions as F
 from pacelake import storage
 from pacelake.operators.dedup import last_wins
 from pacelake.schemas import conform
-from pacelake.sinks.files import gathered_by_folder
 from pacelake.workspace import cached
 
-BUCKETS_SETTING = "spark.pacelake.buckets"
-MIN_BUCKETS = 8
-
-_FOLDERS = ("bucket", "side")
+MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 50_000, 2_000_000
+# A scan skips files by up to this many listed values, and beyond that by their range.
+MAX_LISTED_VALUES = 256
 
 
 @dataclass(frozen=True)
 class _Version:
-    """A state of a table: the buckets in ``flipped`` have their rows on side 1, all others on side 0."""
+    """A state of a table. ``runs`` holds the folder number and the row count of each run, oldest first."""
 
     number: int
     schema: str
-    buckets: int
-    flipped: list[int]
+    keys: list[str]
+    newest_by: list[str]
+    runs: list[list[int]]
 
     @classmethod
     def current(cls, spark: SparkSession, path: str) -> "_Version | None":
-        notes = [storage.read_text(spark, f"{path}/version-{turn}.json") for turn in (0, 1)]
-        complete = [cls(**json.loads(note)) for note in notes if note.endswith("}")]
-        return max(complete, key=lambda version: version.number, default=None)
+        notes = [storage.read_note(spark, f"{path}/version-{turn}.json") for turn in (0, 1)]
+        return max((cls(**note) for note in notes if note), key=lambda version: version.number, default=None)
 
     def make_current(self, spark: SparkSession, path: str) -> None:
         """Versions take turns in two files, so a half-written one leaves its predecessor in force."""
-        storage.write_text(spark, f"{path}/version-{self.number % 2}.json", json.dumps(asdict(self)))
+        storage.write_note(spark, f"{path}/version-{self.number % 2}.json", asdict(self))
 
-    def after_rewriting(self, buckets: Sequence[int]) -> "_Version":
-        return replace(self, number=self.number + 1, flipped=sorted(set(self.flipped).symmetric_difference(buckets)))
+    def scan(self, spark: SparkSession, path: str, runs: slice = slice(None)) -> DataFrame:
+        folders = [f"{path}/rows/run-{folder}" for folder, _ in self.runs[runs]]
+        if not folders:
+            return storage.small_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*folders)
 
-    def side(self) -> Column:
-        return F.col("bucket").isin(self.flipped).cast("int")
 
+def read_keyed_table(spark: SparkSession, path: str, near: DataFrame | None = None) -> DataFrame:
+    """The current rows of the :class:`KeyedTable` at a path.
 
-def read_keyed_table(spark: SparkSession, path: str, buckets: Sequence[int] | None = None) -> DataFrame:
-    """The current rows of the :class:`KeyedTable` at a path, or of some of its buckets."""
+    ``near`` narrows the read to the files that can hold its values of the first key column. Rows with
+    other values may come along.
+    """
     version = _Version.current(spark, path)
     if version is None:
         raise FileNotFoundError(f"No keyed table has been written to {path}")
-    rows = spark.read.schema(f"{version.schema}, bucket int, side int").parquet(f"{path}/rows")
-    if buckets is not None:
-        rows = rows.where(F.col("bucket").isin(buckets))
-    return rows.where(F.col("side") == version.side()).drop(*_FOLDERS)
+    wanted = F.lit(True) if near is None else _among(near, version.keys[0])
+    if len(version.runs) < 2 or not version.newest_by:
+        return version.scan(spark, path).where(wanted)
+
+    # While the later runs are small enough to be broadcast, only the rows that they contest are shuffled.
+    base, later = (version.scan(spark, path, runs).where(wanted) for runs in (slice(1), slice(1, None)))
+    contested = _by_key(base, later, version.keys, "left_semi").unionByName(later)
+    newest = last_wins(contested, version.keys, version.newest_by)
+    return _by_key(base, later, version.keys, "left_anti").unionByName(newest)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, for one writer at a time.
+    """A table with one row per key, for one writer at a time. A write costs what its rows cost.
 
-    Rows are bucketed by a hash of ``locality``, a SQL expression over the key for what tends to
-    change together, such as the race of a lap. A write reads and replaces only the buckets that it
-    touches. Their number is fixed by the first write, from the setting ``spark.pacelake.buckets``
-    or else the cores of the cluster.
+    Each write adds a *run*: Parquet files that hold ranges of the key, so the first key column should
+    be what changes together, such as the race of a lap. Reading takes the newest row of each key.
+    A write also absorbs the latest runs while they are at most twice its size. A table of n rows thus
+    has at most log2(n) + 1 runs, and its history is rewritten only once the changes are half as large.
 
-    Each bucket has two folders. A write fills the spare ones and then notes that they are current,
-    so one that is cut short changes nothing. Of two rows with one key, the one that is greater in
-    ``newest_by`` stays, so writes can come in any order and can be repeated.
+    A run goes to a folder that is not in use and is then noted as current, so a write that is cut
+    short changes nothing. Of two rows with one key, the one that is greater in ``newest_by`` stays,
+    so writes can come in any order and can be repeated. Null equals null in a key.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    locality: str
     newest_by: Sequence[str] = ()
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some buckets, or of all. Before the first write there are none."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as :func:`read_keyed_table` gives them. Before the first write there are none."""
         try:
-            return read_keyed_table(self.spark, self.path, buckets)
+            return read_keyed_table(self.spark, self.path, near)
         except FileNotFoundError:
             return storage.small_table(self.spark, [], self.schema)
 
-    def upsert(self, changes: DataFrame) -> list[int] | None:
-        """Insert new keys and replace older rows. Returns the touched buckets, or None for all."""
-        newest = last_wins(conform(changes, self.schema), self.keys, self.newest_by)
-        version = _Version.current(self.spark, self.path)
-        if version is None:
-            return self._create(newest)
-        with cached(newest):
-            touched = self._buckets_of(newest, version)
-            if touched:
-                version = version.after_rewriting(touched)
-                # Ranges join small buckets into one task and spread a hot one over many.
-                place = [*_FOLDERS, *self.keys]
-                both = self._placed(self.read(touched).unionByName(newest), version).repartitionByRange(*place)
-                self._write(last_wins(both, place, self.newest_by), "overwrite", partitionOverwriteMode="dynamic")
-                version.make_current(self.spark, self.path)
-        return touched
-
-    def insert_new(self, rows: DataFrame) -> list[int] | None:
-        """Append the rows whose key is not stored yet; rows with one key must be copies.
-
-        Null equals null in a key. Returns the touched buckets, or None for all.
-        """
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert new keys and replace older rows."""
+        self._add_run(last_wins(conform(changes, self.schema), self.keys, self.newest_by))
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored yet; rows with one key must be copies."""
         distinct = conform(rows, self.schema).distinct()
-        version = _Version.current(self.spark, self.path)
-        if version is None:
-            return self._create(distinct)
+        if _Version.current(self.spark, self.path) is None:
+            self._add_run(distinct)
+            return
         with cached(distinct):
-            touched = self._buckets_of(distinct, version)
-            if touched:
-                # Looking the arrivals up first lets a small batch be broadcast, so stored rows stay where they are.
-                key = F.struct(*self.keys).alias("_key")
-                known = self.read(touched).select(key).join(distinct.select(key), "_key", "left_semi")
-                new = distinct.select("*", key).join(known, "_key", "left_anti").drop("_key")
-                self._write(gathered_by_folder(self._placed(new, version), "bucket"), "append")
-        return touched
-
-    def _create(self, rows: DataFrame) -> None:
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(max(cores, MIN_BUCKETS))))
-        version = _Version(0, self.schema, buckets, flipped=[])
-        placed = gathered_by_folder(self._placed(rows, version), "bucket")
-        self._write(placed, "overwrite", partitionOverwriteMode="static")
-        version.make_current(self.spark, self.path)
+            # Looking the arrivals up first lets a small batch be broadcast, so stored rows stay where they are.
+            known = _by_key(self.read(near=distinct), distinct, self.keys, "left_semi")
+            self._add_run(_by_key(distinct, known, self.keys, "left_anti"))
+
+    def _add_run(self, rows: DataFrame) -> None:
+        unwritten = _Version(-1, self.schema, list(self.keys), list(self.newest_by), [])
+        version = _Version.current(self.spark, self.path) or unwritten
+        with cached(rows):
+            size = rows.count()
+            runs = self._write_run(rows, size, version) if size else version.runs
+        replace(version, number=version.number + 1, runs=runs).make_current(self.spark, self.path)
+
+    def _write_run(self, rows: DataFrame, size: int, version: _Version) -> list[list[int]]:
+        staying = list(version.runs)
+        while staying and staying[-1][1] <= 2 * size:
+            size += staying.pop()[1]
+        absorbed = version.scan(self.spark, self.path, slice(len(staying), None))
+        has_rivals = staying != version.runs and bool(self.newest_by)
 
-    def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
-        placed.write.options(**options).parquet(f"{self.path}/rows", mode, list(_FOLDERS))
-
-    def _bucket(self, version: _Version) -> Column:
-        return F.pmod(F.xxhash64(F.expr(self.locality)), F.lit(version.buckets)).cast("int")
-
-    def _buckets_of(self, rows: DataFrame, version: _Version) -> list[int]:
-        return sorted(rows.agg(F.collect_set(self._bucket(version))).first()[0])
-
-    def _placed(self, rows: DataFrame, version: _Version) -> DataFrame:
-        return rows.withColumn("bucket", self._bucket(version)).withColumn("side", version.side())
+        cores = self.spark.sparkContext.defaultParallelism
+        files = max(min(cores, math.ceil(size / MIN_ROWS_PER_FILE)), math.ceil(size / MAX_ROWS_PER_FILE))
+        run = rows.unionByName(absorbed).repartitionByRange(files, *self.keys)
+        if has_rivals:
+            run = last_wins(run, self.keys, self.newest_by)
+        folder = next(number for number in count() if number not in dict(version.runs))
+        run.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/rows/run-{folder}", "overwrite")
+        if has_rivals:
+            size = replace(version, runs=[[folder, size]]).scan(self.spark, self.path).count()
+        return [*staying, [folder, size]]
+
+
+def _by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key).join(others.select(key), "_key", how).drop("_key")
+
+
+def _among(rows: DataFrame, name: str) -> Column:
+    """A filter that Parquet can skip by, which every value of the named column in ``rows`` passes."""
+    column, is_time = F.col(name), dict(rows.dtypes)[name] == "timestamp"
+
+    def literal(value: object) -> Column:
+        return F.timestamp_micros(F.lit(value)) if is_time else F.lit(value)
+
+    # Python's times have a local zone and a narrower range, so a time travels as a number.
+    plain = rows.select((F.unix_micros(name) if is_time else column).alias(name)).dropna()
+    listed = [literal(value) for (value,) in plain.distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(listed) <= MAX_LISTED_VALUES:
+        return column.isin(listed) | column.isNull()
+    return column.between(*map(literal, plain.agg(F.min(name), F.max(name)).first())) | column.isNull()

@@ -1,16 +1,24 @@
 """Tables that reports read: a Parquet folder, a database table or any other Spark data source."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacelake.schemas import conform
+from pacelake.sinks.files import batch_folder
+from pacelake.storage import exists, small_table
+from pacelake.workspace import store
 
 # The environment variables that hold the database login, which would be visible on a command line.
 LOGIN_VARIABLES = {"user": "PACELAKE_DB_USER", "password": "PACELAKE_DB_PASSWORD"}
 
+# Left to itself, Spark's JSON writer cuts times to milliseconds.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class ServingTable:
@@ -32,21 +40,49 @@ class ServingTable:
     def replace(self, rows: DataFrame, schema: str) -> None:
         self._write(conform(rows, schema), "overwrite")
 
-    def append(self, rows: DataFrame, schema: str) -> None:
-        self._write(conform(rows, schema), "append")
+    def replace_parts(self, rows: DataFrame, schema: str, column: str, values: Sequence | None = None) -> None:
+        """Replace the rows that have one of the ``values`` in ``column``, or all. Files get a folder per value."""
+        spark, rows = rows.sparkSession, conform(rows, schema)
+        if "path" in self.options:
+            scope = "static" if values is None else "dynamic"
+            self._write(rows, "overwrite", partitionBy=column, partitionOverwriteMode=scope)
+        elif values is None:
+            self._write(rows, "overwrite")
+        else:
+            others = self.read(spark, schema).where(~F.col(column).isin(*values).eqNullSafe(True))
+            self._write(store(others.unionByName(rows)), "overwrite")
+
+    def append_batch(self, rows: DataFrame, schema: str, batch_id: int) -> None:
+        """Add one batch of a stream.
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.read.format(self.source_format).options(**self.options)
+        In files, a replayed batch replaces its own folder, so nothing doubles. Any other store is sent
+        it again, and should be set to replace rows by their key.
+        """
+        if "path" in self.options:
+            self._write(conform(rows, schema), "overwrite", path=batch_folder(self.options["path"], batch_id))
+        else:
+            self._write(conform(rows, schema), "append")
+
+    def read(self, spark: SparkSession, schema: str, may_be_missing: bool = False) -> DataFrame:
+        if may_be_missing and "path" in self.options and not exists(spark, self.options["path"]):
+            return small_table(spark, [], schema)
+        reader = spark.read.format(self.source_format).options(**self._all_options())
         if self.source_format != "jdbc":
             reader = reader.schema(schema)
         return conform(reader.load(), schema)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.save(format=self.source_format, mode=mode, **self.options)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.save(format=self.source_format, mode=mode, **self._all_options() | options)
+
+    def _all_options(self) -> dict[str, str]:
+        return {**(_EXACT_JSON if self.source_format == "json" else {}), **self.options}
 
 
 def open_table(location: str) -> ServingTable:
-    """The table at ``jdbc:...#table``, or in a folder."""
+    """The table at ``jdbc:URL#TABLE``, in any data source as ``format=NAME&OPTION=VALUE&...``, or in a folder."""
+    if location.startswith("format="):
+        options = {name: unquote(value) for name, _, value in (pair.partition("=") for pair in location.split("&"))}
+        return ServingTable(options.pop("format"), options)
     if not location.startswith("jdbc:"):
         return ServingTable.in_folder(location)
     url, _, table = location.rpartition("#")

@@ -1,5 +1,6 @@
 """Small control files and existence checks, on any file system that the session can reach."""
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -55,6 +56,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The members of a control file that holds a JSON object; none if it is missing or was left half written."""
+    try:
+        return json.loads(read_text(spark, path))
+    except json.JSONDecodeError:
+        return {}
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    write_text(spark, path, json.dumps(note))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as the figures of a report, as a table that needs no task to be read."""
     columns = StructType.fromDDL(schema)

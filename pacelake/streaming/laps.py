@@ -1,5 +1,7 @@
 """The readers of the lap event log: features, predictions, deduplication, the leaderboard and the pair register."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,15 +53,9 @@ def stream_features(
 
 
 def predictions_table(spark: SparkSession, root: str) -> KeyedTable:
-    """One prediction per lap ``id``. An id begins with its race, so a live race rewrites one bucket."""
-    return KeyedTable(
-        spark,
-        f"{root}/predictions",
-        f"{PREDICTIONS}, msg_offset bigint",
-        keys=["id"],
-        locality="substring_index(id, '_', 2)",
-        newest_by=["msg_offset"],
-    )
+    """One prediction per lap ``id``. An id begins with its race, so a race's laps are stored together."""
+    schema = f"{PREDICTIONS}, msg_offset bigint"
+    return KeyedTable(spark, f"{root}/predictions", schema, keys=["id"], newest_by=["msg_offset"])
 
 
 def score_lap_stream(
@@ -74,7 +70,7 @@ def score_lap_stream(
     """Score each lap with the saved model, keep the prediction of its latest message, and return the table.
 
     The averages are read anew for every batch; without them, all laps get constant ones.
-    ``copy_to`` is also appended every batch's predictions, at least once.
+    ``copy_to`` is also appended every batch's predictions.
     """
     model = LapTimeModel.load(spark, model_folder)
     predictions = predictions_table(spark, root)
@@ -86,9 +82,10 @@ def score_lap_stream(
             laps, rejects = split_rejects(parsed, reason)
             quarantine(conform(rejects, REJECTED_MESSAGES), batch_folder(f"{root}/quarantine", batch_id))
             scored = score_laps(last_wins(laps, ["id"], ["msg_offset"]), model, averages)
-            predictions.upsert(scored)
-            if copy_to is not None:
-                copy_to.append(scored, PREDICTIONS)
+            with nullcontext() if copy_to is None else cached(scored):
+                predictions.upsert(scored)
+                if copy_to is not None:
+                    copy_to.append_batch(scored, PREDICTIONS, batch_id)
 
     run_batches(spark, source, MESSAGES, score, root, every)
     return predictions.read().drop("msg_offset")
@@ -100,9 +97,7 @@ def drop_lap_replays(spark: SparkSession, source: MessageLog, root: str, every:
     Copies can be any time apart, so a watermark would let some through and a state store would
     grow for ever. The output table itself is what remembers.
     """
-    versions = KeyedTable(
-        spark, f"{root}/versions", LAP_VERSIONS, keys=column_names(LAP_VERSIONS), locality="substring_index(id, '_', 2)"
-    )
+    versions = KeyedTable(spark, f"{root}/versions", LAP_VERSIONS, keys=column_names(LAP_VERSIONS))
 
     def pass_on_new(batch: DataFrame, _batch_id: int) -> None:
         versions.insert_new(parse_lap_messages(batch).dropna(subset=["id"]))
@@ -135,18 +130,16 @@ def maintain_leaderboard(spark: SparkSession, source: MessageLog, root: str, eve
     stays in the stored table with 0 laps.
     """
     car = ["race_key", "car"]
-    laps = KeyedTable(
-        spark, f"{root}/laps", _BOARD_LAPS, keys=["race_key", "id"], locality="race_key", newest_by=["msg_offset"]
-    )
-    board = KeyedTable(spark, f"{root}/board", _BOARD, keys=car, locality="race_key", newest_by=["batch_id"])
+    laps = KeyedTable(spark, f"{root}/laps", _BOARD_LAPS, keys=["race_key", "id"], newest_by=["msg_offset"])
+    board = KeyedTable(spark, f"{root}/board", _BOARD, keys=car, newest_by=["batch_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         pieces = F.split("id", "_")
         arrived = parse_lap_messages(batch).where(F.size(pieces) == 4)
         arrived = arrived.withColumns({"race_key": F.substring_index("id", "_", 2), "car": F.get(pieces, 2)})
         with cached(conform(arrived, _BOARD_LAPS)) as arrived:
-            touched = laps.upsert(arrived)
-            affected = lookup(laps.read(touched), arrived.select(*car).distinct(), car, "left_semi")
+            laps.upsert(arrived)
+            affected = lookup(laps.read(near=arrived), arrived.select(*car).distinct(), car, "left_semi")
             board.upsert(standings(affected).withColumn("batch_id", F.lit(batch_id)))
 
     run_batches(spark, source, MESSAGES, update, root, every)
@@ -161,7 +154,7 @@ def register_pairs(
     ``has_averages`` is looked up on reading, so it follows the averages when they are rebuilt.
     """
     pair = ["driver", "constructor"]
-    register = KeyedTable(spark, f"{root}/pairs", _PAIRS, keys=pair, locality="driver", newest_by=["messages"])
+    register = KeyedTable(spark, f"{root}/pairs", _PAIRS, keys=pair, newest_by=["messages"])
     laps = parse_lap_messages(open_stream(spark, source, MESSAGES, root)).where("well_formed")
     totals = laps.groupBy(*pair).agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
     run_into_table(totals, register, root, every)

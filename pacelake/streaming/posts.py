@@ -12,11 +12,12 @@ from pacelake.functions.times import utc_hour
 from pacelake.operators.joins import lookup
 from pacelake.plans.messages import malformed_messages
 from pacelake.plans.posts.archive import dated_posts, with_cleaned_text
+from pacelake.plans.posts.documents import DocumentStore
 from pacelake.plans.posts.language import with_language
 from pacelake.plans.posts.post_messages import POST_DOCUMENTS, live_posts, parse_post_messages, to_documents
 from pacelake.plans.posts.sentiment import Lexicon
 from pacelake.schemas import MESSAGES, conform
-from pacelake.sinks.files import batch_folder, quarantine, read_batches, write_counted
+from pacelake.sinks.files import batch_folder, quarantine, write_counted
 from pacelake.sinks.keyed_table import KeyedTable
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import MessageLog
@@ -67,21 +68,22 @@ def store_scored_posts(
 ) -> DataFrame:
     """Store every well-formed post under ``documents`` with its language and sentiment, and return them.
 
-    ``copy_to`` is also appended every batch's documents, at least once.
+    ``copy_to`` is also appended every batch's documents.
     """
+    documents = DocumentStore(spark, root)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        folder = batch_folder(f"{root}/documents", batch_id)
+        folder = batch_folder(documents.batches_folder, batch_id)
         parsed = parse_post_messages(batch).withColumn("msg_value", F.when(~F.col("well_formed"), F.col("msg_value")))
         with cached(with_cleaned_text(parsed)) as posts:
             quarantine(malformed_messages(posts), batch_folder(f"{root}/quarantine", batch_id))
             stored = write_counted(to_documents(scorers.score(posts.where("well_formed"))), folder)
         log.info("Batch %d: stored %d documents", batch_id, stored)
         if copy_to is not None:
-            copy_to.append(spark.read.schema(POST_DOCUMENTS).parquet(folder), POST_DOCUMENTS)
+            copy_to.append_batch(spark.read.schema(POST_DOCUMENTS).parquet(folder), POST_DOCUMENTS, batch_id)
 
     run_batches(spark, source, MESSAGES, store, root, every)
-    return read_batches(spark, f"{root}/documents", POST_DOCUMENTS).drop("batch_id")
+    return documents.read()
 
 
 def count_hourly_sentiment(
@@ -92,17 +94,15 @@ def count_hourly_sentiment(
     A retry or a late post can come at any time. So each counted post is remembered by the digest
     of its message, and the hours that a batch names are counted again from those.
     """
-    day = "unix_seconds(hour_start) div 86400"
-    counted = KeyedTable(spark, f"{root}/counted", _COUNTED_POSTS, keys=["hour_start", "digest"], locality=day)
-    hours = KeyedTable(
-        spark, f"{root}/hours", _HOURS, keys=["hour_start", "sentiment"], locality=day, newest_by=["posts"]
-    )
+    counted = KeyedTable(spark, f"{root}/counted", _COUNTED_POSTS, keys=["hour_start", "digest"])
+    hours = KeyedTable(spark, f"{root}/hours", _HOURS, keys=["hour_start", "sentiment"], newest_by=["posts"])
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         posts = lexicon.label(with_cleaned_text(dated_posts(live_posts(batch))), "msg_offset")
         posts = posts.withColumns({"hour_start": utc_hour("posted_at"), "digest": F.sha2("msg_value", 256)})
         with cached(conform(posts, _COUNTED_POSTS)) as arrived:
-            nearby = counted.read(counted.insert_new(arrived))
+            counted.insert_new(arrived)
+            nearby = counted.read(near=arrived)
             affected = lookup(nearby, arrived.select("hour_start").distinct(), ["hour_start"], "left_semi")
             hours.upsert(
                 affected.groupBy("hour_start", "sentiment").agg(
@@ -134,9 +134,7 @@ def author_profiles(posts: DataFrame) -> DataFrame:
 
 def maintain_authors(spark: SparkSession, source: MessageLog, root: str, every: str | None = None) -> DataFrame:
     """Keep every author's newest profile in ``authors``, and return that table."""
-    authors = KeyedTable(
-        spark, f"{root}/authors", _AUTHORS, keys=["user_name"], locality="user_name", newest_by=["messages"]
-    )
+    authors = KeyedTable(spark, f"{root}/authors", _AUTHORS, keys=["user_name"], newest_by=["messages"])
     posts = live_posts(open_stream(spark, source, MESSAGES, root))
     run_into_table(author_profiles(posts), authors, root, every)
     return authors.read()

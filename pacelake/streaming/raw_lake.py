@@ -15,6 +15,7 @@ from pacelake.storage import read_if_present
 from pacelake.streaming.runner import progress_folder, run_into_files
 
 _FOLDERS = ("topic", "sent_day")
+_OFFSETS_PER_FILE = 1_000_000
 
 
 def persist_raw_messages(
@@ -26,7 +27,8 @@ def persist_raw_messages(
         for topic, source in sorted(sources.items())
     ]
     messages = reduce(DataFrame.unionByName, streams).withColumn("sent_day", utc_day("sent_at"))
-    run_into_files(gathered_by_folder(messages, *_FOLDERS), f"{root}/messages", root, every, partition_by=_FOLDERS)
+    gathered = gathered_by_folder(messages, _FOLDERS, salt=F.floor(F.col("msg_offset") / _OFFSETS_PER_FILE))
+    run_into_files(gathered, f"{root}/messages", root, every, partition_by=_FOLDERS)
 
 
 def read_raw_messages(

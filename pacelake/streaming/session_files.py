@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacelake.operators.joins import lookup
 from pacelake.plans.history.lake import SessionLake, folder_name, newest_arrivals, offset_index
 from pacelake.plans.history.lap_stats import LAP_STATS, merge_lap_sums
 from pacelake.plans.history.session_files import accepted_files, current_files, file_lines, rejection, typed_lines
@@ -15,12 +16,15 @@ from pacelake.sinks.objects import put_objects
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import MessageLog
 from pacelake.streaming.runner import run_batches
+from pacelake.workspace import cached
 
 log = logging.getLogger(__name__)
 
 _RECEIPTS = "msg_offset bigint, msg_key string, failure string, size_bytes bigint"
-_FILE_SUMS = """msg_key string, msg_offset bigint,
-    sums array<struct<driver: string, compound: string, laps: bigint, total: double, fastest: double>>"""
+_SUMS = "sums array<struct<driver: string, compound: string, laps: bigint, total: double, fastest: double>>"
+_FILE_SUMS = f"block bigint, msg_key string, msg_offset bigint, {_SUMS}"
+_BLOCK_SUMS = f"block bigint, batch_id bigint, {_SUMS}"
+_BLOCKS = 1024
 
 
 def land_session_files(spark: SparkSession, source: MessageLog, root: str, every: str | None = None) -> SessionLake:
@@ -72,15 +76,17 @@ def archive_session_files(spark: SparkSession, source: MessageLog, root: str, ev
 
 def file_sums(files: DataFrame) -> DataFrame:
     """Each file reduced to ``sums`` per driver and compound; a file without laps has an empty list."""
-    version = ["msg_key", "msg_offset"]
     seconds = F.col("lap_time_seconds")
-    groups = (
-        typed_lines(file_lines(files))
-        .groupBy(*version, "driver", "compound")
-        .agg(F.count(seconds).alias("laps"), F.sum(seconds).alias("total"), F.min(seconds).alias("fastest"))
+    single_laps = {"laps": seconds.isNotNull().cast("int"), "total": seconds, "fastest": seconds}
+    return _listed_sums(typed_lines(file_lines(files)).withColumns(single_laps), ["msg_key", "msg_offset"])
+
+
+def _listed_sums(sums: DataFrame, owner: list[str]) -> DataFrame:
+    groups = sums.groupBy(*owner, "driver", "compound").agg(
+        F.sum("laps").alias("laps"), F.sum("total").alias("total"), F.min("fastest").alias("fastest")
     )
-    with_laps = F.when(F.col("laps") > 0, F.struct(*groups.drop(*version).columns))
-    return groups.groupBy(*version).agg(F.collect_list(with_laps).alias("sums"))
+    with_laps = F.when(F.col("laps") > 0, F.struct(*groups.drop(*owner).columns))
+    return groups.groupBy(*owner).agg(F.collect_list(with_laps).alias("sums"))
 
 
 def maintain_lap_stats(
@@ -88,15 +94,20 @@ def maintain_lap_stats(
 ) -> None:
     """Refresh the lap statistics in ``target`` after every batch.
 
-    A minimum can't be taken back, so each file's own sums are kept. A new version replaces them,
-    and the statistics are merged from these sums without reading any older file again.
+    A minimum can't be taken back, so each file's own sums are kept, and a new version replaces them.
+    Files fall into a fixed number of blocks. Only the blocks that a batch touches are summed up again,
+    and the statistics are merged from the blocks.
     """
-    sums = KeyedTable(
-        spark, f"{root}/file_sums", _FILE_SUMS, keys=["msg_key"], locality="msg_key", newest_by=["msg_offset"]
-    )
-
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        sums.upsert(file_sums(current_files(batch)))
-        target.replace(merge_lap_sums(sums.read().select(F.inline("sums"))), LAP_STATS)
+    files = KeyedTable(spark, f"{root}/file_sums", _FILE_SUMS, keys=["block", "msg_key"], newest_by=["msg_offset"])
+    blocks = KeyedTable(spark, f"{root}/block_sums", _BLOCK_SUMS, keys=["block"], newest_by=["batch_id"])
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        block = F.pmod(F.xxhash64("msg_key"), F.lit(_BLOCKS))
+        with cached(file_sums(current_files(batch)).withColumn("block", block)) as arrived:
+            files.upsert(arrived)
+            touched = lookup(files.read(near=arrived), arrived.select("block").distinct(), ["block"], "left_semi")
+            summed = _listed_sums(touched.select("block", F.inline_outer("sums")), ["block"])
+            blocks.upsert(summed.withColumn("batch_id", F.lit(batch_id)))
+        target.replace(merge_lap_sums(blocks.read().select(F.inline("sums"))), LAP_STATS)
 
     run_batches(spark, source, KEYED_MESSAGES, refresh, root, every)

@@ -66,8 +66,7 @@ def maintain_latest_forecasts(
         spark,
         f"{root}/forecasts",
         _FORECASTS,
-        keys=["list_no", "valid_at"],
-        locality="unix_seconds(valid_at) div 86400",
+        keys=["valid_at", "list_no"],
         newest_by=["fetched_at", "payload_id", "item_no"],
     )
 

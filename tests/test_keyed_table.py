@@ -2,18 +2,19 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from pacelake import storage
 from pacelake.sinks.keyed_table import KeyedTable
-from tests.support import rows_of, table
+from tests.support import final_plan, rows_of, table
 
 SCHEMA = "race string, lap int, version bigint, note string"
 
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, keys=["race", "lap"], locality="race", newest_by=["version"])
+    return KeyedTable(spark, str(tmp_path), SCHEMA, keys=["race", "lap"], newest_by=["version"])
 
 
 def test_deliveries_in_any_order_leave_the_newest_rows(spark, stored):
@@ -31,16 +32,40 @@ def test_deliveries_in_any_order_leave_the_newest_rows(spark, stored):
     assert len(found) == len(newest) and set(found) == set(newest.values())
 
 
-def test_a_write_leaves_the_files_of_other_buckets_alone(spark, stored):
-    stored.upsert(table(spark, [(race, 1, 0, None) for race in "abcdefghij"], SCHEMA))
+def laps_of(spark, numbers, version):
+    return table(spark, [(f"race {number // 50:04}", number % 50, version, None) for number in numbers], SCHEMA)
 
-    def files():
-        return dict(rows_of(stored.read().selectExpr("race", "input_file_name()")))
 
-    before = files()
-    [bucket] = stored.upsert(table(spark, [("a", 1, 1, "corrected")], SCHEMA))
-    moved = {race for race, path in files().items() if path != before[race]}
-    assert "a" in moved and moved == {race for race, path in before.items() if f"/bucket={bucket}/" in path}
+def rows_by_file(folder):
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("size", [3_000, 30_000])
+def test_scattered_changes_write_only_themselves_whatever_the_size_of_the_table(spark, stored, tmp_path, size):
+    stored.upsert(laps_of(spark, range(size), 0))
+    before = rows_by_file(tmp_path)
+    stored.upsert(laps_of(spark, range(0, size, size // 30), 1))
+    after = rows_by_file(tmp_path)
+    assert before.items() <= after.items() and sum(after.values()) == size + 30
+    assert rows_of(stored.read().groupBy("version").count()) == [(0, size - 30), (1, 30)]
+
+
+def test_many_batches_leave_few_files_and_the_history_alone(spark, stored, tmp_path):
+    stored.upsert(laps_of(spark, range(2_000), 0))
+    history, newest = rows_by_file(tmp_path), dict.fromkeys(range(2_000), 0)
+    for version in range(1, 17):
+        numbers = range(1_950 + 7 * version, 1_960 + 7 * version)
+        stored.upsert(laps_of(spark, numbers, version))
+        newest |= dict.fromkeys(numbers, version)
+        assert history.items() <= rows_by_file(tmp_path).items() and len(rows_by_file(tmp_path)) <= 6
+    assert rows_of(stored.read(), "version") == [(version,) for version in sorted(newest.values())]
+
+
+def test_a_read_near_some_rows_is_filtered_in_the_scan(spark, stored):
+    stored.upsert(laps_of(spark, range(20_000), 0))
+    few, many = (stored.read(near=laps_of(spark, numbers, 1)) for numbers in ([50, 9_999], range(15_000)))
+    assert (few.count(), many.count()) == (100, 15_000)
+    assert "PushedFilters: [Or(In(race" in final_plan(few)
 
 
 def test_a_write_cut_short_changes_nothing_and_can_be_repeated(spark, stored, monkeypatch):

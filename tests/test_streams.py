@@ -157,10 +157,9 @@ def test_the_archive_holds_exactly_the_bytes_of_the_current_files(interrupted, f
     assert sorted(stored) == sorted(content.encode() for content in current)
 
 
-def test_a_stateful_stream_writes_one_file_per_bucket(spark, folders, tmp_path):
+def test_a_stateful_stream_writes_one_file_for_a_small_batch(spark, folders, tmp_path):
     authors = posts.maintain_authors(spark, Tables(spark, folders["sample"]).log("post_messages"), str(tmp_path))
-    buckets = [Path(file).parent for file in authors.inputFiles()]
-    assert len(buckets) == len(set(buckets)) > 1
+    assert len(authors.inputFiles()) == 1
 
 
 def test_predictions_depend_on_neither_batches_nor_lap_times(spark, folders, awkward, tmp_path):
