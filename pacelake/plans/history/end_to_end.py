@@ -1,6 +1,5 @@
 """The whole history job: publish sessions, land them, summarise them and load the serving table."""
 
-import json
 import logging
 import uuid
 from collections.abc import Mapping
@@ -11,8 +10,9 @@ from pacelake import storage
 from pacelake.operators.parallel import across_cores
 from pacelake.plans.history.export import export_sessions
 from pacelake.plans.history.lake import SessionLake
-from pacelake.plans.history.lap_stats import LAP_STATS, read_summary, summarise_lake
+from pacelake.plans.history.lap_stats import LAP_STATS, read_summary, summarise_lines
 from pacelake.plans.history.schedule import Backfill
+from pacelake.plans.history.session_files import file_lines
 from pacelake.schemas import KEYED_MESSAGES
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import FileLog
@@ -29,7 +29,7 @@ def run_history(
     unfinished stage by the next call for the same backfill; after a complete run, all start anew.
     """
     progress_file = f"{root}/progress.json"
-    progress = json.loads(storage.read_text(spark, progress_file) or "{}")
+    progress = storage.read_note(spark, progress_file)
     if progress.get("backfill") != repr(backfill) or "loaded" in progress["rows"]:
         progress = {"backfill": repr(backfill), "rows": {}}
 
@@ -53,12 +53,12 @@ def run_history(
     stages = {
         "published": publish,
         "landed": land,
-        "summarised": lambda: summarise_lake(spark, lake.files_folder, stats_folder).count(),
+        "summarised": lambda: summarise_lines(file_lines(lake.read()), stats_folder).count(),
         "loaded": load,
     }
     for name, run_stage in stages.items():
         if name not in progress["rows"]:
             progress["rows"][name] = run_stage()
-            storage.write_text(spark, progress_file, json.dumps(progress))
+            storage.write_note(spark, progress_file, progress)
         log.info("History job: %s %d rows", name, progress["rows"][name])
     return progress["rows"]

@@ -1,35 +1,43 @@
-"""The lake: session files and their typed laps in ``season=/gp=/session=`` folders."""
+"""The lake: session files and their typed laps in ``season=/gp=/session=`` folders.
+
+Each session is one file with a fixed name, which a task puts in place. Replacing sessions therefore
+takes no step per session outside the tasks.
+"""
 
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake import storage
-from pacelake.functions.csv_text import csv_lines
-from pacelake.operators.parallel import side_by_side
+from pacelake.operators.parallel import across_cores, side_by_side
 from pacelake.operators.quality import split_rejects
 from pacelake.plans.history.session_files import (
     KEY_PARTS,
     accepted_files,
     file_lines,
-    is_lap_line,
-    lap_lines,
     rejection,
+    typed_lines,
     with_key_parts,
 )
 from pacelake.schemas import column_names
-from pacelake.sinks.files import batch_folder, counted, quarantine
+from pacelake.sinks.files import batch_folder, quarantine
 from pacelake.sinks.keyed_table import KeyedTable
+from pacelake.sinks.objects import get_objects, put_objects
 
 LAP_COLUMNS = """line_no int, driver string, lap_number double, lap_time_seconds double, track_status string,
     lap_position double, compound string, tyre_life double, fresh_tyre boolean"""
 
 _FOLDERS = "season string, gp string, session string"
+_TEXT_FILE, _TYPED_FILE = "session.csv", "laps.parquet"
 _FILE_END = "\r\n"
 # File systems allow names of 255 bytes, and escaping can make a name three times as long.
 _MAX_PLAIN_NAME_BYTES = 80
+# The printable characters that Spark escapes in the name of a partition folder. The escape sign comes first.
+_ESCAPED = "%\"#'*/:=?[\\]^{"
 
 
 def folder_name(piece: Column) -> Column:
@@ -46,17 +54,17 @@ def in_session_folders(files: DataFrame) -> DataFrame:
     return with_key_parts(files).withColumns({name: folder_name(F.col(name)) for name in KEY_PARTS})
 
 
-def replace_sessions(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:
-    """Replace the sessions that there are rows for, and leave all others alone."""
-    # Replacing swaps the folders one by one. A first load has nothing to swap and commits whole seasons.
-    mode = "overwrite" if storage.exists(rows.sparkSession, folder) else "append"
-    rows.write.save(folder, file_format, mode, list(KEY_PARTS), partitionOverwriteMode="dynamic", **options)
+def _session_path(file_name: str) -> Column:
+    """The place of ``msg_key``'s file in the lake, spelled the way that Spark reads partition folders."""
+    folders = F.array_join(F.transform(F.split("msg_key", "_"), folder_name), "_")
+    for character in _ESCAPED:
+        folders = F.replace(folders, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.regexp_replace(folders, "([^_]+)_([^_]+)_([^_]+)", f"season=$1/gp=$2/session=$3/{file_name}")
 
 
 def write_session_files(files: DataFrame, folder: str) -> int:
-    """Store one version of each file as the one text file of its session, and return their number."""
-    laid_out = in_session_folders(files).select(*KEY_PARTS, "content")
-    return counted(laid_out, lambda rows: replace_sessions(rows, folder, "text", lineSep=_FILE_END))
+    """Store one version of each file, byte for byte, as the text file of its session. Returns their number."""
+    return put_objects(files.withColumn("name", _session_path(_TEXT_FILE)), folder)
 
 
 def write_season_files(files: DataFrame, folder: str) -> None:
@@ -77,13 +85,18 @@ def read_session_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lap_table(files: DataFrame, folder: str) -> None:
     """Unpack one version of each file into the typed lap table, replacing those sessions' rows."""
-    laid_out = in_session_folders(files)
-    rows = lap_lines(file_lines(laid_out))
-    if storage.exists(files.sparkSession, folder):
-        # Only a written session replaces its old rows, so a file without laps leaves one row of nulls.
-        has_laps = F.exists(csv_lines(F.col("content")), is_lap_line)
-        rows = rows.unionByName(laid_out.where(~has_laps), allowMissingColumns=True)
-    replace_sessions(rows.select("msg_key", *column_names(LAP_COLUMNS), *KEY_PARTS), folder, "parquet")
+
+    def as_parquet(lines: pa.Table) -> pa.Table:
+        content = pa.BufferOutputStream()
+        pq.write_table(lines.filter(lines["lap_time_seconds"].is_valid()).drop_columns("name"), content)
+        return pa.table({"name": lines["name"][:1], "content": [content.getvalue().to_pybytes()]})
+
+    # Whole files are dealt out by name, so their lines need no shuffle. A file without laps empties its session.
+    named = files.select("msg_key", _session_path(_TYPED_FILE).alias("name"), "content")
+    spark = files.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    lines = typed_lines(file_lines(named.repartition(tasks, "name")))
+    put_objects(lines.groupBy("name").applyInArrow(as_parquet, "name string, content binary"), folder)
 
 
 def read_lap_table(
@@ -96,14 +109,12 @@ def read_lap_table(
     for name, wanted in zip(KEY_PARTS, (season, gp, session)):
         if wanted is not None:
             laps = laps.where(F.col(name) == folder_name(F.lit(wanted)))
-    return with_key_parts(laps.where(F.col("line_no").isNotNull())).select(*KEY_PARTS, *column_names(LAP_COLUMNS))
+    return with_key_parts(laps).select(*KEY_PARTS, *column_names(LAP_COLUMNS))
 
 
 def offset_index(spark: SparkSession, path: str) -> KeyedTable:
     """The greatest offset seen for each key. It is small, as it holds no content."""
-    return KeyedTable(
-        spark, path, "msg_key string, msg_offset bigint", keys=["msg_key"], locality="msg_key", newest_by=["msg_offset"]
-    )
+    return KeyedTable(spark, path, "msg_key string, msg_offset bigint", keys=["msg_key"], newest_by=["msg_offset"])
 
 
 def newest_arrivals(files: DataFrame, index: KeyedTable) -> DataFrame:
@@ -111,8 +122,8 @@ def newest_arrivals(files: DataFrame, index: KeyedTable) -> DataFrame:
 
     A file whose own offset is in the index is kept, so a batch that was cut short is written again.
     """
-    touched = index.upsert(files)
-    return files.join(index.read(touched), ["msg_key", "msg_offset"], "left_semi")
+    index.upsert(files)
+    return files.join(index.read(near=files), ["msg_key", "msg_offset"], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -141,13 +152,13 @@ class SessionLake:
         return written
 
     def read(self) -> DataFrame:
-        """One row per session: the pieces of its key, ``msg_offset`` and the exact ``content``."""
-        texts = storage.read_if_present(
-            self.spark, self.files_folder, f"value string, {_FOLDERS}", "text", wholetext=True
-        )
-        files = texts.join(in_session_folders(self._index.read()), list(KEY_PARTS))
-        content = F.left("value", F.length("value") - len(_FILE_END))
-        return with_key_parts(files).select(*KEY_PARTS, "msg_offset", content.alias("content"))
+        """One row per session: the pieces of its key, ``msg_offset`` and the exact ``content``.
+
+        The index names the files, so no folder is listed.
+        """
+        sessions = across_cores(self._index.read(), "msg_key").withColumn("name", _session_path(_TEXT_FILE))
+        files = with_key_parts(get_objects(sessions, self.files_folder))
+        return files.select(*KEY_PARTS, "msg_offset", F.col("content").cast("string"))
 
     @property
     def _index(self) -> KeyedTable:

@@ -45,18 +45,22 @@ def with_stats_line(stats: DataFrame) -> DataFrame:
 
 
 def summarise_lake(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Compute the lap statistics of all CSV files under a folder, and return them.
+    """Compute the lap statistics of all CSV files under a folder, and return them."""
+    return summarise_lines(read_session_lines(spark, input_folder), output_folder)
+
+
+def summarise_lines(lines: DataFrame, output_folder: str) -> DataFrame:
+    """Compute the lap statistics of the ``line`` column of session files, and return them.
 
     The output is replaced: ``table`` holds the typed rows and ``lines`` their text form.
     """
-    laps = lap_lines(read_session_lines(spark, input_folder))
-    stats = with_stats_line(store(lap_stats(laps), f"{output_folder}/table"))
+    stats = with_stats_line(store(lap_stats(lap_lines(lines)), f"{output_folder}/table"))
     stats.select("line").write.mode("overwrite").text(f"{output_folder}/lines")
     return stats
 
 
 def read_summary(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The typed rows that :func:`summarise_lake` left in its output folder."""
+    """The typed rows that :func:`summarise_lines` left in its output folder."""
     return spark.read.schema(LAP_STATS).parquet(f"{output_folder}/table")
 
 

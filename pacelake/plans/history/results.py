@@ -1,17 +1,18 @@
 """Result files, with ``minute:second`` times, turned into the layout of lap files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.csv_text import csv_field, csv_fields
 from pacelake.functions.numbers import clock_seconds
 from pacelake.functions.text import or_unknown
 from pacelake.operators.columns import with_computed
+from pacelake.operators.parallel import side_by_side
 from pacelake.operators.quality import split_rejects
 from pacelake.plans.history.lake import in_session_folders
-from pacelake.plans.history.session_files import KEY_PARTS, LAP_FILE_HEADER, RESULT_FILE_HEADER, file_lines, lap_lines
+from pacelake.plans.history.session_files import KEY_PARTS, LAP_FILE_HEADER, RESULT_FILE_HEADER, file_lines, lap_seconds
 from pacelake.sinks.files import csv_writer, quarantine
-from pacelake.workspace import materialize
+from pacelake.workspace import materialize, store
 
 _LAP_FILE_COLUMNS = (
     "driver", "lap_number", "lap_time_seconds", "track_status", "lap_position", "compound", "tyre_life", "fresh_tyre",
@@ -20,8 +21,12 @@ _LAP_FILE_COLUMNS = (
 
 def result_files(files: DataFrame) -> DataFrame:
     """The files whose first line is the result header."""
+    return files.where(_is_result_file())
+
+
+def _is_result_file() -> Column:
     content = F.col("content")
-    return files.where(content.startswith(RESULT_FILE_HEADER) & content.rlike(rf"\A{RESULT_FILE_HEADER}(?:\r?\n|\z)"))
+    return content.startswith(RESULT_FILE_HEADER) & content.rlike(rf"\A{RESULT_FILE_HEADER}(?:\r?\n|\z)")
 
 
 def results_as_laps(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,18 +44,37 @@ def results_as_laps(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def convert_results(files: DataFrame, output_folder: str) -> DataFrame:
-    """Write each result file as a lap file under ``laps`` and its bad lines under ``quarantine``."""
-    laps, skipped = results_as_laps(materialize(result_files(files).select("msg_key", "content")))
+    """Write each result file as a lap file under ``laps`` and its bad lines under ``quarantine``.
+
+    ``keys`` lists the folders of each key, since a name that no file system would take becomes a digest.
+    """
+    converted = materialize(result_files(files).select("msg_key", "content"))
+    laps, skipped = results_as_laps(converted)
     under_header = [F.col(name).alias(title) for name, title in zip(_LAP_FILE_COLUMNS, LAP_FILE_HEADER.split(","))]
     in_order = in_session_folders(laps).sortWithinPartitions(*KEY_PARTS, "line_no")
-    csv_writer(in_order.select(*under_header, *KEY_PARTS)).partitionBy(*KEY_PARTS).save(f"{output_folder}/laps")
-    quarantine(skipped, f"{output_folder}/quarantine")
+    writer = csv_writer(in_order.select(*under_header, *KEY_PARTS)).partitionBy(*KEY_PARTS)
+    side_by_side(
+        files.sparkSession,
+        lambda: writer.save(f"{output_folder}/laps"),
+        lambda: store(in_session_folders(converted.select("msg_key")), f"{output_folder}/keys"),
+        lambda: quarantine(skipped, f"{output_folder}/quarantine"),
+    )
     return laps
 
 
 def laps_and_results(files: DataFrame) -> DataFrame:
     """The lap lines and the converted results of the same files, with driver, compound and time."""
-    shared = [*files.drop("content").columns, "driver", "compound", "lap_time_seconds"]
-    results, _ = results_as_laps(files)
-    results = results.withColumn("compound", or_unknown("compound"))
-    return lap_lines(file_lines(files)).select(*shared).unionByName(results.select(*shared))
+    lines = file_lines(files.withColumn("is_result", _is_result_file()))
+    split = with_computed(lines, "fields", csv_fields(F.col("line")))
+    timed = with_computed(split, "of_lap", lap_seconds(F.col("fields")))
+    of_result = F.when(F.col("is_result"), clock_seconds(csv_field("fields", 2)))
+    return (
+        with_computed(timed, "lap_time_seconds", F.coalesce("of_lap", of_result))
+        .dropna(subset=["lap_time_seconds"])
+        .select(
+            *files.drop("content").columns,
+            csv_field("fields", 0).alias("driver"),
+            or_unknown(F.when(F.col("of_lap").isNotNull(), csv_field("fields", 5))).alias("compound"),
+            "lap_time_seconds",
+        )
+    )

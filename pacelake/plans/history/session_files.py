@@ -7,8 +7,9 @@ from pacelake.functions.csv_text import csv_field, csv_fields, csv_lines
 from pacelake.functions.numbers import number_or_null
 from pacelake.functions.text import flag_or_null, or_unknown
 from pacelake.operators.columns import with_computed
-from pacelake.operators.dedup import last_wins
+from pacelake.operators.joins import fits_broadcast
 from pacelake.operators.parallel import across_cores
+from pacelake.workspace import materialize
 
 # The first lines of the two kinds of session file.
 LAP_FILE_HEADER = "Driver,LapNumber,LapTimeSeconds,TrackStatus,Position,Compound,TyreLife,FreshTyre"
@@ -44,8 +45,11 @@ def accepted_files(messages: DataFrame) -> DataFrame:
 
 
 def current_files(messages: DataFrame) -> DataFrame:
-    """The last version of each session file."""
-    return across_cores(last_wins(accepted_files(messages), ["msg_key"], ["msg_offset"]), "msg_offset", messages)
+    """The last version of each session file. It is chosen by offsets alone, so no content is ever sorted."""
+    files = accepted_files(messages)
+    last = materialize(files.groupBy("msg_key").agg(F.max("msg_offset").alias("msg_offset")))
+    join = "broadcast" if fits_broadcast(last) else "shuffle_hash"
+    return across_cores(files.join(last.hint(join), ["msg_key", "msg_offset"], "left_semi"), "msg_offset", messages)
 
 
 def file_lines(files: DataFrame) -> DataFrame:

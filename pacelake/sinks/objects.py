@@ -1,7 +1,7 @@
 """One stored object per row, byte for byte.
 
-Spark's own writers choose the file names and end every record with a separator, so a raw archive
-is written by the tasks themselves, through Arrow's file systems.
+Spark's own writers choose the file names, end every record with a separator, and have one process
+commit and list every folder. Here the tasks write and read by name, through Arrow's file systems.
 """
 
 import posixpath
@@ -10,13 +10,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.storage import full_uri
 
 # URI schemes of Hadoop that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECTS_PER_BATCH = 32
 
 
 def put_objects(objects: DataFrame, folder: str) -> int:
@@ -25,8 +26,7 @@ def put_objects(objects: DataFrame, folder: str) -> int:
     An object is finished under a passing name and then moved over its predecessor, so a task that
     dies leaves no half-written object and can simply run again.
     """
-    scheme, _, rest = full_uri(objects.sparkSession, folder).partition(":")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    uri = _arrow_uri(objects.sparkSession, folder)
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
@@ -34,10 +34,37 @@ def put_objects(objects: DataFrame, folder: str) -> int:
         unfinished = f"{root}/_incoming/{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(unfinished) as stream:
+                with file_system.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(content.as_buffer())
                 file_system.create_dir(posixpath.dirname(f"{root}/{name}"))
                 file_system.move(unfinished, f"{root}/{name}")
             yield batch.select(["name"])
 
     return objects.select("name", F.col("content").cast("binary")).mapInArrow(put_all, "name string").count()
+
+
+def get_objects(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the object that each row's ``name`` points to. Rows without an object are left out."""
+    uri = _arrow_uri(rows.sparkSession, folder)
+
+    def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(uri)
+
+        def content_of(name: str) -> bytes | None:
+            try:
+                with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, _OBJECTS_PER_BATCH):
+                part = batch.slice(start, _OBJECTS_PER_BATCH)
+                yield part.append_column("content", pa.array(map(content_of, part["name"].to_pylist()), pa.binary()))
+
+    return rows.mapInArrow(get_all, f"{rows.schema.toDDL()}, content binary").dropna(subset=["content"])
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    scheme, _, rest = full_uri(spark, folder).partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
