@@ -9,7 +9,8 @@ from pacelake.functions.text import empty_to_null
 from pacelake.operators.ordered import with_row_number
 from pacelake.operators.quality import null_audit
 from pacelake.schemas import TRAINING_LAPS, column_names
-from pacelake.sources.files import read_csv
+from pacelake.sources.files import numbered_by_place, read_csv, read_csv_column
+from pacelake.workspace import store
 
 # The inputs of the lap time model, in order, and what it predicts.
 FEATURES = (
@@ -44,27 +45,42 @@ def recorded_altitudes(training: DataFrame) -> DataFrame:
     return without_nan(in_split(training, "train").select("circuit", "altitude")).distinct()
 
 
-def read_training_files(
-    spark: SparkSession, train_path: str, test_path: str, labels_path: str, dated: bool = True
-) -> DataFrame:
-    """One training table from CSV files of train rows, unlabelled test rows and test labels.
+def read_training_files(spark: SparkSession, train_path: str, test_path: str, labels_path: str) -> DataFrame:
+    """One training table from numbered CSV files of train rows, unlabelled test rows and test labels.
 
     The label on line n belongs to the nth test row by ``row_id``, however the rows are cut into
     files. Raises ``ValueError`` unless the labels number the test rows from 1 to the last.
-    ``dated`` says whether the files have the date and time columns, which are dropped either way.
+    The date and time columns are dropped if the files have them.
+    """
+    train = read_csv(spark, train_path, _schema_without("data_split"), UNUSED_COLUMNS)
+    test = read_csv(spark, test_path, _schema_without("data_split", LABEL), UNUSED_COLUMNS)
+    test = with_row_number(test.drop("file", "place"), [], ["row_id"], "line_no")
+    return _paired(train, test, read_csv(spark, labels_path, LABEL_FILE))
+
+
+def read_training_exports(spark: SparkSession, train_path: str, test_path: str, labels_path: str) -> DataFrame:
+    """Like :func:`read_training_files`, for plain files that hold no numbers of rows, races or lines.
+
+    Records go by file name and then by their place in the file. That place is their ``row_id`` within
+    their split and pairs them with the labels. A race is told by its name, date and time.
     """
-    absent = ("data_split",) if dated else ("data_split", *UNUSED_COLUMNS)
-    train = read_csv(spark, train_path, _schema_without(*absent)).drop(*UNUSED_COLUMNS)
-    test = read_csv(spark, test_path, _schema_without(*absent, LABEL)).drop(*UNUSED_COLUMNS)
-    test = with_row_number(test, [], ["row_id"], "line_no")
-    labels = read_csv(spark, labels_path, LABEL_FILE)
-    _check_labels(labels, test.count())
 
-    rows = train.withColumn("data_split", F.lit("train")).unionByName(
-        test.join(labels, "line_no").drop("line_no").withColumn("data_split", F.lit("test"))
+    def numbered(path: str, *absent: str) -> DataFrame:
+        records = read_csv(spark, path, _schema_without("row_id", "race_id", "data_split", *absent), UNUSED_COLUMNS)
+        return numbered_by_place(records, "row_id").withColumn("race_id", F.xxhash64("race", *UNUSED_COLUMNS))
+
+    labels = numbered_by_place(read_csv_column(spark, labels_path, LABEL, "int"), "line_no")
+    return store(_paired(numbered(train_path), numbered(test_path, LABEL).withColumn("line_no", F.col("row_id")), labels))
+
+
+def _paired(train: DataFrame, test: DataFrame, labels: DataFrame) -> DataFrame:
+    _check_labels(labels, test.count())
+    columns = column_names(_schema_without(*UNUSED_COLUMNS))
+    train, test = (
+        rows.withColumn("data_split", F.lit(name)).select(*columns)
+        for name, rows in {"train": train, "test": test.join(labels, "line_no")}.items()
     )
-    rows = without_nan(rows).withColumns({name: empty_to_null(name) for name in CATEGORIES})
-    return rows.select(*column_names(_schema_without(*UNUSED_COLUMNS)))
+    return without_nan(train.union(test)).withColumns({name: empty_to_null(name) for name in CATEGORIES})
 
 
 def _schema_without(*names: str) -> str:

@@ -1,6 +1,7 @@
 """The post archive: CSV files in which everything is text."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from pacelake.functions.numbers import count_or_zero
 from pacelake.functions.text import clean_text, comma_list, flag_or_null
 from pacelake.functions.times import MICROS_PER_SECOND, iso_text, time_or_null
 from pacelake.operators.columns import with_computed
-from pacelake.operators.ordered import with_previous, with_row_number
+from pacelake.operators.ordered import with_previous
+from pacelake.operators.quality import split_rejects
 from pacelake.plans.posts.post_messages import parse_post_messages, post_message_value
-from pacelake.schemas import MESSAGES, POST_ARCHIVE, column_names
-from pacelake.sinks.files import counted
-from pacelake.sources.files import read_csv
-from pacelake.sources.logs import MessageLog
+from pacelake.schemas import POST_ARCHIVE, TRACED_MESSAGES, column_names
+from pacelake.sinks.files import counted, quarantine
+from pacelake.sources.files import numbered_by_place, read_csv
+from pacelake.sources.logs import FileLog, MessageLog
+from pacelake.workspace import new_run_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -22,20 +25,34 @@ log = logging.getLogger(__name__)
 MIN_DELAY, MAX_DELAY = 0.1, 5.0
 
 
-def read_post_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archive's files. An empty field is empty text."""
-    return read_csv(spark, path, POST_ARCHIVE).fillna("")
+def read_post_archive(spark: SparkSession, path: str, quarantine_folder: str | None = None) -> DataFrame:
+    """One row per record of the archive's files. An empty field is empty text.
+
+    Records that don't fit the header are quarantined with their ``file``, ``content`` and ``reason``,
+    by default in a new folder that is logged.
+    """
+    return _readable_records(spark, path, POST_ARCHIVE, quarantine_folder).drop("file", "place")
 
 
-def read_post_export(spark: SparkSession, path: str) -> DataFrame:
-    """The archive from raw exports, which have no ``post_no`` and no ``post_`` before the other names.
+def read_post_export(spark: SparkSession, path: str, quarantine_folder: str | None = None) -> DataFrame:
+    """Like :func:`read_post_archive`, for raw exports. They have no ``post_no``, and may leave ``post_`` off a name.
 
     Posts are numbered by file name and then by their place in the file.
     """
-    names = column_names(POST_ARCHIVE)[1:]
-    records = read_csv(spark, path, ", ".join(f"{name.removeprefix('post_')} string" for name in names))
-    placed = records.select("*", "_metadata.file_path", F.monotonically_increasing_id()).toDF(*names, "file", "place")
-    return with_row_number(placed, [], ["file", "place"], "post_no").select("post_no", *names).fillna("")
+    spellings = {name: sorted({name, name.removeprefix("post_")}) for name in column_names(POST_ARCHIVE)[1:]}
+    schema = ", ".join(f"{spelling} string" for names in spellings.values() for spelling in names)
+    either = [spelling for names in spellings.values() if len(names) > 1 for spelling in names]
+    records = numbered_by_place(_readable_records(spark, path, schema, quarantine_folder, either), "post_no")
+    return records.select("post_no", *[F.concat(*names).alias(name) for name, names in spellings.items()])
+
+
+def _readable_records(
+    spark: SparkSession, path: str, schema: str, quarantine_folder: str | None, optional: Collection[str] = ()
+) -> DataFrame:
+    records = store(read_csv(spark, path, schema, optional, strict=False).withColumnRenamed("unreadable_record", "content"))
+    readable, rejects = split_rejects(records, F.when(F.col("content").isNotNull(), "does_not_fit_header"))
+    quarantine(rejects.select("file", "content", "reason"), quarantine_folder or new_run_folder(spark, "bad_records"))
+    return readable.drop("content").fillna("")
 
 
 def with_cleaned_text(posts: DataFrame) -> DataFrame:
@@ -75,12 +92,12 @@ def publish_posts(archive: DataFrame, output: MessageLog) -> int:
     return published
 
 
-def published_posts(spark: SparkSession, output: MessageLog) -> DataFrame:
+def published_posts(spark: SparkSession, output: FileLog) -> DataFrame:
     """The posts in the feed's log, with counts as wide as they were written."""
-    posts = parse_post_messages(output.read(spark, MESSAGES), count_type="bigint")
+    posts = parse_post_messages(output.read(spark, TRACED_MESSAGES), count_type="bigint")
     return (
-        posts.drop("msg_value", "sent_at", "well_formed")
-        .withColumnRenamed("msg_offset", "post_no")
+        posts.drop("msg_value", "well_formed")
+        .withColumnRenamed("source_id", "post_no")
         .withColumn("processed_at", time_or_null(F.col("processed_at")))
     )
 

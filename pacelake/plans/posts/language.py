@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.text import clean_text, word_tokens
-from pacelake.operators.joins import fits_broadcast, lookup
+from pacelake.operators.joins import broadcast_if_small, lookup
 from pacelake.workspace import materialize, store
 
 PROFILE = "language string, token string, occurrences bigint, weight bigint"
@@ -37,7 +37,7 @@ def detect_language(posts: DataFrame, profile: DataFrame, key: str) -> DataFrame
     tokens = posts.select(key, F.explode_outer(word_tokens("cleaned_text")).alias("token"))
     # Most words of a large profile are too rare to have weight, which Spark's estimate of its size can't know.
     words = profile.where(F.col("weight") > 0).drop("occurrences")
-    weighted = lookup(tokens, F.broadcast(words) if fits_broadcast(words) else words, ["token"])
+    weighted = lookup(tokens, broadcast_if_small(words), ["token"])
     scores = weighted.groupBy(key, "language").agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("score"))
     best = F.min_by("language", F.struct(-F.col("score"), "language"))
     return scores.groupBy(key).agg(

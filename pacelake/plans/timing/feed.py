@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.numbers import whole_milliseconds
 from pacelake.functions.times import iso_text, time_or_null
-from pacelake.operators.joins import fits_broadcast, lookup
+from pacelake.operators.joins import broadcast_if_small, lookup
 from pacelake.operators.parallel import across_cores
 from pacelake.plans.timing.circuits import locate_meetings
 from pacelake.plans.timing.lap_messages import parse_lap_messages, to_lap_messages
 from pacelake.plans.timing.laps import LAP_KEY, RUN_KEY, driver_entries, leaves_pit, race_sessions
 from pacelake.plans.timing.pits import timed_stops
-from pacelake.schemas import MESSAGES
-from pacelake.sources.logs import MessageLog
+from pacelake.schemas import TRACED_MESSAGES
+from pacelake.sources.logs import FileLog, MessageLog
 from pacelake.workspace import materialize
 
 # What an event says where the timing row is silent.
@@ -26,9 +26,11 @@ def lap_events(tables: Mapping[str, DataFrame], season: int) -> DataFrame:
     races = race_sessions(tables["track_sessions"]).where(F.col("season") == season)
     located = locate_meetings(tables["meetings"], tables["circuits"]).drop("origin", "list_no")
     venues = materialize(lookup(races, located, ["meeting_key"], "inner"))
-    stops = timed_stops(lookup(tables["pit_stops"], races, ["session_key"], "left_semi"))
 
-    laps = lookup(tables["laps"], F.broadcast(venues) if fits_broadcast(venues) else venues, ["session_key"], "inner")
+    # Sessions are numbered as they happen, so this range lets Parquet skip the other seasons.
+    in_season = F.col("session_key").between(*venues.agg(F.min("session_key"), F.max("session_key")).first())
+    stops = timed_stops(lookup(tables["pit_stops"].where(in_season), races, ["session_key"], "left_semi"))
+    laps = lookup(tables["laps"].where(in_season), broadcast_if_small(venues), ["session_key"], "inner")
     laps = lookup(laps, driver_entries(tables["drivers"]), ["driver_number"], "inner")
     events = lookup(laps, stops, LAP_KEY).select(
         "lap_row_id",
@@ -57,12 +59,12 @@ def publish_lap_events(tables: Mapping[str, DataFrame], season: int, output: Mes
     output.publish(to_lap_messages(lap_events(tables, season)))
 
 
-def published_lap_events(spark: SparkSession, output: MessageLog) -> DataFrame:
+def published_lap_events(spark: SparkSession, output: FileLog) -> DataFrame:
     """The events in the feed's log, with the types of the timing tables."""
-    events = parse_lap_messages(across_cores(output.read(spark, MESSAGES), "msg_offset"), car_number="bigint")
+    events = parse_lap_messages(across_cores(output.read(spark, TRACED_MESSAGES), "source_id"), car_number="bigint")
     return (
-        events.drop("msg_value", "sent_at", "well_formed")
-        .withColumnRenamed("msg_offset", "lap_row_id")
+        events.drop("msg_value", "well_formed")
+        .withColumnRenamed("source_id", "lap_row_id")
         .withColumn("emitted_at", time_or_null(F.col("emitted_at")))
     )
 

@@ -34,6 +34,8 @@ FAN_POSTS = f"{POST_ARCHIVE}, language_label string, sentiment_label string"
 # The first column of a log is its offset, which gives the order of arrival.
 MESSAGES = "msg_offset bigint, msg_value string, sent_at timestamp"
 KEYED_MESSAGES = "msg_offset bigint, msg_key string, msg_value string, sent_at timestamp"
+# What a folder log also knows of a published message: the number of the row that it was made from.
+TRACED_MESSAGES = "source_id bigint, msg_value string"
 WEATHER_PAYLOADS = "payload_id bigint, fetched_at timestamp, circuit string, data_type string, payload string"
 
 RAW_TABLES = {

@@ -1,10 +1,14 @@
 """Delimited and JSON files."""
 
+import csv
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacelake.functions.text import empty_to_null
+from pacelake.operators.ordered import with_row_number
 
 # Quotes inside a field are doubled, a backslash is an ordinary character, and outer spaces count.
 CSV_DIALECT = {
@@ -16,24 +20,60 @@ CSV_DIALECT = {
 TSV_DIALECT = {**CSV_DIALECT, "sep": "\t"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV files with a header each, whose quoted fields may hold line breaks.
+def read_csv(
+    spark: SparkSession, path: str, schema: str, optional: Collection[str] = (), strict: bool = True
+) -> DataFrame:
+    """CSV files with a header each, whose quoted fields may hold line breaks. Adds ``file`` and ``place`` in it.
 
-    A header that doesn't name the declared columns, or a record that doesn't fit them, fails the
-    read. Records end in LF in all files or in CRLF in all. Such files can't be split, so a large
-    input should come as many files.
+    Each file's header tells whether its records end in LF or CRLF, and which of the ``optional`` columns
+    it has; the others are null. A header that doesn't name the declared columns fails the read. So does a record that doesn't
+    fit them; unless ``strict`` is off, which keeps its text as ``unreadable_record``. Such files can't be
+    split, so a large input should come as many files.
     """
-    reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
-    header = spark.read.text(path, lineSep="\n").first()
-    if header is None or not header.value.endswith("\r"):
-        return reader.csv(path, schema)
-
-    # Told of CRLF, Spark would also change those inside fields. So the CR is read as part of the last field.
-    *others, last = StructType.fromDDL(schema).fields
-    with_return = f"{last.name}\r"
-    rows = reader.csv(path, StructType(others).add(with_return, "string"))
-    value = empty_to_null(F.regexp_replace(rows[with_return], r"\r\z", "")).cast(last.dataType)
-    return rows.withColumn(last.name, value).drop(with_return)
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "mode": "FAILFAST"}
+    if not strict:
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable_record"}
+        schema += ", unreadable_record string"
+    declared = StructType.fromDDL(schema)
+    files_by_header = _files_by_header(spark, path) or {"": []}
+
+    def read_alike(header: str, files: list[str]) -> DataFrame:
+        absent = set(optional).difference(*csv.reader(header.splitlines()))
+        columns = StructType([field for field in declared if field.name not in absent])
+        dialect = CSV_DIALECT | {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
+        records = spark.read.options(**dialect, **options).csv(path, columns)
+        if len(files_by_header) > 1:
+            records = records.where(F.col("_metadata.file_path").isin(files))
+        origin = {"file": F.col("_metadata.file_path"), "place": F.monotonically_increasing_id()}
+        return records.withColumns(origin | {name: F.lit(None).cast(declared[name].dataType) for name in absent})
+
+    return reduce(DataFrame.unionByName, [read_alike(*kind) for kind in sorted(files_by_header.items())])
+
+
+def numbered_by_place(records: DataFrame, name: str) -> DataFrame:
+    """Number records from 1, by the name of their ``file`` and then by their ``place`` in it."""
+    return with_row_number(records, [], ["file", "place"], name).drop("file", "place")
+
+
+def read_csv_column(spark: SparkSession, path: str, name: str, kind: str) -> DataFrame:
+    """CSV files of one numeric column, with ``file`` and ``place``. An empty line is a null, where Spark would skip it.
+
+    A wrong header or a value that is no ``kind`` fails the read.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    field = F.regexp_replace("value", r'\A\uFEFF?("?)(.*)\1\z', "$2")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value")
+    failure = F.raise_error(F.format_string(f"'%s' in %s is neither the header {name} nor a value", "value", "file"))
+    value = F.when(field != "", F.coalesce(field.try_cast(kind), failure))
+    return lines.where(field != name).select("file", "place", value.alias(name))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under a path by their first line, with its CR if it has one."""
+    starts = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    lines = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    return dict(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -9,12 +9,12 @@ import math
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake import storage
 from pacelake.schemas import column_names
-from pacelake.workspace import new_run_folder
+from pacelake.workspace import new_run_folder, store
 
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 1 << 16
@@ -30,6 +30,9 @@ class MessageLog(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append rows of ``msg_key`` and ``msg_value`` behind all earlier messages, ordered by ``msg_offset``."""
 
+    def keys(self, spark: SparkSession) -> DataFrame:
+        """The ``msg_key`` of every message that has been published so far."""
+
 
 @dataclass(frozen=True)
 class FileLog:
@@ -57,17 +60,41 @@ class FileLog:
         return spark.read.schema(schema).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        offset = (F.col("msg_offset") + self._offset_shift(messages)).alias("msg_offset")
-        stamped = messages.select(offset, "msg_key", "msg_value", F.current_timestamp().alias("sent_at"))
-        stamped.write.mode("append").parquet(self.path)
-
-    def _offset_shift(self, messages: DataFrame) -> int:
-        """How far offsets must move up to follow those in the log. The first messages keep their own."""
-        if not storage.exists(messages.sparkSession, self.path):
-            return 0
-        last = self.read(messages.sparkSession, "msg_offset bigint").agg(F.max("msg_offset")).first()[0]
-        first = messages.agg(F.min("msg_offset")).first()[0]
-        return 0 if None in (last, first) else max(0, last + 1 - first)
+        """Offsets move up as far as it takes to follow the log's last; ``source_id`` keeps each as it was given.
+
+        One job publishes at a time. It notes the last offset, so that the next need not scan the log.
+        """
+        spark, last = messages.sparkSession, self._last_offset(messages.sparkSession)
+        if last is None:
+            seen = Observation()
+            self._append(messages.observe(seen, F.max("msg_offset").alias("last")), shift=0)
+            storage.write_note(spark, self._offset_note, seen.get)
+            return
+        messages = store(messages)
+        least, greatest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if least is not None:
+            shift = max(0, last + 1 - least)
+            # Noted first: a write that fails then leaves a hole, never an offset that is given twice.
+            storage.write_note(spark, self._offset_note, {"last": greatest + shift})
+            self._append(messages, shift)
+
+    def keys(self, spark: SparkSession) -> DataFrame:
+        return storage.read_if_present(spark, self.path, "msg_key string")
+
+    @property
+    def _offset_note(self) -> str:
+        return f"{self.path}/_last_offset.json"
+
+    def _last_offset(self, spark: SparkSession) -> int | None:
+        last = storage.read_note(spark, self._offset_note).get("last")
+        if last is None and storage.exists(spark, self.path):
+            return self.read(spark, "msg_offset bigint").agg(F.max("msg_offset")).first()[0]
+        return last
+
+    def _append(self, messages: DataFrame, shift: int) -> None:
+        given, sent_at = F.col("msg_offset"), F.current_timestamp().alias("sent_at")
+        moved = (given + shift).alias("msg_offset")
+        messages.select(moved, "msg_key", "msg_value", sent_at, given.alias("source_id")).write.parquet(self.path, "append")
 
     def _as_stream_path(self, spark: SparkSession) -> str:
         """The file source takes folders and patterns, so a single file is given as a pattern."""
@@ -114,6 +141,9 @@ class KafkaLog:
         writer = to_kafka_records(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
 
+    def keys(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark, "msg_key string")
+
     def _subscription(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
 

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from pacelake.plans.messages import keep_malformed_aside
+from pacelake.plans.posts.archive import publish_posts, published_posts
 from pacelake.plans.timing.circuits import fill_coordinates, read_circuit_list
+from pacelake.plans.timing.feed import publish_lap_events, published_lap_events
 from pacelake.plans.timing.lap_messages import parse_lap_messages
 from pacelake.schemas import CIRCUITS, KEYED_MESSAGES, column_names
 from pacelake.sinks.serving import ServingTable, open_table
@@ -45,6 +47,21 @@ def test_a_location_names_a_topic_or_a_folder():
     }
 
 
+def test_publishing_twice_moves_offsets_but_not_row_numbers(spark, awkward, tmp_path, monkeypatch):
+    posts, laps = FileLog(f"{tmp_path}/posts"), FileLog(f"{tmp_path}/laps")
+
+    def publish():
+        with monkeypatch.context() as unreadable:
+            unreadable.delattr(FileLog, "read")
+            publish_posts(awkward["fan_posts"], posts)
+            publish_lap_events(awkward, 2024, laps)
+        return rows_of(published_posts(spark, posts), "post_no"), rows_of(published_lap_events(spark, laps), "lap_row_id")
+
+    for log, once, twice in zip((posts, laps), publish(), publish()):
+        assert twice == sorted(once * 2)
+        assert len(set(rows_of(log.read(spark, KEYED_MESSAGES), "msg_offset"))) == len(twice) > 0
+
+
 def test_kafka_records_get_unique_offsets_that_keep_the_order_of_a_key(spark):
     sent = [(b"a", b"second", 0, 8, START), (b"a", "först".encode(), 0, 7, START), (None, None, 1, 7, START)]
     records = table(spark, sent, "key binary, value binary, partition int, offset bigint, timestamp timestamp")

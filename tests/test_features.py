@@ -4,7 +4,7 @@ import pytest
 
 from pacelake.plans.features.averages import with_averages
 from pacelake.plans.features.codes import UnseenCategoryError, find_unseen
-from pacelake.plans.features.training import FEATURES, LABEL, in_split, read_training_files
+from pacelake.plans.features.training import FEATURES, LABEL, in_split, read_training_exports, read_training_files
 from tests.support import rows_of, table
 
 HEADER = ",".join(["row_id", "race_id", *FEATURES])
@@ -25,7 +25,7 @@ def read_with_labels(spark, tmp_path):
     def read(*labels):
         (tmp_path / "labels.csv").write_text("\n".join([f"line_no,{LABEL}", *labels]))
         paths = [str(tmp_path / name) for name in ("train.csv", "test", "labels.csv")]
-        return read_training_files(spark, *paths, dated=False)
+        return read_training_files(spark, *paths)
 
     return read
 
@@ -45,6 +45,45 @@ def test_labels_that_do_not_fit_the_test_rows_fail_the_read(read_with_labels, la
         read_with_labels(*labels)
 
 
+@pytest.fixture
+def read_plain_files(spark, tmp_path):
+    def plain(driver):
+        return record(0, driver).split(",", 2)[2]
+
+    def read(*label_files, last_record=plain("CEE")):
+        header = ",".join(FEATURES)
+        files = {
+            "train/a.csv": f"race_date,race_time,{header},{LABEL}\r\n2024-05-05,14:00,{plain('ANA')},90000\r\n",
+            "test/b.csv": f"{header}\n{plain('BOR')}\n{plain('BOR')}\n{last_record}\n",
+            "test/a.csv": f"{header}\r\n{plain('')}",
+        } | {f"labels/{number}.csv": f"{LABEL}\n{labels}" for number, labels in enumerate(label_files)}
+        for name, content in files.items():
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_bytes(content.encode())
+        return read_training_exports(spark, *(str(tmp_path / name) for name in ("train", "test", "labels")))
+
+    return read
+
+
+def test_plain_files_pair_labels_by_position_even_missing_ones(read_plain_files):
+    assert rows_of(read_plain_files('81\r\n\r\n""\n', '"84"'), "data_split", "row_id", "driver", LABEL) == [
+        ("test", 1, None, 81),
+        ("test", 2, "BOR", None),
+        ("test", 3, "BOR", None),
+        ("test", 4, "CEE", 84),
+        ("train", 1, "ANA", 90000),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("labels", "options", "message"),
+    [("1\n2\n3", {}, "4 test rows"), ("1\n2\nslow\n4", {}, "slow"), ("1\n2\n3\n4", {"last_record": "Bel"}, "b.csv")],
+)
+def test_plain_files_that_could_shift_a_label_fail_the_read(read_plain_files, labels, options, message):
+    with pytest.raises(Exception, match=message):
+        read_plain_files(labels, **options)
+
+
 def test_strict_mode_names_what_training_never_saw(awkward):
     with pytest.raises(UnseenCategoryError, match="driver 'ZED'"):
         find_unseen(awkward["training_laps"], strict=True)

@@ -1,6 +1,8 @@
 """The post jobs that take a table or a service from outside. All posts and answers here are made up."""
 
 import csv
+import random
+from itertools import product
 
 import pytest
 
@@ -25,6 +27,23 @@ def test_archive_files_read_back_character_for_character(spark, tmp_path, line_e
     assert rows_of(read_post_archive(spark, str(tmp_path))) == expected
 
 
+def test_mixed_quoting_and_line_ends_are_read_and_bad_records_quarantined(spark, tmp_path):
+    header, chance, posts = column_names(POST_ARCHIVE), random.Random(0), []
+    pieces = ["word " * 9, " ", '"', ",", "\r", "\n", "\r\n", "\\", "é"]
+    (tmp_path / "files").mkdir()
+    for number, (line_end, quoting) in enumerate(product(["\n", "\r\n"], [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])):
+        own = [
+            (len(posts) + place, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in header[1:]))
+            for place in range(6_000)
+        ]
+        with open(tmp_path / "files" / f"export [{number}].csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([header, *own[:9], [0, "short"], *own[9:]])
+        posts += own
+    assert rows_of(read_post_archive(spark, f"{tmp_path}/files", f"{tmp_path}/bad")) == posts
+    rejects = rows_of(spark.read.parquet(f"{tmp_path}/bad"))
+    assert [content for _, content, _ in rejects] == ['"0","short"', "0,short"] * 2
+
+
 def test_raw_exports_are_numbered_in_the_order_of_their_files(spark, tmp_path):
     header = [name.removeprefix("post_") for name in column_names(POST_ARCHIVE)[1:]]
     for name, texts in {"b.csv": ["third", "the\nlongest"], "a.csv": ["first", "2nd"]}.items():
