@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "pacelake_sealed"
+# A quote before white space and a brace, in any of JSON's spellings. It can only stand in or before a string.
+_POSING_QUOTE = r'"(?=(?: |\\[tnr]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB]))'
 
 
 def json_object(text: Column, schema: str) -> Column:
@@ -13,18 +15,30 @@ def json_object(text: Column, schema: str) -> Column:
     A field that is absent or doesn't fit its type is null, and its neighbours are kept.
 
     ``from_json`` alone answers broken text with a row of nulls and never looks past the first
-    value. So the text is parsed inside an envelope whose last member is only reached if the text
-    is complete and has nothing behind it. That takes a single pass.
+    value. So the text is parsed as the first element of an array, whose second is only reached if the
+    text is complete and has nothing behind it. That one holds the text's hash, so no text can bring
+    its own. It takes a single pass.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit(f'],"{_SEAL}":true}}'))
-    parsed = F.from_json(envelope, f"body array<struct<{schema}>>, {_SEAL} boolean", _STANDARD_JSON)
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(envelope, f"array<struct<{schema}, {_SEAL}: bigint>>", _STANDARD_JSON)
 
     def sole_object(read: Column) -> Column:
-        return F.when(read[_SEAL] & (F.size(read["body"]) == 1), F.get(read["body"], 0))
+        return F.when(F.get(read, 1)[_SEAL] == seal, F.get(read, 0).dropFields(_SEAL))
 
     return F.get(F.transform(F.array(parsed), sole_object), 0)
 
 
+def has_posing_strings(text: Column) -> Column:
+    """Whether a string in a JSON text may begin like an object. Read as text, the two cannot be told apart."""
+    return text.rlike(_POSING_QUOTE)
+
+
+def without_posing_strings(text: Column) -> Column:
+    """The JSON text with an underscore put in front of the content of such strings."""
+    return F.regexp_replace(text, _POSING_QUOTE, '"_')
+
+
 def json_text(fields: Column) -> Column:
     """A struct as a JSON object that names its null fields too."""
     return F.to_json(fields, {"ignoreNullFields": "false"})

@@ -26,11 +26,11 @@ def iso_text(time: Column) -> Column:
 
 def whole_spans(micros: Column, span: int) -> Column:
     """How many whole spans of ``span`` microseconds fit, rounded down, in integer arithmetic."""
-    return F.call_function("div", micros - F.pmod(micros, F.lit(span)), F.lit(span))
+    return F.call_function("div", micros, F.lit(span)) - (micros % span < 0).cast("int")
 
 
 def utc_hour(time: Column | str) -> Column:
-    return F.timestamp_micros(whole_spans(F.unix_micros(time), MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(F.try_multiply(whole_spans(F.unix_micros(time), MICROS_PER_HOUR), F.lit(MICROS_PER_HOUR)))
 
 
 def utc_day(time: Column | str) -> Column:

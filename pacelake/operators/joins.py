@@ -14,6 +14,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 
 _BYTES_PER_VALUE = 16
 _SLOTS_PER_AGE = 12
+_LAST_MICROSECOND = (1 << 63) - 1
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -54,14 +55,15 @@ def lookup_as_of(rows: DataFrame, table: DataFrame, keys: Sequence[str], time: s
     """
     age = max_age // timedelta(microseconds=1)
     moment = F.unix_micros(time)
+    expiry = F.least(moment, F.lit(_LAST_MICROSECOND - age)) + age
 
     def slot(micros: Column) -> Column:
         return whole_spans(micros, max(1, age // _SLOTS_PER_AGE))
 
     replaced_at = F.lead(moment).over(Window.partitionBy(*keys, "_slot").orderBy(time))
     spans = store(
-        table.withColumn("_slot", F.explode(F.sequence(slot(moment), slot(moment + age))))
-        .withColumns({"_first": moment, "_last": F.least(moment + age, replaced_at - 1)})
+        table.withColumn("_slot", F.explode(F.sequence(slot(moment), slot(expiry))))
+        .withColumns({"_first": moment, "_last": F.least(expiry, replaced_at - 1)})
         .where(slot(F.col("_last")) >= F.col("_slot"))
         .drop(time)
     )

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.json_text import json_object, with_members
+from pacelake.functions.json_text import has_posing_strings, json_object, with_members, without_posing_strings
 from pacelake.functions.numbers import finite_or_null
 from pacelake.functions.text import folded
+from pacelake.functions.times import MICROS_PER_SECOND
 from pacelake.operators.columns import with_computed
 from pacelake.operators.dedup import first_wins
 from pacelake.operators.joins import lookup
+from pacelake.operators.ordered import with_row_number
+from pacelake.operators.quality import split_rejects
+from pacelake.sinks.files import quarantine
+from pacelake.sinks.serving import ServingTable
+from pacelake.workspace import cached
 
 # The place name that stands for the first circuit of the list.
 DEFAULT_PLACE = "current"
@@ -22,10 +28,8 @@ READINGS = """payload_id bigint, item_no int, list_no bigint, kind string, valid
 _BODY = "dt: bigint, list: array<string>, `current`: string, hourly: array<string>"
 _READING = """dt: bigint, main: struct<temp: double, humidity: double, pressure: double>, wind: struct<speed: double>,
     temp: double, humidity: double, pressure: double, wind_speed: double, pop: double, weather: array<string>"""
-# Epoch seconds of the years 1 to 9999.
-_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
-# Far more than the 40 periods of a forecast.
-_OFFSETS_PER_PAYLOAD = 1_000
+# The epoch seconds that a timestamp can hold, either way.
+_MAX_SECONDS = (1 << 63) // MICROS_PER_SECOND
 
 
 def places(circuits: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def places(circuits: DataFrame) -> DataFrame:
 def resolve_payloads(payloads: DataFrame, circuits: DataFrame) -> DataFrame:
     """Add the circuit's ``list_no``, ``lat`` and ``lon``, and the parsed ``body``; all null where that fails."""
     located = lookup(payloads.withColumn("place", folded("circuit")), places(circuits), ["place"]).drop("place")
-    return with_computed(located, "body", json_object(F.col("payload"), _BODY))
+    return with_computed(located, "body", json_object(without_posing_strings(F.col("payload")), _BODY))
 
 
 def rejection() -> Column:
@@ -48,6 +52,12 @@ def rejection() -> Column:
 def to_records(resolved: DataFrame) -> DataFrame:
     """Usable payloads as JSON records tagged with their kind and coordinates: one per forecast period, else one."""
     has_periods = (F.col("data_type") == "forecast") & F.col("body.list").isNotNull()
+    # ``body`` tells which elements are objects. Where its strings were marked for that, they are read again unmarked.
+    payload = F.col("payload")
+    unmarked = F.zip_with(
+        "body.list", json_object(payload, _BODY)["list"], lambda marked, text: F.when(marked.startswith("{"), text)
+    )
+    periods = F.when(has_posing_strings(payload), unmarked).otherwise(F.col("body.list"))
     parts = resolved.select(
         "payload_id",
         has_periods.alias("is_period"),
@@ -55,7 +65,7 @@ def to_records(resolved: DataFrame) -> DataFrame:
         "list_no",
         "lat",
         "lon",
-        F.when(has_periods, F.col("body.list")).otherwise(F.array("payload")).alias("texts"),
+        F.when(has_periods, periods).otherwise(F.array("payload")).alias("texts"),
     )
     parts = parts.select("*", F.posexplode("texts").alias("place", "text"))
     text = F.col("text")
@@ -72,16 +82,28 @@ def to_records(resolved: DataFrame) -> DataFrame:
 
 
 def to_weather_messages(records: DataFrame) -> DataFrame:
-    """Records as messages keyed by their circuit, in the order of payloads and periods."""
-    return records.select(
-        (F.col("payload_id") * _OFFSETS_PER_PAYLOAD + F.col("period_no")).alias("msg_offset"),
-        F.col("list_no").cast("string").alias("msg_key"),
+    """Records as messages in the order of payloads and periods, keyed by their circuit and the time they describe."""
+    return with_row_number(records, [], ["payload_id", "period_no"], "msg_offset").select(
+        "msg_offset",
+        F.concat_ws("_", "list_no", F.coalesce("dt", "payload_id")).alias("msg_key"),
         F.col("record").alias("msg_value"),
     )
 
 
 def to_readings(payloads: DataFrame, circuits: DataFrame) -> DataFrame:
     """One typed row per moment that a usable payload describes, with the payload's ``fetched_at``."""
+    return _dated_items(payloads, circuits).dropna(subset=["valid_at"]).drop("dt")
+
+
+def load_readings(payloads: DataFrame, circuits: DataFrame, target: ServingTable, quarantine_folder: str) -> None:
+    """Replace ``target`` with the readings. Those whose ``dt`` no timestamp can hold are quarantined."""
+    with cached(_dated_items(payloads, circuits)) as items:
+        readings, rejects = split_rejects(items, F.when(F.col("valid_at").isNull(), "impossible_time"))
+        target.replace(readings, READINGS)
+        quarantine(rejects, quarantine_folder)
+
+
+def _dated_items(payloads: DataFrame, circuits: DataFrame) -> DataFrame:
     kind = F.col("kind")
     # An item's place in this array is its number. Only the periods of a forecast start at 1.
     items = (
@@ -97,12 +119,14 @@ def to_readings(payloads: DataFrame, circuits: DataFrame) -> DataFrame:
         return finite_or_null(F.when(kind == "historical", F.col(f"item.{flat}")).otherwise(F.col(f"item.{nested}")))
 
     rains = F.exists("item.weather", lambda condition: F.get_json_object(condition, "$.main").eqNullSafe("Rain"))
-    return read.where(F.col("item.dt").between(_FIRST_SECOND, _LAST_SECOND)).select(
+    dt = F.col("item.dt")
+    return read.where(dt.isNotNull()).select(
         "payload_id",
         "item_no",
         "list_no",
         "kind",
-        F.timestamp_seconds("item.dt").alias("valid_at"),
+        dt,
+        F.when(dt.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(dt)).alias("valid_at"),
         measure("temp", "main.temp").alias("temp_k"),
         measure("humidity", "main.humidity").alias("humidity"),
         measure("pressure", "main.pressure").alias("pressure"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.plans.weather import reports
-from pacelake.plans.weather.payloads import READINGS, to_readings
+from pacelake.plans.weather.payloads import READINGS, load_readings, to_readings
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.tables import Tables
 from pacelake.workspace import new_run_folder
@@ -16,8 +16,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three shapes of weather answer into one serving table of typed readings, and show it."""
-    target = ServingTable.in_folder(new_run_folder(spark, "weather_readings"))
-    target.replace(_readings(spark, data_dir), READINGS)
+    tables, run = Tables(spark, data_dir), new_run_folder(spark, "weather_readings")
+    target = ServingTable.in_folder(f"{run}/readings")
+    load_readings(tables.for_parsing("weather_payloads"), tables["circuits"], target, f"{run}/quarantine")
     return target.read(spark, READINGS)
 
 

@@ -48,7 +48,8 @@ def verified_forecasts(readings: DataFrame) -> DataFrame:
         .groupBy("list_no", "hour")
         .agg(F.avg("temp_k").alias("observed_temp_k"), (F.count_if("is_rain") > 0).alias("is_wet"))
     )
-    forecasts = measured.withColumn("lead_micros", F.unix_micros("valid_at") - F.unix_micros("fetched_at"))
+    lead = F.try_subtract(F.unix_micros("valid_at"), F.unix_micros("fetched_at"))
+    forecasts = measured.withColumn("lead_micros", lead)
     ahead = forecasts.where((F.col("kind") == "forecast") & (F.col("lead_micros") >= 0))
     return lookup(ahead, hours, ["list_no", "hour"], "inner")
 

@@ -136,6 +136,12 @@ def test_json_object_takes_exactly_one_object(spark):
     assert [value for value, verdict in zip(values, found) if verdict != is_object(value)] == []
 
 
+def test_no_text_can_close_the_envelope_around_it(spark):
+    # Deliberately broken texts, made up for the test.
+    forged = ['{"a":1}],"x":[', '{"a":1}],"body":[{"a":2}', '{"a":1},{"pacelake_sealed":0}]', '{"a":1},{"b":[1', "{}]"]
+    assert evaluate(spark, lambda value: json_text.json_object(value, "a: int"), forged) == [None] * len(forged)
+
+
 def test_a_mistyped_json_field_spares_its_neighbours(spark):
     misfits = ["1.5", "4294967296", '"7"', '""', "true", "[1, [2]]", '{"a": {"b": 2}}', "null"]
     values = [f'{{"a": {misfit}, "b": "kept"}}' for misfit in misfits]
