@@ -31,6 +31,11 @@ def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     )
 
 
+def with_greatest_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add the maximum of each value over the earlier rows of the group, null where there are none."""
+    return _scan(rows, keys, order, values, of_block=F.max, running=F.max, combine=F.greatest)
+
+
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, as a bigint."""
     return with_totals_before(rows, keys, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.times import MICROS_PER_SECOND, time_or_null, utc_day
-from pacelake.operators.columns import with_computed
+from pacelake.functions.times import MICROS_PER_SECOND, utc_day
+from pacelake.operators.ordered import with_greatest_before
 from pacelake.sinks.files import quarantine
 from pacelake.workspace import store
 
@@ -33,16 +33,20 @@ def preview_logs(logs: Mapping[str, DataFrame], count: int = PREVIEW_MESSAGES) -
     return reduce(DataFrame.unionByName, [preview(topic, messages) for topic, messages in logs.items()])
 
 
-def daily_delays(parsed: DataFrame, topic: str, event_time: str) -> DataFrame:
-    """Per UTC day of sending, how long after the time text in ``event_time`` the well-formed messages came."""
-    micros = F.unix_micros("sent_at") - F.unix_micros(time_or_null(F.col(event_time)))
-    delay = F.col("delay")
+def daily_delays(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per log and UTC day of sending, how late the messages arrived.
+
+    Offsets give the order of arrival. A message's delay is how far its ``sent_at`` lies behind the
+    latest one that arrived before it, which is how long a watermark would have had to wait for it.
+    """
+    stamps = [messages.select(F.lit(topic).alias("topic"), "msg_offset", "sent_at") for topic, messages in logs.items()]
+    sent = F.unix_micros("sent_at")
+    delay = F.greatest(F.col("latest") - sent, F.lit(0)) / MICROS_PER_SECOND
     return (
-        with_computed(parsed.where("well_formed"), "delay", micros / MICROS_PER_SECOND)
-        .groupBy(F.lit(topic).alias("topic"), utc_day("sent_at").alias("sent_day"))
+        with_greatest_before(reduce(DataFrame.union, stamps), ["topic"], ["msg_offset"], latest=sent)
+        .groupBy("topic", utc_day("sent_at").alias("sent_day"))
         .agg(
             F.count("*").alias("messages"),
-            F.count_if(delay.isNull()).alias("undated"),
             *[F.count_if(delay > limit).alias(name) for name, limit in DELAY_LIMITS.items()],
             F.max(delay).alias("max_delay_seconds"),
         )

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from pacelake.catalog import ready_made_queries
-from tests.support import final_plan
+from pacelake.operators.joins import BROADCAST_SETTING
+from pacelake.plans.history.session_files import current_files
+from pacelake.plans.timing.feed import lap_events
+from tests.support import final_plan, session_settings
 
 
 @pytest.fixture
@@ -18,7 +21,9 @@ def test_text_is_scored_in_the_jvm_without_grouping_or_joining(plan_of, name):
     assert not re.search("Python|Join|Aggregate\\(", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["race_classification", "lap_sequences", "post_arrival_gaps", "session_backfill_plan"])
+@pytest.mark.parametrize(
+    "name", ["race_classification", "lap_sequences", "post_arrival_gaps", "session_backfill_plan", "message_delay_report"]
+)
 def test_no_window_gathers_a_whole_table(plan_of, name):
     plan = plan_of(name)
     assert "Window" in plan and "SinglePartition" not in plan
@@ -32,3 +37,20 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("circuit_altitudes")
     assert "EqualTo(data_split,train)" in plan
     assert "ReadSchema: struct<data_split:string,circuit:string,altitude:double>" in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_no_file_content_is_sorted_to_find_the_current_files(spark, awkward, broadcast_bytes):
+    limits = dict.fromkeys([BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"], broadcast_bytes)
+    with session_settings(spark, limits):
+        assert "Sort" not in final_plan(current_files(awkward["session_messages"]))
+
+
+def test_laps_and_results_are_unpacked_in_one_pass(plan_of):
+    assert plan_of("lap_stats_with_results").count("Generate posexplode") == 1
+
+
+def test_the_feed_scans_only_the_range_of_its_sessions(spark, awkward):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        [scan] = [line for line in final_plan(lap_events(awkward, 2024)).splitlines() if "/laps.parquet" in line]
+    assert "GreaterThanOrEqual(session_key" in scan and "LessThanOrEqual(session_key" in scan
