@@ -1,14 +1,12 @@
 """The model jobs, run over a folder of raw tables. Models and reports go to a new folder for each run.
 
-The lap time jobs run with ``QUICK_SETTINGS`` here. Pass ``BoostingSettings()`` for full training.
+The lap time jobs run with ``BRISK_SETTINGS`` here: the usual depth, round limit and patience at a higher rate.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.models import evaluation, lap_time, text
-from pacelake.models.boosting import QUICK_SETTINGS, BoostingSettings
+from pacelake.models.boosting import BRISK_SETTINGS, BoostingSettings
 from pacelake.models.pit_stops import forecast_pit_stops
 from pacelake.models.race_outcome import forecast_finishes
 from pacelake.models.scoring import rescore_season
@@ -23,8 +21,7 @@ from pacelake.sinks.serving import ServingTable
 from pacelake.sources.tables import Tables
 from pacelake.workspace import new_run_folder
 
-# A search fits dozens of models, so each gets fewer rounds still.
-SEARCH_START = replace(QUICK_SETTINGS, learning_rate=0.2, max_depth=7, min_leaf_rows=5, max_rounds=3)
+SEARCH_START = BoostingSettings(learning_rate=0.1, max_depth=7, min_leaf_rows=5)
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +41,20 @@ def prepare_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettin
 
 
 def lap_time_model_training(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BRISK_SETTINGS
 ) -> DataFrame:
     """Train the boosted-tree lap time model, save it with its reports, and predict the test rows."""
     return lap_time.train_and_report(_training(spark, data_dir), new_run_folder(spark, "lap_time_model"), settings)
 
 
 def lap_sequence_model_training(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BRISK_SETTINGS
 ) -> DataFrame:
     """Train the model that predicts a lap from the five before it, and predict the test windows."""
     return predict_next_laps(_training(spark, data_dir), settings)
 
 
-def lap_model_comparison(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def lap_model_comparison(spark: SparkSession, data_dir: str, settings: BoostingSettings = BRISK_SETTINGS) -> DataFrame:
     """The test errors of the single-lap and the five-lap model side by side."""
     training = _training(spark, data_dir)
     single_lap, five_laps = side_by_side(
@@ -74,21 +71,21 @@ def lap_model_greedy_search(spark: SparkSession, data_dir: str, start: BoostingS
 
 
 def lap_model_learning_curve(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BRISK_SETTINGS
 ) -> DataFrame:
     """Train and validation error over the boosting rounds, with the round whose model is kept."""
     return lap_time.learning_curve(_training(spark, data_dir), new_run_folder(spark, "lap_time_model"), settings)
 
 
 def lap_model_top_features(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BRISK_SETTINGS
 ) -> DataFrame:
     """The 15 features, ranked by how much the trained lap time model relies on them."""
     return lap_time.fit_lap_time_model(_training(spark, data_dir), settings).feature_ranking()
 
 
 def lap_model_batch_rescore(
-    spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON, settings: BoostingSettings = BRISK_SETTINGS
 ) -> DataFrame:
     """Save and reload the lap time model, and score a whole season's race laps with it."""
     model_folder, averages = prepare_scoring(spark, data_dir, settings)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +20,9 @@ from pacelake.workspace import cached, materialize, store
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-# A model knows the most frequent terms, which bounds its size at a few megabytes per label.
-VOCABULARY_SIZE = 1 << 18
-# Terms in a smaller share of the posts are no candidates, so their number doesn't grow with the archive.
-MIN_TERM_SHARE = 1e-5
-SMOOTHING = 0.1
+# Terms are hashed into this many features. None is dropped, and a model takes two megabytes per label.
+TERM_FEATURES = 1 << 18
+SMOOTHING = 0.01
 
 # Japanese and Chinese have no spaces, so each of their characters counts as a word.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
@@ -76,18 +74,16 @@ def fit_text_model(posts: DataFrame, task: TextTask) -> PipelineModel:
     usable = posts.where(task.is_label(F.col(task.label)) & ~task.is_blank())
     stages = [
         StringIndexer(inputCol=task.label, outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_SHARE, binary=True
-        ),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_FEATURES, binary=True),
         NaiveBayes(smoothing=SMOOTHING),
     ]
     with cached(_with_terms(usable, task).select(task.label, "terms")) as examples:
         if examples.where(F.size("terms") > 0).isEmpty():
             always_the_default = f"SELECT *, '{task.default_answer}' AS answer FROM __THIS__"
             return PipelineModel([SQLTransformer(statement=always_the_default)])
-        indexer, vocabulary, classifier = Pipeline(stages=stages).fit(examples).stages
+        indexer, hashing, classifier = Pipeline(stages=stages).fit(examples).stages
     naming = IndexToString(inputCol="prediction", outputCol="answer", labels=indexer.labels)
-    return PipelineModel([vocabulary, classifier.setRawPredictionCol("").setProbabilityCol(""), naming])
+    return PipelineModel([hashing, classifier.setRawPredictionCol("").setProbabilityCol(""), naming])
 
 
 def classify(posts: DataFrame, model: PipelineModel, task: TextTask) -> DataFrame:

@@ -22,6 +22,7 @@ def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> di
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
         "sample": data_folder("sf0.01"),
+        "large": data_folder("sf0.1"),
     }
 
 

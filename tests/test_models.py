@@ -1,16 +1,19 @@
 """The learned jobs: their rows against SQL, their answers by held-out accuracy, and what they must not look at."""
 
+import inspect
 import json
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from pacelake.catalog import ready_made_queries
-from pacelake.models import text
+from pacelake.models import text, vectors
 from pacelake.models.boosting import (
+    BRISK_SETTINGS,
     BoostingSettings,
     Examples,
     fit_boosted,
@@ -21,8 +24,9 @@ from pacelake.models.boosting import (
 from pacelake.models.evaluation import PREDICTED, compare_models
 from pacelake.models.lap_time import LapTimeModel, fit_lap_time_model, train_and_report
 from pacelake.models.pit_stops import pit_cases
+from pacelake.models.queries import SEARCH_START
 from pacelake.models.race_outcome import OPENING_LAPS, outcome_cases
-from pacelake.models.search import SEARCH_GRID, coordinate_search
+from pacelake.models.search import SEARCH_GRID, coordinate_search, tune_lap_time_model
 from pacelake.models.vectors import tree_features
 from pacelake.plans.features.training import FEATURES, LABEL
 from tests.support import assert_matches_sql, computed_ahead, rows_of, run_sql, selected_cases, table
@@ -34,6 +38,7 @@ PREDICTING = {
     "lap_model_batch_rescore": ("rescored_laps", [PREDICTED]),
     "lap_prediction_stream": ("scored_live_laps", [PREDICTED]),
     "prediction_error_report": ("scored_lap_counts", ["bias", "mae", "rmse"]),
+    "post_history_reprocess": ("first_labelled_posts", ["sentiment"]),
     "race_outcome_forecast": ("season_finishes", ["predicted_position"]),
     "pit_stop_forecast": ("pit_cases", ["probability"]),
     "track_condition_forecast": ("condition_cases", ["predicted_temp_k", "wet_probability"]),
@@ -42,6 +47,11 @@ REPORTING = ("lap_model_greedy_search", "lap_model_comparison", "lap_model_learn
 LEARNED = (*PREDICTING, *REPORTING, "post_language_model", "post_sentiment_model")
 
 TINY = BoostingSettings(learning_rate=0.5, max_depth=3, max_rounds=2)
+# The learning curve is drawn with its own settings. The other jobs share that learner, and must meet their bounds with less.
+BRIEF = {
+    "settings": BoostingSettings(learning_rate=0.5, max_depth=6, min_leaf_rows=10, max_rounds=10),
+    "start": replace(SEARCH_START, max_rounds=3),
+}
 
 
 def on_sample(*names):
@@ -51,7 +61,9 @@ def on_sample(*names):
 @pytest.fixture(scope="module")
 def result_of(request, spark, folders):
     def run(name, tables):
-        return ready_made_queries()[name](spark, folders[tables]).toArrow()
+        query = ready_made_queries()[name]
+        shortened = () if name == "lap_model_learning_curve" else BRIEF.keys() & inspect.signature(query).parameters
+        return query(spark, folders[tables], **{option: BRIEF[option] for option in shortened}).toArrow()
 
     slowest_first = sorted(selected_cases(request, "name", "tables"), key=lambda case: case[0] not in REPORTING)
     with computed_ahead(run, slowest_first) as result:
@@ -117,6 +129,7 @@ def test_learning_curve_falls_and_marks_its_lowest_point(result_of, name, tables
     assert list(curve["round_no"]) == list(range(1, len(curve) + 1))
     assert curve["train_rmse"].iloc[-1] <= curve["train_rmse"].iloc[0]
     assert list(curve.index[curve["is_best"]]) == [curve["validation_rmse"].idxmin()]
+    assert len(curve) == curve["validation_rmse"].idxmin() + 1 + 50 < BRISK_SETTINGS.max_rounds
 
 
 @on_sample("lap_model_top_features")
@@ -139,7 +152,11 @@ def test_each_scope_of_the_error_report_adds_up_to_the_whole(result_of, name, ta
 
 @pytest.mark.parametrize(
     ("name", "tables", "column", "bound"),
-    [("post_language_model", "sample", "language", 0.9), ("post_sentiment_model", "sample", "sentiment", 0.6)],
+    [
+        ("post_language_model", "sample", "language", 0.9),
+        ("post_sentiment_model", "sample", "sentiment", 0.6),
+        ("post_sentiment_model", "large", "sentiment", 0.75),
+    ],
 )
 def test_text_models_label_held_out_posts_well(result_of, folders, name, tables, column, bound):
     posts = result_of(name, tables).to_pandas()
@@ -149,6 +166,14 @@ def test_text_models_label_held_out_posts_well(result_of, folders, name, tables,
     assert (judged[column] == judged[f"{column}_label"]).mean() >= bound
 
 
+@pytest.mark.parametrize(("name", "tables"), [("post_history_reprocess", "large")])
+def test_a_replay_keeps_most_opinions_and_finds_new_ones(result_of, name, tables):
+    posts = result_of(name, tables).to_pandas()
+    first, same = posts["first_sentiment"], posts["first_sentiment"] == posts["sentiment"]
+    assert ((first == "no text") == (posts["sentiment"] == "no text")).all()
+    assert same[first.isin(["positive", "negative"])].mean() >= 0.7 and same[first == "neutral"].mean() <= 0.8
+
+
 @on_sample("race_outcome_forecast")
 def test_race_forecast_orders_each_field_better_than_the_middle_place(result_of, name, tables):
     cars = result_of(name, tables).to_pandas()
@@ -197,6 +222,39 @@ def test_boosting_on_noise_stops_early_and_keeps_its_best_trees(spark):
     fit = fit_boosted(examples, BoostingSettings(learning_rate=1.0, max_depth=4, max_rounds=24, patience=2))
     assert len(fit.validation_rmse) == fit.best_round + 2 < 24
     assert rmse_by_round(fit.best_model(), examples.validation) == pytest.approx(fit.validation_rmse[: fit.best_round])
+    assert fit.best_model().numFeatures == 1
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, folders, monkeypatch):
+    training = spark.read.parquet(f"{folders['sample']}/training_laps.parquet")
+    monkeypatch.setattr(vectors, "MIN_ROWS_PER_TASK", 1_000)
+
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return rows_of(fit_lap_time_model(training.repartition(cores), TINY).predict_test_rows(training), PREDICTED)
+
+    assert np.array(predictions(1)) == pytest.approx(np.array(predictions(4)), rel=1e-12)
+
+
+def test_validation_rows_are_never_fitted_however_few_there_are(spark):
+    def split(count):
+        return Examples.split(spark.range(count).toDF("row_id"), tree_features(["row_id"]), "row_id", ["row_id"])
+
+    examples = split(2)
+    assert sorted([rows_of(examples.fitted, "row_id"), rows_of(examples.validation, "row_id")]) == [[(0,)], [(1,)]]
+    with pytest.raises(ValueError, match="none to validate on"):
+        split(1)
+
+
+def test_search_saves_its_history_and_a_refit_that_may_outgrow_the_trials(spark, folders, tmp_path):
+    training = spark.read.parquet(f"{folders['sample']}/training_laps.parquet")
+    start = BoostingSettings(learning_rate=0.01, max_depth=2, max_rounds=5)
+    [report] = tune_lap_time_model(training, str(tmp_path), start, {"learning_rate": (0.001, 0.2)}, 2).collect()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/history")) == [(0, 0.01, report.start_rmse), (1, 0.2, report.best_rmse)]
+    saved = LapTimeModel.load(spark, str(tmp_path))
+    laps = saved.predict_test_rows(training).toPandas().dropna()
+    assert saved.trees.getNumTrees > 2
+    assert math.sqrt(((laps[PREDICTED] - laps[LABEL]) ** 2).mean()) == pytest.approx(report.test_rmse)
 
 
 def test_training_without_labels_fails_plainly(awkward):
@@ -212,7 +270,8 @@ def test_stopping_waits_out_its_patience(errors, stop):
 
 
 def test_trial_fits_grow_to_the_limit():
-    assert trial_lengths(BoostingSettings()) == [62, 250, 1000]
+    assert trial_lengths(BoostingSettings()) == [550, 1000]
+    assert trial_lengths(BRISK_SETTINGS) == [75, 225, 675, 1000]
     assert trial_lengths(TINY) == [2]
 
 
