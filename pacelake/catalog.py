@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.models import queries as models
+from pacelake.plans.dashboard import queries as dashboard
 from pacelake.plans.features import queries as features
 from pacelake.plans.history import queries as history
 from pacelake.plans.posts import queries as posts
@@ -30,7 +31,7 @@ def ready_made_queries() -> dict[str, Query]:
     """Every public function of the ``queries`` modules that returns a table."""
     return {
         name: function
-        for module in (history, timing, features, models, posts, weather, streaming)
+        for module in (history, timing, features, models, posts, weather, dashboard, streaming)
         for name, function in public_functions(module).items()
         if inspect.signature(function).return_annotation is DataFrame
     }

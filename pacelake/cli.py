@@ -16,8 +16,9 @@ from pacelake.sinks.serving import open_table
 from pacelake.sources.logs import open_log
 
 _LOG = "a folder, or kafka://SERVERS/TOPIC"
-_TABLE = "a folder, or jdbc:URL#TABLE"
+_TABLE = "a folder, jdbc:URL#TABLE, or format=NAME&OPTION=VALUE for any Spark data source"
 _SERVICE = "MODULE:NAME of a TextService"
+_STREAM_DEFAULTS = {"start": "earliest", "intake_cap": None}
 
 
 def boosting_settings(text: str) -> BoostingSettings:
@@ -44,11 +45,20 @@ _OPTIONS = {
     "first_season": {"type": int, "help": "the first year to load"},
     "last_season": {"type": int, "help": "the last year to load"},
     "as_of": {"type": date.fromisoformat, "help": "sessions after this day, YYYY-MM-DD, are still to come"},
+    "seasons": {"type": int, "nargs": "+", "help": "only these years; else all"},
+    "archive_season": {"type": int, "help": "the year that the post archive covers"},
+    "first_day": {"type": date.fromisoformat, "help": "the first UTC day to replay, YYYY-MM-DD"},
+    "last_day": {"type": date.fromisoformat, "help": "the last UTC day to replay, YYYY-MM-DD"},
+    "lake_root": {"help": "the root that keep-raw writes to"},
+    "count": {"type": int, "help": "how many messages to show"},
+    "train": {"help": "CSV files of the train rows with their label"},
+    "test": {"help": "CSV files of the test rows without it"},
+    "labels": {"help": "CSV files of the test labels"},
     "events": {"nargs": "+", "help": "only the events with these names"},
     "model": {"help": "folder of the lap time model"},
     "settings": {"type": boosting_settings, "help": 'boosting settings to change, as JSON: {"max_rounds": 200}'},
     "strict": {"action": "store_true", "help": "fail if the test rows hold a name that the train rows lack"},
-    "raw_export": {"action": "store_true", "help": "the files have no post numbers"},
+    "raw_export": {"action": "store_true", "help": "the files have no row numbers"},
     "profile": {"help": "folder of the language profile"},
     "language_model": {"help": "folder of a learned language model, to use instead of a profile"},
     "polarities": {"help": "Parquet table of token and polarity, to use instead of the built-in words"},
@@ -81,14 +91,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{purpose(query)}")
         return
     if "source" in options:
-        options["source"] = open_log(options["source"], options.pop("start"), options.pop("intake_cap"))
+        position = {name: options.pop(name) for name in _STREAM_DEFAULTS if name in options}
+        options["source"] = open_log(options["source"], **position)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pacelake").setLevel(logging.INFO)
     command(build_session(f"pacelake {command.__name__}"), **options)
 
 
 def _defaults(command: Callable) -> dict[str, object]:
-    """A command's options with their defaults. One that reads a log also takes a start and an intake cap."""
+    """A command's options with their defaults. One that streams a log also takes a start and an intake cap."""
     _, *parameters = inspect.signature(command).parameters.values()
     defaults = {parameter.name: parameter.default for parameter in parameters}
-    return defaults | {"start": "earliest", "intake_cap": None} if "source" in defaults else defaults
+    return defaults | _STREAM_DEFAULTS if "every" in defaults else defaults

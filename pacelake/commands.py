@@ -9,23 +9,26 @@ from pacelake.catalog import ready_made_queries
 from pacelake.models import lap_time, scoring, search, text
 from pacelake.models.boosting import BoostingSettings
 from pacelake.operators.services import TextService
+from pacelake.plans.dashboard.races import refresh_dashboard
 from pacelake.plans.features import averages as finish_averages
 from pacelake.plans.features.codes import find_unseen
-from pacelake.plans.features.training import read_training_files
+from pacelake.plans.features.training import read_training_exports, read_training_files
 from pacelake.plans.history import export, lake, lap_stats, results, serving
 from pacelake.plans.history.end_to_end import run_history
 from pacelake.plans.history.schedule import Backfill
 from pacelake.plans.history.session_files import current_files
+from pacelake.plans.messages import PREVIEW_MESSAGES, preview_logs
 from pacelake.plans.posts import archive, language, sentiment, translation
+from pacelake.plans.posts.documents import DocumentStore
 from pacelake.plans.timing import feed
 from pacelake.plans.timing.circuits import fill_coordinates, read_circuit_list
 from pacelake.plans.timing.laps import lap_table
-from pacelake.schemas import LAPS
+from pacelake.schemas import KEYED_MESSAGES, LAPS
 from pacelake.sinks.keyed_table import read_keyed_table
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import MessageLog
 from pacelake.sources.tables import Tables
-from pacelake.streaming import laps, posts, raw_lake, session_files, weather
+from pacelake.streaming import laps, post_history, posts, raw_lake, session_files, weather
 from pacelake.streaming.ledger import PostLedger
 
 
@@ -38,6 +41,12 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.write.parquet(output)
 
 
+def preview(spark: SparkSession, source: MessageLog, count: int = PREVIEW_MESSAGES) -> None:
+    """Show the first raw messages of a log, uncut, and its size. No reader's position moves."""
+    first = preview_logs({"source": source.read(spark, KEYED_MESSAGES)}, count).drop("topic")
+    first.orderBy("msg_offset").show(count, truncate=False, vertical=True)
+
+
 def history(
     spark: SparkSession,
     data: str,
@@ -117,9 +126,10 @@ def publish_laps(spark: SparkSession, data: str, season: int, publish_to: Messag
     feed.publish_lap_events(Tables(spark, data), season, publish_to)
 
 
-def ingest_training(spark: SparkSession, files: str, output: str) -> None:
+def ingest_training(spark: SparkSession, files: str, output: str, raw_export: bool = False) -> None:
     """Make a new training table from the CSV files in FILES/train, FILES/test and FILES/labels."""
-    read_training_files(spark, f"{files}/train", f"{files}/test", f"{files}/labels").write.parquet(output)
+    read = read_training_exports if raw_export else read_training_files
+    read(spark, f"{files}/train", f"{files}/test", f"{files}/labels").write.parquet(output)
 
 
 def refresh_averages(spark: SparkSession, data: str, target: ServingTable) -> None:
@@ -137,6 +147,13 @@ def train(
     lap_time.train_and_report(training, model, settings)
 
 
+def train_from_files(
+    spark: SparkSession, train: str, test: str, labels: str, model: str, settings: BoostingSettings = BoostingSettings()
+) -> None:
+    """Train the lap time model on plain CSV files, whose labels go by position, and save it with its reports."""
+    lap_time.train_from_files(spark, train, test, labels, model, settings)
+
+
 def tune(spark: SparkSession, data: str, model: str, settings: BoostingSettings = BoostingSettings()) -> None:
     """Search for better settings than the given ones, and save the best lap time model."""
     search.tune_lap_time_model(Tables(spark, data)["training_laps"], model, settings).show()
@@ -172,10 +189,40 @@ def leaderboard(spark: SparkSession, source: MessageLog, root: str, every: str |
     laps.maintain_leaderboard(spark, source, root, every)
 
 
-def publish_posts(spark: SparkSession, files: str, publish_to: MessageLog, raw_export: bool = False) -> None:
+def publish_posts(
+    spark: SparkSession, files: str, publish_to: MessageLog, raw_export: bool = False, rejects: str | None = None
+) -> None:
     """Publish the CSV files of the post archive as JSON messages."""
     read = archive.read_post_export if raw_export else archive.read_post_archive
-    archive.publish_posts(read(spark, files), publish_to)
+    archive.publish_posts(read(spark, files, rejects), publish_to)
+
+
+def deliver_posts(
+    spark: SparkSession,
+    files: str,
+    publish_to: MessageLog,
+    profile: str,
+    copy_to: ServingTable,
+    root: str,
+    polarities: str | None = None,
+) -> None:
+    """Read raw CSV exports, publish and score the posts, and deliver the documents. A stopped run can go on."""
+    scorers = posts.Scorers.from_tables(language.read_profile(spark, profile), _lexicon(spark, polarities))
+    post_history.deliver_archive(spark, files, publish_to, scorers, copy_to, root)
+
+
+def reprocess_posts(
+    spark: SparkSession,
+    lake_root: str,
+    sentiment_model: str,
+    root: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    topic: str = post_history.POST_TOPIC,
+) -> None:
+    """Score days of the raw lake with a sentiment model, and replace their documents in the store at ROOT."""
+    documents = DocumentStore(spark, root)
+    post_history.reprocess_posts(spark, lake_root, sentiment_model, documents, first_day, last_day, topic).show()
 
 
 def train_post_scorers(spark: SparkSession, data: str, output: str) -> None:
@@ -197,6 +244,7 @@ def score_posts(
     sentiment_model: str | None = None,
     hosted_model: TextService | None = None,
     every: str | None = None,
+    copy_to: ServingTable | None = None,
 ) -> None:
     """Store the live posts as documents with their language and sentiment."""
     scorers = posts.Scorers(
@@ -204,7 +252,7 @@ def score_posts(
         _sentiment_step(spark, polarities, sentiment_model, hosted_model, f"{root}/model_answers"),
         translator and partial(translation.translate_posts, translator=translator, answers_folder=f"{root}/translated"),
     )
-    posts.store_scored_posts(spark, source, scorers, root, every)
+    posts.store_scored_posts(spark, source, scorers, root, every, copy_to)
 
 
 def hourly_sentiment(
@@ -246,6 +294,13 @@ def latest_forecasts(
     weather.maintain_latest_forecasts(spark, source, read_circuit_list(spark, circuits), root, every)
 
 
+def race_dashboard(
+    spark: SparkSession, data: str, target: ServingTable, archive_season: int, seasons: list[int] | None = None
+) -> None:
+    """Replace some seasons, or all, in the table of race results, pit stops, weather and fan mood."""
+    refresh_dashboard(Tables(spark, data), target, archive_season, seasons)
+
+
 def keep_raw(spark: SparkSession, source: MessageLog, topic: str, root: str, every: str | None = None) -> None:
     """Store a log's messages unchanged under ROOT/messages, by day. Each log needs a root of its own."""
     raw_lake.persist_raw_messages(spark, {topic: source}, root, every)

@@ -2,23 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacelake.models.boosting import QUICK_SETTINGS, BoostingSettings
+from pacelake.models import text
+from pacelake.models.boosting import BRISK_SETTINGS, BoostingSettings
 from pacelake.models.evaluation import live_error_report
 from pacelake.models.queries import prepare_scoring
 from pacelake.operators.parallel import side_by_side
 from pacelake.plans.features.queries import category_codes, historical_finish_averages
 from pacelake.plans.history.lap_stats import LAP_STATS
 from pacelake.plans.messages import daily_delays, preview_logs
-from pacelake.plans.posts.post_messages import flatten_documents, parse_post_messages
+from pacelake.plans.posts.documents import DocumentStore
+from pacelake.plans.posts.post_messages import flatten_documents
 from pacelake.plans.posts.queries import language_token_profile
 from pacelake.plans.posts.sentiment import Lexicon
-from pacelake.plans.timing.lap_messages import parse_lap_messages
 from pacelake.schemas import KEYED_MESSAGES, MESSAGES
 from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import in_batches
 from pacelake.sources.tables import Tables
 from pacelake.storage import read_if_present
-from pacelake.streaming import laps, posts, raw_lake, session_files, weather
+from pacelake.streaming import laps, post_history, posts, raw_lake, session_files, weather
 from pacelake.streaming.ledger import PostLedger
 from pacelake.workspace import new_run_folder
 
@@ -32,9 +33,7 @@ def topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late lap and post messages arrive, per day: the time after which live figures can still change."""
     tables = Tables(spark, data_dir)
-    of_laps = daily_delays(parse_lap_messages(tables.for_parsing("lap_messages")), "lap_messages", "emitted_at")
-    of_posts = daily_delays(parse_post_messages(tables.for_parsing("post_messages")), "post_messages", "post_date")
-    return of_laps.unionByName(of_posts)
+    return daily_delays({topic: tables[topic] for topic in ("lap_messages", "post_messages")})
 
 
 def raw_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def lap_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps.stream_features(spark, source, codes, averages, new_run_folder(spark, "lap_features"))
 
 
-def lap_prediction_stream(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def lap_prediction_stream(spark: SparkSession, data_dir: str, settings: BoostingSettings = BRISK_SETTINGS) -> DataFrame:
     """Train and save the lap time model, score the live stream with it, and show one prediction per lap."""
     source = Tables(spark, data_dir).log("lap_messages")
     model_folder, averages = prepare_scoring(spark, data_dir, settings)
@@ -82,7 +81,7 @@ def lap_prediction_stream(spark: SparkSession, data_dir: str, settings: Boosting
 
 
 def prediction_error_report(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BRISK_SETTINGS
 ) -> DataFrame:
     """How far the stored live predictions are from the real lap times, per circuit, per driver and overall."""
     return live_error_report(lap_prediction_stream(spark, data_dir, settings))
@@ -113,6 +112,21 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_documents(posts.store_scored_posts(spark, source, scorers, new_run_folder(spark, "post_documents")))
 
 
+def post_history_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the raw lake through a newly trained sentiment model, and show which stored labels changed."""
+    tables, run = Tables(spark, data_dir), new_run_folder(spark, "post_history")
+    source, documents = tables.log("post_messages"), DocumentStore(spark, f"{run}/store")
+    scorers = posts.Scorers.from_tables(language_token_profile(spark, data_dir), Lexicon.built_in(spark))
+    side_by_side(
+        spark,
+        lambda: raw_lake.persist_raw_messages(spark, {post_history.POST_TOPIC: source}, f"{run}/lake"),
+        lambda: posts.store_scored_posts(spark, source, scorers, documents.root),
+        lambda: text.label_archive(tables.for_parsing("fan_posts"), text.SENTIMENT, f"{run}/model"),
+    )
+    post_history.reprocess_posts(spark, f"{run}/lake", f"{run}/model", documents)
+    return post_history.relabelled_posts(spark, f"{run}/lake", documents)
+
+
 def sentiment_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live posts and their follower reach, per hour of posting and sentiment."""
     source = Tables(spark, data_dir).log("post_messages")

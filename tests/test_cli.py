@@ -25,16 +25,17 @@ SINGLE_COMMANDS = {
     "live-lap-stats --source DATA/session_messages.parquet --root OUT --target OUT/served": "served/*.parquet",
     "unpack-laps --data DATA --output OUT": "season=2024/*/session=R/*.parquet",
     "convert-results --data DATA --output OUT": "laps/season=2022/*/*/*.csv",
-    "merge-laps --files DATA/laps.parquet --root OUT": "rows/*/*/*.parquet",
+    "race-dashboard --data DATA --target OUT --archive-season 2024 --seasons 2024": "season=2024/*.parquet",
+    "merge-laps --files DATA/laps.parquet --root OUT": "rows/*/*.parquet",
     "locate-meetings --data DATA --circuits LIST --output OUT": "coordinates/*.parquet",
-    "drop-replays --source DATA/lap_messages.parquet --root OUT": "versions/rows/*/*/*.parquet",
-    "leaderboard --source DATA/lap_messages.parquet --root OUT": "board/rows/*/*/*.parquet",
+    "drop-replays --source DATA/lap_messages.parquet --root OUT": "versions/rows/*/*.parquet",
+    "leaderboard --source DATA/lap_messages.parquet --root OUT": "board/rows/*/*.parquet",
     "keep-raw --source DATA/lap_messages.parquet --topic laps --root OUT": "messages/topic=laps/*/*.parquet",
-    "hourly-sentiment --source DATA/post_messages.parquet --root OUT": "hours/rows/*/*/*.parquet",
-    "author-profiles --source DATA/post_messages.parquet --root OUT": "authors/rows/*/*/*.parquet",
+    "hourly-sentiment --source DATA/post_messages.parquet --root OUT": "hours/rows/*/*.parquet",
+    "author-profiles --source DATA/post_messages.parquet --root OUT": "authors/rows/*/*.parquet",
     "post-ledger --source DATA/post_messages.parquet --root OUT": "ledger/batch_id=0/*.parquet",
     "weather-records --source DATA/weather_payloads.parquet --circuits LIST --root OUT": "records/*/*.parquet",
-    "latest-forecasts --source DATA/weather_payloads.parquet --circuits LIST --root OUT": "forecasts/rows/*/*/*",
+    "latest-forecasts --source DATA/weather_payloads.parquet --circuits LIST --root OUT": "forecasts/rows/*/*.parquet",
 }
 
 
@@ -135,10 +136,16 @@ def test_archived_posts_reach_the_document_store(spark, awkward, folders, run, t
     csv_writer(conform(awkward["fan_posts"], POST_ARCHIVE)).save(f"{tmp_path}/archive")
     run("publish-posts --files OUT/archive --publish-to OUT/log")
     run("query --name language_token_profile --data DATA --output OUT/profile")
-    run("score-posts --source OUT/log --profile OUT/profile --root OUT/posts")
-    documents = spark.read.parquet(f"{tmp_path}/posts/documents")
+    run("score-posts --source OUT/log --profile OUT/profile --root OUT/posts --copy-to format=json&path=OUT/copy")
     expected = ready_made_queries()["post_lexicon_sentiment"](spark, folders["awkward"])
-    assert rows_of(documents, "msg_offset", "tweet.sentiment") == rows_of(expected, "post_no", "sentiment")
+    for documents in (spark.read.parquet(f"{tmp_path}/posts/documents"), spark.read.json(f"{tmp_path}/copy")):
+        assert rows_of(documents, "msg_offset", "tweet.sentiment") == rows_of(expected, "post_no", "sentiment")
+
+
+def test_any_log_is_previewed_uncut(awkward, run, capsys):
+    run("preview --source DATA/lap_messages.parquet --count 1")
+    shown = capsys.readouterr().out
+    assert shown.count("-RECORD") == 1 and rows_of(awkward["lap_messages"])[0][1] in shown
 
 
 def test_posts_are_tagged_by_a_learned_model_and_scored_in_translation(spark, run, tmp_path):
