@@ -57,6 +57,7 @@ _OPTIONS = {
     "events": {"nargs": "+", "help": "only the events with these names"},
     "model": {"help": "folder of the lap time model"},
     "settings": {"type": boosting_settings, "help": 'boosting settings to change, as JSON: {"max_rounds": 200}'},
+    "trial_rounds": {"type": int, "help": "the most rounds for a candidate; else it runs until it stops"},
     "strict": {"action": "store_true", "help": "fail if the test rows hold a name that the train rows lack"},
     "raw_export": {"action": "store_true", "help": "the files have no row numbers"},
     "profile": {"help": "folder of the language profile"},

@@ -154,9 +154,16 @@ def train_from_files(
     lap_time.train_from_files(spark, train, test, labels, model, settings)
 
 
-def tune(spark: SparkSession, data: str, model: str, settings: BoostingSettings = BoostingSettings()) -> None:
+def tune(
+    spark: SparkSession,
+    data: str,
+    model: str,
+    settings: BoostingSettings = BoostingSettings(),
+    trial_rounds: int | None = None,
+) -> None:
     """Search for better settings than the given ones, and save the best lap time model."""
-    search.tune_lap_time_model(Tables(spark, data)["training_laps"], model, settings).show()
+    training = Tables(spark, data)["training_laps"]
+    search.tune_lap_time_model(training, model, settings, trial_rounds=trial_rounds or settings.max_rounds).show()
 
 
 def rescore(

@@ -11,7 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from pacelake.catalog import ready_made_queries
-from pacelake.models import text, vectors
+from pacelake.models import boosting, text, vectors
 from pacelake.models.boosting import (
     BRISK_SETTINGS,
     BoostingSettings,
@@ -19,7 +19,6 @@ from pacelake.models.boosting import (
     fit_boosted,
     rmse_by_round,
     stopping_round,
-    trial_lengths,
 )
 from pacelake.models.evaluation import PREDICTED, compare_models
 from pacelake.models.lap_time import LapTimeModel, fit_lap_time_model, train_and_report
@@ -38,13 +37,12 @@ PREDICTING = {
     "lap_model_batch_rescore": ("rescored_laps", [PREDICTED]),
     "lap_prediction_stream": ("scored_live_laps", [PREDICTED]),
     "prediction_error_report": ("scored_lap_counts", ["bias", "mae", "rmse"]),
-    "post_history_reprocess": ("first_labelled_posts", ["sentiment"]),
     "race_outcome_forecast": ("season_finishes", ["predicted_position"]),
     "pit_stop_forecast": ("pit_cases", ["probability"]),
     "track_condition_forecast": ("condition_cases", ["predicted_temp_k", "wet_probability"]),
 }
 REPORTING = ("lap_model_greedy_search", "lap_model_comparison", "lap_model_learning_curve", "lap_model_top_features")
-LEARNED = (*PREDICTING, *REPORTING, "post_language_model", "post_sentiment_model")
+LEARNED = (*PREDICTING, *REPORTING, "post_language_model", "post_sentiment_model", "post_history_reprocess")
 
 TINY = BoostingSettings(learning_rate=0.5, max_depth=3, max_rounds=2)
 # The learning curve is drawn with its own settings. The other jobs share that learner, and must meet their bounds with less.
@@ -167,7 +165,8 @@ def test_text_models_label_held_out_posts_well(result_of, folders, name, tables,
 
 
 @pytest.mark.parametrize(("name", "tables"), [("post_history_reprocess", "large")])
-def test_a_replay_keeps_most_opinions_and_finds_new_ones(result_of, name, tables):
+def test_a_replay_keeps_most_opinions_and_finds_new_ones(result_of, folders, name, tables):
+    assert_matches_sql(result_of(name, tables), folders[tables], "first_labelled_posts", ["sentiment"])
     posts = result_of(name, tables).to_pandas()
     first, same = posts["first_sentiment"], posts["first_sentiment"] == posts["sentiment"]
     assert ((first == "no text") == (posts["sentiment"] == "no text")).all()
@@ -269,10 +268,14 @@ def test_stopping_waits_out_its_patience(errors, stop):
     assert stopping_round(errors, patience=2) == stop
 
 
-def test_trial_fits_grow_to_the_limit():
-    assert trial_lengths(BoostingSettings()) == [550, 1000]
-    assert trial_lengths(BRISK_SETTINGS) == [75, 225, 675, 1000]
-    assert trial_lengths(TINY) == [2]
+def test_a_fit_that_still_gains_goes_on_without_growing_a_tree_twice(spark, monkeypatch):
+    instalments, regressor = [], boosting._regressor
+    monkeypatch.setattr(boosting, "_USEFUL_STEPS", 1)
+    monkeypatch.setattr(boosting, "_regressor", lambda *given: instalments.append(given[1]) or regressor(*given))
+    examples = Examples.split(spark.range(400).toDF("row_id"), tree_features(["row_id"]), "row_id", ["row_id"])
+    fit = fit_boosted(examples, BoostingSettings(learning_rate=1.0, max_depth=2, max_rounds=6, patience=2))
+    assert instalments == [3, 2, 1] and fit.grown.getNumTrees == 6
+    assert fit.validation_rmse == sorted(set(fit.validation_rmse), reverse=True)
 
 
 def test_search_adopts_only_strict_gains_and_scores_nothing_twice():
