@@ -23,8 +23,8 @@ SPANS = "array<struct<start: int, end: int>>"
 # A document is judged by its worst stretch of this many tokens, so a long clean rest cannot hide it.
 STRETCH_TOKENS = 200
 
-# The weights of ``evidence`` before any calibration: one sure toxic token gives even odds.
-PRIOR_CALIBRATION = (-0.3, 3.0, 0.0)
+# The weights of ``evidence`` before any calibration: one sure toxic token in a short text gives even odds.
+PRIOR_CALIBRATION = (-0.3, 3.0, 0.0, -0.4)
 
 _SCORES = f"score double, n_tokens bigint, expected_toxic double, peak_toxic double, spans {SPANS}"
 
@@ -77,8 +77,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def evidence(peak: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    """What a score is computed from: a constant, the worst stretch, and the length, which gives chance more room."""
-    return np.column_stack([np.ones(len(peak)), np.log(peak + 0.1), np.log((n_tokens + 1) / STRETCH_TOKENS)])
+    """What a score is computed from: a constant, the worst stretch, and by how much the text is shorter or longer.
+
+    Many stretches give chance more room, so long texts have a weight of their own that short ones cannot move.
+    """
+    stretches = np.log((n_tokens + 1) / STRETCH_TOKENS)
+    return np.column_stack([np.ones(len(peak)), np.log(peak + 0.1), np.minimum(stretches, 0), np.maximum(stretches, 0)])
 
 
 def spans_of(tokens: Tokens, marked: np.ndarray) -> pa.Array:

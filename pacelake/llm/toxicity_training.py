@@ -21,8 +21,8 @@ WINDOW_TOKENS = 8
 
 # A feature is a cue if toxic documents have it this many times as often as clean ones.
 CUE_RATE_RATIO = 20.0
-# It must also be so unlikely by chance that, of all features tested, at most this many pass by luck.
-CHANCE_CUES = 8
+# Of all features tested, at most so many are expected to pass by luck as sure cues, and as weak ones.
+SURE_BY_CHANCE, WEAK_BY_CHANCE = 0.05, 8.0
 
 _CALIBRATION_PENALTY = 0.5
 _NEVER_MARKED = -30.0
@@ -102,7 +102,20 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
 
 
 def _find_cues(sample: DataFrame) -> np.ndarray:
-    """The features that set toxic documents apart. A document counts once per distinct word with the feature."""
+    """The sure cues, and those weak ones that occur in a toxic document which no sure cue explains."""
+    sure, weak = _enriched_features(sample)
+
+    def needed_cues(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        tokens = Tokens.of(batch["text"].to_pylist())
+        explained = tokens.owner[np.isin(tokens.features, sure).any(axis=1)]
+        yield (np.intersect1d(weak, tokens.features[~np.isin(tokens.owner, explained)]),)
+
+    needed = map_slices(sample.where(F.col("label") == 1), needed_cues, "feature int").distinct()
+    return np.union1d(sure, needed.toArrow()["feature"].to_numpy())
+
+
+def _enriched_features(sample: DataFrame) -> list[np.ndarray]:
+    """The features that set toxic documents apart, surely and weakly. Each distinct word of a document counts once."""
 
     def count(batch: pa.RecordBatch) -> Iterator[Sequence]:
         tokens = Tokens.of(batch["text"].to_pylist())
@@ -118,12 +131,13 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
     feature, toxic, clean = (column.to_numpy() for column in seen.columns)
     all_toxic, all_clean = toxic[feature == BIAS].sum(), clean[feature == BIAS].sum()
     if not all_toxic or not all_clean:
-        return feature[:0]
+        return [feature[:0]] * 2
     expected = (toxic + clean) / (all_toxic + all_clean)
     surprise = toxic * np.log(toxic / (expected * all_toxic))
     surprise += clean * np.log(np.maximum(clean, 1) / (expected * all_clean))
-    is_significant = surprise >= np.log(len(feature) / CHANCE_CUES)
-    return feature[(toxic / all_toxic >= CUE_RATE_RATIO * clean / all_clean) & is_significant]
+    enriched = toxic / all_toxic >= CUE_RATE_RATIO * clean / all_clean
+    bars = np.log(len(feature) / np.array([SURE_BY_CHANCE, WEAK_BY_CHANCE]))
+    return [feature[enriched & (surprise >= bar)] for bar in bars]
 
 
 def _with_cued_spans(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -138,7 +152,8 @@ def _with_cued_spans(sample: DataFrame, cues: np.ndarray) -> DataFrame:
 def _calibrate(scored: DataFrame) -> tuple[float, ...]:
     """A logistic regression of the labels on the evidence. Few examples leave it near its prior."""
     rows = scored.select("label", "peak_toxic", "n_tokens").toArrow()
-    label, peak, n_tokens = (column.to_numpy() for column in rows.sort_by([(n, "ascending") for n in rows.schema.names]))
+    in_fixed_order = rows.sort_by([(name, "ascending") for name in rows.schema.names])
+    label, peak, n_tokens = (column.to_numpy() for column in in_fixed_order.columns)
     inputs, prior = evidence(peak, n_tokens), np.array(PRIOR_CALIBRATION)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
