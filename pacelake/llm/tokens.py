@@ -3,15 +3,17 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 2000
+_MARKER = "\x01"
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,18 @@ class Vocabulary:
             # Frequent words were met early, so the later half is forgotten.
             for _ in range(len(known) // 2):
                 known.popitem()
-        split = [text.encode().split() for text in texts]
-        unknown = list(set().union(*split).difference(known))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.values.cast(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.array(list(map(known.get, distinct)), object)
+        unknown = np.flatnonzero(np.equal(ids, None))
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            words = unknown[start : start + _WORDS_PER_CALL]
-            known.update(zip(words, _encode_words(tokenizer, words)))
-        return [b"".join(map(known.__getitem__, words)) + end for words in split]
+            places = unknown[start : start + _WORDS_PER_CALL]
+            ids[places] = np.array(_encode_words(tokenizer, distinct[places].tolist()), object)
+        known.update(zip(distinct[unknown], ids[unknown]))
+
+        by_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.binary()).take(words.indices))
+        return [joined + end for joined in pc.binary_join(by_text, b"").to_pylist()]
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -61,7 +69,15 @@ def _loaded(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    encoding = tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-    borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-    return [ids[start:end] for start, end in pairwise(borders.tolist())]
+    """One call for many words. A marker after each is cheaper than having the tokenizer trace ids to words."""
+    marked = f" {_MARKER} ".join([*(word.decode() for word in words), ""])
+    marker, ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in (_MARKER, marked))
+    ids = np.array(ids, TOKEN_ID)
+    ends = np.flatnonzero(np.isin(ids, marker))
+    starts = np.concatenate([[0], ends + 1])
+    if len(marker) != 1 or len(ends) != len(words):
+        traced = tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
+        ids, starts = np.array(traced.ids, TOKEN_ID), np.searchsorted(traced.word_ids, np.arange(len(words) + 1))
+        ends = starts[1:]
+    data, width = ids.tobytes(), TOKEN_ID.itemsize
+    return [data[start:end] for start, end in zip((starts * width).tolist(), (ends * width).tolist())]
