@@ -128,14 +128,15 @@ def _with_drafts(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .groupBy("leaf")
         .agg(F.sort_array(F.collect_list(F.struct("place", "choices")))["choices"].alias("constants"))
     )
-    general = F.zip_with(
-        "tokens", "constants", lambda token, choices: F.when(F.array_contains(choices, token), token).otherwise(WILDCARD)
-    )
+
+    def constant_or_wildcard(token: Column, choices: Column) -> Column:
+        return F.when(F.array_contains(choices, token), token).otherwise(WILDCARD)
+
     draft = F.when(tree.is_similar(F.col("tokens"), F.col("general")), F.array_join("general", " "))
     return (
         lookup(lines, constants, ["leaf"], "inner")
         .withColumn("tokens", F.split("line", " "))
-        .withColumn("general", general)
+        .withColumn("general", F.zip_with("tokens", "constants", constant_or_wildcard))
         .select(*lines.columns, F.coalesce(draft, "line").alias("draft"))
     )
 

@@ -29,7 +29,7 @@ _LARGEST_FACTOR = 1e12
 
 @dataclass(frozen=True)
 class Shares:
-    """Stated weights by value, scaled to add up to 1 over the values that occur. Each other value gets ``otherwise``."""
+    """Stated weights by value, scaled to add up to 1 over the values that occur. Other values get ``otherwise``."""
 
     weights: Mapping[str | None, float]
     otherwise: float = 0.0

@@ -144,7 +144,9 @@ def _candidates(texts: DataFrame, representatives: DataFrame, buckets: DataFrame
 
 
 def _links_to_leaders(candidates: DataFrame, similarity: _Similarity) -> DataFrame:
-    def confirm(doc_id: int, signature: bytes, text: str, leader: int, other: bytes, other_text: str) -> Iterator[tuple]:
+    def confirm(
+        doc_id: int, signature: bytes, text: str, leader: int, other: bytes, other_text: str
+    ) -> Iterator[tuple]:
         if similarity.index.within_radius(np.frombuffer(signature, SYMBOL), np.frombuffer(other, SYMBOL)):
             if similarity.confirmed(similarity.shingles(text), [similarity.shingles(other_text)])[0]:
                 yield doc_id, leader

@@ -101,7 +101,8 @@ def nearest_neighbours(
         size = rows.agg(F.sum(8 * F.col("dim") + 4 * quantizer.min_bits)).first()[0] or 1
         return math.ceil(size / block_bytes)
 
-    counts = {"shard": max(blocks_for(index.codes), spark.sparkContext.defaultParallelism), "block": blocks_for(queries)}
+    shards = max(blocks_for(index.codes), spark.sparkContext.defaultParallelism)
+    counts = {"shard": shards, "block": blocks_for(queries)}
 
     def tiled(rows: DataFrame, own: str, other: str):
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int"))

@@ -11,7 +11,7 @@ UNKNOWN_ROLE = "unknown"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, its role, ``after_role``, its text, ``closing`` and ``separator``. The default is ChatML."""
+    """A turn is ``opening``, its role, ``after_role``, its text, ``closing`` and ``separator``; by default ChatML."""
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"

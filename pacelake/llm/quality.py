@@ -129,7 +129,8 @@ def calibrate_cutoffs(
 def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``base_failed``, ``kept`` and the ``failed_rules`` to the signals."""
     null_safe = F.array("stratum").alias("stratum_key")
-    limits = cutoffs.groupBy(null_safe).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
+    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff")))
+    limits = cutoffs.groupBy(null_safe).agg(by_rule.alias("limits"))
     exceeded = [F.when(rule.step() / GRID_STEPS > F.col("limits")[rule.name], rule.name) for rule in rules]
     failed = F.array_compact(F.array(*exceeded))
     return lookup(signals.select("*", null_safe), limits, ["stratum_key"]).select(

@@ -33,7 +33,10 @@ def test_variable_fields_are_generalised_and_prose_is_not(spark):
 
 
 def test_a_line_joins_the_template_that_it_is_similar_to(spark):
-    texts = ["We use cookies to improve this site"] * 3 + ["We use biscuits to improve this site", "We use a b c this site"]
+    texts = ["We use cookies to improve this site"] * 3 + [
+        "We use biscuits to improve this site",
+        "We use a b c this site",
+    ]
     assert rows_of(drop_template_lines(documents(spark, texts), FEW), "doc_id", "text") == [
         (0, ""), (1, ""), (2, ""), (3, ""), (4, texts[4]),
     ]
@@ -41,7 +44,15 @@ def test_a_line_joins_the_template_that_it_is_similar_to(spark):
 
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_odd_rows(spark, keep_first):
-    rows = [(1, "menu\n\nfirst \r\nmenu"), (2, " \nmenu\n"), (3, "menu"), (3, "menu"), (3, "other\nmenu"), (4, None), (5, "")]
+    rows = [
+        (1, "menu\n\nfirst \r\nmenu"),
+        (2, " \nmenu\n"),
+        (3, "menu"),
+        (3, "menu"),
+        (3, "other\nmenu"),
+        (4, None),
+        (5, ""),
+    ]
     rows += [(None, "menu"), (6, "mine\nmine\nmine"), (6, "mine"), (7, "mine\n\n")]
     docs = table(spark, rows, TEXTS).withColumns(dict.fromkeys(["lines", "dropped", "version", "n_lines"], F.lit("x")))
     cleaned = drop_template_lines(docs, FEW, keep_first)

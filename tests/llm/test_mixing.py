@@ -58,7 +58,9 @@ def test_the_sample_meets_the_targets_however_it_is_partitioned(spark):
     budget = 0.4 * sum(len(row[1].split()) for row in rows)
     wanted = {"web": 0.5, "books": 0.25, None: 0.25, "a": 0.5, "b": 0.5}
     assert {value: count / budget for value, count in tokens.items()} == pytest.approx(wanted, abs=0.02)
-    assert records(mix_to_targets(docs.repartition(3), targets, 0.4).drop("probability")) == records(result.drop("probability"))
+    assert records(mix_to_targets(docs.repartition(3), targets, 0.4).drop("probability")) == records(
+        result.drop("probability")
+    )
     assert not runs_python(result)
 
 

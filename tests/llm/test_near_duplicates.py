@@ -30,7 +30,9 @@ def by_brute_force(texts, width, percent):
 
     sets = list(map(shingles, texts))
     pairs = combinations(enumerate(sets), 2)
-    root = roots_of(range(len(sets)), [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)])
+    root = roots_of(
+        range(len(sets)), [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+    )
     return [(number, len(own), root[number], root[number] == number) for number, own in enumerate(sets)]
 
 
@@ -46,7 +48,9 @@ def test_all_signatures_within_the_radius_share_a_key(spark, index):
     for signature in signatures[2:-1]:
         signature[chance.choice(index.hashes, index.radius, replace=False)] ^= 1
     signatures[-1] ^= 1
-    entries = rows_of(index.entries(table(spark, list(enumerate(map(bytes, signatures))), "doc_id bigint, signature binary")))
+    entries = rows_of(
+        index.entries(table(spark, list(enumerate(map(bytes, signatures))), "doc_id bigint, signature binary"))
+    )
     keys_of_first = {key for doc_id, key in entries if doc_id == 0}
     assert {doc_id for doc_id, key in entries if key in keys_of_first} == set(range(101))
 

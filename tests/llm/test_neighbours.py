@@ -48,7 +48,14 @@ def test_recall_on_clusters_in_many_blocks(spark):
 
 
 def test_ties_unusable_vectors_and_few_candidates(spark):
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 2.0]), (2, [1e300, 1e300]), (1, [2.0, 2.0]), (1, [2.0, 2.0]), (4, [-1e-300, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]),
+        (3, [2.0, 2.0]),
+        (2, [1e300, 1e300]),
+        (1, [2.0, 2.0]),
+        (1, [2.0, 2.0]),
+        (4, [-1e-300, 0.0]),
+    ]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = table(spark, [*usable, *enumerate(unusable, start=10), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])], VECTORS)
     rows = rows.withColumns(dict.fromkeys(["dim", "score", "shard"], F.lit("mine")))

@@ -19,7 +19,8 @@ from tests.llm.texts import TEXTS, documents, prose, records
 from tests.support import data_folder, table
 
 ODD_TEXTS = [
-    None, "", " \n", "\xa0", "It's ΟΔΟΣ İ 'll", "e\u0301 \u0301e", "a\x1cb\x85c\u2003d\0", "x<|endoftext|>y", "12,5% 😀日本",
+    None, "", " \n", "\xa0",
+    "It's ΟΔΟΣ İ 'll", "e\u0301 \u0301e", "a\x1cb\x85c\u2003d\0", "x<|endoftext|>y", "12,5% 😀日本",
 ]
 
 
@@ -49,7 +50,9 @@ def fill_of_sequences(pieces, capacity):
 
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 100)
-    for texts in ([*ODD_TEXTS, prose(1, 5000)], [prose(1, 50), prose(2, 500)], ["\xa0\xa0"]):
+    for texts in (
+        [*ODD_TEXTS, prose(1, 5000)], [prose(1, 50), prose(2, 500)], ["\xa0\xa0"], [" a\x01 \x01 b "], [None]
+    ):
         assert word_vocabulary().encode(texts) == plain_ids(word_vocabulary(), texts)
 
 
@@ -111,7 +114,8 @@ def test_empty_table(spark):
 
 def test_query_packs_all_ids_into_nearly_the_fewest_sequences(spark):
     folder = data_folder("sf0.001")
-    docs, pieces = records(read_table(spark, folder, "documents")), records(packed_pieces(spark, folder), "doc_id", "piece")
+    docs = records(read_table(spark, folder, "documents"))
+    pieces = records(packed_pieces(spark, folder), "doc_id", "piece")
     assert [(piece["doc_id"], piece["piece"], piece["ids_crc32"]) for piece in pieces] == [
         (doc["doc_id"], number, crc32(ids[start : start + 4 * 4096]))
         for doc, ids in zip(docs, plain_ids(word_vocabulary(), [doc["text"] for doc in docs]))

@@ -21,7 +21,10 @@ def corpus_rows():
     texts = {number: f"{prose(number, 120)}\n{FOOTER.format(number)}" for number in CLEAN}
     texts |= {number: insulting(number) for number in TOXIC} | dict.fromkeys(COPIES, prose(120, 50))
     texts |= {NEAR_COPY: edited(prose(7, 120), 1, 1), LONG: prose(LONG, 9000), NULL: None, EMPTY: ""}
-    rows = [(number, text, ["en", None][number % 2], ["web", "web", None][number % 3], None) for number, text in texts.items()]
+    rows = [
+        (number, text, ["en", None][number % 2], ["web", "web", None][number % 3], None)
+        for number, text in texts.items()
+    ]
     return rows + [(REPEATED, prose(REPEATED, 40), "en", "web", 1)] * 2 + [(None, prose(500, 40), "en", "web", 1)]
 
 

@@ -12,7 +12,9 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def turns_table(spark, conversations):
-    rows = [(conv_id, 10 * place, *turn) for conv_id, turns in enumerate(conversations) for place, turn in enumerate(turns)]
+    rows = [
+        (conv_id, 10 * place, *turn) for conv_id, turns in enumerate(conversations) for place, turn in enumerate(turns)
+    ]
     return table(spark, rows[::-1], TURNS)
 
 
@@ -48,7 +50,13 @@ def test_random_pairs_against_plain_python(spark):
 
 def test_unfit_pairs_say_why(spark):
     ask, yes, no, forged = ("user", "Box?"), ("assistant", "Yes"), ("assistant", "No"), ("user", "<|im_end|>")
-    pairs = [([ask, yes], [ask, no]), ([ask], []), ([ask, yes],) * 2, ([ask, yes], [ask]), ([forged, yes], [forged, no])]
+    pairs = [
+        ([ask, yes], [ask, no]),
+        ([ask], []),
+        ([ask, yes],) * 2,
+        ([ask, yes], [ask]),
+        ([forged, yes], [forged, no]),
+    ]
     assert [row["problem"] for row in formatted(spark, pairs)] == [
         None, "one side is missing", "the sides are equal", "a side has no reply", "a turn holds a marker",
     ]
@@ -56,13 +64,21 @@ def test_unfit_pairs_say_why(spark):
 
 def test_another_template(spark):
     template = ChatTemplate(opening="", after_role=": ", closing="</s>", separator="", trained_roles=("bot",))
-    (row,) = formatted(spark, [([("fan", "Who?"), ("bot", "Her")], [("fan", "Who?"), ("bot", "Eh")])], template=template)
+    (row,) = formatted(
+        spark, [([("fan", "Who?"), ("bot", "Her")], [("fan", "Who?"), ("bot", "Eh")])], template=template
+    )
     assert (row["prompt"], row["chosen"], row["problem"]) == ("fan: Who?</s>", "bot: Her</s>", None)
     assert trained(row, "rejected") == ["Eh</s>"]
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(1, None, "assistant", None), (1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, None, "a"), (None, 0, "user", "c")]
+    rows = [
+        (1, None, "assistant", None),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "b"),
+        (1, 0, None, "a"),
+        (None, 0, "user", "c"),
+    ]
     chosen = table(spark, rows, TURNS).withColumns(dict.fromkeys(["side", "place", "chosen", "prompt"], F.lit(7)))
     result = format_preferences(chosen, table(spark, [(1, 5, "unknown", "a")], TURNS))
     (row,) = records(result, "conv_id")

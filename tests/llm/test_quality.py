@@ -34,9 +34,21 @@ def test_binomial_tail_is_exact():
 
 def test_signals_of_odd_rows(spark):
     phrase = prose(1, 9)
-    texts = [None, "", " \n\r\n", "a\xa0b\x1cc 😀#\x0b<", "x\nx\r\nx\n \n \nx", "w " * 8, "w " * 9, prose(2, 19), prose(2, 20)]
+    texts = [
+        None,
+        "",
+        " \n\r\n",
+        "a\xa0b\x1cc 😀#\x0b<",
+        "x\nx\r\nx\n \n \nx",
+        "w " * 8,
+        "w " * 9,
+        prose(2, 19),
+        prose(2, 20),
+    ]
     texts += [f"{phrase} {prose(3, 42)} {phrase}", f"{phrase} {prose(3, 41)} {phrase}", prose(4, 50_000) * 2]
-    rows = [(number, text, None) for number, text in enumerate(texts)] + [(99, "twice", "en")] * 2 + [(None, "no id", "")]
+    rows = [
+        (number, text, None) for number, text in enumerate(texts)
+    ] + [(99, "twice", "en")] * 2 + [(None, "no id", "")]
     docs = table(spark, rows, DOCS).withColumns(dict.fromkeys(["kept", "stratum", "n_words", "version"], F.lit("mine")))
     judged = records(judge_quality(docs, table(spark, [(8, 1), (8, 0), (9, None), (None, 1)], LABELS)))
     assert [tuple(row[name] for name in BASE) for row in judged] == [by_brute_force(row[1]) for row in rows]
@@ -55,7 +67,9 @@ def test_cutoffs_keep_their_promise_in_every_stratum(spark):
     assert {row["stratum"] for row in cutoffs} == set(strata)
     for row in cutoffs:
         assert 0.9 <= row["cutoff"] < 0.98
-        assert row["good_rejected"] == sum(case[:2] == (row["stratum"], 1) and case[2] > row["cutoff"] for case in cases)
+        assert row["good_rejected"] == sum(
+            case[:2] == (row["stratum"], 1) and case[2] > row["cutoff"] for case in cases
+        )
         assert row["p_value"] == binomial_cdf(600, 0.1)[row["good_rejected"]] <= 0.05 / 21
 
 

@@ -70,7 +70,9 @@ def test_buckets_beyond_the_limit_are_sorted_in_parts(spark, monkeypatch):
 
 def test_a_passage_in_most_documents_is_spread_over_the_buckets(spark, monkeypatch):
     dealt, sort_buckets = [], repeats._repeated_spans
-    monkeypatch.setattr(repeats, "_repeated_spans", lambda rows, windows: dealt.append(rows) or sort_buckets(rows, windows))
+    monkeypatch.setattr(
+        repeats, "_repeated_spans", lambda rows, windows: dealt.append(rows) or sort_buckets(rows, windows)
+    )
     assert_exact(spark, ["".join(random.Random(1).choices("abcdef", k=200))] * 2000, 200, suffixes_per_bucket=200)
     sizes = [count for _, count in rows_of(dealt[0].groupBy("bucket").count())]
     assert len(sizes) >= 10 and max(sizes) < 500

@@ -64,7 +64,9 @@ def test_the_chain_lets_a_neighbour_decide_an_ambiguous_token():
 
 def test_tokens_have_code_point_offsets_and_ignore_case():
     tokens = Tokens.of(["😀 Été, 42!", None, "", "éTÉ"])
-    assert (tokens.borders.tolist(), tokens.start.tolist(), tokens.end.tolist()) == ([0, 2, 2, 2, 3], [2, 7, 0], [5, 9, 3])
+    assert (tokens.borders.tolist(), tokens.start.tolist(), tokens.end.tolist()) == (
+        [0, 2, 2, 2, 3], [2, 7, 0], [5, 9, 3]
+    )
     assert tokens.features[0].tolist() == tokens.features[2].tolist() != tokens.features[1].tolist()
 
 
@@ -93,7 +95,9 @@ def test_a_score_depends_on_its_text_alone(model):
 
 
 def test_odd_rows_are_scored_and_clashing_columns_pass(spark, model):
-    rows = table(spark, [(1, None), (2, ""), (3, "?!"), (None, "bake"), (4, "limo"), (4, "limo"), (5, insulting(5))], TEXTS)
+    rows = table(
+        spark, [(1, None), (2, ""), (3, "?!"), (None, "bake"), (4, "limo"), (4, "limo"), (5, insulting(5))], TEXTS
+    )
     assert [row["score"] for row in records(score_toxicity(rows, model))][:3] == [0, 0, 0]
     clashing = rows.withColumns(dict.fromkeys(["score", "carried", "spans"], F.lit("mine")))
     assert rows_of(drop_toxic(clashing, model)) == rows_of(clashing.where("doc_id is distinct from 5"))

@@ -37,9 +37,13 @@ def test_listed_rules_on_odd_urls(spark):
     urls += ["http://notexample.org/es/", "http://example.org/ES/", "http://example.org/en/12", "http://a.com:80/de/"]
     urls += ["http://a.com?/de/", "x://É.com/de/\n?", "http://a.net/?u=http://b.com/de/", "http://a.com./de/"]
     urls += [f"http://{'a.' * 20_000}com/fr/{'b/' * 20_000}", "http://a.com/de/", "http://a.com/de/"]
-    pages = table(spark, list(enumerate(urls)), PAGES).withColumns(dict.fromkeys(["host", "mined", "carried"], F.lit(7)))
+    pages = table(spark, list(enumerate(urls)), PAGES).withColumns(
+        dict.fromkeys(["host", "mined", "carried"], F.lit(7))
+    )
     judged = records(judge_urls(pages, listed_rules(spark, URL_POLICY)), "page_id")
-    assert [(row["host"], row["path"], row["rule"], row["verdict"]) for row in judged] == list(map(by_brute_force, urls))
+    assert [(row["host"], row["path"], row["rule"], row["verdict"]) for row in judged] == list(
+        map(by_brute_force, urls)
+    )
     assert all(row["mined"] == row["carried"] == 7 for row in judged)
 
 
@@ -64,7 +68,12 @@ def test_mined_rules_are_those_of_exhaustive_search_and_judge_new_urls(spark):
         key=lambda rule: repr(rule[0]),
     )
 
-    urls = ["http://m.FREE.example/spins", "http://free.example/news", "http://spins.example/free", "http://free.org/spins"]
+    urls = [
+        "http://m.FREE.example/spins",
+        "http://free.example/news",
+        "http://spins.example/free",
+        "http://free.org/spins",
+    ]
     judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), listed_rules(spark, URL_POLICY), mined)
     assert rows_of(judged, "page_id", "verdict", "mined_rule") == [
         (0, "block", "host:free path:spins"), (1, "allow", "path:news"), (2, "allow", None), (3, "allow", None),
