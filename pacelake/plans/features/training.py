@@ -70,7 +70,8 @@ def read_training_exports(spark: SparkSession, train_path: str, test_path: str,
         return numbered_by_place(records, "row_id").withColumn("race_id", F.xxhash64("race", *UNUSED_COLUMNS))
 
     labels = numbered_by_place(read_csv_column(spark, labels_path, LABEL, "int"), "line_no")
-    return store(_paired(numbered(train_path), numbered(test_path, LABEL).withColumn("line_no", F.col("row_id")), labels))
+    test = numbered(test_path, LABEL).withColumn("line_no", F.col("row_id"))
+    return store(_paired(numbered(train_path), test, labels))
 
 
 def _paired(train: DataFrame, test: DataFrame, labels: DataFrame) -> DataFrame:

@@ -49,10 +49,11 @@ def read_post_export(spark: SparkSession, path: str, quarantine_folder: str | No
 def _readable_records(
     spark: SparkSession, path: str, schema: str, quarantine_folder: str | None, optional: Collection[str] = ()
 ) -> DataFrame:
-    records = store(read_csv(spark, path, schema, optional, strict=False).withColumnRenamed("unreadable_record", "content"))
-    readable, rejects = split_rejects(records, F.when(F.col("content").isNotNull(), "does_not_fit_header"))
-    quarantine(rejects.select("file", "content", "reason"), quarantine_folder or new_run_folder(spark, "bad_records"))
-    return readable.drop("content").fillna("")
+    records, content = store(read_csv(spark, path, schema, optional, strict=False)), F.col("unreadable_record")
+    readable, rejects = split_rejects(records, F.when(content.isNotNull(), "does_not_fit_header"))
+    folder = quarantine_folder or new_run_folder(spark, "bad_records")
+    quarantine(rejects.select("file", content.alias("content"), "reason"), folder)
+    return readable.drop(content).fillna("")
 
 
 def with_cleaned_text(posts: DataFrame) -> DataFrame:

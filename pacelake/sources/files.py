@@ -26,9 +26,9 @@ def read_csv(
     """CSV files with a header each, whose quoted fields may hold line breaks. Adds ``file`` and ``place`` in it.
 
     Each file's header tells whether its records end in LF or CRLF, and which of the ``optional`` columns
-    it has; the others are null. A header that doesn't name the declared columns fails the read. So does a record that doesn't
-    fit them; unless ``strict`` is off, which keeps its text as ``unreadable_record``. Such files can't be
-    split, so a large input should come as many files.
+    it has; the others are null. A header that doesn't name the declared columns fails the read. So does a
+    record that doesn't fit them, unless ``strict`` is off, which keeps its text as ``unreadable_record``.
+    Such files can't be split, so a large input should come as many files.
     """
     options = {"header": True, "enforceSchema": False, "multiLine": True, "mode": "FAILFAST"}
     if not strict:

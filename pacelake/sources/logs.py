@@ -94,7 +94,8 @@ class FileLog:
     def _append(self, messages: DataFrame, shift: int) -> None:
         given, sent_at = F.col("msg_offset"), F.current_timestamp().alias("sent_at")
         moved = (given + shift).alias("msg_offset")
-        messages.select(moved, "msg_key", "msg_value", sent_at, given.alias("source_id")).write.parquet(self.path, "append")
+        stamped = messages.select(moved, "msg_key", "msg_value", sent_at, given.alias("source_id"))
+        stamped.write.parquet(self.path, "append")
 
     def _as_stream_path(self, spark: SparkSession) -> str:
         """The file source takes folders and patterns, so a single file is given as a pattern."""

@@ -74,23 +74,28 @@ def reprocess_posts(
     rescored = store(to_documents(scored.join(stored, "msg_offset", "left").withColumn("language", language)))
     documents.revise(rescored.join(stored, "msg_offset", "left").where(~_content().eqNullSafe(F.col("stored"))))
 
-    first = documents.as_first_scored().where(replayed).select("msg_offset", F.col("tweet.sentiment").alias("first"))
-    labels = rescored.join(first, "msg_offset", "left").groupBy(F.col("first").alias("first_sentiment"), "tweet.sentiment")
+    compared = rescored.join(_first_labels(documents).where(replayed), "msg_offset", "left")
+    labels = compared.groupBy("first_sentiment", "tweet.sentiment")
     return store(labels.agg(F.count("*").alias("documents")), f"{run}/label_changes")
 
 
-def relabelled_posts(spark: SparkSession, lake_root: str, documents: DocumentStore, topic: str = POST_TOPIC) -> DataFrame:
+def relabelled_posts(
+    spark: SparkSession, lake_root: str, documents: DocumentStore, topic: str = POST_TOPIC
+) -> DataFrame:
     """Every stored post with its ``sent_day``, the label that the stream gave it, and the one that it has now."""
     days = read_raw_messages(spark, lake_root, topic).select("msg_offset", "sent_day")
-    first = documents.as_first_scored().select("msg_offset", F.col("tweet.sentiment").alias("first_sentiment"))
     return (
         documents.read()
         .join(days, "msg_offset", "left")
-        .join(first, "msg_offset", "left")
+        .join(_first_labels(documents), "msg_offset", "left")
         .select("msg_offset", "sent_day", F.col("tweet.text").alias("post_text"), "first_sentiment", "tweet.sentiment")
     )
 
 
+def _first_labels(documents: DocumentStore) -> DataFrame:
+    return documents.as_first_scored().select("msg_offset", F.col("tweet.sentiment").alias("first_sentiment"))
+
+
 def _content() -> Column:
     """A document without its time stamp."""
     return F.struct("user", "tweet", "metadata.detected_language")

@@ -55,7 +55,9 @@ def test_publishing_twice_moves_offsets_but_not_row_numbers(spark, awkward, tmp_
             unreadable.delattr(FileLog, "read")
             publish_posts(awkward["fan_posts"], posts)
             publish_lap_events(awkward, 2024, laps)
-        return rows_of(published_posts(spark, posts), "post_no"), rows_of(published_lap_events(spark, laps), "lap_row_id")
+        return rows_of(published_posts(spark, posts), "post_no"), rows_of(
+            published_lap_events(spark, laps), "lap_row_id"
+        )
 
     for log, once, twice in zip((posts, laps), publish(), publish()):
         assert twice == sorted(once * 2)

@@ -45,7 +45,7 @@ REPORTING = ("lap_model_greedy_search", "lap_model_comparison", "lap_model_learn
 LEARNED = (*PREDICTING, *REPORTING, "post_language_model", "post_sentiment_model", "post_history_reprocess")
 
 TINY = BoostingSettings(learning_rate=0.5, max_depth=3, max_rounds=2)
-# The learning curve is drawn with its own settings. The other jobs share that learner, and must meet their bounds with less.
+# The learning curve is drawn with its own settings. The other jobs must meet their bounds with fewer rounds.
 BRIEF = {
     "settings": BoostingSettings(learning_rate=0.5, max_depth=6, min_leaf_rows=10, max_rounds=10),
     "start": replace(SEARCH_START, max_rounds=3),
@@ -249,7 +249,10 @@ def test_search_saves_its_history_and_a_refit_that_may_outgrow_the_trials(spark,
     training = spark.read.parquet(f"{folders['sample']}/training_laps.parquet")
     start = BoostingSettings(learning_rate=0.01, max_depth=2, max_rounds=5)
     [report] = tune_lap_time_model(training, str(tmp_path), start, {"learning_rate": (0.001, 0.2)}, 2).collect()
-    assert rows_of(spark.read.parquet(f"{tmp_path}/history")) == [(0, 0.01, report.start_rmse), (1, 0.2, report.best_rmse)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/history")) == [
+        (0, 0.01, report.start_rmse),
+        (1, 0.2, report.best_rmse),
+    ]
     saved = LapTimeModel.load(spark, str(tmp_path))
     laps = saved.predict_test_rows(training).toPandas().dropna()
     assert saved.trees.getNumTrees > 2

@@ -22,7 +22,8 @@ def test_text_is_scored_in_the_jvm_without_grouping_or_joining(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["race_classification", "lap_sequences", "post_arrival_gaps", "session_backfill_plan", "message_delay_report"]
+    "name",
+    ["race_classification", "lap_sequences", "post_arrival_gaps", "session_backfill_plan", "message_delay_report"]
 )
 def test_no_window_gathers_a_whole_table(plan_of, name):
     plan = plan_of(name)

@@ -59,7 +59,9 @@ def test_a_replay_replaces_only_its_days_and_changes_nothing_the_second_time(spa
 
     states = []
     for _ in range(2):
-        changes = post_history.reprocess_posts(spark, f"{tmp_path}/lake", f"{tmp_path}/model", documents, next_day.date())
+        changes = post_history.reprocess_posts(
+            spark, f"{tmp_path}/lake", f"{tmp_path}/model", documents, next_day.date()
+        )
         assert rows_of(changes) == [("neutral", "positive", 1)]
         states.append(rows_of(documents.read()))
     assert states[0] == states[1]

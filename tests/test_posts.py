@@ -37,7 +37,9 @@ def test_mixed_quoting_and_line_ends_are_read_and_bad_records_quarantined(spark,
             for place in range(6_000)
         ]
         with open(tmp_path / "files" / f"export [{number}].csv", "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([header, *own[:9], [0, "short"], *own[9:]])
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows(
+                [header, *own[:9], [0, "short"], *own[9:]]
+            )
         posts += own
     assert rows_of(read_post_archive(spark, f"{tmp_path}/files", f"{tmp_path}/bad")) == posts
     rejects = rows_of(spark.read.parquet(f"{tmp_path}/bad"))

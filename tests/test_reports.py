@@ -45,7 +45,9 @@ def test_the_cost_of_a_stop_is_weighted_by_stops_and_ignores_opening_laps(spark,
 
 
 def test_each_way_in_which_laps_and_pit_records_disagree(spark, sessions):
-    laps = timing_rows(spark, ["pit_out_time"], [(1, 7, 1, "14:00"), (1, 7, 2, "14:02"), (1, 7, 3, "14:04"), (1, 7, 3, "")])
+    laps = timing_rows(
+        spark, ["pit_out_time"], [(1, 7, 1, "14:00"), (1, 7, 2, "14:02"), (1, 7, 3, "14:04"), (1, 7, 3, "")]
+    )
     stops = table(spark, [(1, 1, 7, 1, 20.0), (2, 1, 7, 3, 21.0), (3, 1, 7, 4, 22.0), (4, 3, 7, 1, 23.0)], PIT_STOPS)
     found = rows_of(unmatched_stops(laps, stops, sessions), "lap_number", "pit_duration", "problem")
     assert found == [(2, None, "untimed"), (3, 21.0, "unflagged"), (4, 22.0, "no_lap")]
@@ -68,7 +70,9 @@ def test_refreshing_one_season_leaves_the_others_alone(spark, awkward, tmp_path)
     refresh_dashboard(awkward, target, archive_season=2024)
     before = rows_of(target.read(spark, RACE_DASHBOARD).where("season <> 2024"))
     laps = awkward["laps"]
-    refresh_dashboard({**awkward, "laps": laps.withColumn("lap_time_ms", laps.lap_number * 0 + 7)}, target, 2024, [2024])
+    refresh_dashboard(
+        {**awkward, "laps": laps.withColumn("lap_time_ms", laps.lap_number * 0 + 7)}, target, 2024, [2024]
+    )
     after = target.read(spark, RACE_DASHBOARD)
     assert before and rows_of(after.where("season <> 2024")) == before
     assert set(rows_of(after.where("season = 2024"), "fastest_lap_ms")) == {(7,)}

@@ -27,7 +27,8 @@ def test_a_string_that_looks_like_an_object_is_neither_record_nor_reading(spark,
 def test_every_time_that_a_timestamp_holds_is_kept_and_the_rest_quarantined(spark, awkward, tmp_path):
     held, impossible = [-9_223_372_036_854, 1_714_900_000_000, 9_223_372_036_854], [9_223_372_036_855]
     bodies = [{"dt": dt, "main": {"temp": 290}, "weather": [{"main": "Rain"}]} for dt in held + impossible]
-    current, target = answers(spark, "current", *map(json.dumps, bodies)), ServingTable.in_folder(f"{tmp_path}/readings")
+    current = answers(spark, "current", *map(json.dumps, bodies))
+    target = ServingTable.in_folder(f"{tmp_path}/readings")
     payloads.load_readings(current, awkward["circuits"], target, f"{tmp_path}/bad")
     assert rows_of(target.read(spark, payloads.READINGS).select(F.unix_seconds("valid_at"))) == [(dt,) for dt in held]
     assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "dt", "reason") == [(*impossible, "impossible_time")]
@@ -41,6 +42,9 @@ def test_every_time_that_a_timestamp_holds_is_kept_and_the_rest_quarantined(spar
 
 def test_messages_keep_their_order_for_long_lists_and_huge_ids(spark):
     places = [(1, 1), (1, 1_500), (2, 0), (2**62, 3)]
-    records = [{"payload_id": payload_id, "period_no": period_no, "record": str(number)} for number, (payload_id, period_no) in enumerate(places)]
+    records = [
+        {"payload_id": payload_id, "period_no": period_no, "record": str(number)}
+        for number, (payload_id, period_no) in enumerate(places)
+    ]
     messages = payloads.to_weather_messages(table(spark, records, payloads.RECORDS))
     assert rows_of(messages, "msg_offset", "msg_value") == [(1, "0"), (2, "1"), (3, "2"), (4, "3")]
