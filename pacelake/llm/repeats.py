@@ -136,6 +136,7 @@ def _sample_splitters(
     drawn = (
         shared.select(*TEXT_KEY, F.explode("anchors").alias("anchor"))
         .where(F.pmod(F.xxhash64(*TEXT_KEY, "anchor"), F.lit(max(suffix_count, 1))) < size)
+        .limit(2 * size)
         .groupBy(*TEXT_KEY)
         .agg(F.collect_list("anchor").alias("anchors"))
     )
