@@ -56,10 +56,14 @@ def in_session_folders(files: DataFrame) -> DataFrame:
 
 def _session_path(file_name: str) -> Column:
     """The place of ``msg_key``'s file in the lake, spelled the way that Spark reads partition folders."""
-    folders = F.array_join(F.transform(F.split("msg_key", "_"), folder_name), "_")
-    for character in _ESCAPED:
-        folders = F.replace(folders, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return F.regexp_replace(folders, "([^_]+)_([^_]+)_([^_]+)", f"season=$1/gp=$2/session=$3/{file_name}")
+
+    def folder(part: Column, piece: Column) -> Column:
+        name = folder_name(piece)
+        for character in _ESCAPED:
+            name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+        return F.concat_ws("=", part, name)
+
+    return F.concat_ws("/", F.zip_with(F.lit(list(KEY_PARTS)), F.split("msg_key", "_"), folder), F.lit(file_name))
 
 
 def write_session_files(files: DataFrame, folder: str) -> int:
