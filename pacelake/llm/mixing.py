@@ -97,7 +97,8 @@ def rake(
 ) -> DataFrame:
     """Give each ``cell``, a JSON array with one value per target, the ``probability`` to draw its ``tokens`` with.
 
-    Sweeps end when one moves less than ``tolerance`` of the wanted tokens.
+    Sweeps end when one moves less than ``tolerance`` of the wanted tokens. Their windows hold one row per
+    cell, so a source with a third of the documents weighs no more there than any other.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs a target, and a share of the tokens above 0 and at most 1")

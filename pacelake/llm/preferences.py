@@ -42,7 +42,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
 
     Repeated rows count once. Turns go by number, those without one last, and ties by role and text. A null
     text is empty, a null role is ``unknown``, and rows without an id are left out. Other columns are
-    ignored, and empty tables give an empty one.
+    ignored, and empty tables give an empty one. Nothing is cut: the only group that is gathered is a
+    pair's own turns, which make up its row.
     """
     turns = _side_by_side(chosen, rejected)
     so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)

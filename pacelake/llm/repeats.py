@@ -99,8 +99,9 @@ class _Windows:
 
     def offsets_of(self, data: bytes, anchors: list[int]) -> Iterator[tuple[int, int, int]]:
         """Each of the given anchors with its least and greatest offset."""
+        wanted = np.sort(anchors)
         for places, _, least, greatest in self.anchors(data):
-            given = np.isin(places, anchors)
+            given = wanted.take(np.searchsorted(wanted, places), mode="clip") == places
             yield from zip(places[given].tolist(), least[given].tolist(), greatest[given].tolist())
 
     def sort_key(self, doc_id: int, data: bytes, anchor: int, offset: int) -> bytes:
