@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pacelake.operators.parallel import across_cores
 from pacelake.sinks.keyed_table import KeyedTable
 from pacelake.sources.logs import MessageLog
+from pacelake.workspace import scratch_tables
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -29,7 +30,8 @@ def run_batches(
 
     def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            handle(across_cores(batch, batch.columns[0]), batch_id)
+            with scratch_tables(spark):
+                handle(across_cores(batch, batch.columns[0]), batch_id)
 
     stream = source.stream(spark, schema, progress_folder(root))
     _run(stream.writeStream.foreachBatch(handle_unless_empty), root, every)

@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacelake.storage import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_paths: ContextVar[list[str]] = ContextVar("scratch_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -41,11 +46,29 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     broadcast while it is under the session's threshold and shuffled once it outgrows it.
     """
     spark = rows.sparkSession
-    path = path or new_run_folder(spark, "table")
+    if path is None:
+        path = new_run_folder(spark, "table")
+        _scratch_paths.get([]).append(path)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`store` gave a folder of its own within it.
+
+    Whatever is to outlast the block must have been written to a named path by then.
+    """
+    made: list[str] = []
+    outer = _scratch_paths.set(made)
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(outer)
+    for file_system, folder in (locate(spark, path) for path in made):
+        file_system.delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that reads them several times. Lost parts are recomputed."""
