@@ -16,7 +16,7 @@ from pacelake.llm.tokens import word_vocabulary
 from pacelake.llm.toxicity import drop_toxic
 from pacelake.llm.toxicity_training import fit_toxicity
 from pacelake.schemas import conform
-from pacelake.workspace import new_run_folder, store
+from pacelake.workspace import new_run_folder, scratch_tables, store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,5 +73,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Every stage ignores extra columns and turns no rows into no rows."""
     folder, docs = new_run_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_tables(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
