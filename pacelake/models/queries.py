@@ -21,7 +21,7 @@ from pacelake.sinks.serving import ServingTable
 from pacelake.sources.tables import Tables
 from pacelake.workspace import new_run_folder
 
-SEARCH_START = BoostingSettings(learning_rate=0.1, max_depth=7, min_leaf_rows=5)
+SEARCH_START = BoostingSettings(learning_rate=0.1, max_depth=7, min_leaf_rows=5, max_rounds=100)
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
