@@ -93,8 +93,8 @@ def _side_by_side(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     return (
         first.union(second)
         .where(F.col("conv_id").isNotNull())
-        .distinct()
         .repartition("conv_id")
+        .distinct()
         .withColumn("place", F.row_number().over(in_order))
         .groupBy("conv_id", "place")
         .agg(*[F.max(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in SIDES])
