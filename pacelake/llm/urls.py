@@ -1,7 +1,8 @@
 """Judging URLs by listed rules, and where none fits, by association rules mined from labelled URLs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -13,7 +14,7 @@ from pacelake.operators.joins import broadcast_if_small, lookup
 from pacelake.storage import small_table
 from pacelake.workspace import store
 
-ALLOW, BLOCK = "allow", "block"
+VERDICTS = ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -65,7 +66,7 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.9,
     min_urls: int = 5,
-    max_tokens: int = 12,
+    tree_depth: int = 12,
 ) -> DataFrame:
     """Find combinations of ``url`` tokens that foretell a ``verdict``, with FP-growth.
 
@@ -73,11 +74,11 @@ def mine_rules(
     is smoothed by one more URL for it and one against. A rule is pruned if it is no more confident than
     one with a token less. Returns ``tokens``, ``verdict``, ``support``, ``confidence`` and the ``rarest`` token.
 
-    A URL with n frequent tokens has 2 ** n combinations, so candidates are mined from the labelled URLs
-    with at most ``max_tokens``. Their support and confidence are then counted over all labelled URLs.
+    FP-growth lists all 2 ** n combinations of a URL's n frequent tokens. URLs with more than ``tree_depth``
+    are therefore searched level by level, which skips what would be pruned. Any depth gives the same rules.
     Rows with a null URL or an unknown verdict don't count, and no rows give no rules.
     """
-    known = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+    known = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(*VERDICTS))
     examples = store(known.distinct())
     total = examples.count()
     needed = max(min_urls, math.ceil(min_support * total), 1)
@@ -87,31 +88,15 @@ def mine_rules(
     baskets = store(
         lookup(postings, broadcast_if_small(frequent), ["token"], "inner")
         .groupBy("url", "verdict")
-        .agg(F.collect_list("token").alias("tokens"))
-        .where(F.size("tokens") <= max_tokens)
-        .select(F.array_append("tokens", F.col("verdict")).alias("items"))
-    )
-    mined_from = baskets.count()
-    if mined_from < needed:
-        return small_table(labelled.sparkSession, [], _MINED)
-    tasks = labelled.sparkSession.sparkContext.defaultParallelism
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / mined_from, numPartitions=tasks).fit(baskets).freqItemsets
-
-    candidates = store(
-        _shortest_confident(itemsets, min_confidence)
-        .select("tokens", "verdict", F.explode("tokens").alias("token"))
-        .transform(lookup, frequent, ["token"], "inner")
-        .groupBy("tokens", "verdict")
-        .agg(F.min_by("token", F.struct("count", "token")).alias("rarest"))
-    )
-    hits = F.count_if(F.col("label") == F.col("verdict"))
-    return store(
-        _matches(examples.withColumnRenamed("verdict", "label"), candidates)
-        .groupBy(F.split("rule", " ").alias("tokens"), "verdict", "rarest")
-        .agg((hits / total).alias("support"), _confidence(hits, F.count("*")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-        .select("tokens", "verdict", "support", "confidence", "rarest")
+        .agg(F.sort_array(F.collect_list("token")).alias("own"))
+        .drop("url")
     )
+    kinds = store(baskets.groupBy("own").agg(*[F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]))
+    tally, is_deep = partial(_supported, kinds, frequent, needed), F.size("own") > tree_depth
+    parts = [tally(_grown_in_tree(baskets.where(~is_deep), needed)), *_grown_by_level(kinds.where(is_deep), tally)]
+    tallied = reduce(DataFrame.unionByName, parts).distinct()
+    rules = _shortest_confident(tallied, min_confidence).where(F.col("hits") >= needed)
+    return store(rules.select("tokens", "verdict", (F.col("hits") / total).alias("support"), "confidence", "rarest"))
 
 
 def url_tokens() -> Column:
@@ -137,10 +122,6 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
 
-def _confidence(hits: Column, cases: Column) -> Column:
-    return (hits + 1) / (cases + 2)
-
-
 def _best_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     """An equality join on the domains that a host lies in, as deep as any rule goes."""
     rules = listed.select(
@@ -157,38 +138,92 @@ def _best_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _best_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
     ranked = F.struct("confidence", "support", "verdict", "rule")
-    return _matches(urls, mined).groupBy("url").agg(F.max(ranked).alias("mined"))
+    return _matches(urls.withColumn("own", url_tokens()), mined).groupBy("url").agg(F.max(ranked).alias("mined"))
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL with the rules whose tokens it has. An inverted index files a rule under its rarest token alone."""
+def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with the rules whose tokens are among its ``own``. An inverted index files a rule under its rarest."""
     index = rules.withColumn("rule", F.array_join("tokens", " ")).drop("tokens")
-    postings = urls.withColumn("own", url_tokens()).withColumn("rarest", F.explode("own"))
     has_all = F.size(F.array_except(F.split("rule", " "), "own")) == 0
-    return lookup(postings, broadcast_if_small(index), ["rarest"], "inner", has_all)
+    return lookup(rows.withColumn("rarest", F.explode("own")), broadcast_if_small(index), ["rarest"], "inner", has_all)
 
 
-def _shortest_confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    counted = store(
-        itemsets.select(
-            F.array_sort(F.array_except("items", verdicts)).alias("tokens"),
-            F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-            "freq",
-        )
+def _supported(kinds: DataFrame, frequent: DataFrame, needed: int, combinations: DataFrame) -> DataFrame:
+    """The combinations that ``needed`` URLs of one verdict have, with their number for each verdict.
+
+    ``kinds`` has these numbers per distinct basket, so URLs that differ only in rare tokens are matched once.
+    """
+    postings = lookup(combinations.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner")
+    filed = store(postings.groupBy("tokens").agg(F.min_by("token", F.struct("count", "token")).alias("rarest")))
+    return store(
+        _matches(kinds, filed)
+        .groupBy(F.split("rule", " ").alias("tokens"), "rarest")
+        .agg(*[F.sum(name).alias(name) for name in VERDICTS])
+        .where(F.greatest(*VERDICTS) >= needed)
     )
-    cases = counted.where(F.col("verdict").isNull()).select("tokens", F.col("freq").alias("cases"))
+
+
+def _grown_in_tree(baskets: DataFrame, needed: int) -> DataFrame:
+    """The combinations that ``needed`` of these baskets have together with one verdict."""
+    spark, size = baskets.sparkSession, baskets.count()
+    if size < needed:
+        return small_table(spark, [], "tokens array<string>")
+    miner = FPGrowth(minSupport=(needed - 0.5) / size, numPartitions=spark.sparkContext.defaultParallelism)
+    itemsets = miner.fit(baskets.select(F.array_append("own", F.col("verdict")).alias("items"))).freqItemsets
+    verdicts = F.lit(list(VERDICTS))
+    tokens = F.array_sort(F.array_except("items", verdicts))
+    return itemsets.where(F.arrays_overlap("items", verdicts)).select(tokens.alias("tokens"))
+
+
+def _grown_by_level(kinds: DataFrame, tally: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """The tallied combinations within these baskets that could be rules: those of one token, of two, and so on.
+
+    Adding tokens cannot raise the confidence of a combination whose URLs all agree. Nor can a token that
+    rules out no URL. Both hold for every longer combination too, so the search ends there.
+    """
+    if kinds.isEmpty():
+        return
+    level = tally(kinds.select(F.explode(F.transform("own", lambda token: F.array(token))).alias("tokens")))
+    while not level.isEmpty():
+        yield level
+        undecided = level.where(F.least(*VERDICTS) > 0)
+        longer = (
+            _matches(kinds, undecided.select("tokens", "rarest"))
+            .select(F.split("rule", " ").alias("tokens"), F.explode("own").alias("token"))
+            .where(F.col("token") > F.array_max("tokens"))
+            .select(F.array_append("tokens", F.col("token")).alias("tokens"))
+        )
+        wider = undecided.select(F.col("tokens").alias("shorter"), _cases().alias("wider_cases"))
+        level = store(
+            tally(longer.distinct())
+            .withColumn("shorter", _each_shorter())
+            .transform(lookup, wider, ["shorter"], "inner", _cases() < F.col("wider_cases"))
+            .groupBy(*level.columns)
+            .count()
+            .where(F.col("count") == F.size("tokens"))
+            .drop("count")
+        )
+
+
+def _shortest_confident(tallied: DataFrame, min_confidence: float) -> DataFrame:
     confident = (
-        counted.where(F.col("verdict").isNotNull())
-        .join(cases, "tokens")
-        .select("tokens", "verdict", _confidence(F.col("freq"), F.col("cases")).alias("confidence"))
+        tallied.withColumn("cases", _cases())
+        .unpivot(["tokens", "rarest", "cases"], list(VERDICTS), "verdict", "hits")
+        .withColumn("confidence", (F.col("hits") + 1) / (F.col("cases") + 2))
         .where(F.col("confidence") >= min_confidence)
     )
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
+    rivals = confident.select("tokens", "verdict", "confidence").toDF("shorter", "verdict", "rival")
     return (
-        confident.withColumn("shorter", shorter)
-        .join(confident.toDF("shorter", "verdict", "rival"), ["shorter", "verdict"], "left")
-        .groupBy("tokens", "verdict", "confidence")
+        lookup(confident.withColumn("shorter", _each_shorter()), rivals, ["shorter", "verdict"])
+        .groupBy(*confident.columns)
         .agg(F.max("rival").alias("rival"))
         .where(F.col("confidence") > F.coalesce("rival", F.lit(0)))
     )
+
+
+def _cases() -> Column:
+    return F.col(ALLOW) + F.col(BLOCK)
+
+
+def _each_shorter() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))

@@ -1,8 +1,11 @@
 """All URLs here are made up for the tests."""
 
+import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pacelake.llm.corpus import read_table
@@ -86,6 +89,40 @@ def test_long_frequent_urls_are_counted_without_being_expanded(spark):
     assert mined and ("block",) not in mined
 
 
+def test_a_rule_that_only_long_urls_show_is_found(spark):
+    padding = "/".join(some_words(1, 60))
+    long = [(f"{url}/{padding}", verdict) for url, verdict in labelled_urls()]
+    mined = mine_rules(table(spark, long, LABELLED))
+    assert rows_of(mined.where("verdict = 'block'"), "tokens", "support") == [(["host:free", "path:spins"], 0.25)]
+
+
+@pytest.mark.parametrize("tree_depth", [0, 4, 12])
+def test_any_tree_depth_gives_the_rules_of_exhaustive_search(spark, tree_depth):
+    draw = random.Random(5)
+    baskets = [[word for word in "abcdef" if draw.random() < 0.6] for _ in range(300)]
+    verdicts = ["block" if {"a", "b", "c"} <= set(words) or draw.random() < 0.1 else "allow" for words in baskets]
+    hits = Counter(
+        (part, verdict)
+        for words, verdict in zip(baskets, verdicts)
+        for size in range(1, 7)
+        for part in combinations(words, size)
+    )
+
+    def confidence(part, verdict):
+        return (hits[part, verdict] + 1) / (hits[part, "allow"] + hits[part, "block"] + 2)
+
+    expected = {
+        (" ".join(f"path:{word}" for word in part), verdict, count / 300, confidence(part, verdict))
+        for (part, verdict), count in hits.items()
+        if count >= 5 and confidence(part, verdict) >= 0.9
+        if all(confidence(less, verdict) < confidence(part, verdict) for less in combinations(part, len(part) - 1))
+    }
+    urls = [f"http://{number}/{'/'.join(words)}" for number, words in enumerate(baskets)]
+    mined = mine_rules(table(spark, list(zip(urls, verdicts)), LABELLED), tree_depth=tree_depth)
+    assert sorted(rows_of(mined.select(F.array_join("tokens", " "), *mined.columns[1:4]))) == sorted(expected)
+    assert "path:a path:b path:c" in {rule[0] for rule in expected}
+
+
 def test_empty_tables(spark):
     mined = mine_rules(table(spark, [], LABELLED))
     assert mined.count() == judge_urls(table(spark, [], PAGES), listed_rules(spark, []), mined).count() == 0
