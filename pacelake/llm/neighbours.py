@@ -4,7 +4,8 @@ A unit vector is stored as the signs of its rotated difference from the centroid
 These give an unbiased estimate of its inner product with any query and a bound on the error. A vector
 is measured exactly only if its upper bound reaches the k-th best that the query has found.
 
-Index and queries are cut into blocks of bounded size that meet in tasks. Neither is broadcast.
+Index and queries are cut into blocks of bounded size that meet in tasks. Neither is broadcast. Each
+side travels once per block of the other, so blocks stay packed and are unpacked a few rows at a time.
 """
 
 import math
@@ -15,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.llm.tasks import arrow_schema, as_table, map_slices, supply_package
@@ -24,7 +25,9 @@ from pacelake.workspace import store
 _CODES = "vec_id bigint, dim int, code binary, scale double, error double, shift double, vector binary"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
-_QUERIES_PER_STEP = 64
+_QUERIES_PER_STEP, _CODES_PER_STEP = 64, 8192
+_FOUND_BYTES = 24
+_SCALAR_BYTES = 48
 _ROUNDING = 1e-5
 
 
@@ -74,7 +77,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> OneBi
     def encode(batch: pa.RecordBatch) -> Iterator[Sequence]:
         for ids, matrix in _by_length(batch):
             codes, *scalars = quantizer.encode(matrix)
-            yield ids, np.full(len(ids), matrix.shape[1]), list(map(bytes, codes)), *scalars, list(map(bytes, matrix))
+            yield ids, np.full(len(ids), matrix.shape[1]), list(map(bytes, codes)), *scalars, _narrowed(matrix)
 
     return OneBitIndex(quantizer, store(map_slices(usable, encode, _CODES)))
 
@@ -97,12 +100,12 @@ def nearest_neighbours(
     supply_package(spark)
     queries = store(_usable(queries).withColumn("dim", F.size("embedding")))
 
-    def blocks_for(rows: DataFrame) -> int:
-        size = rows.agg(F.sum(8 * F.col("dim") + 4 * quantizer.min_bits)).first()[0] or 1
-        return math.ceil(size / block_bytes)
+    def blocks_for(rows: DataFrame, row_bytes: Column) -> int:
+        return math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 1) / block_bytes)
 
-    shards = max(blocks_for(index.codes), spark.sparkContext.defaultParallelism)
-    counts = {"shard": shards, "block": blocks_for(queries)}
+    shards = blocks_for(index.codes, F.length("code") + F.length("vector") + _SCALAR_BYTES)
+    blocks = blocks_for(queries, 8 * F.col("dim") + k * _FOUND_BYTES)
+    counts = {"shard": max(shards, spark.sparkContext.defaultParallelism), "block": blocks}
 
     def tiled(rows: DataFrame, own: str, other: str):
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int"))
@@ -110,8 +113,9 @@ def nearest_neighbours(
         return repeated.groupBy("dim", "shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = list(_search_shard(quantizer, shard, block, k, confidence)) if len(shard) and len(block) else []
-        return as_table(list(map(np.concatenate, zip(*found))), layout) if found else layout.empty_table()
+        if not len(shard) or not len(block):
+            return layout.empty_table()
+        return as_table(_search_shard(quantizer, shard, block, k, confidence), layout)
 
     found = tiled(index.codes, "shard", "block").cogroup(tiled(queries, "block", "shard")).applyInArrow(search, _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -120,32 +124,42 @@ def nearest_neighbours(
 
 def _search_shard(
     quantizer: Quantizer, shard: pa.Table, block: pa.Table, k: int, confidence: float
-) -> Iterator[tuple[np.ndarray, ...]]:
-    ids, scale, error, shift = (shard[name].to_numpy() for name in ("vec_id", "scale", "error", "shift"))
-    signs = np.unpackbits(_stacked(shard["code"], np.uint8), axis=1).astype(np.float32) * 2 - 1
-    vectors = _stacked(shard["vector"], np.float64)
+) -> tuple[np.ndarray, ...]:
+    """Each query's best within one shard. What it has found so far is the bar for the codes that follow."""
     ((query_ids, queries),) = _by_length(block)
-    norms, query_norms = _norms(vectors), _norms(queries)
-
-    def best_of(rows: np.ndarray, query: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows[ids[rows] != query_ids[query]]
-        # Row by row rather than as a matrix product, so that equal vectors tie exactly.
-        scores = (vectors[rows] * queries[query]).sum(axis=1) / (norms[rows] * query_norms[query])
-        best = np.lexsort((ids[rows], -scores))[:k]
-        return ids[rows[best]], scores[best]
-
-    for first in range(0, len(queries), _QUERIES_PER_STEP):
-        step = slice(first, first + _QUERIES_PER_STEP)
-        units = queries[step] / query_norms[step, None]
-        rotated = quantizer.rotated(units)
-        of_centroid = units @ quantizer.centroids[units.shape[1]]
-        estimates = (rotated.astype(np.float32) @ signs.T) * scale + shift + of_centroid[:, None]
-        for query, (estimate, radius) in enumerate(zip(estimates, _norms(rotated)), start=first):
-            likeliest = np.argpartition(-estimate, min(k, len(ids) - 1))[: k + 1]
-            to_beat = best_of(likeliest, query)[1].min(initial=1.0)
-            contenders = np.flatnonzero(estimate + confidence * radius * error + _ROUNDING >= to_beat)
-            found, scores = best_of(np.union1d(likeliest, contenders), query)
-            yield np.full(len(found), query_ids[query]), found, scores
+    dim, query_norms, k = queries.shape[1], _norms(queries), min(k, len(shard))
+    best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+
+    def scan(codes: pa.Table) -> None:
+        ids, scale, error, shift = (codes[name].to_numpy() for name in ("vec_id", "scale", "error", "shift"))
+        packed = _joined(codes["code"], np.uint8).reshape(len(codes), -1)
+        signs, vectors = np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1, _widened(codes["vector"], dim)
+        norms = _norms(vectors)
+
+        def rerank(query: int, rows: np.ndarray) -> None:
+            rows = rows[ids[rows] != query_ids[query]]
+            # Row by row rather than as a matrix product, so that equal vectors tie exactly.
+            exact = (vectors[rows] * queries[query]).sum(axis=1) / (norms[rows] * query_norms[query])
+            found, scores = np.append(best_ids[query], ids[rows]), np.append(best_scores[query], exact)
+            best = np.lexsort((found, -scores))[:k]
+            best_ids[query], best_scores[query] = found[best], scores[best]
+
+        for first in range(0, len(queries), _QUERIES_PER_STEP):
+            step = slice(first, first + _QUERIES_PER_STEP)
+            units = queries[step] / query_norms[step, None]
+            rotated, of_centroid = quantizer.rotated(units), units @ quantizer.centroids[dim]
+            estimates = (rotated.astype(np.float32) @ signs.T) * scale + shift + of_centroid[:, None]
+            bounds = estimates + np.outer(confidence * _norms(rotated), error) + _ROUNDING
+            for place in np.flatnonzero(bounds.max(axis=1) >= best_scores[step, -1]):
+                query, likeliest = first + place, np.argpartition(-estimates[place], min(k, len(ids) - 1))[: k + 1]
+                rerank(query, likeliest)
+                bounds[place, likeliest] = -np.inf
+                rerank(query, np.flatnonzero(bounds[place] > best_scores[query, -1]))
+
+    for start in range(0, len(shard), _CODES_PER_STEP):
+        scan(shard.slice(start, _CODES_PER_STEP))
+    filled = np.isfinite(best_scores)
+    return np.repeat(query_ids, filled.sum(axis=1)), best_ids[filled], best_scores[filled]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -164,8 +178,22 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np
         yield alike["vec_id"].to_numpy(), np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _stacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+def _narrowed(vectors: np.ndarray) -> list[bytes]:
+    """Each vector in single precision if that loses nothing, as with most embeddings, and else in double."""
+    singles = vectors.astype(np.float32)
+    lossless = (singles == vectors).all(axis=1)
+    return [bytes(single if same else double) for single, double, same in zip(singles, vectors, lossless)]
+
+
+def _widened(stored: pa.ChunkedArray, dim: int) -> np.ndarray:
+    vectors, is_single = np.empty((len(stored), dim)), pc.binary_length(stored).to_numpy() == 4 * dim
+    for rows, kind in ((is_single, np.float32), (~is_single, np.float64)):
+        vectors[rows] = _joined(stored.filter(rows), kind).reshape(-1, dim)
+    return vectors
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:

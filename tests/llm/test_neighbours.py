@@ -47,6 +47,17 @@ def test_recall_on_clusters_in_many_blocks(spark):
     assert recall_of(found, vectors, range(0, 900, 3)) >= 0.99
 
 
+def test_large_shards_of_mixed_precision_give_exact_scores(spark):
+    vectors = np.random.default_rng(2).normal(size=(9000 * spark.sparkContext.defaultParallelism, 6))
+    vectors[::2] = vectors[::2].astype(np.float32)
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = rows_of(nearest_neighbours(build_index(rows), rows.where("vec_id < 10"), confidence=5))
+    cosines = unit(vectors[:10]) @ unit(vectors).T
+    np.fill_diagonal(cosines, -2)
+    assert [row[2] for row in found] == np.argsort(-cosines)[:, :5].ravel().tolist()
+    assert [row[3] for row in found] == pytest.approx([cosines[row[0], row[2]] for row in found], abs=1e-14)
+
+
 def test_ties_unusable_vectors_and_few_candidates(spark):
     usable = [
         (0, [1.0, 0.0]),
