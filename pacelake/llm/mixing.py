@@ -6,16 +6,19 @@ in turn. No cell can give more than it has, so the others make up for it. The do
 only scanned: once to count, and once to draw.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.corpus import carried, unpack_carried, word_count
 from pacelake.operators.joins import broadcast_if_small, lookup
 from pacelake.workspace import store
 
+log = logging.getLogger(__name__)
+
 # Topics with the phrases that give them away, in the order in which they are tried.
 TOPIC_PHRASES = {
     "legal": ("License", "licensed", "Copyright", "rights reserved"),
@@ -23,7 +26,6 @@ TOPIC_PHRASES = {
     "technical": ("=", "{", " | "),
 }
 
-_SWEEPS_PER_CHECK = 2
 _LARGEST_FACTOR = 1e12
 
 
@@ -97,8 +99,9 @@ def rake(
 ) -> DataFrame:
     """Give each ``cell``, a JSON array with one value per target, the ``probability`` to draw its ``tokens`` with.
 
-    Sweeps end when one moves less than ``tolerance`` of the wanted tokens. Their windows hold one row per
-    cell, so a source with a third of the documents weighs no more there than any other.
+    Sweeps end when one moves less than ``tolerance`` of the wanted tokens, or with a warning after
+    ``max_sweeps``. Margins are summed in parts and joined back, so the cells of one value never meet
+    in one task, even where every web domain is a source of its own.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs a target, and a share of the tokens above 0 and at most 1")
@@ -109,19 +112,27 @@ def rake(
 
     probability = F.least("factor", F.lit(1.0))
     taken = probability * F.col("tokens")
-    for sweep in range(1, max_sweeps + 1):
+    for _ in range(max_sweeps):
         cells = cells.withColumn("before", taken)
         for dimension in range(len(targets)):
-            reached = F.sum(taken).over(Window.partitionBy(F.col("values")[dimension]))
-            correction = F.coalesce(F.try_divide(F.col("wanted")[dimension], reached), F.lit(0.0))
-            cells = cells.withColumn("factor", F.least(F.col("factor") * correction, F.lit(_LARGEST_FACTOR)))
-        if sweep % _SWEEPS_PER_CHECK == 0:
-            cells = store(cells)
-            if (cells.agg(F.sum(F.abs(taken - F.col("before")))).first()[0] or 0) <= tolerance * budget:
-                break
+            cells = _scaled_to_margin(cells, dimension, taken)
+        cells = store(cells)
+        if (cells.agg(F.sum(F.abs(taken - F.col("before")))).first()[0] or 0) <= tolerance * budget:
+            break
+    else:
+        log.warning("The shares still moved after %d sweeps, so the targets are met only roughly", max_sweeps)
     return cells.select("cell", "tokens", probability.alias("probability"))
 
 
+def _scaled_to_margin(cells: DataFrame, dimension: int, taken: Column) -> DataFrame:
+    """Scale each cell's ``factor`` by what its value in one dimension is to have, over what it has now."""
+    cells = cells.withColumn("value", F.array(F.col("values")[dimension]))
+    margin = store(cells.groupBy("value").agg(F.sum(taken).alias("reached")))
+    correction = F.coalesce(F.try_divide(F.col("wanted")[dimension], "reached"), F.lit(0.0))
+    factor = F.least(F.col("factor") * correction, F.lit(_LARGEST_FACTOR))
+    return lookup(cells, margin, ["value"]).withColumn("factor", factor).drop("value", "reached")
+
+
 def _with_wanted_tokens(cells: DataFrame, targets: Sequence[Shares | Tempered], budget: float) -> DataFrame:
     """Add ``wanted``: for each dimension, the tokens that the cell's value is to have in all."""
     by_dimension = cells.select("*", F.posexplode("values").alias("dimension", "value"))

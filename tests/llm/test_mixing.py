@@ -44,6 +44,12 @@ def test_other_cells_make_up_for_one_that_runs_out(spark):
     assert [*(chances * tokens).sum(axis=0), *(chances * tokens).sum(axis=1)] == pytest.approx([1200] * 4, rel=2e-3)
 
 
+def test_raking_that_is_cut_short_says_so(spark, caplog):
+    cells = table(spark, [('["a","x"]', 900), ('["a","y"]', 50), ('["b","y"]', 50)], "cell string, tokens bigint")
+    rake(cells, [Tempered(0), Tempered(0)], 0.05, max_sweeps=1)
+    assert "still moved after 1 sweeps" in caplog.text
+
+
 def test_the_sample_meets_the_targets_however_it_is_partitioned(spark):
     chance = random.Random(0)
     rows = [
