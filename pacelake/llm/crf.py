@@ -103,7 +103,7 @@ def _messages(odds: np.ndarray, linked: np.ndarray, gain: float) -> np.ndarray:
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 60, tolerance: float = 1e-4
 ) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex ``loss`` that returns its value and gradient."""
+    """Limited-memory BFGS with backtracking, for a smooth ``loss`` that returns its value and gradient."""
     point, (value, gradient), history = start, loss(start), deque(maxlen=8)
     for _ in range(steps):
         direction, shares = -gradient, []
@@ -123,6 +123,8 @@ def minimise(
         point, progress = point + direction, value - trial[0]
         if progress <= tolerance * abs(value):
             break
-        history.append((direction, trial[1] - gradient))
+        # A step over a concave stretch would turn later directions uphill.
+        if direction @ (trial[1] - gradient) > 0:
+            history.append((direction, trial[1] - gradient))
         value, gradient = trial
     return point

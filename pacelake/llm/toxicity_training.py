@@ -26,6 +26,8 @@ SURE_BY_CHANCE, WEAK_BY_CHANCE = 0.05, 8.0
 
 _CALIBRATION_PENALTY = 0.5
 _NEVER_MARKED = -30.0
+# The log odds, before any example, that a document is labelled toxic for no reason that its words show.
+_PRIOR_UNEXPLAINED = -5.0
 
 
 def fit_toxicity(
@@ -42,7 +44,7 @@ def fit_toxicity(
     """
     sample = _labelled_sample(docs, binary_labels(labels, "toxic"), max_documents)
     tagger = fit_tagger(store(_with_cued_spans(sample, _find_cues(sample))), max_windows)
-    return ToxicityModel(tagger, _calibrate(score_toxicity(sample, ToxicityModel(tagger), keep=["label"])))
+    return ToxicityModel(tagger, calibrate(score_toxicity(sample, ToxicityModel(tagger), keep=["label"])))
 
 
 def fit_tagger(marked: DataFrame, max_windows: int = 30_000) -> ChainCrf:
@@ -149,17 +151,25 @@ def _with_cued_spans(sample: DataFrame, cues: np.ndarray) -> DataFrame:
     return map_slices(sample, mark, f"text string, spans {SPANS}")
 
 
-def _calibrate(scored: DataFrame) -> tuple[float, ...]:
-    """A logistic regression of the labels on the evidence. Few examples leave it near its prior."""
+def calibrate(scored: DataFrame) -> tuple[float, ...]:
+    """Weights for the evidence, from a bounded sample of ``label``, ``peak_toxic`` and ``n_tokens``.
+
+    This is a logistic regression in which a toxic label may also arise without cause, at a rate that is
+    fitted too. Otherwise a few such labels would flatten the curve, until one stray cue condemned a clean
+    text. Few examples leave the weights near their prior.
+    """
     rows = scored.select("label", "peak_toxic", "n_tokens").toArrow()
     in_fixed_order = rows.sort_by([(name, "ascending") for name in rows.schema.names])
     label, peak, n_tokens = (column.to_numpy() for column in in_fixed_order.columns)
-    inputs, prior = evidence(peak, n_tokens), np.array(PRIOR_CALIBRATION)
+    inputs, prior = evidence(peak, n_tokens), np.array([*PRIOR_CALIBRATION, _PRIOR_UNEXPLAINED])
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits, away = inputs @ weights, weights - prior
-        log_partition = np.logaddexp(0, logits)
-        value = (log_partition - label * logits).sum() + _CALIBRATION_PENALTY * away @ away / 2
-        return value, inputs.T @ (np.exp(logits - log_partition) - label) + _CALIBRATION_PENALTY * away
-
-    return tuple(minimise(loss, prior, steps=200, tolerance=1e-10).tolist())
+        logits, away = np.stack([inputs @ weights[:-1], np.full(len(label), weights[-1])]), weights - prior
+        hazards = np.logaddexp(0, logits)
+        hazard = hazards.sum(axis=0)
+        toxic = np.maximum(-np.expm1(-hazard), np.finfo(float).eps)
+        value = np.where(label, -np.log(toxic), hazard).sum() + _CALIBRATION_PENALTY * away @ away / 2
+        by_words, without_cause = (1 - label / toxic) * np.exp(logits - hazards)
+        return value, np.append(inputs.T @ by_words, without_cause.sum()) + _CALIBRATION_PENALTY * away
+
+    return tuple(minimise(loss, prior, steps=200, tolerance=1e-10)[:-1].tolist())

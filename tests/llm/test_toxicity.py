@@ -10,8 +10,8 @@ from pacelake.llm.corpus import read_table
 from pacelake.llm.crf import ChainCrf, forward_backward
 from pacelake.llm.queries import toxicity_scores
 from pacelake.llm.token_features import Tokens
-from pacelake.llm.toxicity import SPANS, ToxicityModel, drop_toxic, score_toxicity
-from pacelake.llm.toxicity_training import fit_tagger, fit_toxicity
+from pacelake.llm.toxicity import SPANS, ToxicityModel, drop_toxic, evidence, score_toxicity
+from pacelake.llm.toxicity_training import calibrate, fit_tagger, fit_toxicity
 from tests.llm.texts import TEXTS, documents, prose, records, some_words
 from tests.support import data_folder, rows_of, table
 
@@ -89,6 +89,17 @@ def test_document_labels_lead_to_the_offending_words(spark, model):
         assert marked.split() == [word for word in text.split() if word in INSULTS]
 
 
+def test_toxic_labels_without_an_offending_word_hardly_move_the_scores(spark):
+    def scores(rows):
+        weights = calibrate(table(spark, rows, "label int, peak_toxic double, n_tokens bigint"))
+        return 1 / (1 + np.exp(-evidence(np.array([0.0, 1.0, 4.0]), np.full(3, 199)) @ weights))
+
+    explained = [(0, 0.0, 199)] * 2000 + [(0, 1.0, 199)] * 30 + [(1, 4.0, 199)] * 300
+    noisy = scores(explained + [(1, 0.0, 199)] * 40)
+    assert noisy == pytest.approx(scores(explained), abs=0.02)
+    assert noisy[1] < 0.1 and noisy[2] > 0.9
+
+
 def test_a_score_depends_on_its_text_alone(model):
     text = insulting(7)
     assert model.judge([text])[0][0] == model.judge([insulting(8), None, text, "zorgle"])[0][2]
