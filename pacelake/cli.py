@@ -14,6 +14,7 @@ from pacelake.models.boosting import BoostingSettings
 from pacelake.session import build_session
 from pacelake.sinks.serving import open_table
 from pacelake.sources.logs import open_log
+from pacelake.workspace import scratch_tables
 
 _LOG = "a folder, or kafka://SERVERS/TOPIC"
 _TABLE = "a folder, jdbc:URL#TABLE, or format=NAME&OPTION=VALUE for any Spark data source"
@@ -96,7 +97,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["source"] = open_log(options["source"], **position)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pacelake").setLevel(logging.INFO)
-    command(build_session(f"pacelake {command.__name__}"), **options)
+    spark = build_session(f"pacelake {command.__name__}")
+    with scratch_tables(spark):
+        command(spark, **options)
 
 
 def _defaults(command: Callable) -> dict[str, object]:

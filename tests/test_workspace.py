@@ -1,5 +1,6 @@
 """What the library leaves in the shared folder."""
 
+from pacelake import cli, workspace
 from pacelake.storage import exists
 from pacelake.workspace import scratch_tables, store
 
@@ -11,3 +12,11 @@ def test_a_block_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path
         files, named = scratch.inputFiles(), store(scratch, f"{tmp_path}/result")
     assert files and not any(exists(spark, file) for file in files)
     assert (earlier.count(), named.count()) == (2, 4)
+
+
+def test_a_command_leaves_its_result_and_no_scratch_table(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda app_name: spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: f"{tmp_path}/shared")
+    cli.main(["query", "--name", "lap_pace_by_weather", "--data", folders["sample"], "--output", f"{tmp_path}/pace"])
+    assert spark.read.parquet(f"{tmp_path}/pace").count() > 0
+    assert list((tmp_path / "shared/pacelake").iterdir()) == []
