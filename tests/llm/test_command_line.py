@@ -1,5 +1,6 @@
 import pytest
 
+from pacelake import workspace
 from pacelake.llm import __main__ as command_line
 from tests.support import data_folder
 
@@ -10,7 +11,9 @@ def test_help_names_the_queries(capsys):
     assert "near_duplicate_documents" in capsys.readouterr().out
 
 
-def test_a_query_is_stored(spark, tmp_path, monkeypatch):
+def test_a_query_is_stored_and_leaves_no_scratch_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda app_name: spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: f"{tmp_path}/shared")
     command_line.main(["nearest_embeddings", "--data", data_folder("sf0.001"), "--output", f"{tmp_path}/nearest"])
     assert spark.read.parquet(f"{tmp_path}/nearest").columns == ["query_id", "rank", "vec_id", "score"]
+    assert not any(path.name.startswith("table-") for path in (tmp_path / "shared/pacelake").iterdir())
