@@ -8,14 +8,19 @@ result does not depend on the order of lines and every step is an aggregation or
    become wildcards, unless that leaves too little of it. This gives its draft.
 3. Drafts that enough lines of the leaf share are its templates. A line takes the commonest template
    that it is similar to, or else keeps its draft.
+4. For the lines whose template does not recur yet, the leaf is split by their recurring tokens, and
+   so are its parts, until each line has found a template or has too few such tokens left for one.
 
-"Enough" includes a share of the leaf. That bounds what is gathered per leaf, however many lines it
-has, and keeps ordinary words from becoming constants as the corpus grows.
+"Enough" includes a share of the leaf, so steps 2 and 3 settle only its commonest templates. Step 4
+finds all others: a line goes if the tokens that it has in common with lines of ``min_documents``
+documents suffice for a template, whatever else its leaf holds.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.llm.corpus import TEXT_KEY, WORD, carried, keyed_texts, text_version, unpack_carried
@@ -26,6 +31,8 @@ WILDCARD = "<*>"
 
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_LINE_KEY = [*TEXT_KEY, "line_no"]
+_MEMBER = ["node", *_LINE_KEY, "settled", "n_tokens"]
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,7 @@ class TemplateTree:
     """A template recurs if ``min_documents`` have it.
 
     ``similarity`` is the share of a line's tokens after the leading ones that its template must spell
-    out. ``min_share`` is the share of a leaf's lines that makes a token constant or a draft a template.
+    out. A template with ``min_share`` of its leaf's lines is found without splitting the leaf.
     """
 
     min_documents: int = 10
@@ -51,9 +58,13 @@ class TemplateTree:
         return lines >= F.greatest(F.lit(self.min_documents), self.min_share * F.col("leaf_lines"))
 
     def is_similar(self, tokens: Column, template: Column) -> Column:
-        agreeing = F.size(F.array_remove(F.zip_with(tokens, template, lambda ours, theirs: ours == theirs), False))
-        rest = F.size(tokens) - self.leading_tokens
-        return (agreeing == F.size(tokens)) | ((rest > 0) & (agreeing - self.leading_tokens >= self.similarity * rest))
+        agreeing = F.zip_with(tokens, template, lambda ours, theirs: F.when(ours == theirs, ours))
+        return self.suffice(F.array_compact(agreeing), F.size(tokens))
+
+    def suffice(self, constants: Column, n_tokens: Column) -> Column:
+        """Whether these tokens of a line are enough for its template to spell out."""
+        spelled, rest = F.size(constants), n_tokens - self.leading_tokens
+        return (spelled == n_tokens) | ((rest > 0) & (spelled - self.leading_tokens >= self.similarity * rest))
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
@@ -84,20 +95,33 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Each line (``line_no`` from 0) with a recurring ``template``, its ``n_documents`` and ``first_doc_id``."""
-    lines = store(_with_templates(store(_with_drafts(_lines_of_busy_leaves(docs, tree), tree)), tree))
-    recurring = (
-        lines.groupBy("template")
-        .agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
-        .where(F.col("n_documents") >= tree.min_documents)
-    )
-    return lookup(lines, recurring, ["template"], "inner")
+    """Each line (``line_no`` from 0) with a recurring ``template``, its ``n_documents`` and ``first_doc_id``.
+
+    A line that fits several templates helps each of them to recur, but is listed and counted under one.
+    """
+    lines = _lines_of_busy_leaves(docs, tree)
+    counts = _token_counts(lines, tree)
+    lines = store(_with_templates(store(_with_drafts(lines, counts, tree)), tree))
+    n_documents = F.count_distinct("doc_id").alias("n_documents")
+    common = store(lines.groupBy("template").agg(n_documents).where(F.col("n_documents") >= tree.min_documents))
+    lines = lookup(lines, broadcast_if_small(common), ["template"])
+    lines = lines.withColumn("settled", F.col("n_documents").isNotNull())
+
+    found = [lines.where("settled").select(*_LINE_KEY, "template"), *_rarer_templates(lines, counts, tree)]
+    matched = reduce(DataFrame.unionByName, found)
+    totals = matched.groupBy("template").agg(n_documents, F.min("doc_id").alias("first_doc_id"))
+    return lookup(matched, store(totals), ["template"], "inner")
 
 
 def _masked(line: Column) -> Column:
     return F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
 
 
+def _has_word(line: Column) -> Column:
+    """A line of numbers alone is content, not a template's fields."""
+    return F.replace(_masked(line), F.lit(WILDCARD)).rlike(WORD)
+
+
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Most lines of prose lie in leaves too small to hold a recurring template, and are never split into tokens."""
     line = F.col("line")
@@ -111,19 +135,25 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     sizes = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
     busy = store(sizes.where(F.col("leaf_lines") >= tree.min_documents))
-
-    # A line of numbers alone is content, not a template's fields.
-    has_constant = F.replace(_masked(line), F.lit(WILDCARD)).rlike(WORD)
     in_busy = lookup(lines, broadcast_if_small(busy), ["leaf"], "inner")
-    return store(in_busy.withColumn("line", F.when(has_constant, _masked(line)).otherwise(line)))
+    return store(in_busy.withColumn("line", F.when(_has_word(line), _masked(line)).otherwise(line)))
 
 
-def _with_drafts(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    constants = (
+def _token_counts(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """How many lines of a leaf have a token at a place. One row of nulls stands for those too rare to recur there."""
+    may_recur = F.col("count") >= tree.min_documents
+    return store(
         lines.select("leaf", "leaf_lines", F.posexplode(F.split("line", " ")).alias("place", "token"))
         .groupBy("leaf", "leaf_lines", "place", "token")
         .count()
-        .groupBy("leaf", "place")
+        .withColumns({name: F.when(may_recur, F.col(name)) for name in ("token", "count")})
+        .distinct()
+    )
+
+
+def _with_drafts(lines: DataFrame, counts: DataFrame, tree: TemplateTree) -> DataFrame:
+    constants = (
+        counts.groupBy("leaf", "place")
         .agg(F.collect_list(F.when(tree.is_enough(F.col("count")), F.col("token"))).alias("choices"))
         .groupBy("leaf")
         .agg(F.sort_array(F.collect_list(F.struct("place", "choices")))["choices"].alias("constants"))
@@ -153,5 +183,116 @@ def _with_templates(drafted: DataFrame, tree: TemplateTree) -> DataFrame:
     return (
         lookup(drafted, templates, ["leaf"])
         .withColumn("tokens", F.split("line", " "))
-        .select(*TEXT_KEY, "line_no", F.coalesce(F.get(similar, 0), "draft").alias("template"))
+        .select(*_LINE_KEY, "leaf", "line", F.coalesce(F.get(similar, 0), "draft").alias("template"))
+    )
+
+
+def _rarer_templates(lines: DataFrame, counts: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
+    """The unsettled lines that find a template, level by level below the leaves. Settled lines still bear witness.
+
+    Every node has fewer lines than its parent, so the search ends by itself.
+    """
+    members = _leaves_as_nodes(lines, counts, tree)
+    while not (members := _with_recurring_tokens(members, tree)).where(~F.col("settled")).isEmpty():
+        found = store(_matches_of_majorities(members, tree))
+        yield found
+        settled = F.col("settled") | F.col("template").isNotNull()
+        members = _next_level(lookup(members, found, _LINE_KEY).withColumn("settled", settled), tree)
+
+
+def _leaves_as_nodes(lines: DataFrame, counts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Of equal lines, those of ``min_documents`` documents prove as much as all. An unsettled line has fewer."""
+    rank = F.dense_rank().over(Window.partitionBy("leaf", "line").orderBy("doc_id"))
+    tokens = (
+        lines.withColumn("rank", rank)
+        .where((F.col("rank") <= tree.min_documents) & _has_word(F.col("line")))
+        .withColumns({"node": F.col("leaf"), "n_tokens": F.size(F.split("line", " "))})
+        .select(*_MEMBER, F.posexplode(F.split("line", " ")).alias("place", "token"))
+    )
+    frequent = counts.where(F.col("token").isNotNull()).select(F.col("leaf").alias("node"), "place", "token")
+    return store(
+        lookup(tokens, broadcast_if_small(frequent), frequent.columns, "left_semi")
+        .groupBy(*_MEMBER)
+        .agg(F.collect_set(F.struct("place", "token")).alias("tokens"))
+        .where(tree.suffice(F.col("tokens.token"), F.col("n_tokens")))
+    )
+
+
+def _with_recurring_tokens(members: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Keep the tokens that recur in the node and that an unsettled line has, and the lines for which they suffice.
+
+    They are sorted, the rarest first. ``holders`` is the same for tokens that the very same lines have.
+    """
+    in_node = ["node", "place", "token"]
+    tokens = members.select(*_MEMBER, F.inline("tokens")).select(*_MEMBER, "place", "token")
+    recurring = store(
+        tokens.groupBy(*in_node)
+        .agg(
+            F.count_distinct("doc_id").alias("n_documents"),
+            F.count("*").alias("lines"),
+            F.bit_xor(F.xxhash64(*_LINE_KEY)).alias("holders"),
+            F.bool_and("settled").alias("all_settled"),
+        )
+        .where((F.col("n_documents") >= tree.min_documents) & ~F.col("all_settled"))
+        .select(*in_node, "lines", "holders")
+    )
+    return store(
+        lookup(tokens, recurring, in_node, "inner")
+        .groupBy(*_MEMBER)
+        .agg(F.sort_array(F.collect_list(F.struct("lines", "holders", "place", "token"))).alias("tokens"))
+        .where(tree.suffice(F.col("tokens.token"), F.col("n_tokens")))
+    )
+
+
+def _node_lines() -> Column:
+    """All lines of a node have its leading tokens, so the count of a line's commonest token is the node's size."""
+    return F.element_at("tokens", -1)["lines"]
+
+
+def _matches_of_majorities(members: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A node's template has the tokens of most of its lines. An unsettled line takes the commonest that recurs."""
+    majority = F.filter("tokens", lambda token: 2 * token["lines"] > _node_lines())
+    similar = members.withColumn("tokens", majority).where(tree.suffice(F.col("tokens.token"), F.col("n_tokens")))
+    fields = F.transform(
+        F.array_except(F.sequence(F.lit(0), F.col("n_tokens") - 1), "constants.place"),
+        lambda place: F.struct(place.alias("place"), F.lit(WILDCARD).alias("token")),
+    )
+    template = F.array_join(F.sort_array(F.concat("constants", fields))["token"], " ")
+    templates = (
+        similar.select("node", "n_tokens", "doc_id", F.inline("tokens"))
+        .groupBy("node", "n_tokens")
+        .agg(F.count_distinct("doc_id").alias("support"), F.collect_set(F.struct("place", "token")).alias("constants"))
+        .where(F.col("support") >= tree.min_documents)
+        .select("node", "support", template.alias("template"))
+    )
+    matches = lookup(similar.where(~F.col("settled")), templates, ["node"], "inner")
+    return matches.groupBy(*_LINE_KEY).agg(F.max(F.struct("support", "template"))["template"].alias("template"))
+
+
+def _next_level(members: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Split the nodes with unsettled lines. One that just lost a quarter of its lines is first counted again."""
+    sizes = members.groupBy("node").agg(F.count("*").alias("left"), F.bool_and("settled").alias("all_settled"))
+    members = store(lookup(members, sizes.where(~F.col("all_settled")), ["node"], "inner"))
+    shrank = 4 * F.col("left") <= 3 * _node_lines()
+    return store(members.where(shrank).select(*_MEMBER, "tokens").unionByName(_children(members.where(~shrank), tree)))
+
+
+def _children(members: DataFrame, tree: TemplateTree) -> DataFrame:
+    """List a line under each token that could be the rarest of its template, with the tokens from that one on.
+
+    So all lines of a template meet again in one child, even if the words in its fields recur as well.
+    """
+    tokens = F.col("tokens")
+
+    def splits_anew(start: Column) -> Column:
+        same_lines = tokens[start]["holders"].eqNullSafe(F.get(tokens, start - 1)["holders"])
+        return (tokens[start]["lines"] < _node_lines()) & ~same_lines
+
+    start = F.col("start")
+    children = (
+        members.withColumn("start", F.explode(F.filter(F.sequence(F.lit(0), F.size(tokens) - 1), splits_anew)))
+        .withColumn("node", F.xxhash64("node", tokens[start]["holders"]))
+        .select(*_MEMBER, F.slice(tokens, start + 1, F.size(tokens)).alias("tokens"))
+        .where(tree.suffice(F.col("tokens.token"), F.col("n_tokens")))
     )
+    return lookup(children, children.where(~F.col("settled")).select("node").distinct(), ["node"], "left_semi")

@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +14,11 @@ from tests.support import data_folder, rows_of, session_settings, table
 FEW = TemplateTree(min_documents=3)
 
 
+def word_for(number):
+    """A made-up word without digits that no other number has."""
+    return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
 def test_variable_fields_are_generalised_and_prose_is_not(spark):
     def page(number):
         name = some_words(number, 1)[0]
@@ -42,6 +51,39 @@ def test_a_line_joins_the_template_that_it_is_similar_to(spark):
     ]
 
 
+def test_rare_templates_are_found_beside_a_hot_line(spark):
+    texts = [f"Posted by {word_for(number)} on 2024-01-02 in Racing news" for number in range(100)]
+    texts += ["Posted by the editors of this fine site"] * 10_000
+    texts += ["Posted by staff from our old paddock desk"] * 10 + ["Posted by guests from our old paddock desk"]
+    texts += ["Posted by hand, her letter came too late"]
+    cleaned = drop_template_lines(documents(spark, texts))
+    assert rows_of(cleaned.where(F.col("text") != ""), "text") == [(texts[-1],)]
+
+
+@pytest.mark.parametrize("n_names", [12, 240])
+def test_twenty_equally_common_templates_of_one_leaf(spark, n_names):
+    templates = [f"Posted by <*> {prose(seed, 5)}" for seed in range(20)]
+    texts = [templates[number // 12].replace("<*>", word_for(number % n_names)) for number in range(240)]
+    lines = recurring_lines(documents(spark, texts))
+    assert rows_of(lines, "doc_id", "template", "n_documents", "first_doc_id") == [
+        (number, templates[number // 12], 12, number // 12 * 12) for number in range(240)
+    ]
+
+
+def test_no_template_of_an_exhaustive_search_is_missed_and_all_found_recur(spark):
+    chance = random.Random(0)
+    lines = [chance.choices("abcdef", k=5) for _ in range(300)]
+    patterns = [list(combinations(enumerate(line), 3)) for line in lines]
+    holders = Counter(pattern for own in patterns for pattern in own)
+    expected = {number for number, own in enumerate(patterns) if max(map(holders.get, own)) >= 6}
+    docs = documents(spark, [" ".join(["It", "was", *line]) for line in lines])
+    found = dict(rows_of(recurring_lines(docs, TemplateTree(min_documents=6)), "doc_id", "template"))
+    assert expected and expected <= set(found) and len(found) < len(lines) / 2
+    for number, template in found.items():
+        is_similar = [sum(map(str.__eq__, line, template.split()[2:])) >= 3 for line in lines]
+        assert is_similar[number] and sum(is_similar) >= 6
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_odd_rows(spark, keep_first):
     rows = [
