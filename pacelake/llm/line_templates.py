@@ -40,7 +40,10 @@ class TemplateTree:
     """A template recurs if ``min_documents`` have it.
 
     ``similarity`` is the share of a line's tokens after the leading ones that its template must spell
-    out. A template with ``min_share`` of its leaf's lines is found without splitting the leaf.
+    out. Where that leaves a short line no field, it may have one if its other tokens, the leading ones
+    included, reach that share and hold a word. Leading tokens vary only as numbers.
+
+    A template with ``min_share`` of its leaf's lines is found without splitting the leaf.
     """
 
     min_documents: int = 10
@@ -64,7 +67,10 @@ class TemplateTree:
     def suffice(self, constants: Column, n_tokens: Column) -> Column:
         """Whether these tokens of a line are enough for its template to spell out."""
         spelled, rest = F.size(constants), n_tokens - self.leading_tokens
-        return (spelled == n_tokens) | ((rest > 0) & (spelled - self.leading_tokens >= self.similarity * rest))
+        mostly_constant = spelled - self.leading_tokens >= self.similarity * rest
+        one_field = (spelled == n_tokens - 1) & (spelled >= self.similarity * n_tokens)
+        has_word = _has_word(F.array_join(constants, " "))
+        return (spelled == n_tokens) | ((rest > 0) & (mostly_constant | (one_field & has_word)))
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:

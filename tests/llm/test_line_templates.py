@@ -84,6 +84,16 @@ def test_no_template_of_an_exhaustive_search_is_missed_and_all_found_recur(spark
         assert is_similar[number] and sum(is_similar) >= 6
 
 
+def test_a_short_line_may_have_one_field(spark):
+    templates = ["Posted by <*>", "Posted by <*> yesterday", "Logged in as <*>"]
+    content = ["Thanks <*>", "It was <*> <*>", "12 34 <*>"]
+    texts = ["\n".join(templates + content).replace("<*>", word_for(number)) for number in range(12)]
+    lines = recurring_lines(documents(spark, texts + ["Logged in from home"] * 200)).where(F.col("doc_id") < 12)
+    assert rows_of(lines, "doc_id", "line_no", "template") == [
+        (number, *line) for number in range(12) for line in enumerate(templates)
+    ]
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_odd_rows(spark, keep_first):
     rows = [
