@@ -18,18 +18,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """For links between bigint ids ``a`` and ``b``: each ``node`` that reaches a smaller id, and the least, ``root``.
 
     Every node is hooked to its least neighbour, the trees are flattened by pointer jumping, and each
-    tree becomes one node of a smaller graph. Two such steps at least halve the linked nodes. A rest of
-    at most ``links_per_task`` links takes the same steps in the memory of a task.
+    tree becomes one node of a smaller graph. Two such steps at least halve the linked nodes. The first
+    is always distributed; a rest of at most ``links_per_task`` links takes the others in the memory of a task.
     """
-    ends = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
-    links = store(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-    if links.count() <= links_per_task:
-        supply_package(links.sparkSession)
-        return store(links.coalesce(1).mapInArrow(_roots_in_memory, "node bigint, root bigint"))
-
-    trees = _flattened(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-    merged = connected_components(to_root(to_root(links, trees, "a"), trees, "b"), links_per_task)
-    return store(to_root(trees, merged, "root").unionByName(merged))
+    return _contracted(_distinct_links(links), links_per_task)
 
 
 def to_root(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
@@ -38,6 +30,25 @@ def to_root(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     return lookup(rows, roots, [column]).withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
+def _distinct_links(links: DataFrame) -> DataFrame:
+    ends = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
+    return store(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+
+
+def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
+    trees = _flattened(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+    rest = _distinct_links(to_root(to_root(links, trees, "a"), trees, "b"))
+    n_links = rest.count()
+    if n_links == 0:
+        return trees
+    if n_links <= links_per_task:
+        supply_package(rest.sparkSession)
+        merged = store(rest.coalesce(1).mapInArrow(_roots_in_memory, "node bigint, root bigint"))
+    else:
+        merged = _contracted(rest, links_per_task)
+    return store(to_root(trees, merged, "root").unionByName(merged))
+
+
 def _flattened(forest: DataFrame) -> DataFrame:
     forest = store(forest)
     while True:

@@ -74,6 +74,20 @@ def test_components_of_chains_stars_and_repeated_links(spark, links_per_task):
     assert rows_of(found) == sorted(item for item in roots_of([*nodes, 999], links).items() if item[0] != item[1])
 
 
+def test_a_single_task_gets_only_the_links_left_by_a_contraction(spark, monkeypatch):
+    stars = [(hub, hub + step) for hub in (0, 100) for step in range(1, 50)]
+    links = table(spark, [*stars, (49, 149)], "a bigint, b bigint")
+    map_in_arrow, handed_over = type(links).mapInArrow, []
+
+    def recording(rows, *arguments):
+        handed_over.extend(rows_of(rows, "a", "b"))
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(links), "mapInArrow", recording)
+    assert rows_of(connected_components(links)) == [(node, 0) for node in [*range(1, 50), *range(100, 150)]]
+    assert handed_over == [(100, 0)]
+
+
 def test_odd_texts_and_a_pair_exactly_on_the_threshold(spark):
     words, long = some_words(1, 39), prose(2, 60_000)
     texts = [None, "", " \t\n", "", "One two", "one\x0bTWO", "two one", "É", "é", "a\xa0b", "a b", "a a a a a", "a a a"]
