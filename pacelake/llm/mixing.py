@@ -10,7 +10,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.llm.corpus import carried, unpack_carried, word_count
@@ -26,6 +26,8 @@ TOPIC_PHRASES = {
     "technical": ("=", "{", " | "),
 }
 
+CELLS_PER_WINDOW = 50_000
+
 _LARGEST_FACTOR = 1e12
 
 
@@ -96,26 +98,34 @@ def rake(
     token_share: float,
     tolerance: float = 1e-4,
     max_sweeps: int = 100,
+    cells_per_window: int = CELLS_PER_WINDOW,
 ) -> DataFrame:
     """Give each ``cell``, a JSON array with one value per target, the ``probability`` to draw its ``tokens`` with.
 
     Sweeps end when one moves less than ``tolerance`` of the wanted tokens, or with a warning after
-    ``max_sweeps``. Margins are summed in parts and joined back, so the cells of one value never meet
-    in one task, even where every web domain is a source of its own.
+    ``max_sweeps``. Margins are summed over a window per value, which needs no broadcast from the driver.
+    In a dimension where a value has more than ``cells_per_window`` cells, as a language has if every web
+    domain is a source of its own, they are summed in parts and joined back instead.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs a target, and a share of the tokens above 0 and at most 1")
     values = F.from_json("cell", "array<string>")
     cells = store(cells.where(F.col("tokens") > 0).select("cell", "tokens", values.alias("values")))
-    budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    cells = _with_wanted_tokens(cells, targets, budget).withColumn("factor", F.lit(float(token_share)))
+    margins = store(_margins(cells, targets))
+    totals = [F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight"), F.max("cells").alias("most_cells")]
+    dimensions = sorted(margins.groupBy("dimension").agg(*totals).collect())
+    if not dimensions:
+        return cells.select("cell", "tokens", F.lit(0.0).alias("probability"))
+    budget = token_share * dimensions[0].tokens
+    cells = _with_wanted_tokens(cells, margins, [budget / (total.weight or 1.0) for total in dimensions])
+    cells = cells.withColumn("factor", F.lit(float(token_share)))
 
     probability = F.least("factor", F.lit(1.0))
     taken = probability * F.col("tokens")
     for _ in range(max_sweeps):
         cells = cells.withColumn("before", taken)
-        for dimension in range(len(targets)):
-            cells = _scaled_to_margin(cells, dimension, taken)
+        for total in dimensions:
+            cells = _scaled_to_margin(cells, total.dimension, taken, crowded=total.most_cells > cells_per_window)
         cells = store(cells)
         if (cells.agg(F.sum(F.abs(taken - F.col("before")))).first()[0] or 0) <= tolerance * budget:
             break
@@ -124,27 +134,37 @@ def rake(
     return cells.select("cell", "tokens", probability.alias("probability"))
 
 
-def _scaled_to_margin(cells: DataFrame, dimension: int, taken: Column) -> DataFrame:
+def _scaled_to_margin(cells: DataFrame, dimension: int, taken: Column, crowded: bool) -> DataFrame:
     """Scale each cell's ``factor`` by what its value in one dimension is to have, over what it has now."""
     cells = cells.withColumn("value", F.array(F.col("values")[dimension]))
-    margin = store(cells.groupBy("value").agg(F.sum(taken).alias("reached")))
+    if crowded:
+        cells = lookup(cells, store(cells.groupBy("value").agg(F.sum(taken).alias("reached"))), ["value"])
+    else:
+        cells = cells.withColumn("reached", F.sum(taken).over(Window.partitionBy("value")))
     correction = F.coalesce(F.try_divide(F.col("wanted")[dimension], "reached"), F.lit(0.0))
     factor = F.least(F.col("factor") * correction, F.lit(_LARGEST_FACTOR))
-    return lookup(cells, margin, ["value"]).withColumn("factor", factor).drop("value", "reached")
+    return cells.withColumn("factor", factor).drop("value", "reached")
 
 
-def _with_wanted_tokens(cells: DataFrame, targets: Sequence[Shares | Tempered], budget: float) -> DataFrame:
-    """Add ``wanted``: for each dimension, the tokens that the cell's value is to have in all."""
-    by_dimension = cells.select("*", F.posexplode("values").alias("dimension", "value"))
-    weights = F.array(*[target.weight(F.col("value"), F.sum("tokens")) for target in targets])
-    margins = store(by_dimension.groupBy("dimension", "value").agg(weights[F.col("dimension")].alias("weight")))
-    sums = dict(margins.groupBy("dimension").sum("weight").collect())
-    per_weight = F.array(*[F.lit(budget / (sums.get(dimension) or 1.0)) for dimension in range(len(targets))])
+def _by_dimension(cells: DataFrame) -> DataFrame:
+    return cells.select("*", F.posexplode("values").alias("dimension", "value"))
+
 
+def _margins(cells: DataFrame, targets: Sequence[Shares | Tempered]) -> DataFrame:
+    """For each ``value`` of each ``dimension``: its target ``weight``, and how many ``tokens`` and ``cells`` it has."""
+    tokens = F.sum("tokens")
+    weight = F.array(*[target.weight(F.col("value"), tokens) for target in targets])[F.col("dimension")]
+    by_value = _by_dimension(cells).groupBy("dimension", "value")
+    return by_value.agg(weight.alias("weight"), tokens.alias("tokens"), F.count("*").alias("cells"))
+
+
+def _with_wanted_tokens(cells: DataFrame, margins: DataFrame, tokens_per_weight: list[float]) -> DataFrame:
+    """Add ``wanted``: for each dimension, the tokens that the cell's value is to have in all."""
     null_safe = {"value": F.array("value")}
-    wanted = F.struct("dimension", F.col("weight") * per_weight[F.col("dimension")])
+    weights = margins.select("dimension", "value", "weight").withColumns(null_safe)
+    wanted = F.struct("dimension", F.col("weight") * F.lit(tokens_per_weight)[F.col("dimension")])
     return (
-        lookup(by_dimension.withColumns(null_safe), margins.withColumns(null_safe), ["dimension", "value"], "inner")
+        lookup(_by_dimension(cells).withColumns(null_safe), weights, ["dimension", "value"], "inner")
         .groupBy(*cells.columns)
         .agg(F.map_from_entries(F.collect_list(wanted)).alias("wanted"))
     )

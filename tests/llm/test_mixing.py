@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pacelake.llm import mixing
 from pacelake.llm.corpus import read_table, word_count
 from pacelake.llm.mixing import Shares, Tempered, mix_to_targets, rake, topic_by_phrases
 from pacelake.llm.queries import balanced_mixture
@@ -16,10 +17,10 @@ from tests.support import data_folder, rows_of, table
 DOCS = "doc_id bigint, text string, source string, lang string"
 
 
-def raked(spark, tokens, targets, token_share):
+def raked(spark, tokens, targets, token_share, **options):
     places = list(product(*map(range, tokens.shape)))
     cells = [(json.dumps(list(map(str, place))), int(tokens[place])) for place in places]
-    result = rake(table(spark, cells, "cell string, tokens bigint"), targets, token_share)
+    result = rake(table(spark, cells, "cell string, tokens bigint"), targets, token_share, **options)
     chances = dict(rows_of(result, "cell", "probability"))
     return np.array([chances.get(cell, 0) for cell, _ in cells]).reshape(tokens.shape)
 
@@ -44,6 +45,31 @@ def test_other_cells_make_up_for_one_that_runs_out(spark):
     assert [*(chances * tokens).sum(axis=0), *(chances * tokens).sum(axis=1)] == pytest.approx([1200] * 4, rel=2e-3)
 
 
+def test_a_further_sweep_takes_few_jobs(spark):
+    context, tokens = spark.sparkContext, np.random.default_rng(0).integers(100, 1000, (3, 2, 2))
+
+    def jobs(sweeps):
+        context.setLocalProperty("spark.jobGroup.id", f"{sweeps} sweeps")
+        try:
+            raked(spark, tokens, [Tempered(0)] * 3, 0.1, tolerance=0, max_sweeps=sweeps)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(f"{sweeps} sweeps"))
+
+    assert 0 < jobs(3) - jobs(2) <= tokens.ndim + 3
+
+
+def test_only_crowded_dimensions_are_joined_and_the_chances_stay_the_same(spark, monkeypatch):
+    tokens, targets = np.random.default_rng(0).integers(100, 1000, (5, 2)), [Tempered(0.5), Tempered(0)]
+    joins, lookup = [], mixing.lookup
+    monkeypatch.setattr(mixing, "lookup", lambda *given: joins.append(given[2]) or lookup(*given))
+    by_windows = raked(spark, tokens, targets, 0.5, max_sweeps=2, cells_per_window=5)
+    assert joins.count(["value"]) == 0
+    assert raked(spark, tokens, targets, 0.5, max_sweeps=2, cells_per_window=4) == pytest.approx(by_windows, rel=1e-12)
+    assert joins.count(["value"]) == 2
+
+
 def test_raking_that_is_cut_short_says_so(spark, caplog):
     cells = table(spark, [('["a","x"]', 900), ('["a","y"]', 50), ('["b","y"]', 50)], "cell string, tokens bigint")
     rake(cells, [Tempered(0), Tempered(0)], 0.05, max_sweeps=1)
