@@ -22,7 +22,7 @@ from pacelake.sinks.serving import ServingTable
 from pacelake.sources.logs import MessageLog
 from pacelake.storage import read_if_present
 from pacelake.streaming.runner import open_stream, run_batches, run_into_files, run_into_table
-from pacelake.workspace import cached
+from pacelake.workspace import cached, store
 
 # Two messages that agree in these are copies of one version of a lap.
 LAP_VERSIONS = "id string, lap_position int, pit_stop int, pit_count int, pit_time_ms double, lap_time_ms int"
@@ -78,14 +78,15 @@ def score_lap_stream(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lap_messages(batch).withColumn("msg_value", F.when(reason.isNotNull(), F.col("msg_value")))
-        with cached(parsed):
-            laps, rejects = split_rejects(parsed, reason)
-            quarantine(conform(rejects, REJECTED_MESSAGES), batch_folder(f"{root}/quarantine", batch_id))
-            scored = score_laps(last_wins(laps, ["id"], ["msg_offset"]), model, averages)
-            with nullcontext() if copy_to is None else cached(scored):
-                predictions.upsert(scored)
-                if copy_to is not None:
-                    copy_to.append_batch(scored, PREDICTIONS, batch_id)
+        # A backlog can come as one batch. Writing it out is cheaper than caching it, and takes no memory.
+        laps, rejects = split_rejects(store(parsed.drop("sent_at", "emitted_at")), reason)
+        quarantine(conform(rejects, REJECTED_MESSAGES), batch_folder(f"{root}/quarantine", batch_id))
+        latest = last_wins(laps.drop("msg_value", "well_formed"), ["id"], ["msg_offset"])
+        scored = score_laps(latest, model, averages)
+        with nullcontext() if copy_to is None else cached(scored):
+            predictions.upsert(scored, one_per_key=True)
+            if copy_to is not None:
+                copy_to.append_batch(scored, PREDICTIONS, batch_id)
 
     run_batches(spark, source, MESSAGES, score, root, every)
     return predictions.read().drop("msg_offset")

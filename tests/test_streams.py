@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pacelake.models.boosting import BoostingSettings
 from pacelake.models.evaluation import PREDICTED
 from pacelake.models.queries import prepare_scoring
+from pacelake.operators import dedup
 from pacelake.plans.features.averages import finish_averages
 from pacelake.plans.features.codes import fit_codes
 from pacelake.plans.history.lap_stats import LAP_STATS
@@ -180,6 +181,22 @@ def test_predictions_depend_on_neither_batches_nor_lap_times(spark, folders, awk
     assert copied == dict(zip(in_batches["id"].to_pylist(), in_batches[PREDICTED].to_pylist()))
 
 
+def test_a_scored_batch_is_deduplicated_once_and_not_held_in_memory(spark, folders, monkeypatch, tmp_path):
+    model, averages = prepare_scoring(spark, folders["awkward"], BoostingSettings(max_depth=1, max_rounds=1))
+    plans, pick = [], dedup._pick
+
+    def note_plan(rows, *choice):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return pick(rows, *choice)
+
+    monkeypatch.setattr(dedup, "_pick", note_plan)
+    write_parquet(tmp_path / "log/0.parquet", numbered([lap_event(), lap_event(lapTime_ms=91_000)]), MESSAGES)
+    predictions = laps.score_lap_stream(spark, FileLog(f"{tmp_path}/log"), model, averages, f"{tmp_path}/root")
+    assert rows_of(predictions, "lap_time_ms") == [(91_000,)]
+    [plan] = plans
+    assert "InMemoryRelation" not in plan and "from_json" not in plan
+
+
 def test_raw_lake_keeps_late_messages_with_their_day(spark, tmp_path):
     def persist(log, root):
         raw_lake.persist_raw_messages(spark, {"laps": log}, root)
