lap_table_upsert: stop rereading stored laps after every delivery

Symptom: Merging 3.1 million timing rows in three deliveries read 20.8 million rows.
Evidence: Each later delivery read all stored laps for a range sample, again to shuffle and rewrite them, and then read the new run back to count it.
Fix: Each delivery is still committed on its own, but only the last of a backlog merges the stored runs, and runs are counted while they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1034 -> 656 s, shuffle 4.85 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 3.56 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3689 -> 2780 s, shuffle 28.77 -> 21.37 GB, spill 0.00 -> 0.00 GB, read 35.63 -> 22.11 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 823 -> 709 s, shuffle 3.52 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.76 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -86,8 +86,12 @@ def in_deliveries(laps: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 def merge_deliveries(deliveries: Iterable[DataFrame], table: KeyedTable) -> DataFrame:
-    """Merge polls into the lap table one by one, and return the table."""
-    for delivery in deliveries:
-        table.upsert(delivery)
+    """Merge a backlog of polls into the lap table one by one, and return the table.
+
+    Each poll takes effect on its own, but only the last one rewrites what is already stored.
+    """
+    backlog = list(deliveries)
+    for number, delivery in enumerate(backlog, 1):
+        table.upsert(delivery, more_follow=number < len(backlog))
     stored = table.read()
     return stored.select(*LAP_KEY, *stored.drop(*LAP_KEY).columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pacelake import storage
 from pacelake.operators.dedup import last_wins
 from pacelake.schemas import conform
+from pacelake.sinks.files import write_counted
 from pacelake.workspace import cached
 
 MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 50_000, 2_000_000
@@ -20,13 +21,17 @@ MAX_LISTED_VALUES = 256
 
 @dataclass(frozen=True)
 class _Version:
-    """A state of a table. ``runs`` holds the folder number and the row count of each run, oldest first."""
+    """A state of a table. ``runs`` holds the folder number and the row count of each run, oldest first.
+
+    The last ``waiting`` runs are not cut into ranges of the key yet.
+    """
 
     number: int
     schema: str
     keys: list[str]
     newest_by: list[str]
     runs: list[list[int]]
+    waiting: int = 0
 
     @classmethod
     def current(cls, spark: SparkSession, path: str) -> "_Version | None":
@@ -72,6 +77,7 @@ class KeyedTable:
     be what changes together, such as the race of a lap. Reading takes the newest row of each key.
     A write also absorbs the latest runs while they are at most twice its size. A table of n rows thus
     has at most log2(n) + 1 runs, and its history is rewritten only once the changes are half as large.
+    Within a series of writes, absorbing can be left to the last one; see :meth:`upsert`.
 
     A run goes to a folder that is not in use and is then noted as current, so a write that is cut
     short changes nothing. Of two rows with one key, the one that is greater in ``newest_by`` stays,
@@ -91,10 +97,14 @@ class KeyedTable:
         except FileNotFoundError:
             return storage.small_table(self.spark, [], self.schema)
 
-    def upsert(self, changes: DataFrame, *, one_per_key: bool = False) -> None:
-        """Insert new keys and replace older rows. ``one_per_key`` vouches that no key comes twice, to spare a sort."""
+    def upsert(self, changes: DataFrame, *, one_per_key: bool = False, more_follow: bool = False) -> None:
+        """Insert new keys and replace older rows. ``one_per_key`` vouches that no key comes twice, to spare a sort.
+
+        With ``more_follow`` the changes take effect all the same, but no stored row is read or moved.
+        The next write without it absorbs all such runs at once.
+        """
         rows = conform(changes, self.schema)
-        self._add_run(rows if one_per_key else last_wins(rows, self.keys, self.newest_by))
+        self._add_run(rows if one_per_key else last_wins(rows, self.keys, self.newest_by), more_follow)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet; rows with one key must be copies."""
@@ -107,16 +117,22 @@ class KeyedTable:
             known = _by_key(self.read(near=distinct), distinct, self.keys, "left_semi")
             self._add_run(_by_key(distinct, known, self.keys, "left_anti"))
 
-    def _add_run(self, rows: DataFrame) -> None:
+    def _add_run(self, rows: DataFrame, more_follow: bool = False) -> None:
         unwritten = _Version(-1, self.schema, list(self.keys), list(self.newest_by), [])
         version = _Version.current(self.spark, self.path) or unwritten
-        with cached(rows):
-            size = rows.count()
-            runs = self._write_run(rows, size, version) if size else version.runs
-        replace(version, number=version.number + 1, runs=runs).make_current(self.spark, self.path)
+        if more_follow:
+            runs, waiting = [*version.runs, self._write_folder(rows, version)], version.waiting + 1
+        else:
+            with cached(rows):
+                runs, waiting = self._write_run(rows, rows.count(), version), 0
+        replace(version, number=version.number + 1, runs=runs, waiting=waiting).make_current(self.spark, self.path)
 
     def _write_run(self, rows: DataFrame, size: int, version: _Version) -> list[list[int]]:
         staying = list(version.runs)
+        for _ in range(version.waiting):
+            size += staying.pop()[1]
+        if not size:
+            return staying
         while staying and staying[-1][1] <= 2 * size:
             size += staying.pop()[1]
         absorbed = version.scan(self.spark, self.path, slice(len(staying), None))
@@ -127,11 +143,12 @@ class KeyedTable:
         run = rows.unionByName(absorbed).repartitionByRange(files, *self.keys)
         if has_rivals:
             run = last_wins(run, self.keys, self.newest_by)
+        return [*staying, self._write_folder(run.sortWithinPartitions(*self.keys), version)]
+
+    def _write_folder(self, rows: DataFrame, version: _Version) -> list[int]:
+        """Write to a folder that is not in use, and return its number and its row count."""
         folder = next(number for number in count() if number not in dict(version.runs))
-        run.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/rows/run-{folder}", "overwrite")
-        if has_rivals:
-            size = replace(version, runs=[[folder, size]]).scan(self.spark, self.path).count()
-        return [*staying, [folder, size]]
+        return [folder, write_counted(rows, f"{self.path}/rows/run-{folder}")]
 
 
 def _by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

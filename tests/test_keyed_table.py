@@ -4,8 +4,11 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from pacelake import storage
+from pacelake.plans.timing.laps import lap_table, merge_deliveries
+from pacelake.schemas import LAPS
 from pacelake.sinks.keyed_table import KeyedTable
 from tests.support import final_plan, rows_of, table
 
@@ -86,6 +89,40 @@ def test_a_write_cut_short_changes_nothing_and_can_be_repeated(spark, stored, mo
         assert rows_of(stored.read()) == expected
 
 
+def test_a_backlog_is_merged_once_and_not_read_back_for_its_size(spark, tmp_path, monkeypatch):
+    opened, read_parquet = [], DataFrameReader.parquet
+
+    def noting_folders(reader, *folders):
+        opened.append(len(folders))
+        return read_parquet(reader, *folders)
+
+    def poll(session):
+        return table(spark, [(1_000 * session + lap, session, 1, lap) for lap in range(1_000)], LAPS)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting_folders)
+    merged = merge_deliveries(map(poll, range(5)), lap_table(spark, str(tmp_path)))
+    # One read merges the first four polls with the last, and the other gives the result.
+    assert opened == [4, 1]
+    assert merged.count() == 5_000 and "Exchange" not in final_plan(merged)
+
+
+def test_each_write_of_a_series_takes_effect_and_even_an_empty_last_one_merges_them(spark, stored, tmp_path):
+    first = [("a", 1, 1, "old"), ("a", 1, 1, "old"), (None, None, 2, "old"), ("b", 1, 9, "newest")]
+    second = [("a", 1, 3, None), (None, None, 4, "new"), ("b", 1, 5, "late")]
+    at_first, in_the_end = [first[2], first[0], first[3]], [second[1], second[0], first[3]]
+    for delivery, expected in (([], []), (first, at_first), (second, in_the_end), (first, in_the_end)):
+        stored.upsert(table(spark, delivery, SCHEMA), more_follow=True)
+        assert rows_of(stored.read()) == expected
+    stored.upsert(table(spark, [], SCHEMA))
+    assert rows_of(stored.read()) == in_the_end
+    assert [size for _, size in storage.read_note(spark, f"{tmp_path}/version-0.json")["runs"]] == [3]
+
+
+@pytest.mark.parametrize("polls", [0, 3])
+def test_an_empty_backlog_leaves_an_empty_table(spark, tmp_path, polls):
+    assert rows_of(merge_deliveries([table(spark, [], LAPS)] * polls, lap_table(spark, str(tmp_path)))) == []
+
+
 def test_only_new_keys_are_appended_and_null_equals_null(spark, stored):
     unnamed, named = (None, None, 0, None), ("a", 1, 0, None)
     for delivery in ([unnamed, unnamed], [unnamed, named, named]):
