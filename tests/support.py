@@ -3,6 +3,7 @@
 import math
 import os
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -140,6 +141,18 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def jobs_run_by(spark: SparkSession, step: Callable[[], object]) -> int:
+    """Run a step and give the number of Spark jobs that it started."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        step()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 def _kind(arrow_type: pa.DataType) -> str:
     if pa.types.is_list(arrow_type):
         return f"list of {_kind(arrow_type.value_type)}"

@@ -5,8 +5,11 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Observation
 
 from pacelake.models import text
+from pacelake.plans.messages import preview_logs
+from pacelake.plans.posts.archive import read_post_export
 from pacelake.plans.posts.documents import DocumentStore
 from pacelake.plans.posts.language import build_profile
 from pacelake.plans.posts.post_messages import POST_DOCUMENTS
@@ -16,7 +19,7 @@ from pacelake.sinks.serving import open_table
 from pacelake.sources.logs import FileLog
 from pacelake.streaming import post_history, posts, raw_lake
 from tests.awkward_tables import START
-from tests.support import rows_of, table, write_parquet
+from tests.support import jobs_run_by, rows_of, table, write_parquet
 from tests.test_streams import forget_commit
 
 
@@ -47,6 +50,44 @@ def test_delivery_resumes_without_losing_or_doubling_a_document(spark, scorers,
     ]
 
 
+@pytest.mark.parametrize("exports, whole, short", [(0, 0, 0), (1, 0, 0), (1, 0, 2), (2, 3, 1)])
+def test_records_are_counted_while_they_are_parsed(spark, tmp_path, exports, whole, short):
+    header = column_names(POST_ARCHIVE)[1:]
+    for number in range(exports):
+        with open(tmp_path / f"{number}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([header, *[[""] * len(header)] * whole, *[["too", "short"]] * short])
+    tally = Observation()
+    assert read_post_export(spark, str(tmp_path), tally=tally).count() == exports * whole
+    assert tally.get == {"read": exports * (whole + short), "quarantined": exports * short}
+
+
+@pytest.mark.parametrize(
+    "offsets, count, shown",
+    [
+        ([9, 2, 7, 4], 2, [2, 4]),
+        ([3, 1, 2], 3, [1, 2, 3]),
+        ([3, 1, 2], 5, [1, 2, 3]),
+        ([5, None, 1, 1], 2, [1, 1]),
+        ([None, 1], 1, []),
+        ([1], 0, []),
+        ([], 5, []),
+    ],
+)
+def test_a_preview_gives_the_size_of_any_log(spark, tmp_path, offsets, count, shown):
+    messages = [(offset, None, START) for offset in offsets]
+    write_parquet(tmp_path / "0.parquet", messages, MESSAGES)
+    for log in (FileLog(str(tmp_path)).read(spark, MESSAGES), table(spark, messages, MESSAGES)):
+        preview = preview_logs({"posts": log}, count)
+        assert rows_of(preview, "msg_offset", "total_messages") == [(offset, len(offsets)) for offset in shown]
+
+
+def test_a_preview_finds_its_offsets_and_the_size_of_the_log_in_one_pass(spark, tmp_path):
+    write_parquet(tmp_path / "0.parquet", [(offset, "{}", START) for offset in range(20)], MESSAGES)
+    log = FileLog(str(tmp_path)).read(spark, MESSAGES)
+    # The second job fetches the messages that are shown.
+    assert jobs_run_by(spark, lambda: preview_logs({"posts": log}).collect()) == 2
+
+
 def test_a_replay_replaces_only_its_days_and_changes_nothing_the_second_time(spark, scorers, tmp_path):
     post, next_day = json.dumps({"tweet": {"text": "fine day"}}), START + timedelta(days=1)
     write_parquet(tmp_path / "log/0.parquet", [(1, post, START), (2, post, next_day), (3, "{", next_day)], MESSAGES)

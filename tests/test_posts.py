@@ -1,6 +1,7 @@
 """The post jobs that take a table or a service from outside. All posts and answers here are made up."""
 
 import csv
+import gzip
 import random
 from itertools import product
 
@@ -10,8 +11,9 @@ from pacelake.operators.services import TextService
 from pacelake.plans.posts import sentiment, translation
 from pacelake.plans.posts.archive import arrival_gaps, read_post_archive, read_post_export, with_cleaned_text
 from pacelake.schemas import POST_ARCHIVE, column_names
+from pacelake.sources import files
 from tests.awkward_tables import FAN_POSTS
-from tests.support import assert_matches_sql, rows_of, table
+from tests.support import assert_matches_sql, jobs_run_by, rows_of, table
 
 TAGGED_POSTS = "msg_offset bigint, language string, cleaned_text string"
 
@@ -58,6 +60,33 @@ def test_raw_exports_are_numbered_in_the_order_of_their_files(spark, tmp_path):
     assert rows_of(posts, "post_no", "post_text") == list(enumerate(["first", "2nd", "third", "the\nlongest"], 1))
 
 
+def test_headers_are_found_without_a_scan_and_as_a_scan_finds_them(spark, tmp_path, monkeypatch):
+    # These files are made up for the test, and one is corrupted on purpose.
+    contents = {
+        "plain.csv": b"a,b\n1,2\n",
+        "odd [name] 100%20.csv": b"a,b\r\n1,2\r\n",
+        "marked.csv": "a,b\n".encode("utf-8-sig"),
+        "packed.csv.gz": gzip.compress(b"a,b\r\n1,2\r\n"),
+        "unended.csv": b"a,b",
+        "long.csv": ("a" + "é" * 9_000 + "\n1\n").encode(),
+        "broken.csv": b"a,\xff\n",
+        "blank.csv": b"\na,b\n",
+        "empty.csv": b"",
+        "_hidden.csv": b"c\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert jobs_run_by(spark, lambda: files.read_csv(spark, str(tmp_path), "a string, b string")) == 0
+
+    def found():
+        return {header: sorted(names) for header, names in files._files_by_header(spark, str(tmp_path)).items()}
+
+    opened = found()
+    assert (len(opened["a,b"]), len(opened["a,b\r"])) == (3, 2)
+    monkeypatch.setattr(files, "MAX_OPENED_FILES", 0)
+    assert found() == opened
+
+
 def test_a_word_table_too_large_to_inline_scores_the_same(spark, awkward, folders):
     joined = sentiment.Lexicon(sentiment.built_in_polarities(spark), max_inline_words=3)
     labelled = joined.label(with_cleaned_text(awkward["fan_posts"]), "post_no").select("post_no", "score", "sentiment")
