historical_session_export: shuffle a session's laps once instead of twice

Symptom: Exporting 0.05 GB of timing rows wrote and read 147 MB of shuffle.
Evidence: Every lap was shuffled by lap to drop replays (83 MB), and again by session to gather the file (63 MB).
Fix: Shuffle by session once, do both steps there, and hash-join the message keys in place. Very large sessions, and inputs that are mostly replays, are still thinned out by lap first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 477 -> 437 s, shuffle 1.65 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.56 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 308 -> 275 MB; at 6 GB of input CPU 1656 -> 1532 s, shuffle 10.46 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.30 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 532 -> 465 MB; with hot keys, at 1 GB of input CPU 348 -> 387 s, shuffle 0.99 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.48 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 241 -> 207 MB.

@@ -1,6 +1,7 @@
 """Publishing past sessions, each as one message that holds its laps as a CSV file."""
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,6 +19,11 @@ from pacelake.workspace import store
 
 log = logging.getLogger(__name__)
 
+# A session with more timing rows than this is too large to be sent to one task with its replays.
+MAX_SESSION_ROWS = 50_000
+# Beyond this many timing rows per lap, shuffling every row once costs more than shuffling every lap twice.
+MAX_ROWS_PER_LAP = 2
+
 _LINE_END = "\r\n"
 
 
@@ -27,14 +33,14 @@ class ExportReport:
     sent: int
 
 
-def lap_files(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+def lap_files(laps: DataFrame, sessions: DataFrame, drivers: DataFrame, partitions: int | None = None) -> DataFrame:
     """For each of the ``sessions``, the CSV text of its current laps as ``msg_value``.
 
     Replays are gone before the lines are gathered, so a group is one line per car and lap: the
-    message itself and no more.
+    message itself and no more. ``partitions`` is as in :func:`current_laps_in`.
     """
     columns = ("lap_time_ms", "track_status", "lap_position", "compound", "tyre_life", "fresh_tyre")
-    current = current_laps_in(laps, sessions.select("session_key"), *columns)
+    current = current_laps_in(laps, sessions.select("session_key"), *columns, partitions=partitions)
     line = csv_line(
         csv_quoted(F.col("driver")),
         F.col("lap_number"),
@@ -53,13 +59,48 @@ def lap_files(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataF
     )
 
 
+def _messages(laps: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Add the ``msg_value`` to sessions that come with their ``timing_rows`` and ``estimated_laps``.
+
+    Ordinary sessions are shuffled once, straight to the task that writes their message. Very large
+    ones, or all if most rows are replays, first lose their replays in a shuffle by lap.
+    """
+
+    def with_files(chosen: DataFrame, their_laps: DataFrame, partitions: int | None = None) -> DataFrame:
+        files = lap_files(their_laps, chosen, drivers, partitions)
+        # Each task looks up its own few sessions, where a merge join would sort the finished files.
+        return files.join(chosen.drop("timing_rows", "estimated_laps").hint("shuffle_hash"), "session_key")
+
+    is_large = F.col("timing_rows") > MAX_SESSION_ROWS
+    ordinary_rows, ordinary_laps, first_large, last_large = sessions.agg(
+        *[F.sum(F.when(~is_large, F.col(name))) for name in ("timing_rows", "estimated_laps")],
+        *[extreme(F.when(is_large, F.col("session_key"))) for extreme in (F.min, F.max)],
+    ).first()
+    if ordinary_rows is None or ordinary_rows > MAX_ROWS_PER_LAP * ordinary_laps:
+        return with_files(sessions, laps)
+
+    # A task both drops replays and gathers lines, so it gets half the rows that a shuffle would give it.
+    # There are at least two, since a single partition would be shuffled again for the join.
+    most = 2 * int(laps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(2, min(most, math.ceil(ordinary_rows / MAX_SESSION_ROWS)))
+    ordinary = with_files(sessions.where(~is_large), laps, partitions)
+    if first_large is None:
+        return ordinary
+    near_large = laps.where(F.col("session_key").between(first_large, last_large))
+    return ordinary.unionByName(with_files(sessions.where(is_large), near_large))
+
+
 def export_sessions(tables: Mapping[str, DataFrame], backfill: Backfill, output: MessageLog) -> ExportReport:
     """Publish every session of the backfill that is ready, with its ``session_key`` as the offset."""
-    tasks = store(task_statuses(tables, backfill).select("session_key", message_key().alias("msg_key"), "status"))
+    sizes = {
+        "timing_rows": F.count("*"),
+        "estimated_laps": F.approx_count_distinct(F.xxhash64("driver_number", "lap_number"), rsd=0.2),
+    }
+    statuses = task_statuses(tables, backfill, **sizes)
+    tasks = store(statuses.select("session_key", message_key().alias("msg_key"), "status", *sizes))
     is_ready = F.col("status") == "ready"
-    ready = tasks.where(is_ready)
-    files = lap_files(tables["laps"], ready, tables["drivers"])
-    output.publish(files.join(ready, "session_key").withColumnRenamed("session_key", "msg_offset"))
+    messages = _messages(tables["laps"], tasks.where(is_ready), tables["drivers"])
+    output.publish(messages.withColumnRenamed("session_key", "msg_offset"))
 
     report = ExportReport(*tasks.agg(F.count("*"), F.count_if(is_ready)).first())
     log.info("Sent %d of %d planned sessions", report.sent, report.planned)

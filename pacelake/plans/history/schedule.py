@@ -52,8 +52,11 @@ def message_key() -> Column:
     return F.concat_ws("_", "season", "event_name", "session")
 
 
-def task_statuses(tables: Mapping[str, DataFrame], backfill: Backfill) -> DataFrame:
-    """The tasks with their ``session_key`` and a ``status``: ``ready``, or what stands in the way."""
+def task_statuses(tables: Mapping[str, DataFrame], backfill: Backfill, **lap_totals: Column) -> DataFrame:
+    """The tasks with their ``session_key`` and a ``status``: ``ready``, or what stands in the way.
+
+    ``lap_totals`` adds aggregates over each session's timing rows, from the pass that finds whether it has any.
+    """
     label = F.coalesce(*[F.when(F.col("session_type") == kind, label) for kind, label in SESSION_LABELS.items()])
     sessions = (
         tables["track_sessions"]
@@ -64,7 +67,8 @@ def task_statuses(tables: Mapping[str, DataFrame], backfill: Backfill) -> DataFr
             F.min_by(utc_day(time_or_null(F.col("date_start"))), "session_key").alias("day"),
         )
     )
-    timed = tables["laps"].select("session_key").distinct().withColumn("has_laps", F.lit(True))
+    totals = [total.alias(name) for name, total in lap_totals.items()]
+    timed = tables["laps"].groupBy("session_key").agg(F.lit(True).alias("has_laps"), *totals)
     status = (
         F.when(F.col("session_key").isNull(), "no_session")
         .when(F.col("day").isNull(), "no_date")
@@ -75,7 +79,8 @@ def task_statuses(tables: Mapping[str, DataFrame], backfill: Backfill) -> DataFr
     return (
         session_tasks(tables["meetings"], backfill)
         .join(lookup(sessions, timed, ["session_key"]), ["meeting_key", "session"], "left")
-        .select("meeting_key", "session", "season", "event_name", "round_number", "session_key", status.alias("status"))
+        .withColumn("status", status)
+        .select("meeting_key", "session", "season", "event_name", "round_number", "session_key", "status", *lap_totals)
     )
 
 

@@ -29,15 +29,21 @@ def race_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("session_type") == "Race").drop("session_type").distinct()
 
 
-def current_laps_in(laps: DataFrame, sessions: DataFrame, *columns: str) -> DataFrame:
+def current_laps_in(laps: DataFrame, sessions: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
     """The current laps of some sessions, given once each, together with those sessions' columns.
 
     Sessions that can be broadcast thin the laps out before any shuffle. Otherwise repeats are dropped
     first, so that the join meets each lap once and leaves a session's laps together for what follows.
+
+    With ``partitions``, the thinned rows are shuffled by session into that many, so grouping by session
+    needs no second shuffle. Repeats then travel along, so no session may have very many rows.
     """
     if fits_broadcast(sessions):
         carried = sessions.drop("session_key").columns
-        return current_laps(laps.join(F.broadcast(sessions), "session_key"), *columns, *carried)
+        thinned = laps.join(F.broadcast(sessions), "session_key")
+        if partitions is not None:
+            thinned = thinned.repartition(partitions, "session_key")
+        return current_laps(thinned, *columns, *carried)
     return lookup(current_laps(laps, *columns), sessions, ["session_key"], "inner")
 
 
